@@ -4,7 +4,6 @@ Backtests are kept wide, as one row per series and origin with `actual_pct` and
 Comparing models on the same rows is then a filter and not a join.
 """
 
-import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -23,8 +22,7 @@ BASELINES = (NAIVE, "seasonal_naive", "linear_level", "linear_trend", "log_level
 BACKTEST_ROW = (*SERIES, "origin_month", "target_month")
 TREND_MONTHS = 24
 
-# How each trend measures time: for Python numbers, and for columns.
-_TIME_SCALES = {"linear": (float, lambda step: step), "log": (math.log, F.ln)}
+_TIME_SCALES = {"linear": np.asarray, "log": np.log}
 
 
 def backtest_rows(panel: DataFrame, origins: Sequence[date]) -> DataFrame:
@@ -49,39 +47,34 @@ def baseline_backtest(panel: DataFrame, origins: Sequence[date], window: int = T
             "factors": F.collect_list(growth_factor("y")).over(series.trailing(window)),
         }
     )
-    sums = F.when(F.size("factors") == window, _level_sums("factors"))
+    fits = {"last_level": _weighted_levels(np.eye(window)[-1])}
     trends = {}
-    for scale in _TIME_SCALES:
-        last, following = _fitted(scale, window, window), _fitted(scale, window, window + 1)
-        trends[f"{scale}_level"] = percent_change(following, "sums.level")
-        trends[f"{scale}_trend"] = percent_change(following, last)
+    for scale, time in _TIME_SCALES.items():
+        times = time(np.arange(1.0, window + 2))
+        fits[f"{scale}_last"] = _weighted_levels(_line_weights(times[:-1], at=times[-2]))
+        fits[f"{scale}_next"] = _weighted_levels(_line_weights(times[:-1], at=times[-1]))
+        trends[f"{scale}_level"] = percent_change(f"{scale}_next", "last_level")
+        trends[f"{scale}_trend"] = percent_change(f"{scale}_next", f"{scale}_last")
+    # As the output of a generator, the fits are not computed again for each filter on a prediction.
+    fitted = F.inline_outer(F.when(F.size("factors") == window, F.array(record(**fits))))
     return (
         backtest_rows(known, origins)
-        .withColumn("sums", sums)
+        .select("*", fitted)
         .select(*BACKTEST_ROW, "actual_pct", F.col("y").alias(NAIVE), "seasonal_naive", *named(trends))
     )
 
 
-def _level_sums(factors: str) -> Column:
-    """The last level, the sum of all levels, and that sum weighted by each scale of time."""
+def _line_weights(times: np.ndarray, at: float) -> np.ndarray:
+    """A least-squares line's value at a time is a weighted sum of its points. These are the weights."""
+    centred = times - times.mean()
+    return 1 / len(times) + centred * (at - times.mean()) / (centred @ centred)
 
-    def add(sums: Column, factor: Column) -> Column:
-        step, level = sums["step"] + 1, sums["level"] * factor
-        weighted = {scale: sums[scale] + level * time(step) for scale, (_, time) in _TIME_SCALES.items()}
-        return record(step=step, level=level, total=sums["total"] + level, **weighted)
 
-    zero = F.lit(0.0)
-    return F.aggregate(factors, record(step=zero, level=F.lit(100.0), total=zero, **dict.fromkeys(_TIME_SCALES, zero)), add)
-
-
-def _fitted(scale: str, window: int, step: int) -> Column:
-    """The least-squares line at a step. Times are the same in every window, so their moments are constants."""
-    time, _ = _TIME_SCALES[scale]
-    times = np.array([time(number) for number in range(1, window + 1)])
-    mean, spread = float(times.mean()), float(times.var()) * window
-    total = F.col("sums.total")
-    slope = (F.col("sums")[scale] - total * mean) / spread
-    return total / window + slope * (time(step) - mean)
+def _weighted_levels(weights: np.ndarray) -> Column:
+    """The weighted sum of the running products of `factors`, folded from the last (Horner's rule)."""
+    listed = ", ".join(f"{weight!r}D" for weight in weights.tolist())
+    terms = f"reverse(arrays_zip(factors, array({listed})))"
+    return F.expr(f"aggregate({terms}, 0D, (later, term) -> term.factors * (term.`1` + later))")
 
 
 def one_row_per_model(backtest: DataFrame, models: Sequence[str]) -> DataFrame:

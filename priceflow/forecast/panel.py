@@ -70,7 +70,9 @@ def market_features(fx: DataFrame, interest: DataFrame, as_of: date) -> DataFram
 def ocean_features(panel: DataFrame, ocean: DataFrame) -> DataFrame:
     """For each month of the panel, the main zone's phase as last published by then."""
     months = panel.select(F.lit(MAIN_OCEAN_ZONE).alias("ocean_zone"), "ref_month").distinct()
-    published = ocean.where(F.col("ocean_zone") == MAIN_OCEAN_ZONE).select("ocean_zone", "published_month", *OCEAN_FEATURES)
+    published = ocean.where(F.col("ocean_zone") == MAIN_OCEAN_ZONE).select(
+        "ocean_zone", "published_month", *[F.col(name).cast("double") for name in OCEAN_FEATURES]
+    )
     return asof_join(months, published, ["ocean_zone"], "ref_month", "published_month").select("ref_month", *OCEAN_FEATURES)
 
 

@@ -2,7 +2,7 @@ with markets as (
     select ref_month, fx_change_pct, interest_month_pct from macro_fact where market = 'HOME' and is_closed
 ),
 phases as (
-    select * exclude (ref_month) from ocean_phase_fact where ocean_zone = 'MAIN'
+    select published_month, columns('^(warm|cold).*')::double as "\0" from ocean_phase_fact where ocean_zone = 'MAIN'
 ),
 farms as (
     select item_code, (ref_month + interval 1 month)::date as ref_month, avg(temp_anomaly) as hub_temp_anomaly, avg(spi) as hub_spi

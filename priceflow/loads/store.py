@@ -1,10 +1,11 @@
 """The tables that loads write, and how each is keyed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from priceflow.sinks.append import AppendTable
 from priceflow.sinks.keyed import KeyedTable
 from priceflow.sinks.table_set import TableSet
+from priceflow.sources.change_log import CHANGE_KEY, LOG_COLUMNS
 from priceflow.sources.feeds import COMMODITY_QUOTES, PRICE_INDEX, SERIES_FEEDS, VersionedFeed
 from priceflow.sources.inputs import Inputs
 from priceflow.sources.weather import DAILY_MEASURES
@@ -13,6 +14,11 @@ CATEGORY_KEY = ("source_id", "category_id", "category_code", "category_name", "p
 STATION_DAY_KEY = ("station_id", "obs_date", *DAILY_MEASURES)
 
 
+def change_log_table(spark: SparkSession, folder: str) -> AppendTable:
+    """The shops' captured changes in a store's folder."""
+    return AppendTable(spark, f"{folder}/shop_changes", CHANGE_KEY, prune_by=["lsn"])
+
+
 class Store:
     """A folder of landed tables.
 
@@ -31,6 +37,8 @@ class Store:
             return self.series(SERIES_FEEDS[name]).read()
         if name in ("index_observations", "basket_categories", "station_days", COMMODITY_QUOTES):
             return getattr(self, name).read()
+        if name == "shop_changes" and (captured := change_log_table(self.spark, self.folder)).exists():
+            return captured.read().select(*LOG_COLUMNS)
         return self.inputs.table(name)
 
     def series(self, feed: VersionedFeed) -> AppendTable:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceflow.functions.columns import any_of
-from priceflow.operators.sequences import HOT_KEY_ROWS, Ordering, along_each_key, keep_changes
+from priceflow.operators.sequences import Ordering, along_each_key, keep_changes
+from priceflow.operators.skew import HOT_KEY_ROWS
 
 
 def scd2_from_events(

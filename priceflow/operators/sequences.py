@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from priceflow.functions.columns import named
 from priceflow.functions.dates import hour_number
 from priceflow.operators.matching import null_safe_join
+from priceflow.operators.skew import HOT_KEY_ROWS, hot_keys
 from priceflow.runtime import materialize
 
-HOT_KEY_ROWS = 100_000
-
 Columns = Mapping[str, Column]
 _NONE: Columns = MappingProxyType({})
 
@@ -90,8 +89,8 @@ def along_each_key(
     Only hot keys pay for the extra shuffles of slicing. Finding them reads `rows` at once, so it
     should be a stored table or cheap to compute.
     """
-    hot = rows.groupBy(*keys).count().where(F.col("count") > hot_key_rows).select(*keys)
-    if hot.isEmpty():
+    hot = hot_keys(rows, keys, hot_key_rows)
+    if hot is None:
         return step(rows, Ordering(keys, order))
     hot = materialize(hot, "hot-keys")
     plain = step(null_safe_join(rows, hot, keys, "left_anti"), Ordering(keys, order))

@@ -11,6 +11,7 @@ from priceflow.functions.dates import month_of
 from priceflow.functions.distributions import gamma_normal_score
 from priceflow.operators.grids import complete_grid
 from priceflow.operators.resample import days_present, missing_runs
+from priceflow.operators.skew import colocate
 from priceflow.operators.versions import latest_version, overlay_provisional
 from priceflow.operators.windows import MonthlySeries
 from priceflow.plans.inflation import FIRST_CALENDAR_MONTH
@@ -51,11 +52,11 @@ def weather_daily(station_days: DataFrame) -> DataFrame:
     """One row per station and day: measured where there are measurements, modelled after them."""
     measures = [F.when(~F.isnan(name), F.col(name)).alias(name) for name in DAILY_MEASURES]
     order = ["ingested_at", "reading_id"]
-    readings = station_days.select("station_id", "obs_date", "is_official", *measures, *order)
+    readings = colocate(station_days, ["station_id"]).select("station_id", "obs_date", "is_official", *measures, *order)
     return overlay_provisional(readings, ["station_id"], "obs_date", "is_official", order).drop(*order)
 
 
-def _station_months(daily: DataFrame) -> DataFrame:
+def _station_months(station_days: DataFrame) -> DataFrame:
     """Ungated figures for every month of each station, and a struct per variable about its gaps."""
     figures = {
         "recorded_days": F.count("*").cast("int"),
@@ -71,7 +72,7 @@ def _station_months(daily: DataFrame) -> DataFrame:
         "humidity_mean": F.avg("humidity_mean"),
         **{variable: days_present("obs_date", measure) for variable, (measure, _) in VARIABLES.items()},
     }
-    months = daily.groupBy("station_id", month_of("obs_date").alias("ref_month")).agg(*named(figures))
+    by_month = weather_daily(station_days).groupBy("station_id", month_of("obs_date").alias("ref_month"))
 
     def gaps(variable: str) -> Column:
         # A mean of the days so far says something about a running month; a total so far does not.
@@ -82,18 +83,18 @@ def _station_months(daily: DataFrame) -> DataFrame:
         return record(variable=F.lit(variable), missing_days=missing, longest_run=longest, is_valid=is_valid)
 
     return (
-        complete_grid(months, ["station_id"], counts=_DAY_COUNTS)
-        .withColumn("latest_day", daily.select(F.max("obs_date")).scalar())
+        complete_grid(by_month.agg(*named(figures)), ["station_id"], counts=_DAY_COUNTS)
+        .withColumn("latest_day", station_days.select(F.max("obs_date")).scalar())
         .withColumns({variable: gaps(variable) for variable in VARIABLES})
     )
 
 
-def weather_missing_runs(daily: DataFrame) -> DataFrame:
+def weather_missing_runs(station_days: DataFrame) -> DataFrame:
     """The missing days and longest outage per station, month and variable, and whether it is usable."""
-    return _station_months(daily).select(*STATION_MONTH, F.inline(F.array(*VARIABLES)))
+    return _station_months(station_days).select(*STATION_MONTH, F.inline(F.array(*VARIABLES)))
 
 
-def station_month_climate(daily: DataFrame) -> DataFrame:
+def station_month_climate(station_days: DataFrame) -> DataFrame:
     """Monthly figures per station, withheld for a variable that misses too many days.
 
     `last_official_day` is the month's last measured day, by which later steps tell closed months.
@@ -103,7 +104,7 @@ def station_month_climate(daily: DataFrame) -> DataFrame:
         for variable, (_, figures) in VARIABLES.items()
         for figure in figures
     ]
-    return _station_months(daily).select(*STATION_MONTH, *_DAY_COUNTS, *gated, "last_official_day")
+    return _station_months(station_days).select(*STATION_MONTH, *_DAY_COUNTS, *gated, "last_official_day")
 
 
 def with_anomalies(months: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from priceflow.functions.dates import local_month, months_through, utc_date
 from priceflow.functions.text import trimmed
 from priceflow.operators.history import scd2_from_coverage
 from priceflow.operators.joins import interval_join
+from priceflow.operators.skew import colocate
 from priceflow.operators.versions import latest_version, number_versions
 from priceflow.operators.windows import MonthlySeries
 from priceflow.sources.responses import ARRIVAL
@@ -61,7 +62,7 @@ def resolve_codes(cells: DataFrame, categories: DataFrame) -> DataFrame:
 def newest_cells(observations: DataFrame) -> DataFrame:
     """Each cell's newest version, even one that withdraws the value, and its `version_count`."""
     versions = observations.select(*CELL, "obs_value", "raw_value", *ARRIVAL)
-    return latest_version(versions, CELL, ARRIVAL, count_as="version_count")
+    return latest_version(colocate(versions, CELL), CELL, ARRIVAL, count_as="version_count")
 
 
 def describe_cells(cells: DataFrame, categories: DataFrame) -> DataFrame:
@@ -82,12 +83,10 @@ def splice_sources(coded: DataFrame, measures: Sequence[str] | None = None) -> D
     variables = {variable for ids in (wanted if measures else SOURCE_VARIABLES).values() for variable in ids}
     source, variable = F.col("source_id"), F.col("variable_id")
 
-    # Grouping by the series as well lets a later filter on it pass down to the scan.
-    cell = ["region_id", "category_id", "ref_month", "variable_id", "source_id", *CATEGORY]
+    known = coded.where(source.isin(*SOURCE_VARIABLES) & variable.isin(*sorted(variables)))
     values = (
-        coded.where(source.isin(*SOURCE_VARIABLES) & variable.isin(*sorted(variables)))
-        .where("category_code is not null")
-        .groupBy(*cell)
+        colocate(known.where("category_code is not null"), SERIES)
+        .groupBy("region_id", "category_id", "ref_month", "variable_id", "source_id", *CATEGORY)
         .agg(F.max_by(F.col("obs_value").cast("double"), F.struct(*ARRIVAL)).alias("value"))
         .where("value is not null")
     )
@@ -100,9 +99,8 @@ def splice_sources(coded: DataFrame, measures: Sequence[str] | None = None) -> D
         return F.coalesce(F.max(F.when(from_basket, value)), F.max(value))
 
     origin = F.coalesce(F.min(F.when(from_basket, source)), F.lit(LONG_SERIES_SOURCE))
-    # Cells are unique by now, so a series is small. One shuffle serves this pivot and later windows.
-    by_month = values.repartition(*SERIES).groupBy(*SERIES_MONTH)
-    return by_month.agg(origin.alias("source_id"), *named({name: measure(name) for name in wanted}))
+    figures = {"source_id": origin, **{name: measure(name) for name in wanted}}
+    return values.groupBy(*SERIES_MONTH).agg(*named(figures))
 
 
 def inflation_monthly(coded: DataFrame) -> DataFrame:

@@ -149,7 +149,7 @@ def weather_daily(spark: SparkSession, data_dir: str, settings: Settings = DEMO)
 
 def weather_missing_runs(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Give each station's outages per month and variable, and whether they spoil the month."""
-    return climate.weather_missing_runs(open_warehouse(spark, data_dir, settings).weather_daily)
+    return climate.weather_missing_runs(open_warehouse(spark, data_dir, settings).source("station_days"))
 
 
 def station_month_climate(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:

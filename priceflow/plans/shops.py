@@ -18,7 +18,8 @@ from priceflow.operators.grids import complete_grid
 from priceflow.operators.history import scd2_from_events
 from priceflow.operators.joins import asof_join
 from priceflow.operators.resample import last_known
-from priceflow.operators.sequences import HOT_KEY_ROWS, forward_fill
+from priceflow.operators.sequences import forward_fill
+from priceflow.operators.skew import HOT_KEY_ROWS
 from priceflow.operators.versions import first_version, latest_version
 from priceflow.operators.windows import MonthlySeries
 from priceflow.sources.change_log import with_images

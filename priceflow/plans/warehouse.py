@@ -1,5 +1,7 @@
 """How the facts and dimensions are built from one another."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from priceflow.codes import HEADLINE
@@ -58,11 +60,16 @@ class Warehouse(Tables):
 
     @table
     def headline(self) -> DataFrame:
-        return self.inflation_monthly.where(f"category_code = '{HEADLINE}'")
+        return self._some_series(lambda rows: rows.where(f"category_code = '{HEADLINE}'"))
 
     @table
     def national_headline(self) -> DataFrame:
-        return inflation.national_headline(self.inflation_monthly)
+        return self._some_series(inflation.national_headline)
+
+    def _some_series(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if self.is_kept("inflation_monthly"):
+            return choose(self.inflation_monthly)
+        return inflation.inflation_monthly(choose(self.coded_observations))
 
     @table
     def basket_dimension(self) -> DataFrame:
@@ -161,7 +168,7 @@ class Warehouse(Tables):
 
     @table
     def station_months(self) -> DataFrame:
-        return climate.station_month_climate(self.weather_daily)
+        return climate.station_month_climate(self.source("station_days"))
 
     @table
     def station_climate(self) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from priceflow.functions.columns import all_matches, first_match, record
 from priceflow.functions.dates import month_count
 from priceflow.operators.grids import missing_ranges
-from priceflow.operators.sequences import HOT_KEY_ROWS, Ordering, along_each_key
+from priceflow.operators.sequences import Ordering, along_each_key
+from priceflow.operators.skew import HOT_KEY_ROWS
 
 
 def key_text(keys: Sequence[str]) -> Column:

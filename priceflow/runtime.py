@@ -13,6 +13,7 @@ from priceflow.paths import SharedPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
+_SPREAD_BYTES_PER_CORE = 16 * 2**20
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -20,6 +21,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These series compress to a few bytes a row, so the default floors would leave cores idle.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Unlike the INT96 default, this gives timestamps min/max statistics to skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A warehouse refresh has many more code-generated stages than the default cache holds.
@@ -68,14 +72,19 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the tables that a frame reads, as the planner knows it; huge if it doesn't."""
+    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(tables.apply(place).stats().sizeInBytes()) for place in range(tables.size()))
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with fewer splits than cores; larger scans stay put.
+    """Give every core a share of a small scan; a large one has enough splits and stays put.
 
-    Compressed documents are small on disk and costly to parse, so their split count understates
-    the work in them.
+    Compressed documents are small on disk and costly to parse, so their size understates the work.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan.repartition(cores) if input_bytes(scan) < cores * _SPREAD_BYTES_PER_CORE else scan
 
 
 def run_together(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:

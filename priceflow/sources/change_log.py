@@ -68,10 +68,7 @@ def snapshot_to_changes(tables: Mapping[str, DataFrame], lsn: int, taken_at: dat
     """The existing rows of tables with an `id` column, as snapshot events at one log position."""
 
     def events(rows: DataFrame) -> DataFrame:
-        texts = [
-            F.date_format(name, "yyyy-MM-dd HH:mm:ss.SSSSSSxxx") if kind == "timestamp" else F.col(name).cast("string")
-            for name, kind in rows.dtypes
-        ]
+        texts = [_as_text(name, kind) for name, kind in rows.dtypes]
         image = F.to_json(F.map_from_arrays(F.lit(rows.columns), F.array(*texts)))
         return rows.select(F.col("id").try_cast("bigint").alias("record_id"), image.alias("after_image"))
 
@@ -86,3 +83,11 @@ def snapshot_to_changes(tables: Mapping[str, DataFrame], lsn: int, taken_at: dat
     }
     stacked = union_sources({name: events(rows) for name, rows in tables.items()}, "table_name")
     return stacked.withColumns(constants).select(*LOG_COLUMNS)
+
+
+def _as_text(name: str, kind: str) -> Column:
+    """A value as the log writes it, which for an instant is with its offset."""
+    if kind != "timestamp":
+        return F.col(name).cast("string")
+    in_utc = F.expr(f"timestampadd(microsecond, unix_micros(`{name}`), timestamp_ntz '1970-01-01')")
+    return F.concat(in_utc.cast("string"), F.lit("+00"))

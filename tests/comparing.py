@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -35,6 +37,17 @@ def records(rows: Rows) -> list[dict]:
     return rows.to_pylist() if isinstance(rows, pa.Table) else list(rows)
 
 
+def column_of(rows: Rows, name: str) -> list:
+    return [row[name] for row in records(rows)]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with all of its details."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: Rows, expected: Rows) -> None:
     found, wanted = (sorted(records(rows), key=_order) for rows in (actual, expected))
     for got, want in zip(found, wanted):
