@@ -1,9 +1,9 @@
 """One boosted-tree model for all series, trained afresh at each origin on what was known by then.
 
-The panel's size decides how the work is spread. A large panel is spread by rows: MLlib trains each
-origin's model across the cluster. That takes over a thousand Spark jobs per model, which only pays
-with many rows, so a panel that is counted to fit in a task is spread by origin instead, and all of
-its models train at the same time in one stage.
+The number of rows that an origin sees decides how its work is spread. Many are spread by rows: MLlib
+trains that origin's model across the cluster. That takes over a thousand Spark jobs per model, which
+only pays on large inputs. So origins whose rows are counted to fit in a task get one task each, and
+all of their models train at the same time in a single stage.
 """
 
 from collections.abc import Sequence
@@ -42,10 +42,13 @@ def walk_forward(
     rows = panel.select(*CATEGORIES, "ref_month", "target", *[F.col(name).cast("double") for name in features])
     if not origins:
         return rows.select(*SERIES_MONTH, F.col("target").alias("predicted_pct")).limit(0)
-    if rows.count() <= max_rows_per_task:
-        return _spread_by_origin(rows, origins, features, settings)
-    fits = {origin: partial(_spread_by_rows, rows, origin, features, settings) for origin in origins}
-    return reduce(DataFrame.unionByName, run_together(panel.sparkSession, fits).values())
+    rows_per_month = rows.groupBy("ref_month").count().collect()
+    sizes = {origin: sum(count for month, count in rows_per_month if month <= origin) for origin in origins}
+    small = [origin for origin in origins if sizes[origin] <= max_rows_per_task]
+    fits = [partial(_spread_by_rows, rows, origin, features, settings) for origin in origins if origin not in small]
+    if small:
+        fits.append(partial(_spread_by_origin, rows, small, features, settings))
+    return reduce(DataFrame.unionByName, run_together(panel.sparkSession, dict(enumerate(fits))).values())
 
 
 def _spread_by_origin(

@@ -52,6 +52,15 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def unless_null(value: ColumnOrName) -> Column:
+    """A generator of the value that drops the row if it is null.
+
+    Spark copies a column's expression into every filter on it, but never past a generator. This is
+    therefore the way to filter on something costly.
+    """
+    return F.explode(F.array_compact(F.array(value)))
+
+
 def all_filled(records: ColumnOrName, *fields: str) -> Column:
     """Whether every struct of an array has a value in each of the fields."""
     return F.forall(records, lambda entry: all_of(entry[name].isNotNull() for name in fields))

@@ -43,12 +43,6 @@ def local_month(instant: ColumnOrName, time_zone: str) -> Column:
     return month_of(utc_date(F.from_utc_timestamp(instant, time_zone)))
 
 
-def first_instant(month: ColumnOrName, time_zone: str) -> Column:
-    """The instant at which a month begins in a time zone."""
-    zero = F.lit(0)
-    return F.make_timestamp(F.year(month), F.month(month), F.lit(1), zero, zero, zero, F.lit(time_zone))
-
-
 def shift_month(month: date, months: int) -> date:
     """The first day of the month that lies a number of months after a Python date's."""
     year, index = divmod(month.year * 12 + month.month - 1 + months, 12)

@@ -13,6 +13,7 @@ from priceflow.loads.store import Store
 from priceflow.operators.grids import missing_ranges, split_by_validity
 from priceflow.sources.feeds import PRICE_INDEX
 from priceflow.sources.files import read_payloads
+from priceflow.sources.responses import accepted_rows
 from priceflow.sources.statistics import decode_price_observations
 
 # The newest month and this many before it are read again on every run, to catch revisions.
@@ -26,16 +27,15 @@ def backfill_price_index(store: Store, folder: str) -> DataFrame:
     Rejected files are archived and quarantined like rejected responses.
     """
     files = read_payloads(store.spark, folder, PRICE_INDEX.name).where(F.col("subject").try_cast("int").isNotNull())
-    table = store.index_observations
     decoded = decode_price_observations(files, check_request=False)
-    judged = land(store, files, decoded, lambda rows: table.append_new_versions(PRICE_INDEX.versions(rows)))
+    judged = land(store, files, decoded, lambda found: store.add_versions(PRICE_INDEX, accepted_rows(found)))
 
     by_month = ["source_id", "ref_month"]
     listed = judged.groupBy("source_id", read_date("asked_period", "yyyyMM").alias("ref_month")).agg(
         F.count("*").alias("files"), F.count("reason").alias("rejected_files")
     )
     stored = (
-        table.appended()
+        store.index_observations.appended()
         .groupBy(*by_month)
         .agg(
             F.count("*").alias("stored_rows"),
@@ -59,10 +59,16 @@ def plan_refetch(observations: DataFrame, as_of: date) -> DataFrame:
         .agg(F.collect_set("ref_month").alias("months"))
     )
     # The month before a region's first counts as settled, so that its first wanted range has a start.
-    settled = F.array_append(F.filter("months", lambda month: month < reopened), F.add_months(F.array_min("months"), -1))
+    settled = F.array_append(
+        F.filter("months", lambda month: month < reopened), F.add_months(F.array_min("months"), -1)
+    )
     wanted = missing_ranges(
         stored.select("region_id", F.explode(settled).alias("ref_month")), ["region_id"], until=F.lit(newest)
     )
     return split_by_validity(wanted, BASKET_VINTAGES, "source_id").select(
-        "region_id", "source_id", "first_month", "last_month", month_count("first_month", "last_month").alias("month_count")
+        "region_id",
+        "source_id",
+        "first_month",
+        "last_month",
+        month_count("first_month", "last_month").alias("month_count"),
     )

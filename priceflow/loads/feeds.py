@@ -81,11 +81,10 @@ def _asked_within(responses: DataFrame, first: str | None, last: str | None) ->
     return responses.where(F.col("asked_period") <= last) if last else responses
 
 
-def load_series(store: Store, feed: VersionedFeed, responses: DataFrame | None = None) -> DataFrame:
+def load_series(store: Store, feed: VersionedFeed) -> DataFrame:
     """Append a feed's new and revised values to its table, and return the table."""
-    table = store.series(feed)
-    _land_feed(store, feed.name, lambda decoded: table.append_new_versions(feed.versions(decoded)), responses)
-    return table.read()
+    _land_feed(store, feed.name, lambda decoded: store.add_versions(feed, accepted_rows(decoded)))
+    return store.series(feed).read()
 
 
 def load_price_index(
@@ -99,29 +98,29 @@ def load_price_index(
     responses = _asked_within(store.inputs.responses(PRICE_INDEX.name), first, last)
     if sources:
         responses = responses.where(F.col("subject").try_cast("int").isin(*sources))
-    table = store.index_observations
-    judged = _land_feed(
-        store, PRICE_INDEX.name, lambda decoded: table.append_new_versions(PRICE_INDEX.versions(decoded)), responses
-    )
+
+    def write(decoded: DataFrame) -> None:
+        store.add_versions(PRICE_INDEX, accepted_rows(decoded))
+
+    judged = _land_feed(store, PRICE_INDEX.name, write, responses)
     waiting = judged.where(F.col("reason") == UNPUBLISHED).select("source_id", "asked_period").distinct()
     for source, period in sorted(waiting.collect()):
         log.info("source %s had not published %s when it was asked", source, period)
-    return table.appended()
+    return store.index_observations.appended()
 
 
 def load_quarterly_accounts(store: Store, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
     """Append new and revised GDP figures, described by the sector catalogue, and return the table."""
     first, last = (year and str(year) for year in (first_year, last_year))
-    table = store.series(ACCOUNTS)
     sectors = store.inputs.table("gdp_sectors")
 
     def write(decoded: DataFrame) -> None:
-        described = ACCOUNTS.versions(decoded).join(sectors, "sector_code", "left")
+        described = accepted_rows(decoded).join(sectors, "sector_code", "left")
         details = ["amount", "sector_name", "sector_group", "is_core", "response_id", "ingested_at"]
-        table.append_new_versions(described.select(*ACCOUNTS.key, *details))
+        store.add_versions(ACCOUNTS, described.select(*ACCOUNTS.key, *details))
 
     _land_feed(store, ACCOUNTS.name, write, _asked_within(store.inputs.responses(ACCOUNTS.name), first, last))
-    return table.read()
+    return store.series(ACCOUNTS).read()
 
 
 def load_basket_metadata(store: Store) -> DataFrame:
@@ -129,8 +128,8 @@ def load_basket_metadata(store: Store) -> DataFrame:
     table = store.basket_categories
 
     def write(decoded: DataFrame) -> None:
-        listed = accepted_rows(decoded).groupBy(*CATEGORY_KEY, "category_level")
-        versions = listed.agg(F.min("ingested_at").alias("ingested_at"))
+        listed = accepted_rows(decoded).select(*CATEGORY_KEY, "category_level", *ARRIVAL)
+        versions = first_version(listed, CATEGORY_KEY, ARRIVAL)
         table.append_new_versions(versions, category_name=trimmed("category_name"))
 
     _land_feed(store, "basket", write)
@@ -146,7 +145,9 @@ def load_commodity_quotes(store: Store) -> DataFrame:
         table.replace_groups(accepted_rows(newer), newer.select("symbol"))
 
     _land_feed(store, "commodity", write)
-    return table.read().select("symbol", "quote_date", "price", "is_observed", "quote_unit", "response_id", "ingested_at")
+    return table.read().select(
+        "symbol", "quote_date", "price", "is_observed", "quote_unit", "response_id", "ingested_at"
+    )
 
 
 def load_station_catalog(store: Store) -> DataFrame:

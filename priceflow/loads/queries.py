@@ -1,5 +1,7 @@
 """Ready-made loads. Each runs on an input folder, into a new store in scratch space."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from priceflow.loads import basket_history, feeds, wholesale
@@ -10,8 +12,9 @@ from priceflow.loads.store import Store
 from priceflow.runtime import scratch_dir, spread
 from priceflow.settings import DEMO, Settings
 from priceflow.sources import price_lists, station_files
-from priceflow.sources.feeds import COUNTRY, FX, OCEAN, POLICY_RATE, PRICE_INDEX, WAGE, decode_feed
+from priceflow.sources.feeds import COUNTRY, DECODERS, FX, OCEAN, POLICY_RATE, PRICE_INDEX, WAGE, decode_feed
 from priceflow.sources.inputs import Inputs
+from priceflow.sources.responses import rejections
 from priceflow.sources.statistics import price_verdicts
 
 
@@ -29,9 +32,15 @@ def ingest_price_index(spark: SparkSession, data_dir: str, settings: Settings =
     return feeds.load_price_index(new_store(spark, data_dir, settings))
 
 
+def ingest_price_changes(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """Load price-index responses so that a value which is revised and then restored is current again."""
+    store = Store(Inputs(spark, data_dir, settings), scratch_dir(spark, "store"), keep_returns=True)
+    return feeds.load_price_index(store)
+
+
 def ingest_basket_metadata(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Load basket responses and return the category versions that are new."""
-    return feeds.load_basket_metadata(new_store(spark, data_dir, settings))
+    return feeds.load_basket_metadata(new_store(spark, data_dir, settings)).drop("response_id")
 
 
 def sync_basket_history(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
@@ -45,6 +54,12 @@ def archive_responses(spark: SparkSession, data_dir: str, settings: Settings = D
     return feeds.archive_payloads(store, store.inputs.table("source_responses")).drop("body")
 
 
+def rejected_responses(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """List the responses of all feeds that a load would quarantine, with the rule that each breaks."""
+    inputs = Inputs(spark, data_dir, settings)
+    return reduce(DataFrame.unionByName, [rejections(decode_feed(inputs, feed)) for feed in DECODERS])
+
+
 def plan_index_refetch(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """List what to ask the statistics office for: each region's holes and its latest months."""
     return plan_refetch(Inputs(spark, data_dir, settings).table("index_observations"), settings.as_of)
@@ -107,9 +122,16 @@ def ingest_provisional_weather(spark: SparkSession, data_dir: str, settings: Set
 
 def decode_station_hours(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Read the hourly measurements of followed stations out of all weather packages."""
-    inputs = Inputs(spark, data_dir, settings)
-    members = station_files.read_members(spread(inputs.table("station_archives")), inputs.table("weather_stations"))
-    return station_files.decode_station_hours(members)
+    return station_files.decode_station_hours(_package_members(Inputs(spark, data_dir, settings)))
+
+
+def rejected_station_files(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """List the broken weather packages and the station files that cannot be used, with the reason."""
+    return station_files.rejected_members(_package_members(Inputs(spark, data_dir, settings)))
+
+
+def _package_members(inputs: Inputs) -> DataFrame:
+    return station_files.read_members(spread(inputs.table("station_archives")), inputs.table("weather_stations"))
 
 
 def plan_archive_loads(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
@@ -133,6 +155,11 @@ def import_price_lists(spark: SparkSession, data_dir: str, settings: Settings =
     return wholesale.price_history(wholesale.import_price_lists(new_store(spark, data_dir, settings)))
 
 
+def price_list_import_log(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """Apply the uploaded price lists and say for each what it added, or where and why it failed."""
+    return wholesale.import_price_lists(new_store(spark, data_dir, settings))["imports"]
+
+
 def current_wholesale_prices(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Give each wholesale product's price on the as-of date."""
     inputs = Inputs(spark, data_dir, settings)

@@ -1,13 +1,17 @@
 """The tables that loads write, and how each is keyed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from priceflow.operators.versions import first_version
 from priceflow.sinks.append import AppendTable
 from priceflow.sinks.keyed import KeyedTable
 from priceflow.sinks.table_set import TableSet
 from priceflow.sources.change_log import CHANGE_KEY, LOG_COLUMNS
 from priceflow.sources.feeds import COMMODITY_QUOTES, PRICE_INDEX, SERIES_FEEDS, VersionedFeed
 from priceflow.sources.inputs import Inputs
+from priceflow.sources.responses import ARRIVAL
 from priceflow.sources.weather import DAILY_MEASURES
 
 CATEGORY_KEY = ("source_id", "category_id", "category_code", "category_name", "parent_code")
@@ -24,12 +28,16 @@ class Store:
 
     Observations, categories and station days continue the tables of those names in the input
     folder, if it has them: the store holds only what was loaded since, and reads both together.
+
+    A value is normally stored once, so after a revision from A to B and back the newest row still says
+    B. With `keep_returns`, each change against the version before is stored instead.
     """
 
-    def __init__(self, inputs: Inputs, folder: str):
+    def __init__(self, inputs: Inputs, folder: str, keep_returns: bool = False):
         self.inputs = inputs
         self.spark = inputs.spark
         self.folder = str(folder)
+        self._keep_returns = keep_returns
 
     def table(self, name: str) -> DataFrame:
         """A landed table by name; lookups that no load writes come from the input folder."""
@@ -42,8 +50,17 @@ class Store:
         return self.inputs.table(name)
 
     def series(self, feed: VersionedFeed) -> AppendTable:
+        if feed is PRICE_INDEX:
+            return self.index_observations
         return self._append(feed.table, feed.key, prune_by=[feed.period])
 
+    def add_versions(self, feed: VersionedFeed, rows: DataFrame) -> None:
+        """Store what is new among a feed's delivered rows, as of the first response that carried it."""
+        if self._keep_returns:
+            self.series(feed).append_changes(rows, feed.values, ARRIVAL)
+        else:
+            self.series(feed).append_new_versions(first_version(rows, feed.key, ARRIVAL))
+
     @property
     def index_observations(self) -> AppendTable:
         by_month = ["source_id", "ref_month"]
@@ -55,7 +72,9 @@ class Store:
 
     @property
     def station_days(self) -> AppendTable:
-        return self._continue("station_days", [*STATION_DAY_KEY, "hours_recorded", "is_official"], prune_by=["obs_date"])
+        return self._continue(
+            "station_days", [*STATION_DAY_KEY, "hours_recorded", "is_official"], prune_by=["obs_date"]
+        )
 
     @property
     def commodity_quotes(self) -> KeyedTable:
@@ -106,8 +125,8 @@ class Store:
         """Suppliers' prices. They are private, so `table` does not offer them to the marts."""
         return TableSet(self.spark, f"{self.folder}/wholesale")
 
-    def _append(self, name: str, key, **layout) -> AppendTable:
+    def _append(self, name: str, key: Sequence[str], **layout) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/{name}", key, **layout)
 
-    def _continue(self, name: str, key, **layout) -> AppendTable:
+    def _continue(self, name: str, key: Sequence[str], **layout) -> AppendTable:
         return self._append(name, key, opening=self.inputs.table(name) if self.inputs.has(name) else None, **layout)

@@ -1,6 +1,7 @@
 """Top-k per group, positions in a whole table, and substring search."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,10 +27,9 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], rank_as: str = "
     to find where each range starts.
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
-    starts, total = {}, 0
-    for part, size in sorted(ranged.groupBy("_range").count().collect()):
-        starts[part], total = total, total + size
-    start = F.expr(f"map({', '.join(f'{part}, {first}' for part, first in starts.items()) or '0, 0'})[_range]")
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    start = F.lit(list(starts))[F.col("_range")]
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     return ranged.withColumn(rank_as, start + within).drop("_range")
 

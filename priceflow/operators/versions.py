@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from priceflow.operators.skew import colocate
+
 
 def latest_version(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
@@ -55,4 +57,5 @@ def overlay_provisional(
     That cut is the same for all keys, so an estimate never hides a hole in the measurements.
     """
     cut = rows.where(is_official).select(F.max(day)).scalar()
-    return latest_version(rows.where(F.col(is_official) | (F.col(day) > cut)), [*keys, day], order)
+    usable = colocate(rows, keys).where(F.col(is_official) | (F.col(day) > cut))
+    return latest_version(usable, [*keys, day], order)

@@ -10,8 +10,8 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._location = str(location)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
+        self.location = str(location)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -33,7 +33,7 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create a file that readers see either whole or not at all."""
-        folder = self._location.rpartition("/")[0]
+        folder = self.location.rpartition("/")[0]
         hidden = SharedPath(self._spark, f"{folder}/.{uuid4().hex}")._path
         stream = self._files.create(hidden, False)
         try:
@@ -41,11 +41,17 @@ class SharedPath:
         finally:
             stream.close()
         if self.exists() or not self._files.rename(hidden, self._path):
-            raise FileExistsError(self._location)
+            raise FileExistsError(self.location)
 
-    def create_scratch_folder(self) -> None:
-        """Create a new folder that goes away when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._location)
+
+class ScratchFolder(SharedPath):
+    """A folder made here under a new name. It goes away when the application ends, if not sooner."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

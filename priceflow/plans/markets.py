@@ -53,15 +53,21 @@ def fx_daily_closes(bulletins: DataFrame) -> DataFrame:
 
 def fx_monthly(bulletins: DataFrame) -> DataFrame:
     """Each market's monthly selling rate from its daily closes, with trend and volatility."""
-    months = resample_monthly(fx_daily_closes(bulletins), ["market"], "quote_date", "ask", mean_spread=exact_mean("spread"))
+    months = resample_monthly(
+        fx_daily_closes(bulletins), ["market"], "quote_date", "ask", mean_spread=exact_mean("spread")
+    )
     counted = months.drop("observed_count").withColumnRenamed("quote_count", "fx_days")
-    return _with_price_trend(complete_grid(counted, ["market"], counts=["fx_days"]), MonthlySeries("market"), "mean_ask")
+    return _with_price_trend(
+        complete_grid(counted, ["market"], counts=["fx_days"]), MonthlySeries("market"), "mean_ask"
+    )
 
 
 def policy_rate_monthly(rates: DataFrame) -> DataFrame:
     """Each market's interest per month and over twelve. A revised day is compounded only once."""
     days = latest_version(rates, ["market", "rate_date"], [*ARRIVAL, "daily_pct"])
-    months = compound_by_month(days, ["market"], "rate_date", "daily_pct", end_annual_pct=F.max_by("annual_pct", "rate_date"))
+    months = compound_by_month(
+        days, ["market"], "rate_date", "daily_pct", end_annual_pct=F.max_by("annual_pct", "rate_date")
+    )
     series = MonthlySeries("market")
     return complete_grid(months, ["market"], counts=["rate_days"]).withColumns(
         {

@@ -130,7 +130,11 @@ def current_shops(log: DataFrame, secret: str | None = None) -> DataFrame:
     if secret is not None:
         tax_hash = F.coalesce(pseudonym(F.col("after")["tax_id"], secret), tax_hash)
     shops = written.select(
-        F.col("record_id").alias("shop_id"), _number("region_id").alias("region_id"), tax_hash.alias("tax_hash"), "lsn", "op"
+        F.col("record_id").alias("shop_id"),
+        _number("region_id").alias("region_id"),
+        tax_hash.alias("tax_hash"),
+        "lsn",
+        "op",
     )
     return latest_version(shops, ["shop_id"], ["lsn", "op"]).drop("lsn", "op")
 
@@ -166,7 +170,9 @@ def month_end_state(instants: DataFrame, shops: DataFrame, current_month: date,
 
 def with_price_version(months: DataFrame, history: DataFrame, time_zone: str, *columns: str) -> DataFrame:
     """Add columns of the last version that each product had opened by the end of the month."""
-    opened = history.select("product_id", local_month("valid_from", time_zone).alias("opened_in"), "version_no", *columns)
+    opened = history.select(
+        "product_id", local_month("valid_from", time_zone).alias("opened_in"), "version_no", *columns
+    )
     month_ends = latest_version(opened, ["product_id", "opened_in"], ["version_no"]).drop("version_no")
     return asof_join(months, month_ends, ["product_id"], "ref_month", "opened_in").drop("opened_in")
 

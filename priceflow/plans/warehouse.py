@@ -144,7 +144,9 @@ class Warehouse(Tables):
 
     @table
     def macro_fact(self) -> DataFrame:
-        return markets.macro_fact(self.fx_monthly, self.policy_rate_monthly, self.national_headline, self.settings.as_of)
+        return markets.macro_fact(
+            self.fx_monthly, self.policy_rate_monthly, self.national_headline, self.settings.as_of
+        )
 
     @table
     def gdp_fact(self) -> DataFrame:

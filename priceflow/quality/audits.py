@@ -101,7 +101,9 @@ def orphan_ids(tables: Warehouse) -> DataFrame:
         "station_region": (stations, "survey_regions", ["region_id"]),
         "commodity_symbol": (symbols, "commodity_catalog", ["symbol"]),
     }
-    found = {rule: checks.check_references(rows, tables.source(lookup), key) for rule, (rows, lookup, key) in links.items()}
+    found = {
+        rule: checks.check_references(rows, tables.source(lookup), key) for rule, (rows, lookup, key) in links.items()
+    }
     in_both = stations.dropna(subset=["region_id", "hub_name"]).selectExpr("station_id as key_text", "1L as row_count")
     return union_sources({**found, "station_in_both": in_both}, "rule")
 
@@ -147,7 +149,9 @@ def headline_holes(monthly: DataFrame) -> DataFrame:
 
 def incomplete_panels(observations: DataFrame) -> DataFrame:
     """Stored months in which a region has some variable for only some of its categories."""
-    return checks.check_complete_panel(observations, ["source_id", "ref_month", "region_id"], "variable_id", "category_id")
+    return checks.check_complete_panel(
+        observations, ["source_id", "ref_month", "region_id"], "variable_id", "category_id"
+    )
 
 
 def unbalanced_weights(fact: DataFrame) -> DataFrame:
@@ -172,7 +176,9 @@ def overlapping_versions(basket: DataFrame, products: DataFrame) -> DataFrame:
         "basket": basket.withColumn("entity", F.concat_ws("-", "index_name", "category_code")),
         "product": products.withColumn("entity", F.col("product_id").cast("string")),
     }
-    return union_sources({name: checks.check_no_overlap(rows, ["entity"]) for name, rows in dimensions.items()}, "dimension")
+    return union_sources(
+        {name: checks.check_no_overlap(rows, ["entity"]) for name, rows in dimensions.items()}, "dimension"
+    )
 
 
 def gdp_leakage(gdp: DataFrame) -> DataFrame:

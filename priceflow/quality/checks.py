@@ -70,7 +70,7 @@ def check_complete_panel(rows: DataFrame, batch: Sequence[str], across: str, dow
         .distinct()
         .groupBy(*batch)
         .agg(
-            *[F.size(F.collect_set(F.struct(name))).cast("bigint").alias(count) for name, count in counts.items()],
+            *[F.count_distinct(F.struct(name)).alias(count) for name, count in counts.items()],
             F.count("*").alias("cell_count"),
         )
         .withColumn("missing_cells", F.col(counts[across]) * F.col(counts[down]) - F.col("cell_count"))
@@ -80,7 +80,9 @@ def check_complete_panel(rows: DataFrame, batch: Sequence[str], across: str, dow
 
 def check_sums(rows: DataFrame, keys: Sequence[str], value: str, total: float, tolerance: float) -> DataFrame:
     """The groups whose values miss a total, with their `part_count` and their `part_sum` at four places."""
-    sums = rows.groupBy(*keys).agg(F.count(value).cast("int").alias("part_count"), F.round(F.sum(value), 4).alias("part_sum"))
+    sums = rows.groupBy(*keys).agg(
+        F.count(value).cast("int").alias("part_count"), F.round(F.sum(value), 4).alias("part_sum")
+    )
     return sums.where(F.abs(F.col("part_sum") - total) > tolerance)
 
 

@@ -13,7 +13,9 @@ def repricing_report(spark: SparkSession, data_dir: str, settings: Settings = DE
     """List every shop product with the least price rise that makes up for a year's inflation."""
     tables = open_warehouse(spark, data_dir, settings)
     tables.keep("inflation_monthly", "product_instants", "shop_regions")
-    return shops.repricing_report(*tables.get("repricing", "product_price_history", "basket_dimension"), settings.time_zone)
+    return shops.repricing_report(
+        *tables.get("repricing", "product_price_history", "basket_dimension"), settings.time_zone
+    )
 
 
 def sector_inflation(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:

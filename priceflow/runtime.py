@@ -1,15 +1,16 @@
 """Sessions, shared scratch space and running independent jobs side by side."""
 
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
-from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from priceflow.paths import SharedPath
+from priceflow.paths import ScratchFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
@@ -35,6 +36,8 @@ SESSION_DEFAULTS = {
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+_made_in_step: ContextVar[list[ScratchFolder]] = ContextVar("made_in_step")
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Their results are the same in any other session."""
@@ -44,9 +47,22 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach, kept until the application ends."""
-    folder = f"{_scratch_root(spark)}/{label}-{uuid4().hex}"
-    SharedPath(spark, folder).create_scratch_folder()
-    return folder
+    folder = ScratchFolder(spark, _scratch_root(spark), label)
+    if (made := _made_in_step.get(None)) is not None:
+        made.append(folder)
+    return folder.location
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Give back at its end the scratch space that a step takes, so that a stream can run for months."""
+    token = _made_in_step.set([])
+    try:
+        yield
+    finally:
+        for folder in _made_in_step.get():
+            folder.discard()
+        _made_in_step.reset(token)
 
 
 def _scratch_root(spark: SparkSession) -> str:

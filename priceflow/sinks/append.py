@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from priceflow.functions.columns import all_of
 from priceflow.operators.matching import null_safe_join
+from priceflow.operators.sequences import keep_changes
 from priceflow.sinks.table_set import MissingTable, TableSet
 
 _ROWS = "rows"
@@ -63,7 +64,23 @@ class AppendTable:
         if self.exists():
             known = self._near(batch).withColumns(stored_as).select(*self._key)
             fresh = null_safe_join(batch, known, self._key, "left_anti")
-        draft = self._files.stage({_ROWS: fresh}, self._partition_by)
+        return self._append(fresh)
+
+    def append_changes(self, batch: DataFrame, values: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Add and return the rows whose `values`, a part of the key, differ from the version before.
+
+        Unlike `append_new_versions`, this keeps a return to an earlier value, so keys may repeat.
+        """
+        identity = [name for name in self._key if name not in values]
+        versions = batch.withColumn("_is_new", F.lit(True))
+        if self.exists():
+            stored = self._near(batch).select(*self._key, *order, F.lit(False).alias("_is_new"))
+            versions = versions.unionByName(stored, allowMissingColumns=True)
+        changes = keep_changes(versions, identity, [*order, *values, "_is_new"], values)
+        return self._append(changes.where("_is_new").drop("_is_new"))
+
+    def _append(self, rows: DataFrame) -> DataFrame:
+        draft = self._files.stage({_ROWS: rows}, self._partition_by)
         self._files.commit(draft)
         return draft.tables[_ROWS]
 

@@ -75,7 +75,8 @@ class KeyedTable:
             raise RuntimeError(f"{self._files.path} was changed by another writer")
         holders = {number: load for number, load in holders.items() if number not in touched}
         holders.update(dict.fromkeys(self._files.partitions(_ROWS, draft.load), draft.load))
-        self._files.commit(draft, {"buckets": count, "holders": holders, "progress": progress})
+        in_use = sorted(set(holders.values()))
+        self._files.commit(draft, {"buckets": count, "holders": holders, "progress": progress, "in_use": in_use})
 
     def _scan(self, holders: dict[str, str]) -> DataFrame:
         """The rows of some buckets, each from the load that holds its current content."""

@@ -49,7 +49,7 @@ class Publication:
         """Check the written copies and switch readers to them."""
         checks = {name: partial(self._check, name, rows) for name, rows in draft.tables.items()}
         run_together(self._files.spark, checks)
-        self._files.commit(draft)
+        self._files.commit(draft, {"in_use": [draft.load]})
         return draft.tables
 
     def read(self) -> dict[str, DataFrame]:

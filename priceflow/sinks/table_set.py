@@ -4,7 +4,7 @@
     <path>/_loads/<n>.<id>      a small JSON record, written last
 
 Readers only follow records, so a job that stops half way leaves nothing that they can see. Nothing
-is overwritten or deleted; folders that are no longer needed are left to a retention rule.
+is overwritten or deleted, so a reader is never cut off; `unused_folders` says what may be cleared.
 """
 
 import json
@@ -71,12 +71,26 @@ class TableSet:
         return Draft(load, run_together(self.spark, jobs))
 
     def commit(self, draft: Draft, notes: Mapping[str, object] | None = None) -> None:
-        """Show all of a draft's tables to readers, together with any notes."""
+        """Show all of a draft's tables to readers, together with any notes.
+
+        A note `in_use` names the only loads that readers still need; without it they need all.
+        """
         schemas = {name: rows.schema.jsonValue() for name, rows in draft.tables.items()}
         record = json.dumps({"load": draft.load, "schemas": schemas, "notes": notes or {}})
         name = f"{len(self._records()):010d}.{draft.load}"
         SharedPath(self.spark, f"{self.path}/_loads/{name}").create_text(record)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of failed or superseded loads. Ask while nothing is being written."""
+        newest = self.latest()
+        in_use = {f"load={load}" for load in newest.get("notes", {}).get("in_use", self.loads())}
+        return [
+            f"{self.path}/{table}/{name}"
+            for table in newest.get("schemas", {})
+            for name in SharedPath(self.spark, f"{self.path}/{table}").names()
+            if name not in in_use
+        ]
+
     def schema(self, table: str) -> StructType:
         schemas = self.latest().get("schemas", {})
         if table not in schemas:

@@ -40,41 +40,68 @@ def decode_feed(inputs: Inputs, feed: str, responses: DataFrame | None = None) -
 
 @dataclass(frozen=True)
 class VersionedFeed:
-    """A feed whose table keeps every revision, because the values are part of its `key`."""
+    """A feed whose table keeps revisions: rows of one `identity` that differ in their `values`."""
 
     name: str
     table: str
-    key: tuple[str, ...]
+    identity: tuple[str, ...]
+    values: tuple[str, ...]
     period: str
 
-    def versions(self, decoded: DataFrame) -> DataFrame:
-        """Each distinct row of the accepted responses, from the first response that carried it."""
-        return first_version(accepted_rows(decoded), self.key, ARRIVAL)
+    @property
+    def key(self) -> tuple[str, ...]:
+        return (*self.identity, *self.values)
 
 
 PRICE_INDEX = VersionedFeed(
     "price_index",
-    "index_observations",
-    key=("source_id", "ref_month", "region_id", "variable_id", "category_id", "raw_value"),
+    table="index_observations",
+    identity=("source_id", "ref_month", "region_id", "variable_id", "category_id"),
+    values=("raw_value",),
     period="ref_month",
 )
 ACCOUNTS = VersionedFeed(
     "accounts",
-    "quarterly_accounts",
-    key=("region_id", "quarter_start", "sector_code", "raw_value"),
+    table="quarterly_accounts",
+    identity=("region_id", "quarter_start", "sector_code"),
+    values=("raw_value",),
     period="quarter_start",
 )
 FX = VersionedFeed(
-    "fx", "fx_bulletins", key=("market", "quoted_at", "bulletin_type", "bid", "ask"), period="quote_date"
+    "fx",
+    table="fx_bulletins",
+    identity=("market", "quoted_at", "bulletin_type"),
+    values=("bid", "ask"),
+    period="quote_date",
+)
+POLICY_RATE = VersionedFeed(
+    "policy_rate",
+    table="policy_rates",
+    identity=("market", "rate_date"),
+    values=("daily_pct",),
+    period="rate_date",
 )
-POLICY_RATE = VersionedFeed("policy_rate", "policy_rates", key=("market", "rate_date", "daily_pct"), period="rate_date")
 COUNTRY = VersionedFeed(
-    "country", "country_indicators", key=("country_code", "indicator", "ref_year", "obs_value"), period="ref_year"
+    "country",
+    table="country_indicators",
+    identity=("country_code", "indicator", "ref_year"),
+    values=("obs_value",),
+    period="ref_year",
 )
 WAGE = VersionedFeed(
-    "wage", "wages", key=("region_id", "ref_month", "nominal_wage", "living_wage"), period="ref_month"
+    "wage",
+    table="wages",
+    identity=("region_id", "ref_month"),
+    values=("nominal_wage", "living_wage"),
+    period="ref_month",
+)
+OCEAN = VersionedFeed(
+    "ocean",
+    table="ocean_index",
+    identity=("ocean_zone", "ref_month"),
+    values=("anomaly",),
+    period="ref_month",
 )
-OCEAN = VersionedFeed("ocean", "ocean_index", key=("ocean_zone", "ref_month", "anomaly"), period="ref_month")
 
 # The tables that consist of nothing but a feed's rows.
 SERIES_FEEDS = {feed.table: feed for feed in (ACCOUNTS, FX, POLICY_RATE, COUNTRY, WAGE, OCEAN)}
@@ -85,7 +112,7 @@ def source_table(inputs: Inputs, name: str) -> DataFrame:
     """An input table or, for a feed's table, the rows that loading its responses would store."""
     if name in SERIES_FEEDS:
         feed = SERIES_FEEDS[name]
-        return feed.versions(decode_feed(inputs, feed.name))
+        return first_version(accepted_rows(decode_feed(inputs, feed.name)), feed.key, ARRIVAL)
     if name == COMMODITY_QUOTES:
         return accepted_rows(markets.series_in_force(materialize(decode_feed(inputs, "commodity"), "commodity")))
     return inputs.table(name)

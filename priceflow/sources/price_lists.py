@@ -80,7 +80,7 @@ def rejected_files(lines: DataFrame) -> DataFrame:
 
 
 def _split_lines(files: DataFrame) -> DataFrame:
-    text = F.regexp_replace("file_text", r"^[﻿\r\n]+", "")
+    text = F.regexp_replace("file_text", r"^[\ufeff\r\n]+", "")
     lines = F.array_remove(_by_delimiter(lambda mark: _records(F.col("text"), mark)), "")
     header = _by_delimiter(lambda mark: _fields(F.get("lines", 0), mark))
     return (

@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.functions.columns import first_match, named
+from priceflow.functions.columns import first_match, named, unless_null
 
 ARRIVAL = ("ingested_at", "response_id")
 MALFORMED = "malformed"
@@ -40,5 +40,4 @@ def accepted_rows(decoded: DataFrame) -> DataFrame:
 
 def rejections(decoded: DataFrame) -> DataFrame:
     """The rejected responses with their reasons."""
-    reasons = F.when(F.col("reason").isNotNull(), F.array("reason"))
-    return decoded.select(*_DELIVERY, F.explode(reasons).alias("reason"))
+    return decoded.select(*_DELIVERY, unless_null("reason").alias("reason"))

@@ -10,7 +10,7 @@ from priceflow.functions.columns import all_filled, distinct_count, first_match,
 from priceflow.functions.documents import json_shape, read_json
 from priceflow.functions.parsing import read_date, read_quarter, read_year
 from priceflow.functions.rates import within_percent
-from priceflow.functions.text import trimmed
+from priceflow.functions.text import non_empty, trimmed
 from priceflow.sources.responses import MALFORMED, judge
 
 UNPUBLISHED = "unpublished"
@@ -51,7 +51,7 @@ def decode_price_observations(responses: DataFrame, check_request: bool = True)
             region_id=cell["D1C"].try_cast("bigint"),
             variable_id=cell["D2C"].try_cast("int"),
             category_id=cell["D4C"].try_cast("bigint"),
-            unit_code=cell["MC"].try_cast("int"),
+            unit_code=non_empty(cell["MC"]).try_cast("int"),
             obs_value=_cell_value(cell, "decimal(28,13)"),
             raw_value=cell["V"],
         ),

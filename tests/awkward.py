@@ -10,7 +10,7 @@ from priceflow.sources.weather import DAILY_MEASURES
 from tests.building import at, category, change, image, observation, write_tables
 
 _CODES = {10: ("7169", "headline"), 11: ("1", "group"), 12: ("1101002", "leaf"), 13: ("1201002", "leaf")}
-_NAMES = ("Pão", " Pão ", "PÃO doce", "Pão", "50% off_", "")
+_NAMES = ("Pão", " Pão ", "PÃO doce", "Pa\u0303o", "50% off_", "")
 # Instants around the turn of a month in the shops' zone, written with different offsets.
 _INSTANTS = (
     *("2024-02-01 02:59:59.999999+00", "2024-02-01 00:00:00-03", "2024-02-01 03:00:00+00"),
@@ -25,7 +25,9 @@ def write_awkward_tables(folder: str, seed: int) -> None:
         folder,
         index_observations=_observations(random),
         basket_categories=_categories(random),
-        survey_regions=[(1, "Country", "national", ["AA", None]), (2, "Port", "city", None), (9, "Port", "town", ["AA"])],
+        survey_regions=[
+            (1, "Country", "national", ["AA", None]), (2, "Port", "city", None), (9, "Port", "town", ["AA"])
+        ],
         shop_changes=changes(random),
         station_days=_station_days(random),
         weather_stations=[
@@ -35,13 +37,15 @@ def write_awkward_tables(folder: str, seed: int) -> None:
         ],
         price_requests=[
             (number, at("2026-11-01"), "aa", text, "1101002", None)
-            for number, text in [*enumerate(("", " pão", "PAO", "ão", "%", "_", "ão doce", "pão dock", None))] * 2
+            for number, text in [*enumerate(("", " pão", "PAO", "a\u0303o", "%", "_", "ão doce", "pão dock", None))] * 2
         ],
     )
 
 
 def _observations(random: Random) -> list[dict]:
-    spans = {1737: ("2005-12", 250), 1419: ("2021-01", 30), 7060: ("2023-04", 42), 7063: ("2025-01", 21), 5: ("2026-01", 2)}
+    spans = {
+        1737: ("2005-12", 250), 1419: ("2021-01", 30), 7060: ("2023-04", 42), 7063: ("2025-01", 21), 5: ("2026-01", 2)
+    }
     rows = []
     for source, (first, months) in spans.items():
         categories = [None] if source == 1737 else [*_CODES, 14, 99]
@@ -65,10 +69,14 @@ def _observations(random: Random) -> list[dict]:
 def _categories(random: Random) -> list[dict]:
     seen = ("2019-01-01", "2023-06-01T02:00", "2023-06-01T04:00", "2023-06-20", "2025-05-05", "2026-11-01")
     rows = []
-    for source, (category_id, (code, level)) in itertools.product((1419, 7060, 7063), [*_CODES.items(), (14, _CODES[12])]):
+    for source, (category_id, (code, level)) in itertools.product(
+        (1419, 7060, 7063), [*_CODES.items(), (14, _CODES[12])]
+    ):
         for name in random.sample(_NAMES, random.randint(1, 3)):
             parent, arrival = random.choice((None, code[:1])), at(random.choice(seen))
-            rows.append(category(category_id, code, name, level, source_id=source, parent_code=parent, ingested_at=arrival))
+            rows.append(
+                category(category_id, code, name, level, source_id=source, parent_code=parent, ingested_at=arrival)
+            )
     return rows
 
 
@@ -85,7 +93,9 @@ def changes(random: Random) -> list[dict]:
         if table == "product":
             named = {"name": random.choice((*_NAMES, None, "__unchanged__")), "shop_id": random.choice((1, 2, 3, None))}
             item = random.choice(("1101002", "1101002", "1201002", "9"))
-            return named | {"item_code": item, "created_at": when, "initial_price_cents": cents(), "initial_cost_cents": cents()}
+            return named | {
+                "item_code": item, "created_at": when, "initial_price_cents": cents(), "initial_cost_cents": cents()
+            }
         if table == "monthly_sale":
             sold = {"ref_month": random.choice(("2024-07-01", "2025-03-01")), "registered_at": when}
             return sold | {"product_id": product, "quantity": random.choice(("1.5", "x")), "revenue_cents": cents()}
@@ -97,7 +107,9 @@ def changes(random: Random) -> list[dict]:
         op = random.choices("rIUDT", (3, 8, 4, 1, 0.2))[0]
         images = {
             "before_image": image(**row(table)) if op in "UD" and random.random() < 0.8 else None,
-            "after_image": random.choices((image(**row(table)), '{"cut": "o', None), (30, 1, 1))[0] if op in "rIU" else None,
+            "after_image": random.choices(
+                (image(**row(table)), '{"cut": "o', None), (30, 1, 1)
+            )[0] if op in "rIU" else None,
         }
         committed = at(random.choice(("2024-02-01T03:00", "2025-09-09T09:09:09", "2026-05-01", "2026-12-24")))
         record_id = None if op == "T" else random.randint(1, records[table])
@@ -106,7 +118,12 @@ def changes(random: Random) -> list[dict]:
 
 
 def _station_days(random: Random) -> list[dict]:
-    spans = {"A": (date(2013, 1, 20), 5040), "B": (date(2019, 3, 1), 1700), "C": (date(2025, 8, 1), 470), "D": (date(2026, 11, 8), 3)}
+    spans = {
+        "A": (date(2013, 1, 20), 5040),
+        "B": (date(2019, 3, 1), 1700),
+        "C": (date(2025, 8, 1), 470),
+        "D": (date(2026, 11, 8), 3),
+    }
     rows = []
     for station, (first, days) in spans.items():
         for day in (first + timedelta(step) for step in range(days)):

@@ -17,7 +17,7 @@ from priceflow.sources.weather import DAILY_MEASURES
 
 def price_list(text: str) -> list[dict] | None:
     """A file's distinct prices, or None if it is rejected."""
-    text = text.lstrip("﻿\r\n")
+    text = text.lstrip("\ufeff\r\n")
     delimiter = ";" if ";" in text.partition("\n")[0] else ","
     table = [[field.strip() for field in row] for row in csv.reader(io.StringIO(text), delimiter=delimiter) if row]
     prices = {}
@@ -25,7 +25,9 @@ def price_list(text: str) -> list[dict] | None:
         fields = {name.lower(): value for name, value in zip(table[0], row) if value}
         try:
             key = {"product_name": fields["produto"], "valid_from": _day(fields["vigente_desde"], "%d/%m/%Y")}
-            terms = {"pack": fields["unidade"], "price_cents": _cents(fields["preco"]), "item_code": fields["codigo_subitem"]}
+            terms = {
+                "pack": fields["unidade"], "price_cents": _cents(fields["preco"]), "item_code": fields["codigo_subitem"]
+            }
         except (KeyError, ValueError):
             return None
         first = prices.setdefault(tuple(key.values()), {**key, **terms, "line_no": line_no})

@@ -18,7 +18,9 @@ _serial = itertools.count(1)
 
 def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def write_tables(folder: str, **tables: Iterable[tuple | dict]) -> None:

@@ -42,7 +42,9 @@ def test_a_regions_months_follow_the_rules_for_gaps_normals_and_estimates(inputs
     check("2023-01", temp_mean=22, temp_anomaly=None)
     check("2023-03", temp_mean=None, rain_mm=None)
     check("2023-04", temp_mean=15, rain_mm=60)
-    check("2024-01", temp_min=24.5, rain_mm=74.4, temp_anomaly=4, temp_mean_lag_1=30, temp_mean_lag_2=None, is_closed=True)
+    check(
+        "2024-01", temp_min=24.5, rain_mm=74.4, temp_anomaly=4, temp_mean_lag_1=30, temp_mean_lag_2=None, is_closed=True
+    )
     check("2024-02", recorded_days=15, provisional_days=5, temp_mean=22, rain_mm=None, is_closed=False)
 
 

@@ -68,12 +68,18 @@ def test_price_index(judge):
 def test_basket(judge):
     def basket(*labels, expected_count=5):
         ours = {"id": 315, "categorias": [{"id": number, "nome": label} for number, label in enumerate(labels)]}
-        body = {"periodicidade": {"inicio": 202001, "fim": 202609}, "classificacoes": [{"id": 1, "categorias": 0}, ours]}
+        body = {
+            "periodicidade": {"inicio": 202001, "fim": 202609}, "classificacoes": [{"id": 1, "categorias": 0}, ours]
+        }
         return response("basket", "7060", body, expected_count=expected_count)
 
     labels = (" General ", "1.Food", "11 . At home ", "1101002.Rice no. 1", "123.Odd")
-    accepted = judge([(None, basket(*labels)), ("wrong_count", basket(*labels[1:])), ("malformed", basket(*labels[1:], None))])
-    assert [(row["category_code"], row["category_name"], row["parent_code"], row["category_level"]) for row in accepted] == [
+    accepted = judge(
+        [(None, basket(*labels)), ("wrong_count", basket(*labels[1:])), ("malformed", basket(*labels[1:], None))]
+    )
+    assert [
+        (row["category_code"], row["category_name"], row["parent_code"], row["category_level"]) for row in accepted
+    ] == [
         ("7169", "General", None, "headline"),
         ("1", "Food", None, "group"),
         ("11", "At home", "1", "subgroup"),
@@ -85,7 +91,11 @@ def test_basket(judge):
 def test_quarterly_accounts(judge):
     def accounts(year, quarters, sectors=range(23), **fields):
         cell = {"NC": "1", "MC": "1550", "V": "10", "D1C": "1", "D2C": "585"}
-        body = [cell | {"D3C": f"{year}0{quarter}", "D4C": str(sector)} | fields for quarter in quarters for sector in sectors]
+        body = [
+            cell | {"D3C": f"{year}0{quarter}", "D4C": str(sector)} | fields
+            for quarter in quarters
+            for sector in sectors
+        ]
         return response("accounts", "1", body, asked_period=str(year))
 
     accepted = judge(
@@ -174,11 +184,12 @@ def test_country_indicators(judge):
 
 
 def test_wage_pages(judge):
+    headings = ("<TR><TD> {} </TD></TR>", "<tr class='subtitulo'><td width=1000>Ano {}</td></tr>")
+
     def page(steps=range(387), living="<i>R$&#160;7.565,86</i>"):
         rows = ["<tr><td>Maio</td><td>1</td><td>2</td></tr>"]
         for when in (shift_month(month("1994-07"), step) for step in steps):
-            heading = "<tr class='subtitulo'><td width=1000>Ano {}</td></tr>" if when.year % 2 else "<TR><TD> {} </TD></TR>"
-            rows += [heading.format(when.year), "<tr><td>Revised in 2011</td></tr>"]
+            rows += [headings[when.year % 2].format(when.year), "<tr><td>Revised in 2011</td></tr>"]
             rows.append(f"<tr><td>{MONTH_NAMES[when.month - 1].upper()}</td><td>-</td><td>{living}</td></tr>")
         return response("wage", "1", f"<table>{''.join(rows)}</table><table>{rows[0]}</table>")
 
@@ -216,7 +227,9 @@ def test_ocean_index(judge):
 
 
 def test_station_lists(judge):
-    station = {"CD_ESTACAO": "", "estacao_id": " A1 ", "nome": "Hill", "estado": "ZA", "latitude": -10, "altitude_m": "n/d"}
+    station = {
+        "CD_ESTACAO": "", "estacao_id": " A1 ", "nome": "Hill", "estado": "ZA", "latitude": -10, "altitude_m": "n/d"
+    }
 
     def listed(*entries):
         return response("station_list", "net", entries, expected_count=1)
@@ -236,7 +249,9 @@ def test_station_lists(judge):
 def test_daily_readings(judge):
     reading = {"STATION_ID": "A1", "DATETIME": "2026-01-02T03:00", "TEM_MIN": "1.00", "MAX_TEMP": 1.01, "TEMP": 9999.9}
     entries = [reading | {"CHUVA": "junk", "RAIN": 3, "HUMI": 0, "MIN_RH": "NaN"}, {"STATION_ID": "A1", "DATE": "soon"}]
-    (row,) = judge([(None, response("station_daily", "A1", entries)), ("malformed", response("station_daily", "A1", reading))])
+    (row,) = judge(
+        [(None, response("station_daily", "A1", entries)), ("malformed", response("station_daily", "A1", reading))]
+    )
     assert (row["temp_mean"], row["rain_mm"], row["humidity_mean"], row["humidity_min"]) == (1.01, None, 0.0, None)
 
 
@@ -257,4 +272,6 @@ def test_gridded_weather(judge):
             ("malformed", grid({"error": True}, "A")),
         ]
     )
-    assert [(row["station_id"], row["obs_date"].day, row["grid_latitude"]) for row in accepted] == [("A", 6, None), ("B", 6, -5)]
+    assert [(row["station_id"], row["obs_date"].day, row["grid_latitude"]) for row in accepted] == [
+        ("A", 6, None), ("B", 6, -5)
+    ]

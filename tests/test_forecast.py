@@ -18,7 +18,8 @@ from priceflow.sources.inputs import SCHEMAS
 from tests.building import at, month, read_table
 from tests.comparing import assert_same_rows, column_of, open_duckdb, query_arrow, records
 
-PANEL = "region_id bigint, item_code string, subgroup string, ref_month date, target_month date, y double, target double"
+PANEL = """region_id bigint, item_code string, subgroup string, ref_month date, target_month date,
+    y double, target double"""
 BACKTEST = """region_id bigint, item_code string, origin_month date, target_month date,
     actual_pct double, naive double, trend double"""
 START = month("2020-01")
@@ -47,7 +48,9 @@ def test_trends_continue_an_exact_line_or_curve_and_need_a_full_window(frame):
 
 
 def test_models_are_scored_only_where_all_of_them_predict(frame):
-    rows = [scored("11", step, 1.0, naive, 1.0) for step, naive in enumerate((1.0, 2.0, 3.0))] + [scored("11", 3, 1.0, 99.0, None)]
+    rows = [scored("11", step, 1.0, naive, 1.0) for step, naive in enumerate((1.0, 2.0, 3.0))] + [
+        scored("11", 3, 1.0, 99.0, None)
+    ]
     assert_same_rows(
         evaluation.overall_scores(frame(BACKTEST, rows), ["naive", "trend"]),
         [
@@ -58,7 +61,12 @@ def test_models_are_scored_only_where_all_of_them_predict(frame):
 
 
 def test_a_choice_ignores_later_months_and_falls_back_on_naive(frame):
-    rows = [scored("11", 0, 1.0, 5.0, 1.0), scored("11", 1, 1.0, 1.0, 90.0), scored("11", 2, 1.0, 2.0, None), scored("12", 1, 1.0, 3.0, 1.0)]
+    rows = [
+        scored("11", 0, 1.0, 5.0, 1.0),
+        scored("11", 1, 1.0, 1.0, 90.0),
+        scored("11", 2, 1.0, 2.0, None),
+        scored("12", 1, 1.0, 3.0, 1.0),
+    ]
     backtest, models = frame(BACKTEST, rows), ["naive", "trend"]
     early, late = evaluation.hold_out(backtest, 1)
     applied = evaluation.apply_choice(late, evaluation.select_models(early, models), models)
@@ -71,7 +79,9 @@ def test_a_choice_ignores_later_months_and_falls_back_on_naive(frame):
 def test_a_typical_error_falls_back_on_the_group_and_then_on_all(frame):
     rows = [scored("11", 0, 0.0, 1.0, None), scored("11", 1, 0.0, 3.0, None), scored("21", 0, 0.0, 8.0, None)]
     items = frame("item_code string", [("11",), ("12",), ("31",)])
-    errors = evaluation.typical_error(frame(BACKTEST, rows), ["naive", "trend"], items).orderBy("model_name", "item_code")
+    errors = evaluation.typical_error(frame(BACKTEST, rows), ["naive", "trend"], items).orderBy(
+        "model_name", "item_code"
+    )
     found = [(row["typical_error_pct"], row["basis"]) for row in records(errors)]
     assert found == [(2.0, "item"), (2.0, "group"), (4.0, "all")] + [(None, None)] * 3
 
@@ -95,7 +105,9 @@ def test_boosting_learns_from_the_past_only_however_it_is_spread(frame, max_rows
     found = records(predict(panel))
     targets = {row[1]: row[6] for row in rows if row[3] == origin}
     assert len(found) == 21 and all(math.isfinite(row["predicted_pct"]) for row in found)
-    assert mean(abs(row["predicted_pct"] - targets[row["item_code"]]) for row in found if row["item_code"] in targets) < 0.35
+    assert mean(
+        abs(row["predicted_pct"] - targets[row["item_code"]]) for row in found if row["item_code"] in targets
+    ) < 0.35
 
     rewritten = {
         "target": F.when(F.col("ref_month") < origin, F.col("target")).otherwise(99.0),
@@ -111,11 +123,18 @@ def test_the_first_origin_has_a_prediction_without_any_training_row(frame):
 
 
 def test_the_boosted_backtest_beats_repeating_last_month(spark, data_dir):
-    boosted = {(row["region_id"], row["item_code"], row["origin_month"]): row for row in records(queries.boosted_backtest(spark, data_dir))}
+    boosted = {
+        (row["region_id"], row["item_code"], row["origin_month"]): row
+        for row in records(queries.boosted_backtest(spark, data_dir))
+    }
     naive = records(query_arrow(open_duckdb(data_dir), expand("from baseline_backtest where model_name = 'naive'")))
     pairs = [(boosted.pop((row["region_id"], row["item_code"], row["origin_month"])), row) for row in naive]
     assert not boosted
-    errors = [[abs(row["predicted_pct"] - row["actual_pct"]) for row in pair] for pair in pairs if pair[1]["predicted_pct"] is not None]
+    errors = [
+        [abs(row["predicted_pct"] - row["actual_pct"]) for row in pair]
+        for pair in pairs
+        if pair[1]["predicted_pct"] is not None
+    ]
     ours, theirs = map(mean, zip(*errors))
     assert ours < 0.9 * theirs
 
@@ -130,7 +149,11 @@ def forecasts(spark, tiny_dir, tmp_path_factory):
 
 def test_every_series_that_is_still_published_gets_a_forecast(forecasts, tiny_dir):
     tables = open_duckdb(tiny_dir)
-    current = records(query_arrow(tables, expand("from forecast_panel where y is not null qualify ref_month = max(ref_month) over ()")))
+    current = records(
+        query_arrow(
+            tables, expand("from forecast_panel where y is not null qualify ref_month = max(ref_month) over ()")
+        )
+    )
     assert forecasts.keys() == {(row["region_id"], row["item_code"]) for row in current}
     assert {row["target_month"] for row in forecasts.values()} == {current[0]["target_month"]}
     errors = records(query_arrow(tables, sql_definition("forecast_typical_error")))
@@ -159,9 +182,18 @@ def test_a_price_range_never_crosses_todays_price_against_the_forecast(frame):
         [(2, "up", START, 1.0, 3.0), (1, "up", START, 9.0, 1.0), (1, "down", START, -1.0, 2.0)],
     )
     regions = frame(SCHEMAS["survey_regions"], [(2, "Port", "city", ["AA"]), (3, "Hill", "city", ["AA", None])])
-    cases = [(" aa", "up", 10), ("AA", "down", 10), ("AA", "other", 10), ("ZZ", "up", 10), ("ZZ", "up", 0), (None, None, None)]
+    cases = [
+        (" aa", "up", 10),
+        ("AA", "down", 10),
+        ("AA", "other", 10),
+        ("ZZ", "up", 10),
+        ("ZZ", "up", 0),
+        (None, None, None),
+    ]
     rows = [(n, at("2026-11-01"), state, None, item, price) for n, (state, item, price) in enumerate(cases)]
-    advice = pricing.recommend_prices(frame(SCHEMAS["price_requests"], rows * 2), offered, pricing.state_regions(regions))
+    advice = pricing.recommend_prices(
+        frame(SCHEMAS["price_requests"], rows * 2), offered, pricing.state_regions(regions)
+    )
     shown = ["status", "region_id", "low_price", "suggested_price", "high_price", "confidence"]
     assert [tuple(row) for row in advice.orderBy("request_id").select(shown).collect()] == [
         ("ok", 2, Decimal("10.00"), Decimal("10.10"), Decimal("10.40"), "low"),

@@ -26,7 +26,7 @@ def check(frame):
 
 
 def test_money_is_read_in_either_locale_and_never_guessed(check):
-    readable = {"R$ 1.234,56": 123456, "12,5": 1250, "7.95": 795, "10": 1000, ",5": 50, "R$ 0,00": 0}
+    readable = {"R$ 1.234,56": 123456, "12,5": 1250, "7.95": 795, "10": 1000, ",5": 50, "R$\u00a00,00": 0}
     unreadable = ["7,950", "1.250", "-1,00", "1,2,3", "1,2.3", "", ",", "1e3", "9" * 20, None]
     check(parsing.read_cents, readable | dict.fromkeys(unreadable))
 
@@ -66,7 +66,7 @@ def test_html_is_read_as_it_shows(check):
 
 def test_folding_ignores_case_accents_and_unicode_form(check):
     check(text.fold_label, {" Precipitação   total ": "PRECIPITACAO TOTAL"})
-    check(text.fold_text, {"PÃO": "pao", "Pão": "pao", "Ψάρι": "ψαρι", None: None})
+    check(text.fold_text, {"PÃO": "pao", "Pa\u0303o": "pao", "Ψάρι": "ψαρι", None: None})
 
 
 def test_local_months_turn_at_local_midnight(check):
@@ -84,7 +84,10 @@ def test_rates_give_null_for_a_zero_divisor(check):
 def test_pseudonyms_are_keyed_and_the_key_is_not_in_the_plan(check, frame):
     # A made-up key, longer than one hash block.
     secret = "a-long-test-key-" * 5
-    check(lambda value: pseudonym(value, secret), {"é1": hmac.digest(secret.encode(), "é1".encode(), "sha256").hex(), None: None})
+    check(
+        lambda value: pseudonym(value, secret),
+        {"é1": hmac.digest(secret.encode(), "é1".encode(), "sha256").hex(), None: None},
+    )
     hashed = frame("value string", [("1",)]).select(pseudonym(F.col("value"), secret))
     assert "a-long-test-key" not in plan_of(hashed)
     with pytest.raises(ValueError, match="empty"):

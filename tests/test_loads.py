@@ -60,7 +60,10 @@ def test_a_series_is_replaced_only_by_a_valid_and_different_one(store, deliver):
 
     oil = series("OIL", 3)
     deliver(source_responses=[oil])
-    stored = {(row["symbol"], row["quote_date"].day, row["response_id"]) for row in records(feeds.load_commodity_quotes(store))}
+    stored = {
+        (row["symbol"], row["quote_date"].day, row["response_id"])
+        for row in records(feeds.load_commodity_quotes(store))
+    }
     assert stored == {("OIL", 3, oil["response_id"]), ("GAS", 1, gas["response_id"])}
 
 
@@ -81,13 +84,21 @@ def test_old_files_are_imported_once_and_bad_ones_are_listed(store, tmp_path):
     folder = tmp_path / "old"
     folder.mkdir()
     good = gzip.compress(json.dumps(price_cells("202001", "...")).encode())
-    contents = {"7060-202001-1": good, "7060-202001-2": good, "7060-202001-3": good[:-9], "7060-202002-4": good, "notes": good}
+    contents = {
+        "7060-202001-1": good, "7060-202001-2": good, "7060-202001-3": good[:-9], "7060-202002-4": good, "notes": good
+    }
     for seconds, (name, content) in enumerate(contents.items()):
         (folder / f"{name}.json.gz").write_bytes(content)
         os.utime(folder / f"{name}.json.gz", (0, at("2020-02-10").timestamp() + seconds))
 
     expected = [
-        {"ref_month": month("2020-01"), "files": 3, "stored_rows": 4, "marker_rows": 4, "last_ingested_at": at("2020-02-10")},
+        {
+            "ref_month": month("2020-01"),
+            "files": 3,
+            "stored_rows": 4,
+            "marker_rows": 4,
+            "last_ingested_at": at("2020-02-10"),
+        },
         {"ref_month": month("2020-02"), "files": 1, "stored_rows": 0, "marker_rows": 0, "last_ingested_at": None},
     ]
     for _ in range(2):
@@ -125,14 +136,18 @@ def test_a_failed_source_stops_no_other_and_is_resumed(spark, tiny_dir, tmp_path
     tables = open_duckdb(tiny_dir)
     assert counts.pop("ingest_station_archives") > 0
     assert counts == {name: query_arrow(tables, sql_definition(name)).num_rows for name in counts}
-    assert_same_rows(Warehouse(store.inputs, store).commodity_fact, query_arrow(tables, sql_definition("commodity_fact")))
+    assert_same_rows(
+        Warehouse(store.inputs, store).commodity_fact, query_arrow(tables, sql_definition("commodity_fact"))
+    )
 
 
 def test_the_refreshed_monthly_table_equals_a_rebuild(spark, data_dir, tmp_path):
     store = Store(Inputs(spark, data_dir, DEMO), str(tmp_path))
     refreshed = refresh_inflation(store)
     tables = open_duckdb(data_dir)
-    for name, load in {"index_observations": "ingest_price_index", "basket_categories": "ingest_basket_metadata"}.items():
+    for name, load in {
+        "index_observations": "ingest_price_index", "basket_categories": "ingest_basket_metadata"
+    }.items():
         tables.execute(f"create table all_{name} as from {name} union all by name from ({sql_definition(load)})")
         tables.execute(f"create or replace view {name} as from all_{name}")
     assert_same_rows(refreshed, query_arrow(tables, sql_definition("inflation_monthly")))
@@ -144,7 +159,9 @@ def test_a_refresh_picks_up_what_a_stopped_one_had_appended(store, deliver):
     deliver(
         index_observations=[observation(month("2026-10"), Decimal(1), category_id=key) for key in (10, 11, 12)],
         basket_categories=[category(10, "1", "Food"), category(11, "9", "Other"), category(12, "5", "Transport")],
-        source_responses=[price_response(price_cells("202610", "...")), response("basket", "7060", basket, expected_count=1)],
+        source_responses=[
+            price_response(price_cells("202610", "...")), response("basket", "7060", basket, expected_count=1)
+        ],
     )
     assert sorted(column_of(update_monthly_table(store), "category_code")) == ["1", "5", "9"]
     feeds.load_price_index(store)

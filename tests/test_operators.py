@@ -19,7 +19,11 @@ def events(seed, count=200):
     random = Random(seed)
     minutes = random.sample(range(1500), count)
     return [
-        {"key": random.choice((1, 1, 1, 1, 2, None)), "at": at("2026-01-01") + timedelta(minutes=minute), "value": value}
+        {
+            "key": random.choice((1, 1, 1, 1, 2, None)),
+            "at": at("2026-01-01") + timedelta(minutes=minute),
+            "value": value,
+        }
         for minute, value in zip(minutes, random.choices((None, 1, 2), (12, 1, 1), k=count))
     ]
 
@@ -95,14 +99,18 @@ def test_asof_join_takes_the_whole_latest_row(frame, strict, sliced):
 
 
 def test_interval_join_is_half_open_and_never_doubles_a_fact(frame):
-    spans = frame("key int, valid_from int, valid_to int, name string", [(1, 2, 5, "a"), (1, 4, 6, "b"), (1, 7, None, "c")])
+    spans = frame(
+        "key int, valid_from int, valid_to int, name string", [(1, 2, 5, "a"), (1, 4, 6, "b"), (1, 7, None, "c")]
+    )
     facts = frame("key int, at int", [(1, moment) for moment in range(1, 9)])
     found = joins.interval_join(facts, spans, ["key"], "at").orderBy("at")
     assert column_of(found, "name") == [None, "a", "a", "b", "b", None, "c", "c"]
 
 
 def test_fallback_join_also_falls_back_on_a_null_value(frame):
-    lookup = frame("item string, region int, rate double", [("a", 1, 1.0), ("a", 2, 2.0), ("a", 3, None), ("b", 2, 5.0)])
+    lookup = frame(
+        "item string, region int, rate double", [("a", 1, 1.0), ("a", 2, 2.0), ("a", 3, None), ("b", 2, 5.0)]
+    )
     asked = frame("id int, item string, region int", [(1, "a", 2), (2, "a", 3), (3, "a", None), (4, "b", 3)])
     found = joins.fallback_join(asked, lookup, ["item"], "region", 1, "used").orderBy("id")
     assert [(row["rate"], row["used"]) for row in records(found)] == [(2.0, 2), (1.0, 1), (1.0, 1), (None, None)]
@@ -115,7 +123,9 @@ def test_versions_are_chosen_whole_and_numbered(frame):
         [{"key": 1, "seen": 2, "value": None, "n": 3}, {"key": None, "seen": 1, "value": "d", "n": 1}],
     )
     numbered = versions.number_versions(rows.where("key = 1"), ["key"], ["seen"]).orderBy("version_no")
-    assert [(row["value"], row["is_current"]) for row in records(numbered)] == [("c", False), ("a", False), (None, True)]
+    assert [(row["value"], row["is_current"]) for row in records(numbered)] == [
+        ("c", False), ("a", False), (None, True)
+    ]
 
 
 def test_a_grid_fills_holes_within_its_bounds(frame):
@@ -150,14 +160,18 @@ def test_windows_count_months_and_not_rows(frame):
 
 
 def test_missing_runs_are_read_from_the_days_due(frame):
-    rows = frame("id int, present bigint, due int", [(1, 0b1100010, 7), (2, None, 31), (3, 2**31 - 1, 31), (4, 0b1011, 2)])
+    rows = frame(
+        "id int, present bigint, due int", [(1, 0b1100010, 7), (2, None, 31), (3, 2**31 - 1, 31), (4, 0b1011, 2)]
+    )
     found = rows.orderBy("id").select(F.array(*missing_runs("present", F.col("due"))).alias("gaps"))
     assert column_of(found, "gaps") == [[4, 3], [31, 31], [0, 0], [0, 0]]
 
 
 def test_snapshots_merge_alike_at_once_and_one_by_one(frame):
     schema = "code string, name string, seen date, first_month date, last_month date"
-    names = [("Rice", "2026-03"), ("Rice", "2026-04"), ("White rice", "2026-05"), ("Rice", "2026-05"), (None, "2026-01")]
+    names = [
+        ("Rice", "2026-03"), ("Rice", "2026-04"), ("White rice", "2026-05"), ("Rice", "2026-05"), (None, "2026-01")
+    ]
     rows = [("1", name, date(2026, 6, day), month("2020-01"), month(last)) for day, (name, last) in enumerate(names, 1)]
     at_once = scd2_merge_snapshots(None, frame(schema, rows), ["code"], ["name"], ["seen"])
     starts = [month(text) for text in ("2020-01", "2026-05", "2026-06", "2026-07")]
@@ -177,7 +191,9 @@ def test_substring_search_finds_what_a_scan_of_all_pairs_finds(frame):
     random = Random(6)
     names = list({"".join(random.choices("ab", k=random.randint(0, 14))) for _ in range(40)})
     terms = list({"".join(random.choices("ab", k=random.randint(0, 9))) for _ in range(80)})
-    found = ranking.substring_matches(frame("term string", zip(terms)), "term", frame("name string", zip(names)), "name")
+    found = ranking.substring_matches(
+        frame("term string", zip(terms)), "term", frame("name string", zip(names)), "name"
+    )
     pairs = [{"term": term, "name": name, "match_at": name.find(term) + 1} for term in terms for name in names]
     assert_same_rows(found, [pair for pair in pairs if pair["match_at"]])
 

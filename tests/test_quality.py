@@ -54,12 +54,16 @@ def test_forecasts_must_be_finite_and_for_the_next_month(frame):
 
 
 def test_impossible_climate_figures_are_found(frame):
-    schema = """region_id bigint, station_id string, ocean_zone string, ref_month date, temp_min double, temp_max double,
-        rain_mm double, humidity_mean double, coverage double, recorded_days int, provisional_days int, spi double,
-        anomaly double"""
+    schema = """region_id bigint, station_id string, ocean_zone string, ref_month date, temp_min double,
+        temp_max double, rain_mm double, humidity_mean double, coverage double, recorded_days int,
+        provisional_days int, spi double, anomaly double"""
     sound = {"region_id": 1, "station_id": "A", "ocean_zone": "MAIN", "ref_month": month("2026-01"), "spi": -3.0}
-    facts = [frame(schema, [sound, sound | fault]) for fault in ({"rain_mm": -1.0}, {"coverage": 1.5}, {"anomaly": 4.5})]
-    assert sorted(column_of(audits.implausible_climate(*facts), "rule")) == ["anomaly_range", "coverage_range", "rain_negative"]
+    facts = [
+        frame(schema, [sound, sound | fault]) for fault in ({"rain_mm": -1.0}, {"coverage": 1.5}, {"anomaly": 4.5})
+    ]
+    assert sorted(column_of(audits.implausible_climate(*facts), "rule")) == [
+        "anomaly_range", "coverage_range", "rain_negative"
+    ]
 
 
 def test_a_public_table_may_not_describe_shops():

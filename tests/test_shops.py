@@ -27,7 +27,9 @@ def test_a_late_price_takes_its_place_in_business_time(inputs, deliver):
     ]
     deliver(shop_changes=[*log, created])
     history = records(Warehouse(inputs).product_price_history.orderBy("version_no"))
-    assert [(row["price_cents"], row["cost_cents"], f"{row['valid_from']:%F}", f"{row['valid_to']:%F}") for row in history] == [
+    assert [
+        (row["price_cents"], row["cost_cents"], f"{row['valid_from']:%F}", f"{row['valid_to']:%F}") for row in history
+    ] == [
         (2500, 1800, "2025-09-15", "2026-01-05"),
         (2580, 1800, "2026-01-05", "2026-02-20"),
         (2580, 1900, "2026-02-20", "2026-03-10"),
@@ -61,7 +63,9 @@ def test_an_unpublished_month_keeps_the_last_published_comparison(inputs, delive
 
 @pytest.mark.parametrize("build", [shops.product_timeline, shops.product_price_history])
 def test_slicing_busy_products_changes_no_history(frame, build):
-    instants = materialize(shops.product_instants(frame(SCHEMAS["shop_changes"], awkward.changes(Random(2)))), "instants")
+    instants = materialize(
+        shops.product_instants(frame(SCHEMAS["shop_changes"], awkward.changes(Random(2)))), "instants"
+    )
     sliced = build(instants, hot_key_rows=5)
     assert "_hour" in plan_of(sliced)
     assert_same_rows(sliced, build(instants))
@@ -69,6 +73,9 @@ def test_slicing_busy_products_changes_no_history(frame, build):
 
 def test_the_report_lists_the_largest_rise_first(spark, tiny_dir):
     report = records(repricing_report(spark, tiny_dir))
-    order = [(-row["min_repricing_pct"], row["product_name"] is None, row["product_name"], row["product_id"]) for row in report]
+    order = [
+        (-row["min_repricing_pct"], row["product_name"] is None, row["product_name"], row["product_id"])
+        for row in report
+    ]
     assert order == sorted(order)
     assert report[0]["min_repricing_pct"] > 0

@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from priceflow import runtime
 from priceflow.sinks.append import AppendTable
 from priceflow.sinks.keyed import KeyedTable
 from priceflow.sinks.publish import Expect, Publication, PublishRefused, read_published
-from priceflow.sinks.table_set import MissingTable
+from priceflow.sinks.table_set import MissingTable, TableSet
 from tests.comparing import assert_same_rows, column_of
 
 SCHEMA = "key int, value string, seen int"
@@ -16,7 +17,9 @@ SCHEMA = "key int, value string, seen int"
 
 def failing(rows):
     """The rows, with a write that breaks on the key 2."""
-    return rows.repartition(2).withColumn("value", F.when(F.col("key") != 2, F.col("value")).otherwise(F.raise_error("lost")))
+    return rows.repartition(2).withColumn(
+        "value", F.when(F.col("key") != 2, F.col("value")).otherwise(F.raise_error("lost"))
+    )
 
 
 def test_appending_keeps_revisions_and_skips_repeats(spark, frame, tmp_path):
@@ -29,6 +32,15 @@ def test_appending_keeps_revisions_and_skips_repeats(spark, frame, tmp_path):
     assert_same_rows(table.read(), frame(SCHEMA, [(1, "a", 0), (1, "b", 1), (2, None, 1)]))
 
 
+def test_appending_changes_keeps_a_return_to_an_earlier_value(spark, frame, tmp_path):
+    schema = "key int, value string, seen date"
+    rows = [(1, value, date(2026, 1, day)) for day, value in enumerate("aabaa", 1)]
+    table = AppendTable(spark, tmp_path, ["key", "value"], opening=frame(schema, rows[:1]))
+    for _ in range(2):
+        table.append_changes(frame(schema, rows[1:]), ["value"], ["seen"])
+    assert column_of(table.read().orderBy("seen"), "value") == ["a", "b", "a"]
+
+
 def test_a_failed_append_leaves_nothing(spark, frame, tmp_path):
     table, batch = AppendTable(spark, tmp_path, ["key"]), frame(SCHEMA, [(1, "a", 1), (2, "b", 1)])
     with pytest.raises(PySparkException):
@@ -77,7 +89,10 @@ def test_readers_keep_the_previous_set_until_a_whole_new_one_passes(spark, frame
     assert [column_of(table, "value") for table in publication.read().values()] == [["old"], ["old"]]
 
     publication.publish({"left": new, "right": new})
-    assert_same_rows(read_published(spark, tmp_path, "left"), new)
+    published = read_published(spark, tmp_path, "left")
+    assert_same_rows(published, new)
+    kept = {str(folder) for folder in (tmp_path / "left").iterdir()} - set(TableSet(spark, tmp_path).unused_folders())
+    assert {str(Path(file.removeprefix("file://")).parent) for file in published.inputFiles()} == kept
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
@@ -86,6 +101,13 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert Path(folder.removeprefix("file:")).is_dir()
 
 
+def test_a_step_gives_back_only_its_own_scratch_space(spark):
+    earlier = runtime.scratch_dir(spark, "earlier")
+    with runtime.short_lived_scratch():
+        own = runtime.scratch_dir(spark, "own")
+    assert [Path(folder.removeprefix("file:")).exists() for folder in (earlier, own)] == [True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(runtime, "CHECKPOINT_DIR", "spark.unset.setting")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

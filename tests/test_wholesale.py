@@ -49,7 +49,7 @@ def test_each_fault_is_reported_with_its_line(frame):
 def test_quoted_fields_hold_delimiters_quotes_and_line_breaks(spark, tmp_path):
     long_name = 'x"' * 20_000
     text = (
-        '﻿ PRECO ,"produto",unidade,codigo_subitem,vigente_desde\r\n'
+        '\ufeff PRECO ,"produto",unidade,codigo_subitem,vigente_desde\r\n'
         '"R$ 1.234,5","Rice, ""gold""\r\nextra", kg ,1,01/03/2026,,\r\n'
         '1234.50,"Rice, ""gold""\r\nextra",kg,1,2026-03-01\r\n'
         f'2,"{long_name.replace('"', '""')}",5" tin,1,2026-03-01'
@@ -93,7 +93,12 @@ def test_random_files_imported_in_two_runs_match_one_at_a_time(store, deliver):
         return line(random.choice("ABCDE"), random.randint(1, 2), random.randint(1, 12), pack)
 
     files = [
-        upload(number, *[random_line() for _ in range(3)], supplier=random.choice("XXXYZ"), region=random.choice((1, 1, 1, 2)))
+        upload(
+            number,
+            *[random_line() for _ in range(3)],
+            supplier=random.choice("XXXYZ"),
+            region=random.choice((1, 1, 1, 2)),
+        )
         for number in range(90)
     ]
     deliver(basket_categories=[category(1, "1", "Food")])
@@ -112,7 +117,9 @@ def history(data_dir):
 
 def test_parsing_matches_the_csv_module(spark, data_dir):
     files = read_table(data_dir, "price_list_files")
-    expected = [row | {"file_id": file["file_id"]} for file in files for row in brute_force.price_list(file["file_text"]) or []]
+    expected = [
+        row | {"file_id": file["file_id"]} for file in files for row in brute_force.price_list(file["file_text"]) or []
+    ]
     assert_same_rows(queries.parse_price_lists(spark, data_dir), expected)
 
 
@@ -121,7 +128,9 @@ def test_the_import_matches_one_file_at_a_time(spark, data_dir, history):
 
 
 def test_current_prices_ignore_future_ones(spark, data_dir, history):
-    started = sorted((row for row in history if row["valid_from"] <= date(2026, 11, 15)), key=lambda row: row["valid_from"])
+    started = sorted(
+        (row for row in history if row["valid_from"] <= date(2026, 11, 15)), key=lambda row: row["valid_from"]
+    )
     latest = {(row["supplier_name"], row["product_name"]): row for row in started}
     expected = [{name: row[name] for name in row.keys() - {"region_id", "file_id"}} for row in latest.values()]
     assert len(started) < len(history)
