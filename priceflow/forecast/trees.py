@@ -30,12 +30,11 @@ def fit_and_predict(
         return np.zeros(len(asked))
     binned = [_number_bins(train[name], asked[name], settings.bins) for name in numbers]
     binned += [_category_bins(train[name], asked[name]) for name in categories]
-    train_bins, asked_bins, widths = (np.array(part) for part in zip(*binned))
+    train_bins, asked_bins, widths = (np.array(part, dtype=np.int32) for part in zip(*binned))
 
-    # All features' bins lie in one row, so that a node's whole histogram is a single array.
-    offsets = (widths.cumsum() - widths)[:, None]
+    # Bins are numbered on across features, so that a node's whole histogram is a single array.
+    offsets = (widths.cumsum(dtype=np.int32) - widths)[:, None]
     train_bins, asked_bins = train_bins + offsets, asked_bins + offsets
-    bins_by_row = np.ascontiguousarray(train_bins.T)
     feature_of = np.repeat(np.arange(len(widths)), widths)
     is_category = feature_of >= len(numbers)
 
@@ -43,33 +42,36 @@ def fit_and_predict(
     residual, predicted = train["target"].to_numpy() - start, np.full(len(asked), start)
 
     def histogram(rows: np.ndarray) -> np.ndarray:
-        cells = bins_by_row.take(rows, axis=0).ravel()
-        sums = np.bincount(cells, residual.take(rows).repeat(len(widths)), len(feature_of))
-        return np.array([sums, np.bincount(cells, minlength=len(feature_of))])
-
-    def grow(rows: np.ndarray, asked_rows: np.ndarray, totals: np.ndarray | None, depth: int) -> None:
+        """Per bin, the residuals' sum as the real part and their number as the imaginary one."""
+        totals, counted = np.zeros(len(feature_of), dtype=complex), residual.take(rows) + 1j
+        for bins in train_bins:
+            np.add.at(totals, bins.take(rows), counted)
+        return totals
+
+    def grow(rows: np.ndarray, asked_rows: np.ndarray, totals: np.ndarray, depth: int) -> np.ndarray:
+        """Grow a node and add its leaves to the model. Gives its histogram of the new residuals."""
         split = _best_split(totals, feature_of, is_category, settings.min_leaf_rows) if depth else None
         if split is None:
             remaining = residual.take(rows)
-            step = settings.learning_rate * remaining.mean()
+            step = settings.learning_rate * remaining.sum() / len(rows)
             residual[rows] = remaining - step
             predicted[asked_rows] += step
-            return
+            return totals - step * totals.imag
         feature, goes_left = split
-        side, asked_side = goes_left[train_bins[feature].take(rows)], goes_left[asked_bins[feature].take(asked_rows)]
+        side = goes_left.take(train_bins[feature].take(rows))
+        asked_side = goes_left.take(asked_bins[feature].take(asked_rows))
         if 2 * np.count_nonzero(side) > len(rows):
             side, asked_side = ~side, ~asked_side
         # Only the smaller child is counted; the larger one is what is left of its parent.
-        few = rows.compress(side)
-        smaller = histogram(few) if depth > 1 else None
-        grow(few, asked_rows[asked_side], smaller, depth - 1)
-        grow(rows.compress(~side), asked_rows[~asked_side], totals - smaller if depth > 1 else None, depth - 1)
+        few, many = rows.compress(side), rows.compress(~side)
+        counted = histogram(few)
+        smaller = grow(few, asked_rows[asked_side], counted, depth - 1)
+        return smaller + grow(many, asked_rows[~asked_side], totals - counted, depth - 1)
 
-    everything, all_asked = np.arange(len(train)), np.arange(len(asked))
-    root = histogram(everything)
+    all_rows, all_asked = np.arange(len(train)), np.arange(len(asked))
+    root = histogram(all_rows)
     for _ in range(settings.trees):
-        root[0] = sum(np.bincount(bins, residual, len(feature_of)) for bins in train_bins)
-        grow(everything, all_asked, root, settings.depth)
+        root = grow(all_rows, all_asked, root, settings.depth)
     return predicted
 
 
@@ -94,15 +96,16 @@ def _best_split(
 
     Sorted by their mean, categories can be cut like numbers without missing the best partition.
     """
-    node_sum, node_rows = totals.sum(axis=1) / (feature_of[-1] + 1)
-    order = np.lexsort((is_category * totals[0] / (totals[1] + _CATEGORY_PRIOR_ROWS), feature_of))
-    left_sum = totals[0].take(order).cumsum() - feature_of * node_sum
-    left_rows = totals[1].take(order).cumsum() - feature_of * node_rows
-    allowed = np.flatnonzero((left_rows >= min_rows) & (left_rows <= node_rows - min_rows))
+    node = totals.sum() / (feature_of[-1] + 1)
+    order = np.lexsort((is_category * totals.real / (totals.imag + _CATEGORY_PRIOR_ROWS), feature_of))
+    # Every feature's bins add up to the whole node, which restarts the running total at each feature.
+    left = totals.take(order).cumsum() - feature_of * node
+    allowed = np.flatnonzero(np.minimum(left.imag, node.imag - left.imag) > min_rows - 0.5)
     if not len(allowed):
         return None
-    left_sum, left_rows = left_sum[allowed], left_rows[allowed]
-    cut = allowed[np.argmax(left_sum**2 / left_rows + (node_sum - left_sum) ** 2 / (node_rows - left_rows))]
+    left = left.take(allowed)
+    right = node - left
+    cut = allowed[np.argmax(left.real**2 / left.imag + right.real**2 / right.imag)]
     goes_left = np.zeros(len(order), dtype=bool)
     goes_left[order[: cut + 1]] = True
     return feature_of[cut], goes_left
