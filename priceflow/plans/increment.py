@@ -47,7 +47,7 @@ def update_monthly_table(store: Store) -> DataFrame:
 
 def _recoded_series(observations: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """The series that lose or gain observations because a category id now has another code."""
-    recoded = current_codes(after).subtract(current_codes(before))
+    recoded = materialize(current_codes(after).subtract(current_codes(before)), "recoded")
     moved = observations.join(recoded, ["source_id", "category_id"], "left_semi")
     places = moved.select("source_id", "category_id", "region_id").distinct()
     return resolve_codes(places, before).unionByName(resolve_codes(places, after)).select(*SERIES)

@@ -42,7 +42,17 @@ _made_in_step: ContextVar[list[ScratchFolder]] = ContextVar("made_in_step")
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Their results are the same in any other session."""
     builder = SparkSession.builder.appName("priceflow").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return prepare_session((builder.master(master) if master else builder).getOrCreate())
+
+
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Switch off the one optimization that these plans are not safe with.
+
+    Spark 4.1 may leave out the shuffle after a union of tables that are partitioned alike, and then run
+    that union without lining their partitions up. A join on top fails, and a grouping sees keys twice.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+    return spark
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:

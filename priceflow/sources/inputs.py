@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceflow.paths import SharedPath
-from priceflow.runtime import spread
+from priceflow.runtime import prepare_session, spread
 from priceflow.settings import Settings
 
 SCHEMAS = {
@@ -56,6 +56,9 @@ class Inputs:
     folder: str
     settings: Settings
 
+    def __post_init__(self) -> None:
+        prepare_session(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

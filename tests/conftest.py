@@ -23,6 +23,14 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def shuffling_spark(spark):
+    """A session in which every join shuffles, as it does when both of its sides are large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

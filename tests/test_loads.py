@@ -141,8 +141,8 @@ def test_a_failed_source_stops_no_other_and_is_resumed(spark, tiny_dir, tmp_path
     )
 
 
-def test_the_refreshed_monthly_table_equals_a_rebuild(spark, data_dir, tmp_path):
-    store = Store(Inputs(spark, data_dir, DEMO), str(tmp_path))
+def test_the_refreshed_monthly_table_equals_a_rebuild(shuffling_spark, data_dir, tmp_path):
+    store = Store(Inputs(shuffling_spark, data_dir, DEMO), str(tmp_path))
     refreshed = refresh_inflation(store)
     tables = open_duckdb(data_dir)
     for name, load in {
