@@ -1 +1 @@
-"""Forecasting next month's inflation per item and region, judging the models, and pricing from it."""
+"""Forecasting next month's inflation per item and region, scoring the models, and pricing from it."""

@@ -11,7 +11,8 @@ steps as (
     where t between 1 and 24
 ),
 levels as (
-    select *, 100 * product(1 + y / 100) over (partition by region_id, item_code, origin_month order by t) as level from steps
+    select *, 100 * product(1 + y / 100) over (partition by region_id, item_code, origin_month order by t) as level
+    from steps
 ),
 fits as (
     select

@@ -5,7 +5,9 @@ phases as (
     select published_month, columns('^(warm|cold).*')::double as "\0" from ocean_phase_fact where ocean_zone = 'MAIN'
 ),
 farms as (
-    select item_code, (ref_month + interval 1 month)::date as ref_month, avg(temp_anomaly) as hub_temp_anomaly, avg(spi) as hub_spi
+    select
+        item_code, (ref_month + interval 1 month)::date as ref_month, avg(temp_anomaly) as hub_temp_anomaly,
+        avg(spi) as hub_spi
     from climate_hub_fact
     join weather_stations using (station_id)
     join (select distinct item_code from forecast_panel) on list_contains(item_codes, item_code)

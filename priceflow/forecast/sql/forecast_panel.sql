@@ -4,7 +4,9 @@ with changes as (
     where index_name = 'broad' and category_level = 'leaf'
 ),
 grid as (
-    select region_id, item_code, unnest(generate_series(min(ref_month), max(ref_month), interval 1 month))::date as ref_month
+    select
+        region_id, item_code,
+        unnest(generate_series(min(ref_month), max(ref_month), interval 1 month))::date as ref_month
     from changes
     group by region_id, item_code
 )

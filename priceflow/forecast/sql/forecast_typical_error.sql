@@ -4,7 +4,9 @@ with misses as (
     qualify dense_rank() over (order by origin_month desc) <= 12
 ),
 pairs as (
-    select item_code, unnest(['naive', 'seasonal_naive', 'linear_level', 'linear_trend', 'log_level', 'log_trend']) as model_name
+    select
+        item_code,
+        unnest(['naive', 'seasonal_naive', 'linear_level', 'linear_trend', 'log_level', 'log_trend']) as model_name
     from (select distinct item_code from forecast_panel)
 ),
 errors as (

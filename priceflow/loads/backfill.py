@@ -1,6 +1,7 @@
 """Filling the observation store: importing old files, and planning what to fetch again."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from priceflow.loads.store import Store
 from priceflow.operators.grids import missing_ranges, split_by_validity
 from priceflow.sources.feeds import PRICE_INDEX
 from priceflow.sources.files import read_payloads
-from priceflow.sources.responses import accepted_rows
+from priceflow.sources.responses import DELIVERY, accepted_rows, rejections
 from priceflow.sources.statistics import decode_price_observations
 
 # The newest month and this many before it are read again on every run, to catch revisions.
@@ -26,12 +27,14 @@ def backfill_price_index(store: Store, folder: str) -> DataFrame:
     The request behind a file is not known any more, so only the file's own consistency is checked.
     Rejected files are archived and quarantined like rejected responses.
     """
-    files = read_payloads(store.spark, folder, PRICE_INDEX.name).where(F.col("subject").try_cast("int").isNotNull())
-    decoded = decode_price_observations(files, check_request=False)
-    judged = land(store, files, decoded, lambda found: store.add_versions(PRICE_INDEX, accepted_rows(found)))
+    source = F.col("subject").try_cast("int")
+    files = read_payloads(store.spark, folder, PRICE_INDEX.name).where(source.isNotNull())
+    decode = partial(decode_price_observations, check_request=False)
+    decoded = land(store, files, decode, lambda found: store.add_versions(PRICE_INDEX, accepted_rows(found)))
 
     by_month = ["source_id", "ref_month"]
-    listed = judged.groupBy("source_id", read_date("asked_period", "yyyyMM").alias("ref_month")).agg(
+    verdicts = files.withColumnRenamed("fetched_at", "ingested_at").join(rejections(decoded), list(DELIVERY), "left")
+    listed = verdicts.groupBy(source.alias("source_id"), read_date("asked_period", "yyyyMM").alias("ref_month")).agg(
         F.count("*").alias("files"), F.count("reason").alias("rejected_files")
     )
     stored = (

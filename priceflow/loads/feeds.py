@@ -1,20 +1,22 @@
-"""Loading fetched responses: judge them, keep their bodies, set rejects aside, store their rows."""
+"""Loading fetched responses: validate them, keep their bodies, set rejects aside, store their rows."""
 
 import logging
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.functions.text import trimmed
 from priceflow.loads.store import CATEGORY_KEY, STATION_DAY_KEY, Store
+from priceflow.operators.matching import null_safe_join
 from priceflow.operators.sequences import keep_changes
 from priceflow.operators.versions import first_version
 from priceflow.runtime import materialize, run_together
 from priceflow.sources.feeds import ACCOUNTS, PRICE_INDEX, VersionedFeed, decode_feed
 from priceflow.sources.markets import series_in_force
-from priceflow.sources.responses import ARRIVAL, accepted_rows, rejections
+from priceflow.sources.responses import ARRIVAL, DELIVERY, accepted_rows, rejections
 from priceflow.sources.statistics import UNPUBLISHED
 from priceflow.sources.weather import DAILY_MEASURES, STATION_NUMBERS, STATION_TEXTS
 
@@ -30,6 +32,8 @@ STATION_DAY_LINEAGE = {
     "grid_longitude": "double",
 }
 
+_FETCH = ("response_id", "feed", "subject", "asked_period", "fetched_at")
+
 
 def archive_payloads(store: Store, responses: DataFrame) -> DataFrame:
     """Store each body that its feed has not delivered before, under its SHA-256, and return those.
@@ -50,28 +54,35 @@ def archive_payloads(store: Store, responses: DataFrame) -> DataFrame:
     return store.bodies.append_new_versions(distinct)
 
 
-def land(store: Store, responses: DataFrame, decoded: DataFrame, write: Callable[[DataFrame], object]) -> DataFrame:
-    """Judge all responses, then archive them, quarantine the rejected and `write` the decoded.
+def land(
+    store: Store, responses: DataFrame, decode: Callable[[DataFrame], DataFrame], write: Callable[[DataFrame], object]
+) -> DataFrame:
+    """Validate the responses that are not loaded yet, store them, and return them decoded.
 
-    Each of the three writes skips what is stored already, so their order does not matter.
+    Bodies are archived, the rejected are quarantined and `write` stores the rows, each skipping what it
+    has already. Only then do accepted responses count as loaded. Rejected ones are tried again on every
+    run, since a lookup or a rule may have changed.
     """
-    judged = materialize(decoded, "decoded")
-    run_together(
-        store.spark,
-        {
-            "rows": lambda: write(judged),
-            "bodies": lambda: archive_payloads(store, responses),
-            "quarantine": lambda: store.quarantine.append_new_versions(rejections(judged)),
-        },
-    )
-    return judged
+    loaded = store.loaded_responses
+    if loaded.exists():
+        done = loaded.read().withColumnRenamed("ingested_at", "fetched_at")
+        responses = null_safe_join(responses, done, _FETCH, "left_anti")
+    decoded = materialize(decode(responses), "decoded")
+    writes = {
+        "rows": lambda: write(decoded),
+        "bodies": lambda: archive_payloads(store, responses),
+        "quarantine": lambda: store.quarantine.append_new_versions(rejections(decoded)),
+    }
+    run_together(store.spark, writes)
+    loaded.append(decoded.where("reason is null").select(*DELIVERY))
+    return decoded
 
 
 def _land_feed(
     store: Store, feed: str, write: Callable[[DataFrame], object], responses: DataFrame | None = None
 ) -> DataFrame:
     chosen = store.inputs.responses(feed) if responses is None else responses
-    return land(store, chosen, decode_feed(store.inputs, feed, chosen), write)
+    return land(store, chosen, partial(decode_feed, store.inputs, feed), write)
 
 
 def _asked_within(responses: DataFrame, first: str | None, last: str | None) -> DataFrame:
@@ -102,8 +113,8 @@ def load_price_index(
     def write(decoded: DataFrame) -> None:
         store.add_versions(PRICE_INDEX, accepted_rows(decoded))
 
-    judged = _land_feed(store, PRICE_INDEX.name, write, responses)
-    waiting = judged.where(F.col("reason") == UNPUBLISHED).select("source_id", "asked_period").distinct()
+    validated = _land_feed(store, PRICE_INDEX.name, write, responses)
+    waiting = validated.where(F.col("reason") == UNPUBLISHED).select("source_id", "asked_period").distinct()
     for source, period in sorted(waiting.collect()):
         log.info("source %s had not published %s when it was asked", source, period)
     return store.index_observations.appended()

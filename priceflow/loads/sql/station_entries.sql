@@ -3,7 +3,9 @@ with listed as (
     select *, json_extract(doc, '$[*]') as entries from json_responses where feed in ('station_list', 'station_daily')
 ),
 numbered as (
-    select response_id, feed, fetched_at, expected_count, unnest(entries) as entry, generate_subscripts(entries, 1) as place
+    select
+        response_id, feed, fetched_at, expected_count, unnest(entries) as entry,
+        generate_subscripts(entries, 1) as place
     from listed
     where list_distinct([json_type(part) for part in entries]) = ['OBJECT']
 )

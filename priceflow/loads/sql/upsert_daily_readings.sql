@@ -2,7 +2,8 @@ with texts as (
     select
         nullif(trim(coalesce(filled['CD_ESTACAO'], filled['estacao_id'], filled['STATION_ID'])), '') as station_id,
         try_strptime(
-            left(coalesce(filled['DT_MEDICAO'], filled['data_referencia'], filled['DATE'], filled['DATETIME']), 10), '%Y-%m-%d'
+            left(coalesce(filled['DT_MEDICAO'], filled['data_referencia'], filled['DATE'], filled['DATETIME']), 10),
+            '%Y-%m-%d'
         )::date as obs_date,
         try_cast([
             coalesce(filled['TEM_MIN'], filled['temp_min'], filled['MIN_TEMP']),

@@ -11,7 +11,7 @@ from priceflow.sinks.table_set import TableSet
 from priceflow.sources.change_log import CHANGE_KEY, LOG_COLUMNS
 from priceflow.sources.feeds import COMMODITY_QUOTES, PRICE_INDEX, SERIES_FEEDS, VersionedFeed
 from priceflow.sources.inputs import Inputs
-from priceflow.sources.responses import ARRIVAL
+from priceflow.sources.responses import ARRIVAL, DELIVERY
 from priceflow.sources.weather import DAILY_MEASURES
 
 CATEGORY_KEY = ("source_id", "category_id", "category_code", "category_name", "parent_code")
@@ -98,10 +98,14 @@ class Store:
         """Every distinct fetched body, valid or not."""
         return self._append("bodies", ["feed", "body_hash"])
 
+    @property
+    def loaded_responses(self) -> AppendTable:
+        return self._append("loaded_responses", DELIVERY)
+
     @property
     def quarantine(self) -> AppendTable:
         """The responses that were not loaded, and why."""
-        return self._append("quarantine", ["feed", "response_id", "reason"])
+        return self._append("quarantine", [*DELIVERY, "reason"])
 
     @property
     def station_files(self) -> AppendTable:

@@ -29,7 +29,9 @@ ended as (
     from started
 ),
 weights as (
-    select index_name as of_index, category_code as code, ref_month, weight_pct from inflation_monthly where region_id = 1
+    select index_name as of_index, category_code as code, ref_month, weight_pct
+    from inflation_monthly
+    where region_id = 1
 )
 select
     concat_ws('-', index_name, category_code, source_id, version_no) as version_id,
@@ -37,7 +39,11 @@ select
     if(ends > (select max(last_month) from coverage where index_name = ended.index_name), null, ends) as valid_to,
     (select weight_pct from weights where of_index = index_name and code = category_code and ref_month = valid_from)
         as first_weight_pct,
-    (select weight_pct from weights where of_index = index_name and code = category_code and ref_month = ends - interval 1 month)
+    (
+        select weight_pct
+        from weights
+        where of_index = index_name and code = category_code and ref_month = ends - interval 1 month
+    )
         as last_weight_pct
 from ended
 where valid_from < ends

@@ -18,7 +18,8 @@ months as (
         max(price)::double as max_price,
         stddev_samp(price) as stddev_price
     from grid
-    left join ingest_commodity_quotes quotes on quotes.symbol = grid.symbol and date_trunc('month', quote_date) = ref_month
+    left join ingest_commodity_quotes quotes on quotes.symbol = grid.symbol
+        and date_trunc('month', quote_date) = ref_month
     group by all
 ),
 changed as (
@@ -38,4 +39,5 @@ select
     (change_pct - avg(change_pct) over year_before) / nullif(stddev_samp(change_pct) over year_before, 0) as z_score,
     coalesce(z_score >= 2, false) as is_shock
 from changed
-window series as (partition by symbol order by ref_month), year_before as (series rows between 12 preceding and 1 preceding)
+window series as (partition by symbol order by ref_month),
+year_before as (series rows between 12 preceding and 1 preceding)

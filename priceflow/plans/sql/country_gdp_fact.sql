@@ -1,7 +1,9 @@
 with newest as (
     select *
     from ingest_country_indicators
-    qualify row_number() over (partition by country_code, indicator, ref_year order by ingested_at desc, response_id desc) = 1
+    qualify row_number() over (
+        partition by country_code, indicator, ref_year order by ingested_at desc, response_id desc
+    ) = 1
 )
 select
     country_code, ref_year,

@@ -1,5 +1,6 @@
 with totals as (
-    select station_id, ref_month, if(count(rain_mm) over three = 3, round(sum(rain_mm) over three, 3), null) as rain_3m_mm
+    select
+        station_id, ref_month, if(count(rain_mm) over three = 3, round(sum(rain_mm) over three, 3), null) as rain_3m_mm
     from station_month_climate
     window three as (partition by station_id order by ref_month rows 2 preceding)
 ),
@@ -9,7 +10,9 @@ histories as (
         (count(rain_3m_mm) over earlier)::int as history_years,
         list(rain_3m_mm) filter (rain_3m_mm > 0) over earlier as wet
     from totals
-    window earlier as (partition by station_id, month(ref_month) order by ref_month rows between unbounded preceding and 1 preceding)
+    window earlier as (
+        partition by station_id, month(ref_month) order by ref_month rows between unbounded preceding and 1 preceding
+    )
 ),
 fits as materialized (
     select
@@ -24,7 +27,9 @@ fits as materialized (
 -- The gamma distribution function as the sum of its power series.
 probabilities as materialized (
     select station_id, ref_month, dry_share + (1 - dry_share) * if(x > 0, list_sum([
-        exp((shape + n) * ln(x) - x - lgamma(shape + n + 1)) for n in range((greatest(x - shape, 0) + 12 * sqrt(x) + 60)::bigint)
+        exp((shape + n) * ln(x) - x - lgamma(shape + n + 1)) for n in range(
+            (greatest(x - shape, 0) + 12 * sqrt(x) + 60)::bigint
+        )
     ]), 0) as p
     from fits
 ),

@@ -1,7 +1,9 @@
 with amounts as (
     select region_id, sector_code, quarter_start, amount
     from ingest_quarterly_accounts
-    qualify row_number() over (partition by region_id, sector_code, quarter_start order by ingested_at desc, response_id desc) = 1
+    qualify row_number() over (
+        partition by region_id, sector_code, quarter_start order by ingested_at desc, response_id desc
+    ) = 1
 ),
 sectors as (
     select region_id, sector_code, map(list(quarter_start), list(amount)) as by_quarter from amounts group by all
@@ -24,7 +26,9 @@ select
     100 * amount / nullif(total_by_quarter[quarter_start], 0) as share_pct,
     date_trunc('quarter', ref_month - interval 5 month)::date as published_quarter,
     by_quarter[published_quarter] as published_amount,
-    100 * (published_amount / nullif(by_quarter[(published_quarter - interval 1 year)::date], 0) - 1) as published_yoy_pct,
+    100 * (
+        published_amount / nullif(by_quarter[(published_quarter - interval 1 year)::date], 0) - 1
+    ) as published_yoy_pct,
     by_quarter[(published_quarter - interval 3 month)::date] as prior_amount,
     by_quarter[(published_quarter - interval 6 month)::date] as second_prior_amount
 from sectors

@@ -22,7 +22,9 @@ months as (
 )
 select
     * exclude (published),
-    if(count(change_pct) over twelve = 12, 100 * (product(1 + change_pct / 100) over twelve - 1), null) as computed_12m_pct,
+    if(
+        count(change_pct) over twelve = 12, 100 * (product(1 + change_pct / 100) over twelve - 1), null
+    ) as computed_12m_pct,
     coalesce(published, computed_12m_pct) as rate_12m_pct,
     case when published is not null then 'published' when computed_12m_pct is not null then 'computed' end as rate_origin
 from months

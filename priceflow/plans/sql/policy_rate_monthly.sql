@@ -1,7 +1,9 @@
 with days as (
     select *
     from ingest_policy_rates
-    qualify row_number() over (partition by market, rate_date order by ingested_at desc, response_id desc, daily_pct desc) = 1
+    qualify row_number() over (
+        partition by market, rate_date order by ingested_at desc, response_id desc, daily_pct desc
+    ) = 1
 ),
 grid as (
     select market, unnest(generate_series(
@@ -28,6 +30,8 @@ select
     avg(end_annual_pct) over (series rows 2 preceding) as mean_3m,
     avg(end_annual_pct) over (series rows 5 preceding) as mean_6m,
     avg(end_annual_pct) over twelve as mean_12m,
-    if(count(month_pct) over twelve = 12, 100 * (product(1 + month_pct / 100) over twelve - 1), null) as compound_12m_pct
+    if(
+        count(month_pct) over twelve = 12, 100 * (product(1 + month_pct / 100) over twelve - 1), null
+    ) as compound_12m_pct
 from months
 window series as (partition by market order by ref_month), twelve as (series rows 11 preceding)

@@ -7,7 +7,11 @@ with lives as (
     group by product_id
 ),
 months as (
-    select product_id, unnest(generate_series(first_month, coalesce(last_month, date '2026-11-01'), interval 1 month))::date as ref_month
+    select
+        product_id,
+        unnest(
+            generate_series(first_month, coalesce(last_month, date '2026-11-01'), interval 1 month)
+        )::date as ref_month
     from lives
 ),
 month_ends as (
@@ -36,7 +40,9 @@ select
     m.product_id, ref_month, version_id, state.shop_id, region_id, tax_hash,
     state.item_code, state.price_cents, state.cost_cents, quantity, revenue_cents,
     100 * (state.price_cents - state.cost_cents) / nullif(state.price_cents, 0) as margin_pct,
-    100 * (state.price_cents / nullif(lag(state.price_cents) over (partition by m.product_id order by ref_month), 0) - 1)
+    100 * (
+        state.price_cents / nullif(lag(state.price_cents) over (partition by m.product_id order by ref_month), 0) - 1
+    )
         as price_change_pct
 from month_ends m
 asof left join product_timeline state on state.product_id = m.product_id and effective_at < ends_at

@@ -13,7 +13,9 @@ happenings as (
     from inserted
     where table_name = 'product'
     union all
-    select record_id, committed_at, lsn, 'edit', record_id, new_row['shop_id'], new_row['name'], new_row['item_code'], null, null
+    select
+        record_id, committed_at, lsn, 'edit', record_id, new_row['shop_id'], new_row['name'], new_row['item_code'],
+        null, null
     from change_fields
     where table_name = 'product' and op = 'U'
     union all

@@ -8,5 +8,6 @@ select
     if(rain_years >= 3, own.rain_mm - rain_normal, null) as rain_anomaly
 from station_month_climate own
 left join station_month_climate past
-    on past.station_id = own.station_id and month(past.ref_month) = month(own.ref_month) and past.ref_month < own.ref_month
+    on past.station_id = own.station_id and month(past.ref_month) = month(own.ref_month)
+        and past.ref_month < own.ref_month
 group by own.station_id, own.ref_month, own.temp_mean, own.rain_mm

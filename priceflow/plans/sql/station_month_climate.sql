@@ -20,5 +20,7 @@ select
     (sum((days.rain_mm >= 1)::int) filter (has_rain))::int as rainy_days,
     avg(humidity_mean) filter (has_humidity) as humidity_mean
 from validity
-left join (select *, date_trunc('month', obs_date)::date as ref_month from weather_daily) days using (station_id, ref_month)
+left join (
+    select *, date_trunc('month', obs_date)::date as ref_month from weather_daily
+) days using (station_id, ref_month)
 group by station_id, ref_month

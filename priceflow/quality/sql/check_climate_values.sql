@@ -3,10 +3,12 @@ with places as (
     union all by name
     select 'climate_hub_fact' as dataset, station_id as series_key, * from climate_hub_fact
 ),
-judged as (
+checked as (
     select
         dataset,
-        unnest(['temp_order', 'rain_negative', 'humidity_range', 'coverage_range', 'provisional_days', 'spi_range']) as rule,
+        unnest(
+            ['temp_order', 'rain_negative', 'humidity_range', 'coverage_range', 'provisional_days', 'spi_range']
+        ) as rule,
         series_key,
         ref_month as ref_date,
         unnest([
@@ -18,5 +20,5 @@ judged as (
     select 'ocean_phase_fact', 'anomaly_range', ocean_zone, ref_month, abs(anomaly) > 4 from ocean_phase_fact
 )
 select dataset, rule, series_key, ref_date
-from judged
+from checked
 where is_broken

@@ -1,5 +1,6 @@
 with counted as (
-    select *, count(distinct sector_code) over (partition by region_id, quarter_start) as sectors from ingest_quarterly_accounts
+    select *, count(distinct sector_code) over (partition by region_id, quarter_start) as sectors
+    from ingest_quarterly_accounts
 )
 select
     region_id,

@@ -1,5 +1,7 @@
 with volumes as (
-    select source_id, region_id, ref_month, count(distinct [variable_id, category_id]) as cells from index_observations group by all
+    select source_id, region_id, ref_month, count(distinct [variable_id, category_id]) as cells
+    from index_observations
+    group by all
 ),
 usual as (
     select source_id, region_id, cells
@@ -8,7 +10,10 @@ usual as (
     qualify row_number() over (partition by source_id, region_id order by count(*) desc, cells desc) = 1
 ),
 unusual as (
-    select source_id, count(distinct ref_month) as months from volumes anti join usual using (source_id, region_id, cells) group by all
+    select source_id, count(distinct ref_month) as months
+    from volumes
+    anti join usual using (source_id, region_id, cells)
+    group by all
 )
 select
     source_id,

@@ -10,7 +10,9 @@ matches as (
 )
 select
     request_id,
-    (row_number() over (partition by request_id order by match_at, length(display_name), item_name, item_code))::int as position,
+    (
+        row_number() over (partition by request_id order by match_at, length(display_name), item_name, item_code)
+    )::int as position,
     item_code, display_name,
     match_at::int as match_at
 from matches

@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Unlike the INT96 default, this gives timestamps min/max statistics to skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A row can be a whole response of a megabyte, and the default batch is 4,096 rows.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # A warehouse refresh has many more code-generated stages than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.

@@ -64,7 +64,7 @@ class AppendTable:
         if self.exists():
             known = self._near(batch).withColumns(stored_as).select(*self._key)
             fresh = null_safe_join(batch, known, self._key, "left_anti")
-        return self._append(fresh)
+        return self.append(fresh)
 
     def append_changes(self, batch: DataFrame, values: Sequence[str], order: Sequence[str]) -> DataFrame:
         """Add and return the rows whose `values`, a part of the key, differ from the version before.
@@ -77,9 +77,10 @@ class AppendTable:
             stored = self._near(batch).select(*self._key, *order, F.lit(False).alias("_is_new"))
             versions = versions.unionByName(stored, allowMissingColumns=True)
         changes = keep_changes(versions, identity, [*order, *values, "_is_new"], values)
-        return self._append(changes.where("_is_new").drop("_is_new"))
+        return self.append(changes.where("_is_new").drop("_is_new"))
 
-    def _append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add and return rows that are known to be new."""
         draft = self._files.stage({_ROWS: rows}, self._partition_by)
         self._files.commit(draft)
         return draft.tables[_ROWS]

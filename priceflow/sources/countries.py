@@ -7,7 +7,7 @@ from priceflow.functions.columns import all_filled, has_repeats, record
 from priceflow.functions.documents import is_json_array, is_quoted, read_json
 from priceflow.functions.parsing import read_year
 from priceflow.functions.text import non_empty
-from priceflow.sources.responses import MALFORMED, judge
+from priceflow.sources.responses import MALFORMED, validate
 
 MIN_OBSERVATIONS = 55
 LATEST_FIRST_YEAR = 1965
@@ -44,4 +44,4 @@ def decode_country_indicators(responses: DataFrame) -> DataFrame:
         "late_start": F.array_min("records.ref_year") > LATEST_FIRST_YEAR,
         "repeated_year": has_repeats("records", "indicator", "ref_year"),
     }
-    return judge(typed, faults, country_code=F.col("subject"))
+    return validate(typed, faults, country_code=F.col("subject"))

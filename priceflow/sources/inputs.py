@@ -74,7 +74,8 @@ class Inputs:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, those there now and those still to come."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default a stream would pass over a file that arrives with a time stamp over a week old.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream refuses the path of a single file, but takes a pattern that matches only it.

@@ -11,7 +11,7 @@ from priceflow.functions.rates import annualize_rate
 from priceflow.functions.text import trimmed
 from priceflow.operators.sequences import keep_changes
 from priceflow.operators.versions import latest_version
-from priceflow.sources.responses import ARRIVAL, MALFORMED, judge
+from priceflow.sources.responses import ARRIVAL, MALFORMED, validate
 
 # The fields in which the quote provider reports a refusal, with a status of 200.
 REFUSAL_FIELDS = ("Information", "Note", "Error Message")
@@ -62,7 +62,7 @@ def decode_commodity_quotes(responses: DataFrame, catalog: DataFrame) -> DataFra
         .withColumn("records", F.transform("series.data", quote))
     )
     shared = {"symbol": F.col("subject"), "quote_unit": F.col("series.unit"), "body_hash": F.sha2("body", 256)}
-    return judge(typed, faults, **shared)
+    return validate(typed, faults, **shared)
 
 
 def series_in_force(decoded: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -102,7 +102,7 @@ def decode_fx_bulletins(responses: DataFrame) -> DataFrame:
         "implausible_date": _outside_years("records.quote_date", *FX_YEARS),
     }
     typed = responses.withColumn("records", F.transform(read_json_list("body", _BULLETIN, "value"), bulletin))
-    return judge(typed, faults, market=F.col("subject"))
+    return validate(typed, faults, market=F.col("subject"))
 
 
 def decode_daily_rates(responses: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def decode_daily_rates(responses: DataFrame) -> DataFrame:
         "implausible_date": _outside_years("records.rate_date", *POLICY_RATE_YEARS),
     }
     typed = responses.withColumn("records", F.transform(read_json_list("body", _DAILY_RATE, "conteudo"), rate))
-    return judge(typed, faults, market=F.col("subject"))
+    return validate(typed, faults, market=F.col("subject"))
 
 
 def _outside_years(dates: str, first: int, last: int) -> Column:

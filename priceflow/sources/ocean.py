@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from priceflow.functions.columns import all_filled, record
 from priceflow.functions.parsing import read_year
-from priceflow.sources.responses import MALFORMED, judge
+from priceflow.sources.responses import MALFORMED, validate
 
 # The three-month seasons centred on January through December.
 SEASONS = "DJF JFM FMA MAM AMJ MJJ JJA JAS ASO SON OND NDJ".split()
@@ -39,4 +39,4 @@ def decode_seasonal_index(responses: DataFrame) -> DataFrame:
         "broken_series": F.size(F.array_distinct(implied_starts)) > 1,
         "implausible_anomaly": F.exists("records.anomaly", lambda anomaly: F.abs(anomaly) > MAX_ANOMALY),
     }
-    return judge(typed, faults, ocean_zone=F.col("subject"))
+    return validate(typed, faults, ocean_zone=F.col("subject"))

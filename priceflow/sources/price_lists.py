@@ -62,11 +62,11 @@ def read_price_lists(files: DataFrame) -> DataFrame:
     same_entry = Window.partitionBy("file_id", "product_name", "valid_from").orderBy("line_no")
     contradiction = F.when(terms != F.first(terms).over(same_entry), "conflicting_lines")
     fault = F.when(F.col("reason").isNotNull(), F.struct("line_no", "reason"))
-    judged = lines.repartition("file_id").select(
+    validated = lines.repartition("file_id").select(
         *PRICE_COLUMNS,
         *named({"reason": F.coalesce("problem", contradiction), "is_repeat": F.row_number().over(same_entry) > 1}),
     )
-    return judged.withColumn("fault", F.min(fault).over(Window.partitionBy("file_id"))).drop("reason")
+    return validated.withColumn("fault", F.min(fault).over(Window.partitionBy("file_id"))).drop("reason")
 
 
 def accepted_prices(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What all response decoders share.
 
-A decoder turns each fetched body into an array of typed `records` and judges that array where it
+A decoder turns each fetched body into an array of typed `records` and validates that array where it
 lies. Validation therefore needs no shuffle, and one bad record rejects its whole response before
 any row of it is seen. Decoded responses have these columns:
 
@@ -19,20 +19,19 @@ from priceflow.functions.columns import first_match, named, unless_null
 
 ARRIVAL = ("ingested_at", "response_id")
 MALFORMED = "malformed"
+DELIVERY = ("response_id", "feed", "subject", "asked_period", "ingested_at")
 
-_DELIVERY = ("response_id", "feed", "subject", "asked_period", "ingested_at")
 
-
-def judge(responses: DataFrame, faults: Mapping[str, Column], **shared: Column) -> DataFrame:
+def validate(responses: DataFrame, faults: Mapping[str, Column], **shared: Column) -> DataFrame:
     """Give responses that have `records` the name of their first fault; null counts as a fault."""
     reason = first_match({name: ~fault.eqNullSafe(False) for name, fault in faults.items()})
     arrived = responses.withColumnRenamed("fetched_at", "ingested_at")
-    return arrived.select(*_DELIVERY, reason.alias("reason"), "records", *named(shared))
+    return arrived.select(*DELIVERY, reason.alias("reason"), "records", *named(shared))
 
 
 def accepted_rows(decoded: DataFrame) -> DataFrame:
     """The records of accepted responses, with the response and time that brought them."""
-    shared = [name for name in decoded.columns if name not in (*_DELIVERY, "reason", "records")]
+    shared = [name for name in decoded.columns if name not in (*DELIVERY, "reason", "records")]
     # A filter would be pushed below the parse and repeat it once for every rule.
     accepted = F.when(F.col("reason").isNull(), F.col("records"))
     return decoded.select(*shared, F.inline(accepted), "response_id", "ingested_at")
@@ -40,4 +39,4 @@ def accepted_rows(decoded: DataFrame) -> DataFrame:
 
 def rejections(decoded: DataFrame) -> DataFrame:
     """The rejected responses with their reasons."""
-    return decoded.select(*_DELIVERY, unless_null("reason").alias("reason"))
+    return decoded.select(*DELIVERY, unless_null("reason").alias("reason"))

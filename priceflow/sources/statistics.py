@@ -11,7 +11,7 @@ from priceflow.functions.documents import json_shape, read_json
 from priceflow.functions.parsing import read_date, read_quarter, read_year
 from priceflow.functions.rates import within_percent
 from priceflow.functions.text import non_empty, trimmed
-from priceflow.sources.responses import MALFORMED, judge
+from priceflow.sources.responses import MALFORMED, validate
 
 UNPUBLISHED = "unpublished"
 CATEGORY_TOLERANCE_PCT = 5
@@ -86,7 +86,7 @@ def decode_price_observations(responses: DataFrame, check_request: bool = True)
         "wrong_month": F.array_distinct(records["ref_month"]) != F.array(month),
         "wrong_shape": ~whole,
     }
-    return judge(_with_cells(responses).withColumn("records", typed), faults, source_id=source)
+    return validate(_with_cells(responses).withColumn("records", typed), faults, source_id=source)
 
 
 def price_verdicts(decoded: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def decode_quarterly_accounts(responses: DataFrame, current_year: int) -> DataFr
         "missing_quarter": (distinct_count(records, "quarter_start") < last_quarter)
         | ((year < current_year - 1) & (last_quarter < 4)),
     }
-    return judge(_with_cells(responses).withColumn("records", typed), faults, region_id=region)
+    return validate(_with_cells(responses).withColumn("records", typed), faults, region_id=region)
 
 
 def _with_cells(responses: DataFrame) -> DataFrame:
@@ -194,7 +194,7 @@ def decode_category_tree(responses: DataFrame) -> DataFrame:
     }
     parsed = responses.withColumn("basket", read_json("body", _BASKET))
     typed = parsed.withColumn("records", F.transform(listed, _category))
-    return judge(typed, faults, source_id=source, first_month=first_month, last_month=last_month)
+    return validate(typed, faults, source_id=source, first_month=first_month, last_month=last_month)
 
 
 def _category(entry: Column, position: Column) -> Column:

@@ -9,7 +9,7 @@ from priceflow.functions.columns import bind, has_repeats, record
 from priceflow.functions.dates import month_count
 from priceflow.functions.parsing import read_year
 from priceflow.functions.text import html_text
-from priceflow.sources.responses import MALFORMED, judge
+from priceflow.sources.responses import MALFORMED, validate
 
 # The months of the year in Portuguese, as the pages name them.
 MONTH_NAMES = "janeiro fevereiro março abril maio junho julho agosto setembro outubro novembro dezembro".split()
@@ -59,7 +59,7 @@ def decode_wage_pages(responses: DataFrame) -> DataFrame:
         "wrong_start": first != FIRST_MONTH,
         "broken_series": has_repeats("entries", "ref_month") | (month_count(first, last) != F.size("entries")),
     }
-    return judge(typed, faults, region_id=region)
+    return validate(typed, faults, region_id=region)
 
 
 def _read_row(row: Column) -> Column:

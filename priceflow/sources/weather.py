@@ -10,7 +10,7 @@ from priceflow.functions.documents import is_json_array, read_json
 from priceflow.functions.parsing import read_date, read_number
 from priceflow.functions.rates import within_percent
 from priceflow.functions.text import non_empty, trimmed
-from priceflow.sources.responses import MALFORMED, judge
+from priceflow.sources.responses import MALFORMED, validate
 
 DAILY_MEASURES = ("temp_min", "temp_max", "temp_mean", "rain_mm", "humidity_mean", "humidity_min")
 
@@ -82,7 +82,7 @@ def decode_station_catalog(responses: DataFrame) -> DataFrame:
         "implausible_position": F.exists("records", is_abroad),
     }
     records = F.filter(F.transform("entries", station), is_identified)
-    return judge(_with_entries(responses).withColumn("records", records), faults)
+    return validate(_with_entries(responses).withColumn("records", records), faults)
 
 
 def decode_daily_readings(responses: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def decode_daily_readings(responses: DataFrame) -> DataFrame:
     readings = F.transform(F.transform("entries", fields), reading)
     identified = F.filter(readings, lambda row: row["station_id"].isNotNull() & row["obs_date"].isNotNull())
     typed = _with_entries(responses).withColumn("records", F.transform(identified, with_mean))
-    return judge(typed, {MALFORMED: _not_all_objects()})
+    return validate(typed, {MALFORMED: _not_all_objects()})
 
 
 def _with_entries(responses: DataFrame) -> DataFrame:
@@ -165,4 +165,4 @@ def decode_gridded_weather(responses: DataFrame) -> DataFrame:
         .withColumn("days", F.flatten(F.transform("blocks", days)))
         .withColumn("records", measured)
     )
-    return judge(typed, {MALFORMED: ~readable, "wrong_count": F.size("blocks") != stations})
+    return validate(typed, {MALFORMED: ~readable, "wrong_count": F.size("blocks") != stations})

@@ -17,7 +17,7 @@ from tests.comparing import records
 
 
 @pytest.fixture
-def judge(inputs, frame):
+def validate(inputs, frame):
     """Assert each response's reason, and return the records of the first."""
 
     def run(cases):
@@ -30,7 +30,7 @@ def judge(inputs, frame):
     return run
 
 
-def test_price_index(judge):
+def test_price_index(validate):
     cells = price_cells("202610", "-0.67")
     long_series = [{**cells[0], "D2C": str(variable)} for variable in (63, 69, 2263, 2264, 2265, 2266)]
     for cell in long_series:
@@ -39,7 +39,7 @@ def test_price_index(judge):
     def with_first(**fields):
         return price_response([cells[0] | fields, *cells[1:]])
 
-    accepted = judge(
+    accepted = validate(
         [
             (None, with_first(V="-", MC="")),
             (None, price_response(long_series, subject="1737")),
@@ -65,7 +65,7 @@ def test_price_index(judge):
     assert values == [(None, "-", None), (Decimal("-0.67"), "-0.67", 2)]
 
 
-def test_basket(judge):
+def test_basket(validate):
     def basket(*labels, expected_count=5):
         ours = {"id": 315, "categorias": [{"id": number, "nome": label} for number, label in enumerate(labels)]}
         body = {
@@ -74,7 +74,7 @@ def test_basket(judge):
         return response("basket", "7060", body, expected_count=expected_count)
 
     labels = (" General ", "1.Food", "11 . At home ", "1101002.Rice no. 1", "123.Odd")
-    accepted = judge(
+    accepted = validate(
         [(None, basket(*labels)), ("wrong_count", basket(*labels[1:])), ("malformed", basket(*labels[1:], None))]
     )
     assert [
@@ -88,7 +88,7 @@ def test_basket(judge):
     ]
 
 
-def test_quarterly_accounts(judge):
+def test_quarterly_accounts(validate):
     def accounts(year, quarters, sectors=range(23), **fields):
         cell = {"NC": "1", "MC": "1550", "V": "10", "D1C": "1", "D2C": "585"}
         body = [
@@ -98,7 +98,7 @@ def test_quarterly_accounts(judge):
         ]
         return response("accounts", "1", body, asked_period=str(year))
 
-    accepted = judge(
+    accepted = validate(
         [
             (None, accounts(2025, [2, 1])),
             (None, accounts(2024, [1, 2, 3, 4], V="...", MC="")),
@@ -113,13 +113,13 @@ def test_quarterly_accounts(judge):
     assert accepted[0]["quarter_start"] == month("2025-04")
 
 
-def test_commodity_quotes(judge, deliver):
+def test_commodity_quotes(validate, deliver):
     def series(*values, symbol="OIL", days=(1, 2, 3), **fields):
         data = [{"date": f"2026-01-0{day}", "value": value} for day, value in zip(days, values)]
         return response("commodity", symbol, {"name": "Oil", "interval": "daily", "unit": "usd", "data": data} | fields)
 
     deliver(commodity_catalog=[{"symbol": "OIL", "frequency": "daily", "min_rows": 2}])
-    accepted = judge(
+    accepted = validate(
         [
             (None, series("-36.98", ".")),
             ("unknown_symbol", series("1", "2", symbol="GAS")),
@@ -134,9 +134,9 @@ def test_commodity_quotes(judge, deliver):
     assert [(row["price"], row["is_observed"]) for row in accepted] == [(Decimal("-36.98"), True), (None, False)]
 
 
-def test_fx_bulletins(judge):
+def test_fx_bulletins(validate):
     quote = {"cotacaoCompra": 5.12345, "cotacaoVenda": 5.2, "dataHoraCotacao": "2026-01-02T22:30:00-03:00"}
-    accepted = judge(
+    accepted = validate(
         [
             (None, response("fx", "HOME", {"value": [quote]})),
             (None, response("fx", "HOME", [quote])),
@@ -151,11 +151,11 @@ def test_fx_bulletins(judge):
     assert accepted == [instant | {"bulletin_type": "Desconhecido", "bid": Decimal("5.1235"), "ask": Decimal("5.2")}]
 
 
-def test_policy_rates(judge):
+def test_policy_rates(validate):
     def rates(day="02/01/2026 ", value="0.05"):
         return response("policy_rate", "HOME", {"conteudo": [{"data": day, "valor": value}]})
 
-    accepted = judge(
+    accepted = validate(
         [
             (None, rates()),
             ("implausible_rate", rates(value="0")),
@@ -166,11 +166,11 @@ def test_policy_rates(judge):
     assert accepted[0]["rate_date"] == date(2026, 1, 2)
 
 
-def test_country_indicators(judge):
+def test_country_indicators(validate):
     def years(*numbers):
         return [{"indicator": {"id": "GDP"}, "date": str(year), "value": None, "unit": ""} for year in numbers]
 
-    accepted = judge(
+    accepted = validate(
         [
             (None, response("country", "BRA", [{"page": 1}, years(*range(1965, 2020))])),
             (None, response("country", "BRA", years(*range(1960, 2020)))),
@@ -183,7 +183,7 @@ def test_country_indicators(judge):
     assert (accepted[0]["ref_year"], accepted[0]["obs_value"], accepted[0]["unit"]) == (1965, None, None)
 
 
-def test_wage_pages(judge):
+def test_wage_pages(validate):
     headings = ("<TR><TD> {} </TD></TR>", "<tr class='subtitulo'><td width=1000>Ano {}</td></tr>")
 
     def page(steps=range(387), living="<i>R$&#160;7.565,86</i>"):
@@ -193,7 +193,7 @@ def test_wage_pages(judge):
             rows.append(f"<tr><td>{MONTH_NAMES[when.month - 1].upper()}</td><td>-</td><td>{living}</td></tr>")
         return response("wage", "1", f"<table>{''.join(rows)}</table><table>{rows[0]}</table>")
 
-    accepted = judge(
+    accepted = validate(
         [
             (None, page()),
             ("too_short", page(range(386))),
@@ -206,13 +206,13 @@ def test_wage_pages(judge):
     assert accepted[0] == {"ref_month": month("1994-07"), "nominal_wage": None, "living_wage": Decimal("7565.86")}
 
 
-def test_ocean_index(judge):
+def test_ocean_index(validate):
     lines = [f" {SEASONS[step % 12]}\t{1950 + step // 12} -0.5" for step in range(900)]
 
     def index(*body, header="seas yr anom"):
         return response("ocean", "MAIN", "\r\n".join(["", header, *body, " "]))
 
-    accepted = judge(
+    accepted = validate(
         [
             (None, index(*lines)),
             ("too_short", index(*lines[1:])),
@@ -226,7 +226,7 @@ def test_ocean_index(judge):
     assert accepted[11] == {"ref_month": month("1950-12"), "season": "NDJ", "anomaly": Decimal("-0.5")}
 
 
-def test_station_lists(judge):
+def test_station_lists(validate):
     station = {
         "CD_ESTACAO": "", "estacao_id": " A1 ", "nome": "Hill", "estado": "ZA", "latitude": -10, "altitude_m": "n/d"
     }
@@ -234,7 +234,7 @@ def test_station_lists(judge):
     def listed(*entries):
         return response("station_list", "net", entries, expected_count=1)
 
-    accepted = judge(
+    accepted = validate(
         [
             (None, listed(station, {"nome": "Unnamed"})),
             ("repeated_station", listed(station, station | {"estacao_id": "A1"})),
@@ -246,22 +246,22 @@ def test_station_lists(judge):
     assert [(row["station_id"], row["latitude"], row["altitude_m"]) for row in accepted] == [("A1", -10.0, None)]
 
 
-def test_daily_readings(judge):
+def test_daily_readings(validate):
     reading = {"STATION_ID": "A1", "DATETIME": "2026-01-02T03:00", "TEM_MIN": "1.00", "MAX_TEMP": 1.01, "TEMP": 9999.9}
     entries = [reading | {"CHUVA": "junk", "RAIN": 3, "HUMI": 0, "MIN_RH": "NaN"}, {"STATION_ID": "A1", "DATE": "soon"}]
-    (row,) = judge(
+    (row,) = validate(
         [(None, response("station_daily", "A1", entries)), ("malformed", response("station_daily", "A1", reading))]
     )
     assert (row["temp_mean"], row["rain_mm"], row["humidity_mean"], row["humidity_min"]) == (1.01, None, 0.0, None)
 
 
-def test_gridded_weather(judge):
+def test_gridded_weather(validate):
     daily = {"time": ["2026-11-05", "2026-11-06"], **{name: [None, 1] for name in GRID_ARRAYS.values()}}
 
     def grid(body, *stations):
         return response("grid_weather", "grid", body, asked_keys=stations)
 
-    accepted = judge(
+    accepted = validate(
         [
             (None, grid([{"daily": daily}, {"daily": daily, "latitude": -5}], "A", "B")),
             (None, grid({"daily": daily}, "A")),
