@@ -73,9 +73,8 @@ def ocean_features(panel: DataFrame, ocean: DataFrame) -> DataFrame:
     published = ocean.where(F.col("ocean_zone") == MAIN_OCEAN_ZONE).select(
         "ocean_zone", "published_month", *[F.col(name).cast("double") for name in OCEAN_FEATURES]
     )
-    return asof_join(months, published, ["ocean_zone"], "ref_month", "published_month").select(
-        "ref_month", *OCEAN_FEATURES
-    )
+    matched = asof_join(months, published, ["ocean_zone"], "ref_month", "published_month")
+    return matched.select("ref_month", *OCEAN_FEATURES)
 
 
 def hub_features(hub_climate: DataFrame, stations: DataFrame) -> DataFrame:

@@ -111,6 +111,5 @@ def recommend_prices(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def top_predicted_rises(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """List each region's ten items whose prices should rise most next month."""
-    return pricing.top_predicted_rises(
-        *open_forecaster(spark, data_dir, settings).keep("next_month_forecast", "item_catalog")
-    )
+    forecasts, catalog = open_forecaster(spark, data_dir, settings).keep("next_month_forecast", "item_catalog")
+    return pricing.top_predicted_rises(forecasts, catalog)

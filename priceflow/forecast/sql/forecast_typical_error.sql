@@ -20,5 +20,9 @@ errors as (
 select
     item_code, model_name,
     coalesce(of_item, of_group, of_all) as typical_error_pct,
-    case when of_item is not null then 'item' when of_group is not null then 'group' when of_all is not null then 'all' end as basis
+    case
+        when of_item is not null then 'item'
+        when of_group is not null then 'group'
+        when of_all is not null then 'all'
+    end as basis
 from errors

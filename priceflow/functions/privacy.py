@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
+class MissingSecret(ValueError):
+    """Personal data was to be hidden, but there is no key to hide it with."""
+
+
 def require_secret(secret: str) -> None:
     """Refuse to hash without a key: tax ids are few enough to be tried one by one."""
     if not secret:
-        raise ValueError("the secret that hides tax ids must not be empty")
+        raise MissingSecret("the secret that hides tax ids must not be empty")
 
 
 def pseudonym(identifier: Column, secret: str) -> Column:

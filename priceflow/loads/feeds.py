@@ -38,7 +38,8 @@ _FETCH = ("response_id", "feed", "subject", "asked_period", "fetched_at")
 def archive_payloads(store: Store, responses: DataFrame) -> DataFrame:
     """Store each body that its feed has not delivered before, under its SHA-256, and return those.
 
-    Equal bodies are reduced to their first delivery before the shuffle.
+    Equal bodies are reduced to their first delivery before the shuffle. `deliveries` counts how many of
+    them came in the load that first stored the body.
     """
     deliveries = responses.where("body is not null").select(
         "feed",

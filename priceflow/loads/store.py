@@ -8,7 +8,7 @@ from priceflow.operators.versions import first_version
 from priceflow.sinks.append import AppendTable
 from priceflow.sinks.keyed import KeyedTable
 from priceflow.sinks.table_set import TableSet
-from priceflow.sources.change_log import CHANGE_KEY, LOG_COLUMNS
+from priceflow.sources.change_log import CHANGE_KEY
 from priceflow.sources.feeds import COMMODITY_QUOTES, PRICE_INDEX, SERIES_FEEDS, VersionedFeed
 from priceflow.sources.inputs import Inputs
 from priceflow.sources.responses import ARRIVAL, DELIVERY
@@ -46,7 +46,7 @@ class Store:
         if name in ("index_observations", "basket_categories", "station_days", COMMODITY_QUOTES):
             return getattr(self, name).read()
         if name == "shop_changes" and (captured := change_log_table(self.spark, self.folder)).exists():
-            return captured.read().select(*LOG_COLUMNS)
+            return captured.read()
         return self.inputs.table(name)
 
     def series(self, feed: VersionedFeed) -> AppendTable:

@@ -35,8 +35,8 @@ def hourly_to_daily(
     `hours_recorded` counts hours with any reading, and days without one vanish.
     """
     daily = {
-        name: F.when(F.count(measure) >= min_hours, reduce(F.col(measure).cast("decimal(24,15)")))
-        for name, (reduce, measure) in figures.items()
+        name: F.when(F.count(measure) >= min_hours, aggregate(F.col(measure).cast("decimal(24,15)")))
+        for name, (aggregate, measure) in figures.items()
     }
     recorded = hours.dropna(how="all", subset=[measure for _, measure in figures.values()])
     return recorded.groupBy(*keys).agg(

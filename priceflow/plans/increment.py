@@ -11,10 +11,8 @@ from priceflow.sinks.keyed import KeyedTable
 
 def refresh_inflation(store: Store) -> DataFrame:
     """Load new price-index and basket responses, merge them into the monthly table and return it."""
-    update_monthly_table(store)
-    run_together(
-        store.spark, {"values": lambda: load_price_index(store), "basket": lambda: load_basket_metadata(store)}
-    )
+    loads = {"values": lambda: load_price_index(store), "basket": lambda: load_basket_metadata(store)}
+    run_together(store.spark, loads)
     return update_monthly_table(store)
 
 

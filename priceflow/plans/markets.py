@@ -57,9 +57,8 @@ def fx_monthly(bulletins: DataFrame) -> DataFrame:
         fx_daily_closes(bulletins), ["market"], "quote_date", "ask", mean_spread=exact_mean("spread")
     )
     counted = months.drop("observed_count").withColumnRenamed("quote_count", "fx_days")
-    return _with_price_trend(
-        complete_grid(counted, ["market"], counts=["fx_days"]), MonthlySeries("market"), "mean_ask"
-    )
+    grid = complete_grid(counted, ["market"], counts=["fx_days"])
+    return _with_price_trend(grid, MonthlySeries("market"), "mean_ask")
 
 
 def policy_rate_monthly(rates: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from priceflow.loads.queries import new_store
 from priceflow.plans import climate, markets, shops
-from priceflow.plans.increment import refresh_inflation
+from priceflow.plans.increment import refresh_inflation, update_monthly_table
 from priceflow.plans.inflation import SERIES_MONTH
 from priceflow.plans.warehouse import Warehouse
 from priceflow.settings import DEMO, Settings
@@ -33,7 +33,9 @@ def inflation_monthly(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def refresh_inflation_increment(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Store monthly inflation, load the fetched responses, and recompute only the series they touch."""
-    return refresh_inflation(new_store(spark, data_dir, settings))
+    store = new_store(spark, data_dir, settings)
+    update_monthly_table(store)
+    return refresh_inflation(store)
 
 
 def month_calendar(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:

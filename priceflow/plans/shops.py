@@ -22,7 +22,7 @@ from priceflow.operators.sequences import forward_fill
 from priceflow.operators.skew import HOT_KEY_ROWS
 from priceflow.operators.versions import first_version, latest_version
 from priceflow.operators.windows import MonthlySeries
-from priceflow.sources.change_log import with_images
+from priceflow.sources.change_log import CHANGE_KEY, with_images
 
 PRODUCT_MONTH = ("product_id", "ref_month")
 TRACKED = ("product_name", "item_code", "price_cents", "cost_cents")
@@ -37,18 +37,10 @@ def _number(field: str) -> Column:
     return F.col("after")[field].try_cast("bigint")
 
 
-def changed_product() -> Column:
-    """The product whose history a change, with its images, belongs to; null for other changes."""
-    own = F.when(F.col("table_name") == "product", F.col("record_id")).otherwise(_number("product_id"))
-    return F.when(F.expr(_IS_EVENT), own)
+def product_events(log: DataFrame) -> DataFrame:
+    """The changes that concern products, typed; null where a change sets nothing or is unreadable.
 
-
-def product_instants(log: DataFrame) -> DataFrame:
-    """What the log sets per product and instant; null where the instant sets nothing.
-
-    A record that was both in the snapshot and inserted counts once. An edit never sets price or
-    cost, whose later values have their own tables. Of several events at one instant, the later in
-    the log wins.
+    An edit never sets price or cost, whose later values have their own tables.
     """
     after, kind = F.col("after"), F.col("event_type")
     event_type = first_match(
@@ -68,8 +60,7 @@ def product_instants(log: DataFrame) -> DataFrame:
         return initial.when(kind == what, _number(f"new_{what}_cents"))
 
     fields = {
-        "occurrence": F.when(follows_log, F.col("lsn")),
-        "product_id": changed_product(),
+        "product_id": F.when(kind.isin("price", "cost"), _number("product_id")).otherwise(F.col("record_id")),
         "effective_at": F.when(follows_log, F.col("committed_at")).otherwise(read_instant(stated_time)),
         "shop_id": F.when(describes, _number("shop_id")),
         "product_name": F.when(describes, after["name"]),
@@ -77,21 +68,31 @@ def product_instants(log: DataFrame) -> DataFrame:
         "price_cents": cents("price"),
         "cost_cents": cents("cost"),
     }
-    candidates = with_images(log.where(_IS_EVENT)).withColumn("event_type", event_type)
-    events = first_version(
-        candidates.select("record_id", "event_type", "lsn", "op", *named(fields)),
+    changes = with_images(log.where(_IS_EVENT)).withColumn("event_type", event_type)
+    return changes.select(*CHANGE_KEY, "event_type", *named(fields))
+
+
+def product_instants(events: DataFrame) -> DataFrame:
+    """What the events set per product and instant; null where the instant sets nothing.
+
+    A record that was both in the snapshot and inserted counts once, as does a change delivered twice.
+    Of several events at one instant, the later in the log wins.
+    """
+    occurrence = F.when(F.col("op").isin("U", "D"), F.col("lsn"))
+    distinct = first_version(
+        events.drop("table_name").withColumn("occurrence", occurrence),
         ["record_id", "event_type", "occurrence"],
         ["lsn", "op"],
     )
     turn = F.struct("lsn", "event_type", "record_id")
     return (
-        events.dropna(subset=["product_id", "effective_at"])
+        distinct.dropna(subset=["product_id", "effective_at"])
         .groupBy("product_id", "effective_at")
         .agg(
             F.max(turn)["lsn"].alias("lsn"),
             F.max(turn)["event_type"].alias("event_type"),
             *[last_known(name, turn).alias(name) for name in STATE],
-            F.bool_or(kind == "delete").alias("is_deleted"),
+            F.bool_or(F.col("event_type") == "delete").alias("is_deleted"),
         )
     )
 

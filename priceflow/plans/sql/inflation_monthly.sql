@@ -26,7 +26,8 @@ select
         count(change_pct) over twelve = 12, 100 * (product(1 + change_pct / 100) over twelve - 1), null
     ) as computed_12m_pct,
     coalesce(published, computed_12m_pct) as rate_12m_pct,
-    case when published is not null then 'published' when computed_12m_pct is not null then 'computed' end as rate_origin
+    case when published is not null then 'published' when computed_12m_pct is not null then 'computed' end
+        as rate_origin
 from months
 window twelve as (
     partition by index_name, category_code, region_id order by ref_month range interval 11 month preceding

@@ -91,7 +91,7 @@ class Warehouse(Tables):
 
     @table
     def product_instants(self) -> DataFrame:
-        return shops.product_instants(self.change_log)
+        return shops.product_instants(shops.product_events(self.change_log))
 
     @table
     def product_timeline(self) -> DataFrame:

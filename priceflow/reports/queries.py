@@ -9,13 +9,14 @@ from priceflow.reports import catalog, climate, inflation, shops
 from priceflow.settings import DEMO, Settings
 
 
-def repricing_report(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+def repricing_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEMO, with_deleted: bool = True
+) -> DataFrame:
     """List every shop product with the least price rise that makes up for a year's inflation."""
     tables = open_warehouse(spark, data_dir, settings)
     tables.keep("inflation_monthly", "product_instants", "shop_regions")
-    return shops.repricing_report(
-        *tables.get("repricing", "product_price_history", "basket_dimension"), settings.time_zone
-    )
+    repricing, history, basket = tables.get("repricing", "product_price_history", "basket_dimension")
+    return shops.repricing_report(repricing, history, basket, settings.time_zone, with_deleted)
 
 
 def sector_inflation(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
@@ -93,22 +94,22 @@ def compare_climate_series(spark: SparkSession, data_dir: str, settings: Setting
     return climate.compare_series(regions, hubs, ocean, *chosen, MAIN_OCEAN_ZONE)
 
 
-def catalog_of(tables: Warehouse) -> DataFrame:
+def _catalog(tables: Warehouse) -> DataFrame:
     return catalog.item_catalog(tables.named_inflation, tables.kept("basket_dimension"))
 
 
 def item_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """List the items that have a forecast, under names that tell them apart."""
-    return catalog_of(open_warehouse(spark, data_dir, settings))
+    return _catalog(open_warehouse(spark, data_dir, settings))
 
 
 def search_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Answer every search request with its ten best items."""
     tables = open_warehouse(spark, data_dir, settings)
-    return catalog.search_catalog(catalog_of(tables), tables.source("price_requests"))
+    return catalog.search_catalog(_catalog(tables), tables.source("price_requests"))
 
 
 def suggest_items(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Complete every typed text with its ten best items."""
     tables = open_warehouse(spark, data_dir, settings)
-    return catalog.suggest_items(catalog_of(tables), tables.source("price_requests"))
+    return catalog.suggest_items(_catalog(tables), tables.source("price_requests"))

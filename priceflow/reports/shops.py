@@ -13,8 +13,12 @@ _FIGURES = (
 )
 
 
-def repricing_report(repricing: DataFrame, history: DataFrame, basket: DataFrame, time_zone: str) -> DataFrame:
+def repricing_report(
+    repricing: DataFrame, history: DataFrame, basket: DataFrame, time_zone: str, with_deleted: bool = True
+) -> DataFrame:
     """Each product's own last month, largest rise first. A deleted product shows as it was then."""
+    if not with_deleted:
+        repricing = repricing.join(history.where("is_current"), "product_id", "left_semi")
     last_months = latest_version(
         repricing.select("product_id", "shop_id", "item_code", *_FIGURES), ["product_id"], ["ref_month"]
     )

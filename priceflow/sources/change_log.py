@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.functions.columns import bind, named
+from priceflow.functions.columns import bind
 from priceflow.functions.documents import canonical_json, read_json
 from priceflow.functions.privacy import pseudonym
 from priceflow.operators.matching import union_sources
@@ -43,11 +43,8 @@ def with_images(log: DataFrame) -> DataFrame:
     return log.withColumn("before", fields("before_image")).withColumn("after", after)
 
 
-def pseudonymize_changes(log: DataFrame, secret: str, **extras: Column) -> DataFrame:
-    """The log as it may be stored: canonical images, in which a shop is known only by a keyed hash.
-
-    `extras` are further columns to take from the parsed images while they are at hand.
-    """
+def pseudonymize_changes(log: DataFrame, secret: str) -> DataFrame:
+    """The log as it may be stored: canonical images, in which a shop is known only by a keyed hash."""
     is_shop = F.col("table_name") == "shop"
 
     def cleaned(side: str) -> Column:
@@ -60,7 +57,7 @@ def pseudonymize_changes(log: DataFrame, secret: str, **extras: Column) -> DataF
         with_images(log)
         .withColumns({f"{side}_hash": pseudonym(F.when(is_shop, F.col(side)["tax_id"]), secret) for side in sides})
         .withColumns({f"{side}_image": cleaned(side) for side in sides})
-        .select(*LOG_COLUMNS, *named(extras))
+        .select(*LOG_COLUMNS)
     )
 
 

@@ -4,6 +4,8 @@ Each file has its own delimiter and column order and is accepted or rejected who
 CSV source cannot do, so files are read as texts and cut with expressions.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,7 +100,7 @@ def _split_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _by_delimiter(split) -> Column:
+def _by_delimiter(split: Callable[[str], Column]) -> Column:
     """One branch per delimiter, so that each pattern is a constant and is compiled only once."""
     return F.when(F.col("has_semicolon"), split(";")).otherwise(split(","))
 

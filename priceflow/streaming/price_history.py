@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from priceflow.plans.shops import product_instants, product_price_history
-from priceflow.runtime import materialize, spread
+from priceflow.plans.shops import product_events, product_instants, product_price_history
+from priceflow.runtime import materialize
+from priceflow.sinks.append import AppendTable
 from priceflow.sinks.keyed import KeyedTable
+from priceflow.sources.change_log import CHANGE_KEY
 from priceflow.streaming.batches import each_batch
 from priceflow.streaming.capture import ChangeCapture
 
@@ -16,31 +18,42 @@ class PriceHistoryStream:
     """A captured log, and the dimension that a rebuild from all of it would give.
 
     A late event splits an old version and renumbers the later ones, so a product that a batch touches
-    is rebuilt from all of its stored changes. Other products' changes are not parsed again.
+    is rebuilt from all of its events. Those are stored typed beside the log, which is parsed only once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, secret: str):
         self._capture = ChangeCapture(spark, folder, secret)
+        self._events = AppendTable(spark, f"{folder}/product_events", CHANGE_KEY, prune_by=["lsn"])
         self._dimension = KeyedTable(spark, f"{folder}/product_price_history", ["product_id"])
-        self._folder = folder
+        self._progress_dir = f"{folder}/progress/price_history"
 
     def read(self) -> DataFrame:
         return self._dimension.read()
 
     def apply(self, changes: DataFrame) -> None:
-        """Store a batch of changes and rebuild the products that it touches."""
-        batch = self._capture.append(changes)
-        log = self._capture.table.read()
-        # Only a record's first appearance counts, and its appearances need not name the same product.
-        # So products and changes are both found by way of records.
-        touched = log.join(batch, _RECORD, "left_semi").select("product_id").dropna().distinct()
-        products = materialize(touched, "touched-products")
-        records = log.join(products, "product_id", "left_semi").select(*_RECORD)
-        instants = materialize(product_instants(log.join(records, _RECORD, "left_semi")), "product_instants")
-        rebuilt = product_price_history(instants.join(products, "product_id", "left_semi"))
-        self._dimension.replace_groups(rebuilt, products)
+        """Store a batch, and bring the dimension up to date with all that the log has gained.
+
+        Besides the batch, that may be the opening snapshot or a batch stored just before a stop.
+        """
+        self._capture.append(changes)
+        loads = self._capture.log.loads()
+        unmerged = self._capture.log.appended(loads[self._dimension.progress() or 0 :])
+        self._events.append_new_versions(product_events(unmerged))
+        self._dimension.replace_groups(*_rebuild_touched(self._events.read(), unmerged), progress=len(loads))
 
     def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of changes, from where the last run in this folder stopped."""
-        progress_dir = f"{self._folder}/progress/price_history"
-        return each_batch(changes, lambda batch, _: self.apply(spread(batch)), progress_dir, every)
+        return each_batch(changes, lambda batch, _: self.apply(batch), self._progress_dir, every)
+
+
+def _rebuild_touched(events: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The versions of the products that some changes touch, and those products.
+
+    Only a record's first appearance counts, and its appearances need not name the same product. So
+    both the products and their events are found by way of records.
+    """
+    touched = events.join(changes, _RECORD, "left_semi").select("product_id").dropna().distinct()
+    products = materialize(touched, "touched-products")
+    records = events.join(products, "product_id", "left_semi").select(*_RECORD)
+    instants = product_instants(events.join(records, _RECORD, "left_semi")).join(products, "product_id", "left_semi")
+    return product_price_history(materialize(instants, "product_instants")), products

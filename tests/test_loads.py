@@ -7,14 +7,16 @@ from pathlib import Path
 
 import pytest
 
-from priceflow.definitions import sql_definition
+from priceflow.definitions import defined_names, sql_definition
 from priceflow.loads import feeds, runner
 from priceflow.loads.backfill import backfill_price_index
 from priceflow.loads.basket_history import sync_basket_history
+from priceflow.loads.queries import rejected_responses
 from priceflow.loads.store import Store
 from priceflow.plans.increment import refresh_inflation, update_monthly_table
 from priceflow.plans.warehouse import Warehouse
 from priceflow.settings import DEMO
+from priceflow.sources.feeds import DECODERS
 from priceflow.sources.inputs import Inputs
 from tests import brute_force
 from tests.building import at, category, month, observation, price_cells, price_response, read_table, response
@@ -38,6 +40,17 @@ def test_a_revision_adds_a_row_and_a_rerun_adds_nothing(store, deliver, caplog):
     assert sorted(column_of(store.bodies.read(), "deliveries")) == [1, 1, 1, 2]
 
 
+def test_rejected_responses_are_those_that_no_loaded_row_comes_from(spark, data_dir):
+    tables = open_duckdb(data_dir)
+    rejected = records(rejected_responses(spark, data_dir))
+    assert {row["feed"] for row in rejected} == DECODERS.keys()
+    for name in defined_names():
+        if name.startswith("ingest_") and "response_id" in (
+            rows := query_arrow(tables, sql_definition(name))
+        ).column_names:
+            assert set(column_of(rows, "response_id")).isdisjoint(column_of(rejected, "response_id"))
+
+
 def test_a_load_keeps_to_the_sources_and_months_asked_for(store, deliver):
     deliver(source_responses=[price_response(price_cells(period), period) for period in ("202608", "202609", "202610")])
     assert feeds.load_price_index(store, sources=[7063]).isEmpty()

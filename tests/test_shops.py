@@ -11,7 +11,7 @@ from priceflow.runtime import materialize
 from priceflow.sources.inputs import SCHEMAS
 from tests import awkward
 from tests.building import category, change, month, new_amount, new_product, observation
-from tests.comparing import assert_same_rows, plan_of, records
+from tests.comparing import assert_same_rows, column_of, plan_of, records
 
 
 def test_a_late_price_takes_its_place_in_business_time(inputs, deliver):
@@ -63,9 +63,8 @@ def test_an_unpublished_month_keeps_the_last_published_comparison(inputs, delive
 
 @pytest.mark.parametrize("build", [shops.product_timeline, shops.product_price_history])
 def test_slicing_busy_products_changes_no_history(frame, build):
-    instants = materialize(
-        shops.product_instants(frame(SCHEMAS["shop_changes"], awkward.changes(Random(2)))), "instants"
-    )
+    events = shops.product_events(frame(SCHEMAS["shop_changes"], awkward.changes(Random(2))))
+    instants = materialize(shops.product_instants(events), "instants")
     sliced = build(instants, hot_key_rows=5)
     assert "_hour" in plan_of(sliced)
     assert_same_rows(sliced, build(instants))
@@ -79,3 +78,9 @@ def test_the_report_lists_the_largest_rise_first(spark, tiny_dir):
     ]
     assert order == sorted(order)
     assert report[0]["min_repricing_pct"] > 0
+
+
+def test_the_report_can_leave_deleted_products_out(spark, inputs, deliver):
+    created = [new_product(product_id, "2026-01-05 12:00:00+00") for product_id in (1, 2)]
+    deliver(shop_changes=[*created, change("product", "D", 1)], index_observations=[], basket_categories=[])
+    assert column_of(repricing_report(spark, inputs.folder, with_deleted=False), "product_id") == [2]

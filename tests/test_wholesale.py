@@ -1,5 +1,6 @@
 """Price lists, against a version that applies one file at a time. The faulty files are made up."""
 
+from collections import Counter
 from datetime import date, timedelta
 from random import Random
 
@@ -135,3 +136,13 @@ def test_current_prices_ignore_future_ones(spark, data_dir, history):
     expected = [{name: row[name] for name in row.keys() - {"region_id", "file_id"}} for row in latest.values()]
     assert len(started) < len(history)
     assert_same_rows(queries.current_wholesale_prices(spark, data_dir), expected)
+
+
+def test_the_log_accounts_for_every_file_and_price(spark, data_dir, history):
+    added = Counter(row["file_id"] for row in history)
+    log = records(queries.price_list_import_log(spark, data_dir))
+    files = read_table(data_dir, "price_list_files")
+    assert {row["file_id"]: row["new_prices"] for row in log} == {
+        file["file_id"]: added[file["file_id"]] for file in files
+    }
+    assert not any(row["reason"] and row["new_prices"] for row in log)
