@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from priceflow.runtime import input_bytes
 
+# The sizes from which splitting a key saves more time than its extra shuffles cost.
 HOT_KEY_ROWS = 100_000
+MAX_COLOCATED_ROWS = 500_000
 
 # How many rows of a key at the limit are expected to be seen when sizes are estimated.
 _SEEN_AT_LIMIT = 100
 # An input no larger than one key's allowance of such rows is not worth looking at.
-_BYTES_PER_ROW = 100
+_BYTES_PER_ROW = 12
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int = HOT_KEY_ROWS) -> DataFrame | None:
@@ -25,7 +27,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int = HOT_KEY_ROWS) ->
     return None if hot.isEmpty() else hot
 
 
-def colocate(rows: DataFrame, keys: Sequence[str], limit: int = HOT_KEY_ROWS) -> DataFrame:
+def colocate(rows: DataFrame, keys: Sequence[str], limit: int = MAX_COLOCATED_ROWS) -> DataFrame:
     """Shuffle once by a coarse key, so that all later groupings and windows within it need no shuffle.
 
     Where nearly every row is its own group, aggregating before the shuffle saves nothing and takes
