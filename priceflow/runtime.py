@@ -16,10 +16,17 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
 _SPREAD_BYTES_PER_CORE = 16 * 2**20
 
-SESSION_DEFAULTS = {
+# Settings that can only be given before a session starts.
+STARTUP_CONF = {
     "spark.ui.enabled": "false",
+    # A warehouse refresh has many more code-generated stages than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Settings that apply unless the cluster or the caller has its own.
+SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # These series compress to a few bytes a row, so the default floors would leave cores idle.
@@ -29,10 +36,6 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A row can be a whole response of a megabyte, and the default batch is 4,096 rows.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # A warehouse refresh has many more code-generated stages than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 Key = TypeVar("Key")
@@ -43,8 +46,13 @@ _made_in_step: ContextVar[list[ScratchFolder]] = ContextVar("made_in_step")
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Their results are the same in any other session."""
-    builder = SparkSession.builder.appName("priceflow").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return prepare_session((builder.master(master) if master else builder).getOrCreate())
+    builder = SparkSession.builder.appName("priceflow").config(map={**STARTUP_CONF, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in SESSION_DEFAULTS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return prepare_session(spark)
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
@@ -80,12 +88,14 @@ def short_lived_scratch() -> Iterator[None]:
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="priceflow-"))
-    return context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="priceflow-")
+    if not context.getCheckpointDir():
+        # MLlib cuts the lineage of its iterations only if the context knows the folder too.
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:

@@ -9,6 +9,8 @@ from priceflow.operators.matching import null_safe_join
 from priceflow.operators.versions import latest_version
 from priceflow.sinks.table_set import TableSet
 
+BUCKETS = "spark.priceflow.buckets"
+
 _ROWS = "rows"
 _BUCKET = "bucket"
 
@@ -16,15 +18,15 @@ _BUCKET = "bucket"
 class KeyedTable:
     """A table hashed into buckets by some of its key columns, for one writer at a time.
 
-    The number of buckets is fixed by the first write, and defaults to the number of cores. Each
-    write may carry a `progress` mark that is stored together with the rows, so that a job can tell
-    after a stop exactly which of its inputs are already in the table.
+    The number of buckets is fixed by the first write. It defaults to the session's
+    `spark.priceflow.buckets`, or else to the number of cores. Each write may carry a `progress` mark that
+    is stored together with the rows, so that a job can tell after a stop which inputs are in the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, bucket_by: Sequence[str], buckets: int | None = None):
         self._files = TableSet(spark, path)
         self._bucket_by = bucket_by
-        self._buckets = buckets or spark.sparkContext.defaultParallelism
+        self._buckets = buckets or int(spark.conf.get(BUCKETS, None) or spark.sparkContext.defaultParallelism)
 
     def exists(self) -> bool:
         return bool(self._files.loads())
