@@ -59,7 +59,8 @@ def hold_out(backtest: DataFrame, selection_months: int = SELECTION_MONTHS) -> t
 
 def select_models(backtest: DataFrame, models: Sequence[str]) -> DataFrame:
     """Each item's model with the lowest mean absolute error over all regions; ties go by name."""
-    candidates = [record(chosen_mae=F.avg(_miss(model)), chosen_model=F.lit(model)) for model in models]
+    # Rounding keeps floating-point noise from deciding between models that are equally good.
+    candidates = [record(chosen_mae=F.round(F.avg(_miss(model)), 10), chosen_model=F.lit(model)) for model in models]
     comparable = backtest.dropna(subset=list(models))
     best = comparable.groupBy("item_code").agg(F.array_min(F.array(*candidates)).alias("best"))
     return best.select("item_code", "best.chosen_model", "best.chosen_mae")

@@ -7,7 +7,7 @@ choices as (
     join months using (target_month)
     where is_early
     group by item_code, model_name
-    qualify row_number() over (partition by item_code order by avg(miss), model_name) = 1
+    qualify row_number() over (partition by item_code order by round(avg(miss), 10), model_name) = 1
 )
 select region_id, item_code, target_month, chosen_model, model_name as used_model, predicted_pct, actual_pct
 from baseline_backtest

@@ -76,6 +76,11 @@ def test_a_choice_ignores_later_months_and_falls_back_on_naive(frame):
         evaluation.hold_out(backtest, 3)
 
 
+def test_equally_good_models_are_told_apart_by_name_and_not_by_noise(frame):
+    backtest = frame(BACKTEST, [scored("11", 0, 0.3, 0.1 + 0.2, 0.3)])
+    assert column_of(evaluation.select_models(backtest, ["trend", "naive"]), "chosen_model") == ["naive"]
+
+
 def test_a_typical_error_falls_back_on_the_group_and_then_on_all(frame):
     rows = [scored("11", 0, 0.0, 1.0, None), scored("11", 1, 0.0, 3.0, None), scored("21", 0, 0.0, 8.0, None)]
     items = frame("item_code string", [("11",), ("12",), ("31",)])
