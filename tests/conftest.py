@@ -14,8 +14,6 @@ def spark():
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Tests are too short for the JVM's optimizing compiler to earn back its time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Far from both UTC and the shops' zone, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Tokyo",
