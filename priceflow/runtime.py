@@ -65,6 +65,20 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Hold a session setting at a value for one step, and give the caller's back afterwards."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach, kept until the application ends."""
     folder = ScratchFolder(spark, _scratch_root(spark), label)
