@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from priceflow.operators.skew import join_summary
 from priceflow.runtime import materialize, prepare_session, session_setting
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -48,7 +49,7 @@ def attach(
     key_name, found_name = free_name(docs, f"{output}_key"), free_name(docs, f"{output}_found")
     fields = [name for name in findings.columns if name != "key"]
     found = findings.select(F.col("key").alias(key_name), F.struct(*fields).alias(found_name))
-    joined = docs.withColumn(key_name, key).join(found, key_name, "left")
+    joined = join_summary(docs.withColumn(key_name, key), found, [key_name], "left")
     return joined.withColumn(output, result(F.col(found_name))).drop(key_name, found_name)
 
 

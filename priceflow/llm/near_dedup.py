@@ -22,6 +22,7 @@ from priceflow.llm import minhash
 from priceflow.llm.components import connected_components
 from priceflow.llm.corpus import attach, doc_id, row_key, save_step, whole_text
 from priceflow.llm.minhash import Similarity
+from priceflow.operators.skew import join_summary
 
 _MEMBERS_PER_SLICE = 256
 
@@ -56,7 +57,7 @@ def mark_near_copies(
         max_strays *= 8
 
     labelled = _with_roots(nodes.select("node", "digest", "first_id"), roots)
-    groups = labelled.join(labelled.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
+    groups = join_summary(labelled, labelled.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
     rows = signed.select("key", "digest", "n_shingles").distinct()
     findings = rows.join(groups.select("digest", "component_id"), "digest", "left").drop("digest")
     return attach(docs, row_key(), findings, output, _verdict)
@@ -108,7 +109,7 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     A node's `company` is the size of all its buckets. The original of a group of copies has the most.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.max("leading").alias("led"))
-    shared = members.join(sizes.where("size > 1 and led"), "bucket")
+    shared = join_summary(members, sizes.where("size > 1 and led"), ["bucket"])
     company = F.sum("size").over(Window.partitionBy("node"))
     return save_step(shared.select("bucket", "node", "leading", company.alias("company")), "buckets")
 
@@ -116,7 +117,7 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
 def _with_centre(members: DataFrame) -> DataFrame:
     """Every member paired with the most central member of its bucket."""
     centres = members.groupBy("bucket").agg(F.max(F.struct("leading", "company", "node"))["node"].alias("other"))
-    return members.join(centres, "bucket").where("node != other").select("node", "other")
+    return join_summary(members, centres, ["bucket"]).where("node != other").select("node", "other")
 
 
 def _settle_few_strays(
@@ -134,7 +135,7 @@ def _settle_few_strays(
     )
     crowded = F.col("strays") > max_strays
     drawn = F.pmod(F.xxhash64("node"), F.lit(2**32)) / 2**32 * F.col("strays") < max_strays if thin_out else ~crowded
-    split = labelled.join(census.where("strays > 0"), "bucket")
+    split = join_summary(labelled, census.where("strays > 0"), ["bucket"])
     split = save_step(split.withColumn("due", drawn & (F.col("root") != F.col("main_root"))), "open-buckets")
     any_due, any_crowded = split.agg(F.max("due"), F.max(crowded)).first()
     if any_due:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from priceflow.functions.columns import record
 from priceflow.llm import arrays
 from priceflow.llm.corpus import attach, doc_id, row_key, save_step, whole_text
+from priceflow.operators.skew import join_summary
 
 _ANCHORS = "id long, tag long, place int, anchor long, surroundings long"
 _NODES = "array<struct<place long, node long, edge_in long, edge_out long, terminal boolean>>"
@@ -72,7 +73,7 @@ def _compact(visits: DataFrame, k: int) -> DataFrame:
     """Contract the nodes that do not branch: one row per walked path, with its first edge and word range."""
     branches = (F.min("edge_in") != F.max("edge_in")) | (F.min("edge_out") != F.max("edge_out"))
     junctions = visits.groupBy("node").agg(branches.alias("branches")).where("branches")
-    stops = visits.join(junctions, "node", "left").where("terminal or branches")
+    stops = join_summary(visits, junctions, ["node"], "left").where("terminal or branches")
     next_stop = F.lead("start").over(Window.partitionBy("key").orderBy("start"))
     paths = stops.select("key", F.col("edge_out").alias("first_edge"), F.col("place").alias("start")).distinct()
     return paths.withColumn("end", next_stop + k - 1).where("end is not null")
@@ -81,7 +82,7 @@ def _compact(visits: DataFrame, k: int) -> DataFrame:
 def _walked_by_several(paths: DataFrame) -> DataFrame:
     """The paths that documents with different ids walk. Its first edge determines a path."""
     several = paths.groupBy("first_edge").agg((F.min("key.id") < F.max("key.id")).alias("several"))
-    return paths.join(several.where("several"), "first_edge", "left_semi")
+    return join_summary(paths, several.where("several"), ["first_edge"], "left_semi")
 
 
 def _verify(walks: DataFrame, paths: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def _verify(walks: DataFrame, paths: DataFrame) -> DataFrame:
     spelled = _rows_of(read, "paths")
     coordinates = record(source_id=F.col("key.id"), source_start=F.col("start"))
     sources = spelled.groupBy("digest").agg(F.min(coordinates).alias("source"))
-    later = spelled.join(sources, "digest").where("key.id > source.source_id")
+    later = join_summary(spelled, sources, ["digest"]).where("key.id > source.source_id")
     passage = F.struct("start", "end", "source.*")
     return later.groupBy("key").agg(F.sort_array(F.collect_set(passage)).alias("passages"))
 

@@ -19,6 +19,7 @@ from priceflow.functions.columns import record
 from priceflow.llm import arrays
 from priceflow.llm.corpus import attach, row_key, save_step, whole_text
 from priceflow.llm.suffix_arrays import permuted_common_prefixes, suffix_array
+from priceflow.operators.skew import join_summary
 
 SHARD_BYTES = 256 * 2**10
 
@@ -47,12 +48,13 @@ def remove_repeated_bytes(
     texts = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("bytes"))
     segments = save_step(texts.mapInArrow(partial(_segments, min_length), _SEGMENTS), "segments")
     recurring = segments.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1")
-    shared = save_step(segments.join(recurring, "anchor", "left_semi"), "shared-segments")
+    shared = save_step(join_summary(segments, recurring, ["anchor"], "left_semi"), "shared-segments")
 
     windows_per_piece = _PIECES_PER_CUT ** int(math.log(min_length / 2, _PIECES_PER_CUT))
     repeats = _repeated_parts(_distinct_segments(texts, shared), min_length, max_anchor_segments, windows_per_piece)
     span = record(start=F.col("start") + F.col("first"), end=F.col("start") + F.col("reach") + F.col("last"))
-    spans = save_step(shared.join(repeats, "digest").groupBy("key").agg(F.collect_set(span).alias("spans")), "spans")
+    located = join_summary(shared, repeats, ["digest"])
+    spans = save_step(located.groupBy("key").agg(F.collect_set(span).alias("spans")), "spans")
     cut = arrays.text_udf(_cut_out, _RESULT)
     return attach(docs, row_key(), spans, output, lambda found: cut(whole_text(), found["spans"]))
 
@@ -137,7 +139,7 @@ def _repeated_parts(
         distinct = pieces.groupBy("digest").agg(F.sum("copies").alias("copies"), *alike_in_all)
         in_pieces = _repeated_parts(distinct, min_length, max_anchor_segments, windows_per_piece // _PIECES_PER_CUT)
         shifted = ["whole", F.col("first") + F.col("shift"), F.col("last") + F.col("shift")]
-        found = found.union(pieces.select("digest", "whole", "shift").join(in_pieces, "digest").select(*shifted))
+        found = found.union(join_summary(pieces, in_pieces, ["digest"]).select(*shifted))
     return found.groupBy("digest").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 

@@ -35,3 +35,12 @@ def colocate(rows: DataFrame, keys: Sequence[str], limit: int = MAX_COLOCATED_RO
     first and shuffles by its own finer key, which splits the hot one.
     """
     return rows.repartition(*keys) if hot_keys(rows, keys, limit) is None else rows
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate over the same keys, in a way that lets Spark split a hot key.
+
+    Spark only splits a join whose sides both come straight from a shuffle, and an aggregate is already
+    partitioned by its keys. Passing a key through a generator has the summary shuffled once more.
+    """
+    return rows.join(summary.withColumn(keys[0], F.explode(F.array(keys[0]))), list(keys), how)
