@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from priceflow.functions.columns import ColumnOrName, bind, column
+from priceflow.functions.columns import ColumnOrName, bind, column, record
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -17,16 +17,19 @@ def read_json(text: ColumnOrName, schema: str) -> Column:
     """A whole JSON document of the given type; null if any part of it is broken or mistyped.
 
     Left alone, `from_json` ignores text after the document, takes an object for an array of one
-    and returns partial results. Inside an envelope, each of these shows as a fault.
+    and returns partial results. Inside an envelope, each of these shows as a fault. The envelope is
+    read as a map whose last key is the text's own hash, so a text that closes it early changes its keys.
     """
-    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"documents array<{schema}>, closed boolean, fault string", _STRICT)
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"envelope":{"documents":['), text, F.lit('],"'), seal, F.lit('":[]}}'))
+    parsed = F.from_json(envelope, f"envelope map<string, array<{schema}>>, fault string", _STRICT)
 
     def unwrap(found: Column) -> Column:
-        whole = found["closed"] & found["fault"].isNull() & (F.size(found["documents"]) == 1)
-        return F.when(whole, F.get(found["documents"], 0))
+        opened, fault = found["parsed"]["envelope"], found["parsed"]["fault"]
+        intact = F.map_keys(opened) == F.array(F.lit("documents"), found["seal"])
+        return F.when(intact & fault.isNull() & (F.size(opened["documents"]) == 1), F.get(opened["documents"], 0))
 
-    return bind(parsed, unwrap)
+    return bind(record(parsed=parsed, seal=seal), unwrap)
 
 
 def is_json_array(text: ColumnOrName) -> Column:

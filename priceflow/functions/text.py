@@ -1,6 +1,7 @@
 """Trimming, folding and reading text out of HTML."""
 
 import json
+import sys
 import unicodedata
 from html.entities import name2codepoint
 
@@ -47,7 +48,7 @@ def fold_text(texts: pd.Series) -> pd.Series:
 
 
 def html_text(fragment: Column) -> Column:
-    """What an HTML fragment shows: tags removed, named and Latin-1 entities decoded, trimmed."""
+    """What an HTML fragment shows: tags removed, named and numeric entities decoded, trimmed."""
 
     def decode(text: Column) -> Column:
         pieces = F.regexp_extract_all(text, F.lit(r"&#?\w+;|[^&]+|&"), 0)
@@ -58,9 +59,12 @@ def html_text(fragment: Column) -> Column:
 
 
 def _decode_entity(piece: Column) -> Column:
+    """The character that an entity stands for; the replacement character if its number is none's."""
     code = F.coalesce(
         F.regexp_extract(piece, r"^&#(\d+);", 1).try_cast("int"),
-        F.conv(F.regexp_extract(piece, r"^&#[xX](\p{XDigit}{1,6});", 1), 16, 10).try_cast("int"),
+        F.conv(F.regexp_extract(piece, r"^&#[xX]0*(\p{XDigit}{1,6});", 1), 16, 10).try_cast("int"),
     )
+    is_character = code.between(1, sys.maxunicode) & ~code.between(0xD800, 0xDFFF)
+    by_number = F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise("\ufffd")
     by_name = F.try_element_at(F.from_json(F.lit(_ENTITIES), "map<string, string>"), piece)
-    return F.coalesce(F.when(code < _LATIN_1, F.char(code)), by_name, piece)
+    return F.when(piece.rlike(r"^&#(\d+|[xX]\p{XDigit}+);"), by_number).otherwise(F.coalesce(by_name, piece))

@@ -39,7 +39,7 @@ def decode_country_indicators(responses: DataFrame) -> DataFrame:
         "records", F.transform(read_json(listed, _OBSERVATIONS), observation)
     )
     faults = {
-        MALFORMED: ~(all_filled("records", "indicator", "ref_year") & is_quoted("body", "date")),
+        MALFORMED: ~(all_filled("records", "indicator", "ref_year") & is_quoted(listed, "date")),
         "too_short": F.size("records") < MIN_OBSERVATIONS,
         "late_start": F.array_min("records.ref_year") > LATEST_FIRST_YEAR,
         "repeated_year": has_repeats("records", "indicator", "ref_year"),

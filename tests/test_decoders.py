@@ -170,6 +170,7 @@ def test_country_indicators(validate):
     def years(*numbers):
         return [{"indicator": {"id": "GDP"}, "date": str(year), "value": None, "unit": ""} for year in numbers]
 
+    unquoted = [entry | {"date": int(entry["date"])} for entry in years(*range(1960, 2020))]
     accepted = validate(
         [
             (None, response("country", "BRA", [{"page": 1}, years(*range(1965, 2020))])),
@@ -178,6 +179,8 @@ def test_country_indicators(validate):
             ("late_start", response("country", "BRA", years(*range(1966, 2025)))),
             ("repeated_year", response("country", "BRA", years(2000, *range(1960, 2020)))),
             ("malformed", response("country", "BRA", [{"page": 1}, None])),
+            ("malformed", response("country", "BRA", unquoted)),
+            ("malformed", response("country", "BRA", [{"page": 1}, unquoted])),
         ]
     )
     assert (accepted[0]["ref_year"], accepted[0]["obs_value"], accepted[0]["unit"]) == (1965, None, None)

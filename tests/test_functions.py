@@ -59,6 +59,17 @@ def test_json_is_read_whole_or_not_at_all(check):
     check(lambda value: documents.read_json(value, "array<struct<a: double>>"), readable | dict.fromkeys(unreadable))
 
 
+def test_json_with_unopened_brackets_is_broken(check):
+    # Made-up damage: each text goes on after a whole document.
+    broken = ['[1]],"x":[1', '[1]],"documents":[[2]', '[1]]},"x":{"y":[1', '[1]],"x":[]}} rest']
+    check(lambda value: documents.read_json(value, "array<int>"), {"[1]": [1], **dict.fromkeys(broken)})
+
+
+def test_no_digit_of_a_numeric_entity_is_left_in_the_text(check):
+    shown = {"&#8211;": "\u2013", "R$&#8239;1.070,00": "R$\u202f1.070,00", "&#8195;Maio": "Maio", "&#x1F33E;": "\U0001f33e"}
+    check(text.html_text, shown | dict.fromkeys(["&#55296;", "&#1114112;", "&#99999999999;", "&#0;"], "\ufffd"))
+
+
 def test_html_is_read_as_it_shows(check):
     spellings = [" <b>Mar&ccedil;o</b>&nbsp;", "Mar&#231;o", "Mar&#xE7;o", "<a\nhref='x'>Março</a>"]
     check(text.html_text, dict.fromkeys(spellings, "Março") | {"a &amp; b &unknown; &": "a & b &unknown; &"})
