@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from priceflow.functions.columns import all_of
 from priceflow.operators.matching import null_safe_join
 from priceflow.operators.sequences import keep_changes
+from priceflow.runtime import materialize
 from priceflow.sinks.table_set import MissingTable, TableSet
 
 _ROWS = "rows"
@@ -69,20 +70,28 @@ class AppendTable:
     def append_changes(self, batch: DataFrame, values: Sequence[str], order: Sequence[str]) -> DataFrame:
         """Add and return the rows whose `values`, a part of the key, differ from the version before.
 
-        Unlike `append_new_versions`, this keeps a return to an earlier value, so keys may repeat.
+        Unlike `append_new_versions`, this keeps a return to an earlier value, so keys may repeat. Every
+        sighting is remembered beside the table, because a row that arrives late can turn one that changed
+        nothing into such a return. The newest version is therefore the same in any order of loading.
         """
         identity = [name for name in self._key if name not in values]
-        versions = batch.withColumn("_is_new", F.lit(True))
+        sighting = [*self._key, *order]
+        sightings = AppendTable(self._files.spark, f"{self._files.path}/sightings", sighting, self._prune_by)
+        batch = materialize(batch.dropDuplicates(sighting), "sightings")
+        sightings.append_new_versions(batch)
+        touched = null_safe_join(sightings._near(batch), batch.select(*identity), identity, "left_semi")
+        versions = touched.select(*batch.columns).withColumn("_is_new", F.lit(True))
         if self.exists():
-            stored = self._near(batch).select(*self._key, *order, F.lit(False).alias("_is_new"))
+            stored = self._near(batch).select(*sighting, F.lit(False).alias("_is_new"))
             versions = versions.unionByName(stored, allowMissingColumns=True)
         changes = keep_changes(versions, identity, [*order, *values, "_is_new"], values)
         return self.append(changes.where("_is_new").drop("_is_new"))
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add and return rows that are known to be new."""
+        """Add and return rows that are known to be new. Without any, only the first load is recorded."""
         draft = self._files.stage({_ROWS: rows}, self._partition_by)
-        self._files.commit(draft)
+        if not self.loads() or not draft.tables[_ROWS].isEmpty():
+            self._files.commit(draft)
         return draft.tables[_ROWS]
 
     def _near(self, batch: DataFrame) -> DataFrame:

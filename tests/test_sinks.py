@@ -41,6 +41,22 @@ def test_appending_changes_keeps_a_return_to_an_earlier_value(spark, frame, tmp_
     assert column_of(table.read().orderBy("seen"), "value") == ["a", "b", "a"]
 
 
+@pytest.mark.parametrize("loads", [[(1, 3), (2,)], [(3,), (2, 1)]])
+def test_a_restored_value_is_current_in_any_order_of_loading(spark, frame, tmp_path, loads):
+    table = AppendTable(spark, tmp_path, ["key", "value"])
+    for days in loads:
+        rows = [(1, "aba"[day - 1], date(2026, 1, day)) for day in days]
+        table.append_changes(frame("key int, value string, seen date", rows), ["value"], ["seen"])
+    assert column_of(table.read().orderBy("seen"), "value") == ["a", "b", "a"]
+
+
+def test_a_batch_without_news_adds_no_load(spark, frame, tmp_path):
+    table = AppendTable(spark, tmp_path, ["key"])
+    for _ in range(2):
+        table.append_new_versions(frame(SCHEMA, [(1, "a", 1)]))
+    assert len(table.loads()) == 1
+
+
 def test_a_failed_append_leaves_nothing(spark, frame, tmp_path):
     table, batch = AppendTable(spark, tmp_path, ["key"]), frame(SCHEMA, [(1, "a", 1), (2, "b", 1)])
     with pytest.raises(PySparkException):
