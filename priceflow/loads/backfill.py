@@ -12,6 +12,7 @@ from priceflow.functions.parsing import read_date
 from priceflow.loads.feeds import land
 from priceflow.loads.store import Store
 from priceflow.operators.grids import missing_ranges, split_by_validity
+from priceflow.runtime import materialize
 from priceflow.sources.feeds import PRICE_INDEX
 from priceflow.sources.files import read_payloads
 from priceflow.sources.responses import DELIVERY, accepted_rows, rejections
@@ -28,7 +29,7 @@ def backfill_price_index(store: Store, folder: str) -> DataFrame:
     Rejected files are archived and quarantined like rejected responses.
     """
     source = F.col("subject").try_cast("int")
-    files = read_payloads(store.spark, folder, PRICE_INDEX.name).where(source.isNotNull())
+    files = materialize(read_payloads(store.spark, folder, PRICE_INDEX.name).where(source.isNotNull()), "unpacked")
     decode = partial(decode_price_observations, check_request=False)
     decoded = land(store, files, decode, lambda found: store.add_versions(PRICE_INDEX, accepted_rows(found)))
 

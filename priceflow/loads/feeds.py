@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.functions.text import trimmed
-from priceflow.loads.store import CATEGORY_KEY, STATION_DAY_KEY, Store
+from priceflow.loads.store import BODY_KEY, CATEGORY_KEY, STATION_DAY_KEY, Store
 from priceflow.operators.matching import null_safe_join
 from priceflow.operators.sequences import keep_changes
 from priceflow.operators.versions import first_version
@@ -35,11 +35,10 @@ STATION_DAY_LINEAGE = {
 _FETCH = ("response_id", "feed", "subject", "asked_period", "fetched_at")
 
 
-def archive_payloads(store: Store, responses: DataFrame) -> DataFrame:
-    """Store each body that its feed has not delivered before, under its SHA-256, and return those.
+def archive_payloads(store: Store, responses: DataFrame) -> None:
+    """Store each body that its feed has not delivered before, under its SHA-256, and note every delivery.
 
-    Equal bodies are reduced to their first delivery before the shuffle. `deliveries` counts how many of
-    them came in the load that first stored the body.
+    Equal bodies are reduced to their first delivery before the shuffle.
     """
     deliveries = responses.where("body is not null").select(
         "feed",
@@ -51,8 +50,19 @@ def archive_payloads(store: Store, responses: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("ingested_at"),
         "body",
     )
-    distinct = first_version(deliveries, ["body_hash", "feed"], ARRIVAL, count_as="deliveries")
-    return store.bodies.append_new_versions(distinct)
+    distinct = first_version(deliveries, BODY_KEY, ARRIVAL)
+    counted = deliveries.groupBy(*BODY_KEY, *ARRIVAL).agg(F.count("*").alias("deliveries"))
+    writes = {
+        "bodies": partial(store.bodies.append_new_versions, distinct),
+        "deliveries": partial(store.deliveries.append_new_versions, counted),
+    }
+    run_together(store.spark, writes)
+
+
+def archived_bodies(store: Store) -> DataFrame:
+    """Every archived body with its number of `deliveries` over all loads."""
+    counts = store.deliveries.read().groupBy(*BODY_KEY).agg(F.sum("deliveries").alias("deliveries"))
+    return null_safe_join(store.bodies.read(), counts, BODY_KEY, "left")
 
 
 def land(

@@ -51,7 +51,8 @@ def sync_basket_history(spark: SparkSession, data_dir: str, settings: Settings =
 def archive_responses(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Archive the bodies of all feeds by content, and list what the archive holds."""
     store = new_store(spark, data_dir, settings)
-    return feeds.archive_payloads(store, store.inputs.table("source_responses")).drop("body")
+    feeds.archive_payloads(store, store.inputs.table("source_responses"))
+    return feeds.archived_bodies(store).drop("body")
 
 
 def rejected_responses(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:

@@ -14,6 +14,7 @@ from priceflow.sources.inputs import Inputs
 from priceflow.sources.responses import ARRIVAL, DELIVERY
 from priceflow.sources.weather import DAILY_MEASURES
 
+BODY_KEY = ("feed", "body_hash")
 CATEGORY_KEY = ("source_id", "category_id", "category_code", "category_name", "parent_code")
 STATION_DAY_KEY = ("station_id", "obs_date", *DAILY_MEASURES)
 
@@ -96,7 +97,12 @@ class Store:
     @property
     def bodies(self) -> AppendTable:
         """Every distinct fetched body, valid or not."""
-        return self._append("bodies", ["feed", "body_hash"])
+        return self._append("bodies", BODY_KEY)
+
+    @property
+    def deliveries(self) -> AppendTable:
+        """One small row for each response that brought a body."""
+        return self._append("deliveries", [*BODY_KEY, *ARRIVAL])
 
     @property
     def loaded_responses(self) -> AppendTable:

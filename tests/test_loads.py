@@ -37,7 +37,14 @@ def test_a_revision_adds_a_row_and_a_rerun_adds_nothing(store, deliver, caplog):
 
     assert_same_rows(feeds.load_price_index(store), first)
     assert sorted(column_of(store.quarantine.read(), "reason")) == ["malformed", "unpublished"]
-    assert sorted(column_of(store.bodies.read(), "deliveries")) == [1, 1, 1, 2]
+    assert sorted(column_of(feeds.archived_bodies(store), "deliveries")) == [1, 1, 1, 2]
+
+
+def test_deliveries_of_a_body_are_counted_across_loads(store, deliver):
+    for arrived in ([response("fx", "USD", "[]")], [response("fx", "USD", "[]")], []):
+        deliver(source_responses=arrived)
+        feeds.archive_payloads(store, store.inputs.table("source_responses"))
+    assert column_of(feeds.archived_bodies(store), "deliveries") == [2]
 
 
 def test_rejected_responses_are_those_that_no_loaded_row_comes_from(spark, data_dir):
