@@ -5,31 +5,32 @@ document is a walk. At a junction, the walks through a node do not all come and
 two junctions lies a nonbranching path, and whoever walks one of its edges walks them all. A shared
 passage therefore costs one row per document and path, not one per word.
 
-Few nodes can be junctions, and only those become rows: each node picks an anchor among its words, and
+Few nodes can be junctions, and only those are shuffled: each node picks an anchor among its words, and
 an anchor that has the same surroundings everywhere clears all of its nodes.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.functions.columns import record
 from priceflow.llm import arrays
+from priceflow.llm.contexts import Occurrences, varying_places
 from priceflow.llm.corpus import attach, doc_id, row_key, save_step, whole_text
 from priceflow.operators.skew import join_summary
 
-_ANCHORS = "id long, tag long, place int, anchor long, surroundings long"
-_NODES = "array<struct<place long, node long, edge_in long, edge_out long, terminal boolean>>"
-_SPELLED_PATHS = "array<struct<start long, end long, digest binary>>"
+# The anchors or nodes of so much text are compared in one piece.
+TEXT_BYTES_PER_SHARD = 2**20
+
+_PATHS = "array<struct<start long, end long, digest binary>>"
 _RESULT = """
     n_words long, n_removed long, text string,
     passages array<struct<start long, end long, source_id long, source_start long>>"""
-_NO_EDGE = 0
+_NO_EDGE = np.uint64(0)
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 13, output: str = "passages") -> DataFrame:
@@ -44,66 +45,35 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13, output: st
     """
     if window_words < 2:
         raise ValueError("window_words must be at least 2")
-    walks = docs.select("doc_id", "text")
-    paths = _compact(_possible_junctions(walks, _unsteady_anchors(walks, window_words), window_words), window_words)
-    passages = _verify(walks, _walked_by_several(paths))
+    walks = docs.where(doc_id().isNotNull()).select(row_key().alias("key"), whole_text().alias("text"))
+    passages = _verify(_compact(walks, _junctions(walks, window_words), window_words))
     cut = arrays.text_udf(_cut_out, _RESULT)
     return attach(docs, row_key(), passages, output, lambda found: cut(whole_text(), found["passages"]))
 
 
-def _unsteady_anchors(walks: DataFrame, k: int) -> DataFrame:
-    """Per document, the `places` of anchors that have other surroundings somewhere in the corpus."""
-    texts = walks.where(doc_id().isNotNull()).select(row_key().alias("key"), whole_text().alias("text"))
-    anchors = texts.select("key.*", "text").mapInArrow(partial(_anchors, k), _ANCHORS)
-    varies = anchors.groupBy("anchor").agg((F.min("surroundings") != F.max("surroundings")).alias("varies"))
-    unsteady = save_step(varies.where("varies").select("anchor"), "unsteady-anchors")
-    found = anchors.join(unsteady, "anchor", "left_semi")
-    by_text = found.groupBy("id", "tag").agg(F.collect_set("place").alias("places"))
-    return save_step(by_text.select(F.struct("id", "tag").alias("key"), "places"), "unsteady-places")
-
-
-def _possible_junctions(walks: DataFrame, unsteady: DataFrame, k: int) -> DataFrame:
-    """Both ends of every walk and its nodes at unsteady anchors, with the edges by which it comes and goes."""
-    visits = arrays.text_udf(partial(_visits, k), _NODES)
-    found = attach(walks, row_key(), unsteady, "visits", lambda marks: visits(whole_text(), marks["places"], doc_id()))
-    return _rows_of(found, "visits")
-
+def _junctions(walks: DataFrame, k: int) -> DataFrame:
+    """Per document, the `places` of the nodes at which the graph branches."""
+    shards = (walks.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_SHARD + 1
+    unsteady = varying_places(walks.select("key.*", "text"), partial(_anchors, k), shards)
+    return varying_places(walks.join(unsteady, "key").select("key.*", "text", "places"), partial(_visits, k), shards)
 
-def _compact(visits: DataFrame, k: int) -> DataFrame:
-    """Contract the nodes that do not branch: one row per walked path, with its first edge and word range."""
-    branches = (F.min("edge_in") != F.max("edge_in")) | (F.min("edge_out") != F.max("edge_out"))
-    junctions = visits.groupBy("node").agg(branches.alias("branches")).where("branches")
-    stops = join_summary(visits, junctions, ["node"], "left").where("terminal or branches")
-    next_stop = F.lead("start").over(Window.partitionBy("key").orderBy("start"))
-    paths = stops.select("key", F.col("edge_out").alias("first_edge"), F.col("place").alias("start")).distinct()
-    return paths.withColumn("end", next_stop + k - 1).where("end is not null")
 
+def _compact(walks: DataFrame, junctions: DataFrame, k: int) -> DataFrame:
+    """Contract the nodes that do not branch: one row per walked path, with its word range and digest."""
+    paths = arrays.text_udf(partial(_paths, k), _PATHS)("text", "places")
+    walked = walks.join(junctions, "key", "left").select("key", paths.alias("paths"))
+    # Without `outer`, Spark would work the paths out a second time just to drop the walks that have none.
+    return save_step(walked.select("key", F.inline_outer("paths")), "paths").where("digest is not null")
 
-def _walked_by_several(paths: DataFrame) -> DataFrame:
-    """The paths that documents with different ids walk. Its first edge determines a path."""
-    several = paths.groupBy("first_edge").agg((F.min("key.id") < F.max("key.id")).alias("several"))
-    return join_summary(paths, several.where("several"), ["first_edge"], "left_semi")
 
-
-def _verify(walks: DataFrame, paths: DataFrame) -> DataFrame:
+def _verify(paths: DataFrame) -> DataFrame:
     """Per document, the `passages` whose actual words also stand at the coordinates of an earlier one."""
-    wanted = paths.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    spell = arrays.text_udf(_spell, _SPELLED_PATHS)
-    read = attach(walks, row_key(), wanted, "paths", lambda found: spell(_text_if(found), found["spans"]))
-    spelled = _rows_of(read, "paths")
     coordinates = record(source_id=F.col("key.id"), source_start=F.col("start"))
-    sources = spelled.groupBy("digest").agg(F.min(coordinates).alias("source"))
-    later = join_summary(spelled, sources, ["digest"]).where("key.id > source.source_id")
+    sources = paths.groupBy("digest").agg(F.min(coordinates).alias("source"), F.max("key.id").alias("last_id"))
+    shared = sources.where("last_id > source.source_id")
+    later = join_summary(paths, shared, ["digest"]).where("key.id > source.source_id")
     passage = F.struct("start", "end", "source.*")
-    return later.groupBy("key").agg(F.sort_array(F.collect_set(passage)).alias("passages"))
-
-
-def _text_if(found: Column) -> Column:
-    return F.when(found.isNotNull(), whole_text()).otherwise("")
-
-
-def _rows_of(walks: DataFrame, found: str) -> DataFrame:
-    return walks.select(row_key().alias("key"), found).select("key", F.inline(found))
+    return save_step(later.groupBy("key").agg(F.sort_array(F.collect_set(passage)).alias("passages")), "passages")
 
 
 class _Walks:
@@ -121,56 +91,50 @@ class _Walks:
         self.anchor_of_node = arrays.minimizers(self.anchor_hashes, self.choices)[self.nodes]
 
 
-def _anchors(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every anchor, with a hash of all words that the edges of its nodes can reach."""
-    for batch in batches:
-        for rows in arrays.blocks(arrays.as_texts(batch["text"]).bounds):
-            block = batch[rows]
-            walks = _Walks(block["text"], k)
-            heads = np.flatnonzero(arrays.run_heads(walks.anchor_of_node))
-            at, text = walks.anchor_of_node[heads], arrays.owners(np.searchsorted(heads, walks.node_bounds))
-            start, end = np.maximum(at - walks.choices, walks.bounds[text]), np.minimum(at + k, walks.bounds[text + 1])
-            yield pa.record_batch(
-                {
-                    "id": block["id"].take(text),
-                    "tag": block["tag"].take(text),
-                    "place": (at - walks.bounds[text]).astype(np.int32),
-                    "anchor": walks.anchor_hashes[at].view(np.int64),
-                    "surroundings": walks.rolling.between(start, end).view(np.int64) + (at - start),
-                }
-            )
-
-
-def _visits(k: int, column: pa.Array, places: pa.ListArray, ids: pa.Array) -> pa.Array:
-    walks = _Walks(column, k)
-    unsteady = np.zeros(walks.bounds[-1], bool)
-    unsteady[places.flatten().to_numpy() + walks.bounds[arrays.owners(arrays.list_bounds(places))]] = True
-    at, text = walks.nodes, arrays.owners(walks.node_bounds)
-    first, last = at == walks.bounds[text], at + k - 1 == walks.bounds[text + 1]
-    takes_part = ids.is_valid().to_numpy(zero_copy_only=False)[text]
-    chosen = np.flatnonzero((first | last | unsteady[walks.anchor_of_node]) & takes_part)
-    at, first, last = at[chosen], first[chosen], last[chosen]
-    edges = walks.rolling.windows(k).view(np.int64)
-    visits = arrays.record(
-        place=at - walks.bounds[text[chosen]],
-        node=walks.rolling.between(at, at + k - 1).view(np.int64),
-        edge_in=np.where(first, _NO_EDGE, edges.take(at - 1, mode="clip")),
-        edge_out=np.where(last, _NO_EDGE, edges.take(at, mode="clip")),
-        terminal=first | last,
-    )
-    return arrays.lists(np.searchsorted(chosen, walks.node_bounds), visits)
+def _anchors(k: int, block: pa.RecordBatch) -> Occurrences:
+    """Every anchor, in the context of all words that the edges of its nodes can reach."""
+    walks = _Walks(block["text"], k)
+    heads = np.flatnonzero(arrays.run_heads(walks.anchor_of_node))
+    at, text = walks.anchor_of_node[heads], arrays.owners(np.searchsorted(heads, walks.node_bounds))
+    start, end = np.maximum(at - walks.choices, walks.bounds[text]), np.minimum(at + k, walks.bounds[text + 1])
+    surroundings = walks.rolling.between(start, end).view(np.int64) + (at - start)
+    return Occurrences(text, at - walks.bounds[text], walks.anchor_hashes[at], surroundings)
+
+
+def _visits(k: int, block: pa.RecordBatch) -> Occurrences:
+    """The nodes whose anchor is at one of the `places`, in the context of the edges that lead in and out."""
+    walks = _Walks(block["text"], k)
+    chosen = _marked(block["places"], walks.bounds)[walks.anchor_of_node]
+    at, text = walks.nodes[chosen], arrays.owners(walks.node_bounds)[chosen]
+    edges = walks.rolling.windows(k)
+    edge_in = np.where(at == walks.bounds[text], _NO_EDGE, edges.take(at - 1, mode="clip"))
+    edge_out = np.where(at + k - 1 == walks.bounds[text + 1], _NO_EDGE, edges.take(at, mode="clip"))
+    node = walks.rolling.between(at, at + k - 1)
+    return Occurrences(text, at - walks.bounds[text], node, arrays.mix(edge_in) + edge_out)
+
+
+def _marked(places: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
+    """Which words of a block stand at one of their text's places."""
+    marked = np.zeros(bounds[-1], bool)
+    marked[places.flatten().to_numpy() + bounds[arrays.owners(arrays.list_bounds(places))]] = True
+    return marked
 
 
-def _spell(column: pa.Array, spans: pa.ListArray) -> pa.Array:
-    """A digest of the very bytes of each span's words."""
+def _paths(k: int, column: pa.Array, junctions: pa.ListArray) -> pa.Array:
+    """The stretches between each walk's ends and junctions, with a digest of the very bytes of their words."""
     texts = arrays.as_texts(column)
     words = arrays.split_words(texts)
+    has_edge = np.diff(words.bounds) >= k
+    is_stop = _marked(junctions, words.bounds)
+    is_stop[words.bounds[:-1][has_edge]] = is_stop[words.bounds[1:][has_edge] - k + 1] = True
+    stops = np.flatnonzero(is_stop)
+    text = arrays.owners(np.searchsorted(stops, words.bounds))
+    goes_on = np.flatnonzero(text[:-1] == text[1:])
+    start, end, first_word = stops[goes_on], stops[goes_on + 1] + k - 1, words.bounds[text[goes_on]]
     spaced = arrays.spaced_words(texts.data, words.start, words.end)
-    per_text, flat = arrays.list_bounds(spans), spans.flatten()
-    first_word = words.bounds[arrays.owners(per_text)]
-    start, end = (spaced.bounds[first_word + flat.field(name).to_numpy()] for name in ("start", "end"))
-    digest = arrays.digest_ranges(spaced.data, start, end)
-    return arrays.lists(per_text, arrays.record(start=flat.field("start"), end=flat.field("end"), digest=digest))
+    digest = arrays.digest_ranges(spaced.data, spaced.bounds[start], spaced.bounds[end])
+    paths = arrays.record(start=start - first_word, end=end - first_word, digest=digest)
+    return arrays.lists(np.searchsorted(start, words.bounds), paths)
 
 
 def _cut_out(column: pa.Array, passages: pa.ListArray) -> pa.Array:

@@ -3,7 +3,7 @@ import random
 import duckdb
 import pytest
 
-from priceflow.llm import definitions, queries
+from priceflow.llm import definitions, queries, substring_dedup
 from priceflow.llm.substring_dedup import remove_repeated_passages
 from tests.comparing import assert_same_rows, column_of, query_arrow
 from tests.llm.texts import ODD_TEXTS, numbered, prose, some_words, windows_of, words_of
@@ -50,3 +50,11 @@ def test_a_long_passage_is_one_path_with_its_source(documents):
     rows = [(7, f"{prose(1, 5)} {prose(0, 500)}"), (9, f"{prose(2, 20)} {prose(0, 500)} {prose(3, 20)}")]
     found = remove_repeated_passages(documents(rows), output="found").orderBy("doc_id").select("found.passages")
     assert column_of(found, "passages") == [[], [{"start": 20, "end": 520, "source_id": 7, "source_start": 5}]]
+
+
+def test_frequent_passages_are_found_across_many_shards(documents, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "TEXT_BYTES_PER_SHARD", 2000)
+    texts = [f"{prose(seed, seed % 5)} {prose('common', 20)} {prose(-seed, seed % 3)}" for seed in range(1, 200)]
+    rows = numbered([*texts, *[prose("copied", 30)] * 200, f"{prose('copied', 16)} but then {prose('own', 20)}"])
+    found = remove_repeated_passages(documents(rows)).select("doc_id", "passages.*").drop("passages")
+    assert_same_rows(found, by_listing_windows(rows, 13))
