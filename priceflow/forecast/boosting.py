@@ -11,20 +11,21 @@ from datetime import date
 from functools import partial, reduce
 
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.forecast.panel import CATEGORIES, SERIES_MONTH
+from priceflow.forecast.panel import CATEGORIES, SERIES, SERIES_MONTH
 from priceflow.forecast.trees import TreeSettings, fit_and_predict
-from priceflow.runtime import materialize, run_together
+from priceflow.runtime import run_together
 
 # At this size a fit takes about 1.5 GB of Python memory.
 MAX_ROWS_PER_TASK = 2_000_000
 
 # MLlib refuses missing values. Below every real one, a tree can set them apart with one split.
 _MISSING = -1e30
+_ROWS_PER_PARTITION = 250_000
 
 
 def walk_forward(
@@ -76,27 +77,27 @@ def _spread_by_origin(
 
 
 def _spread_by_rows(rows: DataFrame, origin: date, features: Sequence[str], settings: TreeSettings) -> DataFrame:
-    is_training = (F.col("ref_month") < origin) & F.col("target").isNotNull()
-    is_asked = F.col("ref_month") == origin
-    if rows.where(is_training).isEmpty():
-        return rows.where(is_asked).select(*SERIES_MONTH, F.lit(0.0).alias("predicted_pct"))
+    filled = rows.fillna(_MISSING, list(features))
+    training = filled.where((F.col("ref_month") < origin) & F.col("target").isNotNull())
+    asked = filled.where(F.col("ref_month") == origin)
+    if not (size := training.count()):
+        return asked.select(*SERIES_MONTH, F.lit(0.0).alias("predicted_pct"))
 
-    # Categories stand in by their mean target, which unlike an index works for any number of regions.
-    encoded = rows.where(is_training | is_asked)
-    for name in CATEGORIES:
-        means = rows.where(is_training).groupBy(name).agg(F.round(F.avg("target"), 6).alias(f"{name}_mean"))
-        encoded = encoded.join(means, name, "left")
-    inputs = [*features, *[f"{name}_mean" for name in CATEGORIES]]
-    filled = materialize(encoded.fillna(_MISSING, inputs), "training-rows")
-    vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(filled)
+    indexed = [f"{name}_index" for name in CATEGORIES]
+    indexer = StringIndexer(
+        inputCols=list(CATEGORIES), outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"
+    ).fit(training)
+    assembler = VectorAssembler(inputCols=[*features, *indexed], outputCol="features")
+    # MLlib samples each partition to choose its bins, so the layout must follow from the rows alone.
+    laid_out = training.repartition(size // _ROWS_PER_PARTITION + 1, *SERIES).sortWithinPartitions(*SERIES_MONTH)
     model = GBTRegressor(
         labelCol="target",
         predictionCol="predicted_pct",
         maxIter=settings.trees,
         maxDepth=settings.depth,
         stepSize=settings.learning_rate,
-        maxBins=settings.bins,
+        maxBins=max(settings.bins, *(len(labels) + 1 for labels in indexer.labelsArray)),
         minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
-    ).fit(vectors.where(is_training))
-    return model.transform(vectors.where(is_asked)).select(*SERIES_MONTH, "predicted_pct")
+    ).fit(assembler.transform(indexer.transform(laid_out)))
+    return model.transform(assembler.transform(indexer.transform(asked))).select(*SERIES_MONTH, "predicted_pct")

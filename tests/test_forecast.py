@@ -121,6 +121,18 @@ def test_boosting_learns_from_the_past_only_however_it_is_spread(frame, max_rows
     assert_same_rows(predict(panel.withColumns(rewritten).repartition(3)), found)
 
 
+def test_a_fit_across_the_cluster_does_not_depend_on_the_partitioning(frame):
+    """There are enough rows for MLlib to choose its bins from a sample."""
+    random = Random(4)
+    cells = [(step, number, random.gauss(0, 1)) for step in range(301) for number in range(100)]
+    panel = frame(PANEL, [panel_row(f"11{number}", step, y, 2 * y + number % 3) for step, number, y in cells])
+    one, other = (
+        walk_forward(panel.repartition(count), [shift_month(START, 300)], ["y"], TreeSettings(trees=3), 0)
+        for count in (3, 4)
+    )
+    assert_same_rows(one, records(other))
+
+
 def test_the_first_origin_has_a_prediction_without_any_training_row(frame):
     for limit in (10, 0):
         found = walk_forward(frame(PANEL, [panel_row("11", 0, 1.0, 2.0)]), [START], ["y"], max_rows_per_task=limit)
