@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from priceflow.functions.columns import ColumnOrName, column
 
-SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
@@ -34,11 +33,6 @@ def utc_date(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def hour_number(instant: ColumnOrName) -> Column:
-    """An integer that rises by one from each hour to the next."""
-    return F.floor(F.unix_seconds(column(instant).cast("timestamp")) / SECONDS_PER_HOUR)
-
-
 def local_month(instant: ColumnOrName, time_zone: str) -> Column:
     return month_of(utc_date(F.from_utc_timestamp(instant, time_zone)))
 

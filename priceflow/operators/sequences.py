@@ -1,7 +1,7 @@
 """Looking back and ahead along each key's events, when one key may hold most of them.
 
 A window sorts all rows of a key in one task. That is fine for monthly series, which the calendar
-bounds, but not for event logs. Here a hot key is cut into slices of time. Each slice is scanned by
+bounds, but not for event logs. Here a hot key is cut into equal slices. Each slice is scanned by
 itself, and a second scan over one summary row per slice carries values across the cuts.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceflow.functions.columns import named
-from priceflow.functions.dates import hour_number
 from priceflow.operators.matching import null_safe_join
 from priceflow.operators.skew import HOT_KEY_ROWS, hot_keys
 from priceflow.runtime import materialize
@@ -24,7 +23,7 @@ _NONE: Columns = MappingProxyType({})
 
 @dataclass(frozen=True)
 class Ordering:
-    """The order of each key's rows. It must be unique, and start with a date or timestamp."""
+    """The order of each key's rows. It must be unique."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -41,16 +40,19 @@ class Ordering:
         if not self.sliced:
             return rows.withColumns(_neighbours(self.keys, self.order, previous, following, totals))
 
-        slice_keys = [*self.keys, "_hour"]
+        slice_keys = [*self.keys, "_slice"]
         position = F.struct(*self.order)
-        sliced = rows.withColumn("_hour", hour_number(self.order[0]))
+        # The borders of the ranges come from a sample, so they are fixed by writing the slices once.
+        count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = rows.repartitionByRange(count, *self.keys, *self.order)
+        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
         summary = {
             **{name: F.max_by(value, F.when(value.isNotNull(), position)) for name, value in previous.items()},
             **{name: F.min_by(value, position) for name, value in following.items()},
             **{name: F.sum(value) for name, value in totals.items()},
         }
         summed = [{name: F.col(name) for name in group} for group in (previous, following, totals)]
-        across = F.struct(*named(_neighbours(self.keys, ["_hour"], *summed))).alias("_across")
+        across = F.struct(*named(_neighbours(self.keys, ["_slice"], *summed))).alias("_across")
         carried = sliced.groupBy(*slice_keys).agg(*named(summary)).select(*slice_keys, across)
         within = sliced.withColumns(_neighbours(slice_keys, self.order, previous, following, totals))
         return (
@@ -61,7 +63,7 @@ class Ordering:
                     **{name: F.col(name) + F.col(f"_across.{name}") for name in totals},
                 }
             )
-            .drop("_hour", "_across")
+            .drop("_slice", "_across")
         )
 
 

@@ -203,3 +203,10 @@ def test_absent_sources_are_skipped_but_one_must_remain(frame):
     assert records(stacked) == [{"country": "BR", "year": 2025}]
     with pytest.raises(ValueError, match="no table"):
         union_sources({"AR": None}, "country")
+
+
+def test_a_burst_within_one_instant_is_cut_into_slices(spark):
+    burst = spark.range(4000).select(F.lit(1).alias("key"), F.lit(at("2026-01-01")).alias("at"), "id")
+    scanned = sequences.Ordering(["key"], ["at", "id"], sliced=True).scan(burst, totals={"earlier": F.lit(1)})
+    assert column_of(scanned.orderBy("id"), "earlier") == list(range(4000))
+    assert max(column_of(spark.read.parquet(*scanned.inputFiles()).groupBy("_slice").count(), "count")) < 1000

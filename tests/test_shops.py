@@ -66,7 +66,7 @@ def test_slicing_busy_products_changes_no_history(frame, build):
     events = shops.product_events(frame(SCHEMAS["shop_changes"], awkward.changes(Random(2))))
     instants = materialize(shops.product_instants(events), "instants")
     sliced = build(instants, hot_key_rows=5)
-    assert "_hour" in plan_of(sliced)
+    assert "_slice" in plan_of(sliced)
     assert_same_rows(sliced, build(instants))
 
 
