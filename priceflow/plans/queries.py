@@ -89,6 +89,11 @@ def repricing_fact(
     return publish_table(fact, "repricing_fact", output_dir, key=shops.PRODUCT_MONTH)
 
 
+def shop_repricing(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """Give each product's monthly gap to inflation beside its shop, region, cost, price version and sales."""
+    return open_warehouse(spark, data_dir, settings).shop_repricing
+
+
 def commodity_fact(
     spark: SparkSession, data_dir: str, settings: Settings = DEMO, output_dir: str | None = None
 ) -> DataFrame:

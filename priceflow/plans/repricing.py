@@ -7,6 +7,7 @@ from priceflow.codes import BROAD, NATIONAL
 from priceflow.functions.rates import growth_factor, growth_pct, percent_change
 from priceflow.operators.joins import fallback_join
 from priceflow.operators.windows import MonthlySeries
+from priceflow.plans.shops import PRODUCT_MONTH, with_price_version
 
 FACT_COLUMNS = (
     *("product_id", "ref_month", "price_cents", "margin_pct", "inflation_pct", "inflation_origin"),
@@ -61,3 +62,15 @@ def repricing(product_months: DataFrame, monthly_changes: DataFrame) -> DataFram
         )
         .drop("is_first", "inflation_region", *if_anchor)
     )
+
+
+def shop_repricing(repriced: DataFrame, history: DataFrame, sales: DataFrame, time_zone: str) -> DataFrame:
+    """Repriced months with their shop, region, item, cost, price version and sales, null if none were reported."""
+    return (
+        with_price_version(repriced, history, time_zone, "version_id")
+        .join(sales, list(PRODUCT_MONTH), "left")
+        .select(
+            *FACT_COLUMNS,
+            *("shop_id", "region_id", "item_code", "cost_cents", "version_id", "quantity", "revenue_cents"),
+        )
+    )

@@ -125,6 +125,11 @@ class Warehouse(Tables):
     def repricing_fact(self) -> DataFrame:
         return self.repricing.select(*repricing.FACT_COLUMNS)
 
+    @table
+    def shop_repricing(self) -> DataFrame:
+        months, sales = self.repricing, shops.monthly_sales(self.change_log)
+        return repricing.shop_repricing(months, self.product_price_history, sales, self.settings.time_zone)
+
     def _month_ends(self, shop_table: str) -> DataFrame:
         # Spark splits a shop with very many products only if the other side of the join is a plain scan.
         instants, owners = self.keep("product_instants", shop_table)

@@ -47,6 +47,7 @@ def _findings(marts: Mapping[str, DataFrame], monthly: DataFrame) -> dict[str, D
     return {
         "implausible_inflation": audits.implausible_inflation(fact),
         "headline_holes": audits.headline_holes(fact),
+        "long_series_holes": audits.long_series_holes(monthly),
         "unbalanced_weights": audits.unbalanced_weights(fact),
         "unreconciled_rates": audits.unreconciled_rates(monthly),
         "overlapping_versions": audits.overlapping_versions(marts["basket_dimension"], marts["product_price_history"]),

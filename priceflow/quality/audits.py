@@ -8,7 +8,7 @@ from priceflow.functions.columns import is_true, record
 from priceflow.functions.distributions import SCORE_LIMIT
 from priceflow.operators.matching import union_sources
 from priceflow.plans.economy import GDP_PUBLICATION_LAG
-from priceflow.plans.inflation import CELL, FACT_COLUMNS, SERIES, SERIES_MONTH
+from priceflow.plans.inflation import CELL, FACT_COLUMNS, SERIES, SERIES_MONTH, national_headline
 from priceflow.plans.shops import PRODUCT_MONTH, STATE
 from priceflow.plans.warehouse import Warehouse
 from priceflow.quality import checks
@@ -147,6 +147,12 @@ def headline_holes(monthly: DataFrame) -> DataFrame:
     return checks.check_continuity(headline, ["index_name"], ["region_id"])
 
 
+def long_series_holes(monthly: DataFrame) -> DataFrame:
+    """Months without a change in the national headline of all sources together, on which real values rest."""
+    known = national_headline(monthly).where("change_pct is not null")
+    return checks.check_continuity(known, ["index_name"], ["region_id"]).drop("problem")
+
+
 def incomplete_panels(observations: DataFrame) -> DataFrame:
     """Stored months in which a region has some variable for only some of its categories."""
     return checks.check_complete_panel(

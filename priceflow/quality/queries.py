@@ -41,6 +41,11 @@ def check_series_continuity(spark: SparkSession, data_dir: str, settings: Settin
     return audits.headline_holes(open_warehouse(spark, data_dir, settings).headline)
 
 
+def check_long_series(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """List the months that are missing from the national headline once all its sources are joined up."""
+    return audits.long_series_holes(open_warehouse(spark, data_dir, settings).national_headline)
+
+
 def check_complete_panels(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """List the regions and months whose stored price-index cells are incomplete."""
     return audits.incomplete_panels(open_warehouse(spark, data_dir, settings).source("index_observations"))

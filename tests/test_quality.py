@@ -1,4 +1,5 @@
 from datetime import timedelta
+from decimal import Decimal
 from random import Random
 
 import pytest
@@ -7,7 +8,7 @@ from priceflow.plans.warehouse import Warehouse
 from priceflow.quality import audits, checks, queries
 from priceflow.quality.profiles import estimate_distinct
 from priceflow.quality.service_levels import SERVICE_LEVELS, freshness_and_volume
-from tests.building import at, month
+from tests.building import at, category, month, observation
 from tests.comparing import assert_same_rows, column_of, open_duckdb, query_arrow, records
 
 
@@ -87,3 +88,13 @@ def test_estimates_are_close_and_unmoved_by_revisions(spark, data_dir):
     observations = spark.read.parquet(f"{data_dir}/index_observations.parquet")
     revised = estimate_distinct(observations.union(observations).repartition(5))
     assert_same_rows(revised, [row | {"row_count": 2 * row["row_count"]} for row in estimates])
+
+
+def test_a_hole_between_two_sources_of_the_national_series_is_found(spark, inputs, deliver):
+    months = {"2019-09": 1419, "2019-10": 1419, "2020-01": 7060, "2020-02": 7060}
+    deliver(
+        basket_categories=[category(10, "7169", "General", "headline", source_id=source) for source in (1419, 7060)],
+        index_observations=[observation(month(when), Decimal(1), source_id=source) for when, source in months.items()],
+    )
+    holes = queries.check_long_series(spark, inputs.folder).select("first_missing", "month_count")
+    assert records(holes) == [{"first_missing": month("2019-11"), "month_count": 2}]
