@@ -10,7 +10,7 @@ import math
 import re
 import string
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MAX_INDEXED_WORDS = 6
 
 _ENTRY = "label string, idf double, words array<struct<text string, mandatory boolean, idf double>>"
+# Listed one by one, characters make a lookup table in a Java pattern; ranges are tested in turn.
+_PUNCTUATION = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum() and chr(code) != " ")
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -60,20 +62,25 @@ def scan_licenses(
         scored = F.transform(votes, lambda vote: _score(words, vote, catalog, len(templates)))
         return bind(F.filter(scored, lambda match: match["score"] >= min_score), lambda found: _summary(words, found))
 
-    return docs.withColumn(output, bind(_words(), scan))
+    return docs.withColumn(output, bind(_words(idf), scan))
 
 
 def inverse_document_frequencies(docs: DataFrame, vocabulary: set[str]) -> dict[str, float]:
     """A positive IDF for each of the given words, counted over all documents."""
-    present = F.array_distinct(F.filter(_words(), lambda word: word.isin(sorted(vocabulary))))
+    present = F.array_intersect(_words(vocabulary), F.lit(sorted(vocabulary)))
     # The empty string is no word, so its count can be that of the documents.
     counts = dict(docs.select(F.explode(F.array_append(present, "")).alias("word")).groupBy("word").count().collect())
     return {word: math.log(1 + (counts.get("", 0) + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
 
 
-def _words() -> Column:
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+def _words(vocabulary: Collection[str]) -> Column:
+    """The text's words, in a case that matches a word of the vocabulary just if lowering A to Z would."""
+    if all(word.isascii() for word in vocabulary):
+        # Lowering all letters is far quicker, and the Kelvin sign is the only one that it turns into plain ASCII.
+        lowered = F.lower(F.replace(whole_text(), F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}")))
+    else:
+        lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
+    return F.array_remove(F.split(F.regexp_replace(lowered, f"[{_PUNCTUATION}]", " "), " "), "")
 
 
 def _spell(template: Template) -> list[_Word]:
