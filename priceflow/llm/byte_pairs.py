@@ -205,7 +205,7 @@ class _Codec:
         return arrays.lists(arrays.bounds_of(n_tokens), token[np.argsort(word, kind="stable")])
 
     def _query(self, sql: str, name: str, columns: dict[str, np.ndarray | pa.Array]) -> pa.Table:
-        return self._database.register(name, pa.table(columns)).execute(sql).to_arrow_table()
+        return self._database.register(name, pa.table(columns)).sql(sql).to_arrow_table()
 
 
 def _concatenate(parts: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
