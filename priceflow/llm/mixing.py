@@ -8,15 +8,16 @@ size, so the words taken from a source miss its target by no more than its longe
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceflow.functions.columns import record
+from priceflow.llm import arrays
 from priceflow.llm.corpus import doc_id, free_name, save_step, whole_text
 from priceflow.operators.ranking import number_rows
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 # Expected copies are counted in whole units of 2**-26, so prefix sums are exact in any order.
 _FRACTION_BITS = 26
 
@@ -46,7 +47,7 @@ def plan_mix(
     lanes = math.isqrt(docs.count()) // 16 + 1
     placed = docs.withColumns(
         {
-            size: F.regexp_count(whole_text(), F.lit(WORD)).cast("long"),
+            size: arrays.text_udf(_count_words, "long")(whole_text()),
             draw: F.xxhash64(F.lit(seed), doc_id(), whole_text()),
         }
     ).withColumn(block, record(source=F.struct("source"), size=F.col(size), lane=F.pmod(draw, F.lit(lanes))))
@@ -78,6 +79,10 @@ def mix_sources(
     return planned.withColumn(plan, F.explode(F.array_repeat(F.lit(0), F.col(plan)["copies"]))).drop(plan)
 
 
+def _count_words(column: pa.Array) -> pa.Array:
+    return pa.array(np.diff(arrays.split_words(arrays.as_texts(column)).bounds))
+
+
 def _targets(blocks: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Each source's size, its target, and the expected copies of its documents as `rate`."""
     given = weights.groupBy(F.struct("source").alias("source")).agg(F.sum("weight").cast("double").alias("weight"))
