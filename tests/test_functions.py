@@ -66,7 +66,7 @@ def test_json_with_unopened_brackets_is_broken(check):
 
 
 def test_no_digit_of_a_numeric_entity_is_left_in_the_text(check):
-    shown = {"&#8211;": "\u2013", "R$&#8239;1.070,00": "R$\u202f1.070,00", "&#8195;Maio": "Maio", "&#x1F33E;": "\U0001f33e"}
+    shown = {"&#8211;": "\u2013", "R$&#8239;1.070,00": "R$\u202f1.070,00", "&#8195;Maio": "Maio", "&#x1F33E;": "🌾"}
     check(text.html_text, shown | dict.fromkeys(["&#55296;", "&#1114112;", "&#99999999999;", "&#0;"], "\ufffd"))
 
 
