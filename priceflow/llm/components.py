@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.llm.corpus import save_step
-from priceflow.operators.skew import join_summary
+from priceflow.llm.corpus import join_lookup, save_step
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,13 +26,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours on to its lowest one."""
     onward = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return join_summary(edges, onward, ["root"], "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return join_lookup(edges, onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands itself and its smaller neighbours on to its lowest one."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = join_summary(edges, _lowest_neighbours(edges), ["node"])
+    joined = join_lookup(edges, _lowest_neighbours(edges), "node")
     return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

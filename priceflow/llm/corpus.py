@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceflow.operators.skew import join_summary
-from priceflow.runtime import materialize, prepare_session, session_setting
+from priceflow.runtime import input_bytes, materialize, prepare_session, session_setting
+
+MAX_BROADCAST_BYTES = 8 * 2**20
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -53,6 +55,17 @@ def attach(
     return joined.withColumn(output, result(F.col(found_name))).drop(key_name, found_name)
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to a few numbers per key, selected or aggregated from saved steps.
+
+    Such a lookup is no larger than the tables that it reads. It is broadcast if their files are within
+    `MAX_BROADCAST_BYTES`; otherwise both sides are shuffled in a way that lets Spark split a hot key.
+    """
+    if input_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key, how)
+    return join_summary(rows, lookup, [key], how)
+
+
 def save_step(frame: DataFrame, label: str) -> DataFrame:
     """Write a step's result to the shared scratch folder and free the shuffle files that made it.
 

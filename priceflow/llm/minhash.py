@@ -51,6 +51,15 @@ class Similarity:
         variance = SKETCH_BITS / 4 * (1 - slope**2) + (flip_variance - flips) * slope**2
         return math.ceil(SKETCH_BITS / 2 * (1 - slope) - NormalDist().inv_cdf(self.miss_rate) * math.sqrt(variance))
 
+    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
+        words = text.lower().split()
+        return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words))))))
+
+    def holds(self, one: set, other: set) -> bool:
+        """Whether two full sets of shingles reach the threshold."""
+        shared = len(one & other)
+        return shared > 0 and 100 * shared >= self.min_percent * (len(one) + len(other) - shared)
+
 
 def signature(text: Column, similarity: Similarity) -> Column:
     """A text's `n_shingles`, a `digest` of their set, the keys of its `bands` and its odd `sketch`."""
@@ -80,16 +89,10 @@ def estimated_similarity(left: Column, right: Column) -> Column:
 def is_alike(left: Column, right: Column, similarity: Similarity) -> Column:
     """Whether two texts reach the threshold on their full sets of shingles, with no hashing involved."""
 
-    def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[shift:] for shift in range(min(similarity.shingle_words, len(words))))))
-
     def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         pairs = list(zip(lefts.to_pylist(), rights.to_pylist()))
-        sets = {text: shingles(text) for text in set().union(*pairs)}
-        sizes = np.array([(len(sets[one] & sets[other]), len(sets[one]) + len(sets[other])) for one, other in pairs])
-        shared, union = sizes[:, 0], sizes[:, 1] - sizes[:, 0]
-        return pa.array((shared > 0) & (100 * shared >= similarity.min_percent * union))
+        sets = {text: similarity.shingles(text) for text in set().union(*pairs)}
+        return pa.array([similarity.holds(sets[one], sets[other]) for one, other in pairs], pa.bool_())
 
     return arrays.text_udf(compare, "boolean")(left.cast("binary"), right.cast("binary"))
 

@@ -5,7 +5,7 @@ settled once every two members are either connected or have been compared. It is
 all its pairs:
 
 1. Its members are compared with one central member. That connects a group of copies of any size.
-2. The few strays outside its largest component are compared with the other members.
+2. The few strays outside its largest component visit the other members, a whole cell of them at a time.
 3. A bucket with many strays comes from boilerplate. Its members move to buckets of their rarest shingles,
    which loses no link (prefix filtering), and are settled there in the same way.
 
@@ -19,16 +19,20 @@ from pyspark.sql import functions as F
 
 from priceflow.functions.columns import record
 from priceflow.llm import minhash
+from priceflow.llm.cells import link_in_cells
 from priceflow.llm.components import connected_components
-from priceflow.llm.corpus import attach, doc_id, row_key, save_step, whole_text
+from priceflow.llm.corpus import attach, doc_id, join_lookup, row_key, save_step, whole_text
 from priceflow.llm.minhash import Similarity
 from priceflow.operators.skew import join_summary
 
-_MEMBERS_PER_SLICE = 256
+# A task holds one cell's full sets. Even the shortest text takes up room, so a cell has at most some 2,000.
+_SHINGLES_PER_CELL = 200_000
+_LEAST_SHINGLES_PER_HOST = 100
+_MEMBERS_PER_LANE = 1_000_000
 
 
 def mark_near_copies(
-    docs: DataFrame, similarity: Similarity = Similarity(), max_strays: int = 8, output: str = "near"
+    docs: DataFrame, similarity: Similarity = Similarity(), max_strays: int = 1024, output: str = "near"
 ) -> DataFrame:
     """Group documents that are alike, directly or through others, and keep the smallest id of each group.
 
@@ -43,7 +47,8 @@ def mark_near_copies(
     signed = save_step(signatures.select("key", "signature.*"), "signatures")
     nodes = save_step(_distinct_sets(signed), "shingle-sets")
 
-    banded = _shared_buckets(nodes.select(F.explode("bands").alias("bucket"), "node", F.lit(True).alias("leading")))
+    bands = nodes.select(F.explode("bands").alias("bucket"), "node", "n_shingles", F.lit(True).alias("leading"))
+    banded = _shared_buckets(bands)
     compared = nodes.join(banded, "node", "left_semi").select("key", "node", "n_shingles", "sketch")
     candidates = save_step(texts.join(compared, "key").drop("key").dropDuplicates(["node"]), "candidates")
     judge = _Judge(candidates, similarity)
@@ -57,7 +62,7 @@ def mark_near_copies(
         max_strays *= 8
 
     labelled = _with_roots(nodes.select("node", "digest", "first_id"), roots)
-    groups = join_summary(labelled, labelled.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
+    groups = join_lookup(labelled, labelled.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
     rows = signed.select("key", "digest", "n_shingles").distinct()
     findings = rows.join(groups.select("digest", "component_id"), "digest", "left").drop("digest")
     return attach(docs, row_key(), findings, output, _verdict)
@@ -79,17 +84,22 @@ class _Judge:
         """The components of `roots`, grown by those pairs of `node` and `other` that are alike."""
         smaller, larger = (pick("n_shingles", "other_n_shingles") for pick in (F.least, F.greatest))
         distance = minhash.sketch_distance(F.col("sketch"), F.col("other_sketch"))
-        close = self._look_up(pairs.distinct(), "n_shingles", "sketch").where(
+        sketched = pairs.distinct().join(self._others("n_shingles", "sketch"), "other").join(self.candidates, "node")
+        close = sketched.where(
             (100 * smaller >= self.similarity.min_percent * larger) & (distance <= self.similarity.max_sketch_distance)
         )
-        with_texts = self._look_up(close.select("node", "other"), "text")
+        # Pairs end up sorted by `other`, so a centre's text is cut into shingles once for many of its members.
+        with_texts = close.select("node", "other", "text").join(self._others("text"), "other")
         alike = minhash.is_alike(F.col("text"), F.col("other_text"), self.similarity)
         links = with_texts.where(alike).select("node", "other")
         return connected_components(links if roots is None else links.union(roots))
 
-    def _look_up(self, pairs: DataFrame, *columns: str) -> DataFrame:
-        own = self.candidates.select("node", *columns)
-        return pairs.join(own.toDF("other", *(f"other_{name}" for name in columns)), "other").join(own, "node")
+    def connect_visitors(self, seats: DataFrame, roots: DataFrame) -> DataFrame:
+        """The components of `roots`, grown by the links between each cell's visitors and its hosts."""
+        return connected_components(link_in_cells(seats, self.candidates, self.similarity).union(roots))
+
+    def _others(self, *columns: str) -> DataFrame:
+        return self.candidates.select("node", *columns).toDF("other", *(f"other_{name}" for name in columns))
 
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:
@@ -100,7 +110,7 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
 
 
 def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
-    return members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return join_lookup(members, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
@@ -111,13 +121,13 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.max("leading").alias("led"))
     shared = join_summary(members, sizes.where("size > 1 and led"), ["bucket"])
     company = F.sum("size").over(Window.partitionBy("node"))
-    return save_step(shared.select("bucket", "node", "leading", company.alias("company")), "buckets")
+    return save_step(shared.select("bucket", "node", "n_shingles", "leading", company.alias("company")), "buckets")
 
 
 def _with_centre(members: DataFrame) -> DataFrame:
     """Every member paired with the most central member of its bucket."""
     centres = members.groupBy("bucket").agg(F.max(F.struct("leading", "company", "node"))["node"].alias("other"))
-    return join_summary(members, centres, ["bucket"]).where("node != other").select("node", "other")
+    return join_lookup(members, centres, "bucket").where("node != other").select("node", "other")
 
 
 def _settle_few_strays(
@@ -127,35 +137,46 @@ def _settle_few_strays(
 
     With `thin_out`, about as many strays of each other bucket are compared as well, and leave it.
     """
-    labelled = _with_roots(members.select("bucket", "node", "leading"), roots)
+    labelled = _with_roots(members.select("bucket", "node", "n_shingles", "leading"), roots)
     census = labelled.groupBy("bucket", "root").count().groupBy("bucket").agg(
         F.max(F.struct("count", "root"))["root"].alias("main_root"),
         (F.sum("count") - F.max("count")).alias("strays"),
-        F.ceil(F.sum("count") / _MEMBERS_PER_SLICE).alias("slices"),
+        F.sum("count").alias("size"),
     )
     crowded = F.col("strays") > max_strays
     drawn = F.pmod(F.xxhash64("node"), F.lit(2**32)) / 2**32 * F.col("strays") < max_strays if thin_out else ~crowded
-    split = join_summary(labelled, census.where("strays > 0"), ["bucket"])
+    split = join_lookup(labelled, census.where("strays > 0"), "bucket")
     split = save_step(split.withColumn("due", drawn & (F.col("root") != F.col("main_root"))), "open-buckets")
-    any_due, any_crowded = split.agg(F.max("due"), F.max(crowded)).first()
+    any_due, any_crowded, size = split.agg(F.max("due"), F.max(crowded), F.count("*")).first()
     if any_due:
-        roots = judge.connect(_with_other_components(split), roots)
+        roots = judge.connect_visitors(_seats(split, lanes=size // _MEMBERS_PER_LANE + 1), roots)
     return split.where(crowded & ~F.col("due")) if any_crowded else None, roots
 
 
-def _with_other_components(members: DataFrame) -> DataFrame:
-    """Every `due` member paired with its bucket's members in other components, a slice of them per task."""
-    hosts = members.select(
-        "bucket",
-        F.pmod(F.xxhash64("node"), F.col("slices")).alias("slice"),
-        F.col("leading").alias("host_leading"),
-        F.col("node").alias("other"),
-        F.col("root").alias("other_root"),
+def _homes(members: DataFrame) -> DataFrame:
+    """One `cell` for every node. Nodes whose largest bucket is the same live together, in cells of bounded size."""
+    nodes = members.groupBy("node", "root", "n_shingles").agg(F.max(F.struct("size", "bucket"))["bucket"].alias("home"))
+    room = F.sum(F.greatest("n_shingles", F.lit(_LEAST_SHINGLES_PER_HOST)))
+    homes = nodes.groupBy("home").agg(F.ceil(room / _SHINGLES_PER_CELL).alias("cells"))
+    cell = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("cells")))
+    return save_step(join_summary(nodes, homes, ["home"]).select(cell.alias("cell"), "node", "root"), "homes")
+
+
+def _seats(members: DataFrame, lanes: int) -> DataFrame:
+    """Every node as the host of its cell, and every `due` member as a visitor of its bucket's cells.
+
+    Lists of cells are cut into `lanes`, so that none grows with its bucket.
+    """
+    homes = _homes(members)
+    housed = join_lookup(members, homes.select("node", "cell"), "node")
+    cells = housed.groupBy("bucket", F.pmod("cell", F.lit(lanes)).alias("lane")).agg(
+        F.collect_set("cell").alias("all"), F.collect_set(F.when(F.col("leading"), F.col("cell"))).alias("led")
     )
-    visits = members.where("due").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    visits = visits.withColumn("host_leading", F.explode(F.lit([True, False]))).where("leading or host_leading")
-    met = visits.join(hosts, ["bucket", "slice", "host_leading"]).where("root != other_root")
-    return met.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+    wanted = F.when(F.col("leading"), F.col("all")).otherwise(F.col("led"))
+    reached = F.array_distinct(F.flatten(F.collect_list(wanted)))
+    tours = join_summary(members.where("due"), cells, ["bucket"]).groupBy("node", "root", "lane")
+    visits = tours.agg(reached.alias("cells")).select(F.explode("cells").alias("cell"), "node", "root")
+    return homes.withColumn("is_host", F.lit(True)).union(visits.withColumn("is_host", F.lit(False)))
 
 
 def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -170,4 +191,4 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     commoner = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket")).cast("long")
     rank, size, percent = F.col("rank"), F.col("n_shingles"), similarity.min_percent
     prefix = counted.withColumn("rank", commoner).where(100 * rank >= percent * size)
-    return prefix.select("bucket", "node", ((100 + percent) * rank >= 2 * percent * size).alias("leading"))
+    return prefix.select("bucket", "node", size, ((100 + percent) * rank >= 2 * percent * size).alias("leading"))

@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from priceflow.llm import minhash, near_dedup, queries
+from priceflow.llm import corpus, minhash, near_dedup, queries
 from priceflow.llm.components import connected_components
 from priceflow.llm.minhash import Similarity
 from tests.building import read_table
@@ -48,7 +48,12 @@ def test_groups_match_a_comparison_of_all_pairs(spark, folder_of, tiny_dir):
     assert_same_rows(queries.near_dedup(spark, folder_of(rows)), all_pairs_result(rows, 2))
 
 
-def test_crowded_buckets_lose_no_link(documents):
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_crowded_buckets_lose_no_link(documents, monkeypatch, as_if_large):
+    if as_if_large:
+        monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", -1)
+        monkeypatch.setattr(near_dedup, "_SHINGLES_PER_CELL", 700)
+        monkeypatch.setattr(near_dedup, "_MEMBERS_PER_LANE", 300)
     page = some_words("page", 150)
     texts = [edited(page, 2 + seed % 6, seed) for seed in range(90)]
     texts += [f"{text} and a tail" for text in texts[::7]]
@@ -64,7 +69,12 @@ def test_a_large_group_and_shared_boilerplate_need_few_comparisons(documents, mo
         compared.append(pairs.distinct().count())
         return connect(judge, pairs, roots)
 
+    def counting_visits(judge, seats, roots, connect_visitors=near_dedup._Judge.connect_visitors):
+        compared.append(seats.where("not is_host").count())
+        return connect_visitors(judge, seats, roots)
+
     monkeypatch.setattr(near_dedup._Judge, "connect", counting)
+    monkeypatch.setattr(near_dedup._Judge, "connect_visitors", counting_visits)
     texts = [edited(some_words("page", 200), 1, seed) for seed in range(500)]
     texts += [f"{prose('notice', 150)} {prose(seed, 50)}" for seed in range(500)]
     assert near_dedup.mark_near_copies(documents(texts)).where("near.kept").count() == 501
