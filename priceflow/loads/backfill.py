@@ -1,4 +1,4 @@
-"""Filling the observation store: importing old files, and planning what to fetch again."""
+"""Filling the store: importing old files, and planning what to fetch again."""
 
 from datetime import date
 from functools import partial
@@ -13,7 +13,7 @@ from priceflow.loads.feeds import land
 from priceflow.loads.store import Store
 from priceflow.operators.grids import missing_ranges, split_by_validity
 from priceflow.runtime import materialize
-from priceflow.sources.feeds import PRICE_INDEX
+from priceflow.sources.feeds import PRICE_INDEX, VersionedFeed, decode_feed
 from priceflow.sources.files import read_payloads
 from priceflow.sources.responses import DELIVERY, accepted_rows, rejections
 from priceflow.sources.statistics import decode_price_observations
@@ -50,6 +50,17 @@ def backfill_price_index(store: Store, folder: str) -> DataFrame:
     return listed.join(stored, by_month, "left").fillna(0, ["stored_rows", "marker_rows"])
 
 
+def backfill_series(store: Store, feed: VersionedFeed, folder: str) -> DataFrame:
+    """Import a folder of one feed's compressed responses as if they had been fetched, and return its table.
+
+    Files that were imported before are skipped, and rejected ones are archived and quarantined.
+    """
+    files = materialize(read_payloads(store.spark, folder, feed.name, "*.gz", monthly=False), "unpacked")
+    decode = partial(decode_feed, store.inputs, feed.name)
+    land(store, files, decode, lambda found: store.add_versions(feed, accepted_rows(found)))
+    return store.series(feed).read()
+
+
 def plan_refetch(observations: DataFrame, as_of: date) -> DataFrame:
     """The month ranges of the broad index to fetch per region, split by the basket that has them.
 

@@ -11,15 +11,22 @@ from pyspark.sql.types import StringType
 from priceflow.functions.parsing import read_date
 
 _PAYLOAD_NAME = r"/([+-]?\d+)-(\d{6})-(-?\d+)\.(?:json|html)\.gz$"
+_ANY_PAYLOAD_NAME = r"/([^/-]+)-([^/]*)-(\d+)\.(?:json|html|txt)\.gz$"
 
 
 def read_payloads(
-    spark: SparkSession, folder: str, feed: str, pattern: str = "*.json.gz", encoding: str = "utf-8"
+    spark: SparkSession,
+    folder: str,
+    feed: str,
+    pattern: str = "*.json.gz",
+    encoding: str = "utf-8",
+    monthly: bool = True,
 ) -> DataFrame:
     """Responses from gzip files named `<subject>-<yyyyMM>-<response id>.json.gz` or `.html.gz`.
 
     A file counts as fetched when it was last modified. Other names are ignored, and a file that
-    cannot be unpacked has a null body.
+    cannot be unpacked has a null body. Unless `monthly`, the subject may be any text without a hyphen,
+    the period may have any form or be empty, and `.txt.gz` is read too.
     """
 
     # Spark's own gzip reader can only fail the job on a damaged file, or drop the file unseen.
@@ -27,8 +34,11 @@ def read_payloads(
     def unpacked(contents: pd.Series) -> pd.Series:
         return contents.map(lambda content: _gunzip(content, encoding))
 
-    subject, period, response = (F.regexp_extract("path", _PAYLOAD_NAME, group) for group in (1, 2, 3))
-    named_well = read_date(period, "yyyyMM").isNotNull() & response.try_cast("bigint").isNotNull()
+    name = _PAYLOAD_NAME if monthly else _ANY_PAYLOAD_NAME
+    subject, period, response = (F.regexp_extract("path", name, group) for group in (1, 2, 3))
+    named_well = response.try_cast("bigint").isNotNull()
+    if monthly:
+        named_well &= read_date(period, "yyyyMM").isNotNull()
     return (
         _whole_files(spark, folder, pattern)
         .where(named_well)
@@ -36,7 +46,7 @@ def read_payloads(
             response.try_cast("bigint").alias("response_id"),
             F.lit(feed).alias("feed"),
             subject.alias("subject"),
-            period.alias("asked_period"),
+            F.nullif(period, F.lit("")).alias("asked_period"),
             F.col("path").alias("request_url"),
             F.col("modificationTime").alias("fetched_at"),
             F.lit(None).cast("int").alias("http_status"),
