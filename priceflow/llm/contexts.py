@@ -2,15 +2,18 @@
 
 There is an occurrence for every few words, and as rows of their own they would cost far more than the text.
 They are shuffled in packed runs instead, one per shard of values. A value that is frequent in a batch sends
-only two delegates to its shard; its occurrences wait in all shards and get their verdict through a join.
+only two delegates to its shard. If the batch itself has it in several contexts, its occurrences are settled
+at once; if not, they wait together in some other shard and get their verdict through a join.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +22,11 @@ from priceflow.llm.corpus import save_step
 
 _BATCH_RECORDS = 500_000
 _FREQUENT_IN_BATCH = 32
+_RECORDS_PER_BUNDLE = 1024
 
-_ORDINARY, _DELEGATE, _WAITING = range(3)
+_ORDINARY, _DELEGATE, _WAITING, _SETTLED = range(4)
 _RECORD = np.dtype([(name, "<i8") for name in ("value", "context", "id", "tag")] + [("place", "<i4"), ("role", "i1")])
-_JUDGED = "id long, tag long, place int, role byte, value long"
+_JUDGED = "role byte, value long, texts array<struct<id long, tag long, places array<int>>>"
 
 
 class Occurrences(NamedTuple):
@@ -44,23 +48,26 @@ def varying_places(texts: DataFrame, find: Finder, shards: int) -> DataFrame:
     """
     packed = texts.mapInArrow(partial(_pack, find, shards), "shard long, records binary")
     judged = save_step(packed.groupBy("shard").applyInArrow(_judge, _JUDGED), "judged-places")
-    ordinary, delegates, waiting = (judged.where(F.col("role") == role) for role in (_ORDINARY, _DELEGATE, _WAITING))
-    found = ordinary.unionByName(waiting.join(delegates.select("value"), "value", "left_semi"))
-    by_text = found.groupBy("id", "tag").agg(F.collect_set("place").alias("places"))
+    delegates, waiting = (judged.where(F.col("role") == role) for role in (_DELEGATE, _WAITING))
+    confirmed = waiting.join(delegates.select("value"), "value", "left_semi")
+    found = judged.where(F.col("role").isin(_ORDINARY, _SETTLED)).unionByName(confirmed).select(F.inline("texts"))
+    # Repeated rows share a key, so their places are made distinct while they are gathered, not afterwards.
+    by_text = found.groupBy("id", "tag").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"))
     return save_step(by_text.select(F.struct("id", "tag").alias("key"), "places"), "varying-places")
 
 
 def _pack(find: Finder, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[np.ndarray] = []
+    salts = count(TaskContext.get().partitionId())
     for batch in batches:
         for rows in arrays.blocks(arrays.as_texts(batch["text"]).bounds):
             if len(records := _records(batch[rows], find(batch[rows]))):
                 held.append(records)
             if sum(map(len, held)) >= _BATCH_RECORDS:
-                yield _address(np.concatenate(held), shards)
+                yield _address(np.concatenate(held), shards, next(salts))
                 held = []
     if held:
-        yield _address(np.concatenate(held), shards)
+        yield _address(np.concatenate(held), shards, next(salts))
 
 
 def _records(block: pa.RecordBatch, found: Occurrences) -> np.ndarray:
@@ -78,16 +85,22 @@ def _by_value(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndar
     return order, runs, [extreme.reduceat(contexts, runs[:-1]) for extreme in (np.minimum, np.maximum)]
 
 
-def _address(records: np.ndarray, shards: int) -> pa.RecordBatch:
+def _address(records: np.ndarray, shards: int, salt: int) -> pa.RecordBatch:
     order, runs, extremes = _by_value(records)
     frequent = np.diff(runs) > _FREQUENT_IN_BATCH
     delegates = np.tile(records.take(order[runs[:-1][frequent]]), 2)
     delegates["context"], delegates["role"] = np.concatenate([context[frequent] for context in extremes]), _DELEGATE
-    records["role"][order[np.repeat(frequent, np.diff(runs))]] = _WAITING
-
+    role = frequent * np.where(extremes[0] == extremes[1], _WAITING, _SETTLED)
+    records["role"][order] = np.repeat(role, np.diff(runs))
+
+    # Records that need no particular shard go to any, in bundles: waiting ones by value, settled ones by text.
+    rank = np.arange(len(records))
+    rank_by_value = np.empty_like(rank)
+    rank_by_value[order] = rank
+    bundle = np.where(records["role"] == _WAITING, rank_by_value, rank) // _RECORDS_PER_BUNDLE
+    address = np.where(records["role"] == _ORDINARY, records["value"], bundle + (salt << 32))
     records = np.concatenate([records, delegates])
-    scatter = (records["role"] == _WAITING) * (records["tag"] + np.arange(len(records)))
-    shard = arrays.mix(records["value"] + scatter).view(np.int64) % shards
+    shard = arrays.mix(np.append(address, delegates["value"])).view(np.int64) % shards
     # A stable order keeps each text's records together, so that their keys compress.
     order = np.argsort(shard, kind="stable")
     bounds = arrays.run_bounds(shard[order])
@@ -98,9 +111,21 @@ def _address(records: np.ndarray, shards: int) -> pa.RecordBatch:
 def _judge(shard: pa.Table) -> pa.Table:
     """A shard's records whose value has several contexts, and those that only wait here."""
     records = arrays.as_texts(shard["records"].combine_chunks()).data.view(_RECORD)
-    passed_on = records["role"] == _WAITING
+    passed_on = (records["role"] == _WAITING) | (records["role"] == _SETTLED)
     order, runs, (lowest, highest) = _by_value(records)
     passed_on[order[np.repeat(lowest != highest, np.diff(runs))]] = True
-    records = records.compress(passed_on)
-    value = pa.array(records["value"].copy(), mask=records["role"] == _ORDINARY)
-    return pa.table({**{name: records[name].copy() for name in ("id", "tag", "place", "role")}, "value": value})
+    return _bundled(records.compress(passed_on))
+
+
+def _bundled(records: np.ndarray) -> pa.Table:
+    """Records as rows of bounded size, with their places by text. Those that a join needs keep their value."""
+    value = records["value"] * ((records["role"] == _WAITING) | (records["role"] == _DELEGATE))
+    order = np.lexsort([records["place"], records["tag"], records["id"], value, records["role"]])
+    columns = [value[order], *(records[name][order] for name in ("role", "id", "tag", "place"))]
+    distinct = arrays.run_heads(*columns)
+    value, role, ids, tags, places = (column[distinct] for column in columns)
+    row = (role, value, np.arange(len(role)) // _RECORDS_PER_BUNDLE)
+    rows, texts = arrays.run_bounds(*row), arrays.run_bounds(*row, ids, tags)
+    by_text = arrays.record(id=ids[texts[:-1]], tag=tags[texts[:-1]], places=arrays.lists(texts, places))
+    bundles = arrays.lists(np.searchsorted(texts, rows), by_text)
+    return pa.table({"role": role[rows[:-1]], "value": value[rows[:-1]], "texts": bundles})

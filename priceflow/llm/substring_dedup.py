@@ -3,18 +3,19 @@
 Every window of `k` words is an edge from the node of its first `k - 1` words to that of its last, and a
 document is a walk. At a junction, the walks through a node do not all come and go the same way. Between
 two junctions lies a nonbranching path, and whoever walks one of its edges walks them all. A shared
-passage therefore costs one row per document and path, not one per word.
+passage therefore costs one row per path and block of documents, not one per word.
 
 Few nodes can be junctions, and only those are shuffled: each node picks an anchor among its words, and
 an anchor that has the same surroundings everywhere clears all of its nodes.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.functions.columns import record
@@ -26,7 +27,9 @@ from priceflow.operators.skew import join_summary
 # The anchors or nodes of so much text are compared in one piece.
 TEXT_BYTES_PER_SHARD = 2**20
 
-_PATHS = "array<struct<start long, end long, digest binary>>"
+_BLOCKS = """
+    paths array<struct<digest binary, source_id long, source_start long>>,
+    walks array<struct<key struct<id long, tag long>, steps array<struct<start long, end long, path int>>>>"""
 _RESULT = """
     n_words long, n_removed long, text string,
     passages array<struct<start long, end long, source_id long, source_start long>>"""
@@ -59,21 +62,33 @@ def _junctions(walks: DataFrame, k: int) -> DataFrame:
 
 
 def _compact(walks: DataFrame, junctions: DataFrame, k: int) -> DataFrame:
-    """Contract the nodes that do not branch: one row per walked path, with its word range and digest."""
-    paths = arrays.text_udf(partial(_paths, k), _PATHS)("text", "places")
-    walked = walks.join(junctions, "key", "left").select("key", paths.alias("paths"))
-    # Without `outer`, Spark would work the paths out a second time just to drop the walks that have none.
-    return save_step(walked.select("key", F.inline_outer("paths")), "paths").where("digest is not null")
+    """Contract the nodes that do not branch, in numbered blocks of documents.
+
+    A block lists its distinct `paths`, each with the coordinates at which the block first has it, and its
+    `walks` as steps along those. Among near copies nearly every word is a step, but few are new paths.
+    """
+    blocks = walks.join(junctions, "key", "left").mapInArrow(partial(_blocks, k), _BLOCKS)
+    return save_step(blocks.withColumn("block", F.monotonically_increasing_id()), "paths")
 
 
-def _verify(paths: DataFrame) -> DataFrame:
+def _verify(blocks: DataFrame) -> DataFrame:
     """Per document, the `passages` whose actual words also stand at the coordinates of an earlier one."""
-    coordinates = record(source_id=F.col("key.id"), source_start=F.col("start"))
-    sources = paths.groupBy("digest").agg(F.min(coordinates).alias("source"), F.max("key.id").alias("last_id"))
-    shared = sources.where("last_id > source.source_id")
-    later = join_summary(paths, shared, ["digest"]).where("key.id > source.source_id")
-    passage = F.struct("start", "end", "source.*")
-    return save_step(later.groupBy("key").agg(F.sort_array(F.collect_set(passage)).alias("passages")), "passages")
+    paths = blocks.select("block", F.posexplode("paths").alias("path", "seen")).select("block", "path", "seen.*")
+    sources = paths.groupBy("digest").agg(F.min(F.struct("source_id", "source_start")).alias("source"))
+    traced = join_summary(paths.select("block", "path", "digest"), sources, ["digest"])
+    by_block = traced.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("path", "source"))).alias("sources"))
+
+    def passage(step: Column) -> Column:
+        source = F.col("sources")[step["path"]]["source"]
+        coordinates = {name: source[name] for name in ("source_id", "source_start")}
+        return record(start=step["start"], end=step["end"], **coordinates)
+
+    def repeats(walk: Column) -> Column:
+        earlier = F.filter(F.transform(walk["steps"], passage), lambda found: found["source_id"] < walk["key"]["id"])
+        return record(key=walk["key"], passages=earlier)
+
+    judged = F.filter(F.transform("walks", repeats), lambda walk: F.size(walk["passages"]) > 0)
+    return save_step(blocks.join(by_block, "block").select(F.inline(judged)).dropDuplicates(["key"]), "passages")
 
 
 class _Walks:
@@ -120,6 +135,23 @@ def _marked(places: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
     return marked
 
 
+def _blocks(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in arrays.blocks(arrays.as_texts(batch["text"]).bounds):
+            keys, walked = batch["key"][rows], _paths(k, batch["text"][rows], batch["places"][rows])
+            steps, bounds = walked.flatten(), arrays.list_bounds(walked)
+            ids, start = keys.field("id").to_numpy()[arrays.owners(bounds)], steps.field("start").to_numpy()
+            digests = steps.field("digest").dictionary_encode()
+            path = digests.indices.to_numpy()
+            order = np.lexsort([start, ids, path])
+            first = order[arrays.run_heads(path[order])]
+            paths = arrays.record(digest=digests.dictionary, source_id=ids[first], source_start=start[first])
+            numbered = arrays.record(start=start, end=steps.field("end"), path=path)
+            walks = arrays.record(key=keys, steps=arrays.lists(bounds, numbered))
+            one_row = [arrays.lists(np.array([0, len(items)]), items) for items in (paths, walks)]
+            yield pa.record_batch(one_row, ["paths", "walks"])
+
+
 def _paths(k: int, column: pa.Array, junctions: pa.ListArray) -> pa.Array:
     """The stretches between each walk's ends and junctions, with a digest of the very bytes of their words."""
     texts = arrays.as_texts(column)

@@ -58,3 +58,11 @@ def test_frequent_passages_are_found_across_many_shards(documents, monkeypatch):
     rows = numbered([*texts, *[prose("copied", 30)] * 200, f"{prose('copied', 16)} but then {prose('own', 20)}"])
     found = remove_repeated_passages(documents(rows)).select("doc_id", "passages.*").drop("passages")
     assert_same_rows(found, by_listing_windows(rows, 13))
+
+
+def test_near_copies_over_several_blocks_and_partitions(documents):
+    chance, page = random.Random(5), some_words("page", 120)
+    texts = [" ".join(f"new{n}" if chance.random() < 0.02 else word for word in page) for n in range(1500)]
+    rows = [*numbered(texts), *[(40, texts[7])] * 50]
+    found = remove_repeated_passages(documents(rows).repartition(3)).select("doc_id", "passages.*").drop("passages")
+    assert_same_rows(found, by_listing_windows(rows, 13))
