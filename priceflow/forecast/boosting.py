@@ -1,9 +1,7 @@
 """One boosted-tree model for all series, trained afresh at each origin on what was known by then.
 
-The number of rows that an origin sees decides how its work is spread. Many are spread by rows: MLlib
-trains that origin's model across the cluster. That takes over a thousand Spark jobs per model, which
-only pays on large inputs. So origins whose rows are counted to fit in a task get one task each, and
-all of their models train at the same time in a single stage.
+MLlib fits every model, whatever the panel's size, so that a backtest's errors describe the same learner
+that makes the forecast. A fit is a long chain of short Spark jobs, so origins are fitted side by side.
 """
 
 from collections.abc import Sequence
@@ -20,20 +18,13 @@ from priceflow.forecast.panel import CATEGORIES, SERIES, SERIES_MONTH
 from priceflow.forecast.trees import TreeSettings, fit_and_predict
 from priceflow.runtime import run_together
 
-# At this size a fit takes about 1.5 GB of Python memory.
-MAX_ROWS_PER_TASK = 2_000_000
-
 # MLlib refuses missing values. Below every real one, a tree can set them apart with one split.
 _MISSING = -1e30
 _ROWS_PER_PARTITION = 250_000
 
 
 def walk_forward(
-    panel: DataFrame,
-    origins: Sequence[date],
-    features: Sequence[str],
-    settings: TreeSettings = TreeSettings(),
-    max_rows_per_task: int = MAX_ROWS_PER_TASK,
+    panel: DataFrame, origins: Sequence[date], features: Sequence[str], settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """`predicted_pct` for every panel row at an origin, from a model of the earlier rows' targets.
 
@@ -43,12 +34,7 @@ def walk_forward(
     rows = panel.select(*CATEGORIES, "ref_month", "target", *[F.col(name).cast("double") for name in features])
     if not origins:
         return rows.select(*SERIES_MONTH, F.col("target").alias("predicted_pct")).limit(0)
-    rows_per_month = rows.groupBy("ref_month").count().collect()
-    sizes = {origin: sum(count for month, count in rows_per_month if month <= origin) for origin in origins}
-    small = [origin for origin in origins if sizes[origin] <= max_rows_per_task]
-    fits = [partial(_spread_by_rows, rows, origin, features, settings) for origin in origins if origin not in small]
-    if small:
-        fits.append(partial(_spread_by_origin, rows, small, features, settings))
+    fits = [partial(_predict_at, rows, origin, features, settings) for origin in origins]
     return reduce(DataFrame.unionByName, run_together(panel.sparkSession, dict(enumerate(fits))).values())
 
 
@@ -76,17 +62,16 @@ def _spread_by_origin(
     )
 
 
-def _spread_by_rows(rows: DataFrame, origin: date, features: Sequence[str], settings: TreeSettings) -> DataFrame:
-    filled = rows.fillna(_MISSING, list(features))
+def _predict_at(rows: DataFrame, origin: date, features: Sequence[str], settings: TreeSettings) -> DataFrame:
+    labels = {f"{name}_label": F.coalesce(F.col(name).cast("string"), F.lit("")) for name in CATEGORIES}
+    filled = rows.fillna(_MISSING, list(features)).withColumns(labels)
     training = filled.where((F.col("ref_month") < origin) & F.col("target").isNotNull())
     asked = filled.where(F.col("ref_month") == origin)
     if not (size := training.count()):
         return asked.select(*SERIES_MONTH, F.lit(0.0).alias("predicted_pct"))
 
     indexed = [f"{name}_index" for name in CATEGORIES]
-    indexer = StringIndexer(
-        inputCols=list(CATEGORIES), outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"
-    ).fit(training)
+    indexer = StringIndexer(inputCols=list(labels), outputCols=indexed, stringOrderType="alphabetAsc").fit(training)
     assembler = VectorAssembler(inputCols=[*features, *indexed], outputCol="features")
     # MLlib samples each partition to choose its bins, so the layout must follow from the rows alone.
     laid_out = training.repartition(size // _ROWS_PER_PARTITION + 1, *SERIES).sortWithinPartitions(*SERIES_MONTH)
@@ -96,8 +81,10 @@ def _spread_by_rows(rows: DataFrame, origin: date, features: Sequence[str], sett
         maxIter=settings.trees,
         maxDepth=settings.depth,
         stepSize=settings.learning_rate,
-        maxBins=max(settings.bins, *(len(labels) + 1 for labels in indexer.labelsArray)),
+        maxBins=max(settings.bins, *map(len, indexer.labelsArray)),
         minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
     ).fit(assembler.transform(indexer.transform(laid_out)))
-    return model.transform(assembler.transform(indexer.transform(asked))).select(*SERIES_MONTH, "predicted_pct")
+    # MLlib refuses more categories than training rows, so the one for unseen labels is added only to predict.
+    encoded = indexer.setHandleInvalid("keep").transform(asked)
+    return model.transform(assembler.transform(encoded)).select(*SERIES_MONTH, "predicted_pct")

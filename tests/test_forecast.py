@@ -5,6 +5,8 @@ from random import Random
 from statistics import mean
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from priceflow.definitions import expand, sql_definition
@@ -91,8 +93,7 @@ def test_a_typical_error_falls_back_on_the_group_and_then_on_all(frame):
     assert found == [(2.0, "item"), (2.0, "group"), (4.0, "all")] + [(None, None)] * 3
 
 
-@pytest.mark.parametrize("max_rows_per_task", [10_000, 0], ids=["by_origin", "by_rows"])
-def test_boosting_learns_from_the_past_only_however_it_is_spread(frame, max_rows_per_task):
+def test_boosting_learns_from_the_past_only(frame):
     """The target is twice the feature plus an item's own effect, and far off where the feature is missing."""
     random = Random(3)
     rows = []
@@ -105,7 +106,7 @@ def test_boosting_learns_from_the_past_only_however_it_is_spread(frame, max_rows
     settings = TreeSettings(trees=8, learning_rate=0.4)
 
     def predict(known):
-        return walk_forward(known, [origin], ["y"], settings, max_rows_per_task)
+        return walk_forward(known, [origin], ["y"], settings)
 
     found = records(predict(panel))
     targets = {row[1]: row[6] for row in rows if row[3] == origin}
@@ -127,16 +128,37 @@ def test_a_fit_across_the_cluster_does_not_depend_on_the_partitioning(frame):
     cells = [(step, number, random.gauss(0, 1)) for step in range(301) for number in range(100)]
     panel = frame(PANEL, [panel_row(f"11{number}", step, y, 2 * y + number % 3) for step, number, y in cells])
     one, other = (
-        walk_forward(panel.repartition(count), [shift_month(START, 300)], ["y"], TreeSettings(trees=3), 0)
+        walk_forward(panel.repartition(count), [shift_month(START, 300)], ["y"], TreeSettings(trees=3))
         for count in (3, 4)
     )
     assert_same_rows(one, records(other))
 
 
 def test_the_first_origin_has_a_prediction_without_any_training_row(frame):
-    for limit in (10, 0):
-        found = walk_forward(frame(PANEL, [panel_row("11", 0, 1.0, 2.0)]), [START], ["y"], max_rows_per_task=limit)
-        assert column_of(found, "predicted_pct") == [0.0]
+    found = walk_forward(frame(PANEL, [panel_row("11", 0, 1.0, 2.0)]), [START], ["y"])
+    assert column_of(found, "predicted_pct") == [0.0]
+
+
+def test_a_small_panel_is_fitted_by_mllib_at_every_origin(frame):
+    panel = frame(PANEL, [panel_row("11", step, float(step % 4), float(step % 4) ** 2) for step in range(100)])
+    origins = [shift_month(START, step) for step in (50, 99)]
+    found = walk_forward(panel, origins, ["y"], TreeSettings(trees=3)).orderBy("ref_month")
+
+    rows = VectorAssembler(inputCols=["y"], outputCol="features").transform(panel)
+    learner = GBTRegressor(labelCol="target", maxIter=3, maxDepth=4, stepSize=0.05, minInstancesPerNode=20)
+    expected = []
+    for origin in origins:
+        model = learner.fit(rows.where(F.col("ref_month") < origin))
+        expected += column_of(model.transform(rows.where(F.col("ref_month") == origin)).drop("features"), "prediction")
+    assert column_of(found, "predicted_pct") == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("items", [1, 3])
+def test_one_training_row_per_item_is_enough(frame, items):
+    rows = [panel_row(f"11{number}", step, 1.0, 2.0) for step in (0, 1) for number in range(items + step)]
+    panel = frame(PANEL, rows).withColumn("subgroup", F.lit(None).cast("string"))
+    found = walk_forward(panel, [shift_month(START, 1)], ["y"], TreeSettings(trees=2))
+    assert column_of(found, "predicted_pct") == [2.0] * (items + 1)
 
 
 def test_the_boosted_backtest_beats_repeating_last_month(spark, data_dir):
