@@ -8,15 +8,14 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
-import pandas as pd
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.forecast.panel import CATEGORIES, SERIES, SERIES_MONTH
-from priceflow.forecast.trees import TreeSettings, fit_and_predict
-from priceflow.runtime import run_together
+from priceflow.forecast.trees import TreeSettings
+from priceflow.runtime import materialize, run_together
 
 # MLlib refuses missing values. Below every real one, a tree can set them apart with one split.
 _MISSING = -1e30
@@ -34,34 +33,11 @@ def walk_forward(
     rows = panel.select(*CATEGORIES, "ref_month", "target", *[F.col(name).cast("double") for name in features])
     if not origins:
         return rows.select(*SERIES_MONTH, F.col("target").alias("predicted_pct")).limit(0)
-    fits = [partial(_predict_at, rows, origin, features, settings) for origin in origins]
+    stored = materialize(rows, "training-rows")
+    fits = [partial(_predict_at, stored, origin, features, settings) for origin in origins]
     return reduce(DataFrame.unionByName, run_together(panel.sparkSession, dict(enumerate(fits))).values())
 
 
-def _spread_by_origin(
-    rows: DataFrame, origins: Sequence[date], features: Sequence[str], settings: TreeSettings
-) -> DataFrame:
-    def predict(known: pd.DataFrame) -> pd.DataFrame:
-        # A fixed order makes the sums, and so the trees, the same in every run.
-        known = known.sort_values([*CATEGORIES, "age"])
-        train, asked = known[known["age"] > 0], known[known["age"] == 0]
-        predicted = fit_and_predict(train, asked, features, CATEGORIES, settings)
-        return asked[["region_id", "item_code", "fit"]].assign(predicted_pct=predicted)
-
-    months = F.lit(list(origins))
-    return (
-        rows.select("*", F.posexplode(months).alias("fit", "origin"))
-        .where("ref_month = origin or (ref_month < origin and target is not null)")
-        .withColumn("age", F.datediff("origin", "ref_month"))
-        .drop("origin", "ref_month")
-        .repartitionById(len(origins), "fit")
-        .groupBy("fit")
-        .applyInPandas(predict, "region_id bigint, item_code string, fit int, predicted_pct double")
-        .withColumn("ref_month", months[F.col("fit")])
-        .select(*SERIES_MONTH, "predicted_pct")
-    )
-
-
 def _predict_at(rows: DataFrame, origin: date, features: Sequence[str], settings: TreeSettings) -> DataFrame:
     labels = {f"{name}_label": F.coalesce(F.col(name).cast("string"), F.lit("")) for name in CATEGORIES}
     filled = rows.fillna(_MISSING, list(features)).withColumns(labels)

@@ -1,14 +1,7 @@
-"""Gradient-boosted regression trees on histograms, for a training set that fits in one task."""
+"""The settings of the gradient-boosted regression trees."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-
-# Rows' worth of doubt added to a category's count before categories are ranked by their mean.
-_CATEGORY_PRIOR_ROWS = 10
-
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -20,92 +13,3 @@ class TreeSettings:
     seed: int = 42
     bins: int = 64
     min_leaf_rows: int = 20
-
-
-def fit_and_predict(
-    train: pd.DataFrame, asked: pd.DataFrame, numbers: Sequence[str], categories: Sequence[str], settings: TreeSettings
-) -> np.ndarray:
-    """Learn `target` from the training rows and predict it for the asked ones."""
-    if train.empty:
-        return np.zeros(len(asked))
-    binned = [_number_bins(train[name], asked[name], settings.bins) for name in numbers]
-    binned += [_category_bins(train[name], asked[name]) for name in categories]
-    train_bins, asked_bins, widths = (np.array(part, dtype=np.int32) for part in zip(*binned))
-
-    # Bins are numbered on across features, so that a node's whole histogram is a single array.
-    offsets = (widths.cumsum(dtype=np.int32) - widths)[:, None]
-    train_bins, asked_bins = train_bins + offsets, asked_bins + offsets
-    feature_of = np.repeat(np.arange(len(widths)), widths)
-    is_category = feature_of >= len(numbers)
-
-    start = train["target"].mean()
-    residual, predicted = train["target"].to_numpy() - start, np.full(len(asked), start)
-
-    def histogram(rows: np.ndarray) -> np.ndarray:
-        """Per bin, the residuals' sum as the real part and their number as the imaginary one."""
-        totals, counted = np.zeros(len(feature_of), dtype=complex), residual.take(rows) + 1j
-        for bins in train_bins:
-            np.add.at(totals, bins.take(rows), counted)
-        return totals
-
-    def grow(rows: np.ndarray, asked_rows: np.ndarray, totals: np.ndarray, depth: int) -> np.ndarray:
-        """Grow a node and add its leaves to the model. Gives its histogram of the new residuals."""
-        split = _best_split(totals, feature_of, is_category, settings.min_leaf_rows) if depth else None
-        if split is None:
-            remaining = residual.take(rows)
-            step = settings.learning_rate * remaining.sum() / len(rows)
-            residual[rows] = remaining - step
-            predicted[asked_rows] += step
-            return totals - step * totals.imag
-        feature, goes_left = split
-        side = goes_left.take(train_bins[feature].take(rows))
-        asked_side = goes_left.take(asked_bins[feature].take(asked_rows))
-        if 2 * np.count_nonzero(side) > len(rows):
-            side, asked_side = ~side, ~asked_side
-        # Only the smaller child is counted; the larger one is what is left of its parent.
-        few, many = rows.compress(side), rows.compress(~side)
-        counted = histogram(few)
-        smaller = grow(few, asked_rows[asked_side], counted, depth - 1)
-        return smaller + grow(many, asked_rows[~asked_side], totals - counted, depth - 1)
-
-    all_rows, all_asked = np.arange(len(train)), np.arange(len(asked))
-    root = histogram(all_rows)
-    for _ in range(settings.trees):
-        root = grow(all_rows, all_asked, root, settings.depth)
-    return predicted
-
-
-def _number_bins(train: pd.Series, asked: pd.Series, count: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Quantile bins of the training values. Bin 0 is for missing values."""
-    known = train.dropna()
-    edges = np.unique(np.quantile(known, np.arange(1, count) / count, method="lower")) if len(known) else []
-    train_bins, asked_bins = (np.where(part.isna(), 0, np.searchsorted(edges, part) + 1) for part in (train, asked))
-    return train_bins, asked_bins, len(edges) + 2
-
-
-def _category_bins(train: pd.Series, asked: pd.Series) -> tuple[np.ndarray, np.ndarray, int]:
-    """One bin per category seen in training. Bin 0 is for all others."""
-    codes, seen = pd.factorize(train, sort=True)
-    return codes + 1, seen.get_indexer(asked) + 1, len(seen) + 1
-
-
-def _best_split(
-    totals: np.ndarray, feature_of: np.ndarray, is_category: np.ndarray, min_rows: int
-) -> tuple[int, np.ndarray] | None:
-    """The feature, and which of its bins go left, that lowers a node's squared error most.
-
-    Sorted by their mean, categories can be cut like numbers without missing the best partition.
-    """
-    node = totals.sum() / (feature_of[-1] + 1)
-    order = np.lexsort((is_category * totals.real / (totals.imag + _CATEGORY_PRIOR_ROWS), feature_of))
-    # Every feature's bins add up to the whole node, which restarts the running total at each feature.
-    left = totals.take(order).cumsum() - feature_of * node
-    allowed = np.flatnonzero(np.minimum(left.imag, node.imag - left.imag) > min_rows - 0.5)
-    if not len(allowed):
-        return None
-    left = left.take(allowed)
-    right = node - left
-    cut = allowed[np.argmax(left.real**2 / left.imag + right.real**2 / right.imag)]
-    goes_left = np.zeros(len(order), dtype=bool)
-    goes_left[order[: cut + 1]] = True
-    return feature_of[cut], goes_left

@@ -161,6 +161,21 @@ def test_one_training_row_per_item_is_enough(frame, items):
     assert column_of(found, "predicted_pct") == [2.0] * (items + 1)
 
 
+def test_the_panel_is_computed_once_for_all_origins(spark, frame):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    panel = frame(PANEL, [panel_row("11", step, 1.0, 2.0) for step in range(10)]).withColumn("y", counted("y"))
+    found = walk_forward(panel, [shift_month(START, step) for step in (8, 9)], ["y"], TreeSettings(trees=2))
+    assert column_of(found, "predicted_pct") == [2.0, 2.0]
+    assert computed.value == 10
+    assert "InPandas" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_boosted_backtest_beats_repeating_last_month(spark, data_dir):
     boosted = {
         (row["region_id"], row["item_code"], row["origin_month"]): row
