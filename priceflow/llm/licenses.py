@@ -1,8 +1,8 @@
 """Licence scans with a positional index of rare words, in built-in Spark functions only.
 
-Templates are indexed under their words of highest inverse document frequency (IDF) in the corpus. Each
-such word in a text votes for the templates that hold it and for the position where they would have to
-start. Where votes agree, the template's key phrases are verified and its other words scored.
+Templates are indexed under the words of their key phrases that have the highest inverse document frequency
+(IDF) in the corpus. Each such word in a text votes for the templates that hold it and for the position where
+they would have to start. Where votes agree, the template's key phrases are verified and its other words scored.
 """
 
 import json
@@ -21,12 +21,12 @@ from priceflow.llm.corpus import whole_text
 from priceflow.llm.license_templates import NAMES, NOTICES, Template
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-MAX_INDEXED_WORDS = 6
 
 _ENTRY = "label string, idf double, words array<struct<text string, mandatory boolean, idf double>>"
 # Listed one by one, characters make a lookup table in a Java pattern; ranges are tested in turn.
 _PUNCTUATION = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum() and chr(code) != " ")
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_SCORE_DIGITS = 9
 
 
 class _Word(NamedTuple):
@@ -54,7 +54,7 @@ def scan_licenses(
     if not spelled or not all(spelled):
         raise ValueError("there must be a template, and every template needs a word")
     idf = inverse_document_frequencies(docs, {word.text for words in spelled for word in words})
-    postings = _postings(spelled, idf)
+    postings = _postings(spelled, idf, min_score)
     catalog = F.array(*[_entry(template.label, words, idf) for template, words in zip(templates, spelled)])
 
     def scan(words: Column) -> Column:
@@ -94,21 +94,36 @@ def _entry(label: str, words: list[_Word], idf: dict[str, float]) -> Column:
     return F.from_json(F.lit(json.dumps(entry)), _ENTRY)
 
 
-def _postings(templates: list[list[_Word]], idf: dict[str, float]) -> dict[str, list[int]]:
+def _postings(templates: list[list[_Word]], idf: dict[str, float], min_score: float) -> dict[str, list[int]]:
     """For the rarer words of every template, the vote that they would cast at position 0.
 
     A vote is the number `start * len(templates) + template`.
     """
     postings = defaultdict(list)
     for number, words in enumerate(templates):
-        by_rarity = sorted(range(len(words)), key=lambda place: -idf[words[place].text])
-        rarest = by_rarity[: min((len(words) + 1) // 2, MAX_INDEXED_WORDS)]
-        # The one indexed word of a very short template has to second its own vote.
-        for place in rarest if len(rarest) > 1 else rarest * 2:
+        for place in _voters(words, idf, min_score):
             postings[words[place].text].append(number - place * len(templates))
     return postings
 
 
+def _voters(words: list[_Word], idf: dict[str, float], min_score: float) -> list[int]:
+    """Places in a template that give every match two votes. A place listed twice seconds its own vote."""
+    weights = [idf[word.text] for word in words]
+    by_rarity = sorted(range(len(words)), key=lambda place: -weights[place])
+    if mandatory := [place for place in by_rarity if words[place].mandatory]:
+        # In a very short key phrase, the second rarest word can be as common as "by".
+        return mandatory[:2] if len(mandatory) > 2 else mandatory[:1] * 2
+
+    # Without a key phrase any word may be missing, so words vote until the rest cannot reach the score alone.
+    voters, rest = [], sum(weights)
+    for place in by_rarity:
+        voters += [place, place]
+        rest -= weights[place]
+        if rest / sum(weights) < min_score - 10**-_SCORE_DIGITS:
+            break
+    return voters
+
+
 def _agreed_votes(words: Column, postings: dict[str, list[int]], n_templates: int) -> Column:
     """Look the text's words up in the index and intersect their postings: the votes cast twice or more."""
     index = F.from_json(F.lit(json.dumps(postings)), "map<string, array<long>>")
@@ -132,7 +147,7 @@ def _score(words: Column, vote: Column, catalog: Column, n_templates: int) -> Co
 
     template = catalog[number]
     earned = F.aggregate(F.transform(template["words"], credit), F.lit(0.0), lambda total, part: total + part)
-    score = F.round(earned / template["idf"], 9)
+    score = F.round(earned / template["idf"], _SCORE_DIGITS)
     return record(start=F.greatest(start, F.lit(0)), template=number, label=template["label"], score=score)
 
 

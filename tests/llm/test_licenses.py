@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from priceflow.llm import queries
 from priceflow.llm.license_templates import NAMES, NOTICES, Template
 from priceflow.llm.licenses import inverse_document_frequencies, scan_licenses
@@ -65,6 +67,28 @@ def test_other_words_may_change_but_key_phrases_may_not(documents):
     assert reversed_["labels"] == cut_short["labels"] == []
 
 
+def test_a_notice_is_found_without_its_rarest_words(documents):
+    notice = next(template.text for template in NOTICES if "{version 2}" in template.text)
+    (found,) = scanned(documents, [notice.split(", or (at")[0]])
+    assert found["labels"] == ["gpl", "gpl-2.0"]
+
+
+@pytest.mark.parametrize("key", ["a b c", "{a} b c", "{a b} c", "{a b c}"])
+def test_the_index_misses_no_place_that_reaches_the_score(documents, key):
+    words, mandatory = list("abcdefghijklmnopqrst"), len(key.rpartition("}")[0].split())
+    chance = random.Random(2)
+    copies = [[word if word < "o" and chance.random() < 0.85 else "x" for word in words] for _ in range(60)]
+    texts = [" ".join(copy) for copy in copies]
+    idf = inverse_document_frequencies(documents(texts), set(words))
+    expected = [
+        copy[:mandatory] == words[:mandatory] and sum(idf.get(word, 0) for word in copy) >= 0.25 * sum(idf.values())
+        for copy in copies
+    ]
+    assert any(expected) and not all(expected)
+    found = scanned(documents, texts, [Template("own", " ".join([key, *words[3:]]))], 0.25)
+    assert [bool(row["matches"]) for row in found] == expected
+
+
 def test_own_templates_replace_the_usual_ones(documents):
     found = scanned(documents, ["All WTFPL, MIT License", "nothing"], [Template("wtfpl", "{WTFPL}")])
     assert column_of(found, "labels") == [["wtfpl"], []]
