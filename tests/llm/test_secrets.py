@@ -76,6 +76,19 @@ def test_random_keys_are_found_and_names_are_not(documents):
     assert np.mean([spans == [(2, 2 + len(key))] for key, spans in zip(made_up, found[-len(made_up) :])]) > 0.97
 
 
+def test_keys_are_found_within_runs_that_fit_no_encoding(documents):
+    # The keys and their surroundings are made up for the test.
+    plain, slashed, dashed = (key[:15] + mark + key[15:] for key, mark in zip(keys("base62", 32, 3), ("", "/", "-")))
+    cases = [("😀 example.com/api-v1/", plain, "/get_it"), ("é key_", slashed, "."), ("é files/", dashed, "+1")]
+    texts = [*map("".join, cases), f"src/my-app/{NAMES[0]}/{NAMES[2]}"]
+    scanned = scan_secrets(documents(texts)).orderBy("doc_id").select("secrets.*")
+    found = [
+        [text[span["start"] : span["end"]] for span in spans if span["kind"] == "random"]
+        for text, spans in zip(texts, column_of(scanned, "spans"))
+    ]
+    assert found == [[f"v1/{plain}/get", plain], [slashed], [f"files/{dashed[:15]}", dashed], []]
+
+
 @pytest.mark.parametrize("encoding", ["hex", "base64"])
 def test_random_keys_fail_each_test_at_about_its_level(frame, encoding):
     tokens = frame("token string", [(key,) for key in keys(encoding, 40, 1500)])
