@@ -1,7 +1,10 @@
 """Applying price-list rows to each product's history, one after another.
 
-Whether a row adds a price depends on which rows before it did, so this step cannot be a window.
-Spark shuffles and sorts the rows by product; a task streams through them and holds only one
+Where a product's rows come in date order and agree with each other, a row adds a price if it differs
+from the row before. Windows settle that, over range slices if the product is a busy one.
+
+For an irregular product, whether a row adds a price depends on which rows before it did, so it is
+replayed. Spark shuffles and sorts the rows by product; a task streams through them and holds only one
 product's prices, at most one per day, and that product's rows of one file.
 """
 
@@ -15,6 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from priceflow.operators.sequences import Ordering, along_each_key
+from priceflow.operators.skew import HOT_KEY_ROWS
+
 PRODUCT = ("supplier_name", "product_name")
 
 NEW_PRODUCT = "new_product"
@@ -22,10 +28,38 @@ NEW_PRICE = "new_price"
 CHANGED_PRODUCT = "changed_product"
 CONFLICTING_PRICE = "conflicting_price"
 
+_ROW = (*PRODUCT, "valid_from", "price_cents", "pack", "item_code", "file_id")
+# Stored prices have only the last of these, and so come first, by date.
+_ORDER = ("received_at", "file_id", "line_no", "valid_from")
 _ROWS_PER_BATCH = 10_000
 _terms = itemgetter("pack", "item_code")
 
 
+def irregular_products(rows: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The products with a row that goes back in time, gives a date a second price or changes the terms.
+
+    No other product can make a file fail, whichever files are left out.
+    """
+    irregular = """valid_from < before.valid_from
+        or (valid_from = before.valid_from and price_cents != before.price_cents)
+        or pack != before.pack or item_code != before.item_code"""
+    return _with_row_before(rows, hot_key_rows).where(irregular).select(*PRODUCT).distinct()
+
+
+def price_changes(rows: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """What `replay_prices` gives for products that are not irregular, from the rows that are not left out."""
+    changes = _with_row_before(rows, hot_key_rows).where(~F.col("price_cents").eqNullSafe(F.col("before.price_cents")))
+    effect = F.when(F.col("before").isNull(), NEW_PRODUCT).otherwise(NEW_PRICE)
+    return changes.where("file_id is not null").select(*_ROW, effect.alias("effect"))
+
+
+def _with_row_before(rows: DataFrame, hot_key_rows: int) -> DataFrame:
+    def look_back(part: DataFrame, ordering: Ordering) -> DataFrame:
+        return ordering.scan(part, previous={"before": F.struct("valid_from", "price_cents", "pack", "item_code")})
+
+    return along_each_key(rows.select(*_ROW, "received_at", "line_no"), PRODUCT, _ORDER, look_back, hot_key_rows)
+
+
 def replay_prices(rows: DataFrame) -> DataFrame:
     """The rows that add a price or conflict with their product's history, with that `effect`.
 
@@ -34,8 +68,8 @@ def replay_prices(rows: DataFrame) -> DataFrame:
     """
     ordered = (
         rows.repartition(*PRODUCT)
-        .sortWithinPartitions(*PRODUCT, "received_at", "file_id", "line_no")
-        .select(*PRODUCT, "valid_from", "price_cents", "pack", "item_code", "file_id", "is_left_out")
+        .sortWithinPartitions(*PRODUCT, *_ORDER)
+        .select(*_ROW, "is_left_out")
         .withColumn("effect", F.lit(None).cast("string"))
     )
     schema = to_arrow_schema(ordered.schema)

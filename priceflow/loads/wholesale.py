@@ -1,9 +1,10 @@
 """Importing wholesalers' price lists into an insert-only history, each file whole or not at all.
 
 Files apply in the order received, and whether one fails depends on which earlier ones did. Rather
-than walk through a supplier's files in one task, all products are replayed in parallel under a
-guess of the failed files, and the conflicts found become the next guess. Each pass settles at least
+than walk through a supplier's files in one task, the irregular products are replayed in parallel under
+a guess of the failed files, and the conflicts found become the next guess. Each pass settles at least
 one more file per supplier and in practice nearly all; only unsettled suppliers are replayed again.
+The other products cannot fail a file, and are settled once, when the failed files are known.
 """
 
 from collections.abc import Mapping
@@ -13,8 +14,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.loads.price_replay import NEW_PRICE, NEW_PRODUCT, PRODUCT, replay_prices
+from priceflow.loads.price_replay import (
+    NEW_PRICE,
+    NEW_PRODUCT,
+    PRODUCT,
+    irregular_products,
+    price_changes,
+    replay_prices,
+)
 from priceflow.loads.store import Store
+from priceflow.operators.matching import null_safe_join
 from priceflow.operators.versions import first_version, latest_version
 from priceflow.runtime import materialize, spread
 from priceflow.sources.price_lists import accepted_prices, read_price_lists, rejected_files
@@ -104,12 +113,25 @@ def _screen(files: DataFrame, lines: DataFrame, categories: DataFrame) -> DataFr
 
 
 def _settle(prices: DataFrame, uploads: DataFrame, stored: Tables | None) -> DataFrame:
+    """The lines that add a price or make their file fail, with that `effect`."""
+    listed = _after_history(prices.join(uploads, "file_id"), stored)
+    irregular = materialize(irregular_products(listed), "irregular-products")
+    replayed = _replay(prices, uploads, irregular, stored)
+    conflicts = _conflicts(replayed)
+    applied = _with_failure(uploads, conflicts, _suppliers(uploads, conflicts, stored)).where("failure is null")
+    rows = prices.join(materialize(applied, "applied-files"), "file_id")
+    regular = _after_history(null_safe_join(rows, irregular, PRODUCT, "left_anti"), stored)
+    return replayed.unionByName(materialize(price_changes(regular), "price-changes"))
+
+
+def _replay(prices: DataFrame, uploads: DataFrame, products: DataFrame, stored: Tables | None) -> DataFrame:
     """Replay until the files found in conflict are the files that were left out for it."""
     settled, pending = [], uploads
     guess = uploads.select("supplier_name", "file_id", F.lit(None).cast("string").alias("conflict")).limit(0)
     while True:
         failing = _with_failure(pending, guess, _suppliers(pending, guess, stored))
         rows = prices.join(failing.withColumn("is_left_out", F.col("failure").isNotNull()), "file_id")
+        rows = null_safe_join(rows, products, PRODUCT, "left_semi")
         effects = materialize(replay_prices(_after_history(rows, stored)), "price-effects")
         found = _conflicts(effects)
         disagreed = guess.unionByName(found).groupBy("supplier_name", "file_id").count().where("count = 1")

@@ -6,7 +6,8 @@ from random import Random
 
 import pytest
 
-from priceflow.loads import queries, wholesale
+from priceflow.loads import price_replay, queries, wholesale
+from priceflow.runtime import materialize
 from priceflow.sources.files import read_price_list_folder
 from priceflow.sources.price_lists import accepted_prices, read_price_lists, rejected_files
 from tests import brute_force
@@ -110,6 +111,47 @@ def test_random_files_imported_in_two_runs_match_one_at_a_time(store, deliver):
     assert sorted(column_of(tables["imports"], "file_id")) == list(range(90))
 
 
+def test_only_irregular_products_are_replayed(store, deliver, monkeypatch):
+    replayed = set()
+
+    def watched(rows):
+        replayed.update(column_of(rows.select("product_name"), "product_name"))
+        return price_replay.replay_prices(rows)
+
+    monkeypatch.setattr(wholesale, "replay_prices", watched)
+    files = [
+        upload(0, line("Rice", 1), line("Beans", 1, day=5), line("Oil", 1), line("Salt", 1)),
+        upload(1, line("Rice", 2, day=2), line("Sugar", 1), line("Oil", 2)),
+        upload(2, line("Rice", 2, day=3), line("Sugar", 1), line("Beans", 2, day=3)),
+        upload(3, line("Rice", 3, day=4), line("Salt", 1, pack="tin")),
+        upload(4, line("Rice", 2, day=5), line("Rice", 1, day=6)),
+    ]
+    deliver(basket_categories=[category(1, "1", "Food")], price_list_files=files)
+    tables = wholesale.import_price_lists(store)
+    assert_same_rows(wholesale.price_history(tables), brute_force.wholesale_history(files, {"1"}))
+    assert replayed == {"Beans", "Oil", "Salt"}
+
+
+def test_a_busy_product_is_settled_in_slices_as_a_replay_would(frame):
+    random = Random(5)
+    schema = """supplier_name string, product_name string, valid_from date, price_cents bigint, pack string,
+        item_code string, received_at timestamp, file_id bigint, line_no int, is_left_out boolean"""
+
+    def listed(product, step, day):
+        source = (None,) * 4 if step < 20 else (at("2026-01-01"), step // 3, step % 3, False)
+        return ("Depot", product, date(2026, 1, 1) + timedelta(days=day), random.randint(1, 2), "kg", "1", *source)
+
+    rice = [listed("Rice", step, step) for step in range(300)]
+    oil = [listed("Oil", step, step) for step in range(20, 200)]
+    beans = [listed("Beans", step, step if step < 20 else step - 5) for step in range(100)]
+    irregular = price_replay.irregular_products(frame(schema, rice + oil + beans), hot_key_rows=10)
+    assert column_of(irregular, "product_name") == ["Beans"]
+    regular = materialize(frame(schema, rice + oil), "regular")
+    found = price_replay.price_changes(regular, hot_key_rows=10)
+    assert "_slice" in found._jdf.queryExecution().analyzed().toString()
+    assert_same_rows(found, records(price_replay.replay_prices(regular)))
+
+
 @pytest.fixture(scope="module")
 def history(data_dir):
     codes = {row["category_code"] for row in read_table(data_dir, "basket_categories")}
