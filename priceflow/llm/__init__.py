@@ -3,4 +3,5 @@
 Every operator takes a DataFrame with the columns `doc_id` (integer) and `text`, and returns all of its
 rows and columns plus one struct column, named by `output`. As with `withColumn`, an input column of
 that name is replaced; no other name can clash. A null text counts as empty, and no rows give no rows.
+Whitening and clustering work the same way on `vec_id` and `embedding`.
 """

@@ -1,15 +1,17 @@
-"""Each operator applied to a folder's whole `documents` table, reporting one compact row per document."""
+"""Each operator applied to a folder's whole `documents` or `embeddings` table, reporting compact rows."""
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceflow.functions.columns import named
-from priceflow.llm import byte_pairs, classifier, licenses, mixing, secrets
-from priceflow.llm.corpus import read_table
+from priceflow.functions.columns import named, unless_null
+from priceflow.llm import byte_pairs, classifier, clustering, licenses, mixing, secrets, vectors, whitening
+from priceflow.llm.corpus import read_table, save_step
 from priceflow.llm.exact_dedup import mark_exact_copies
+from priceflow.llm.language_id import fit_language_model, identify_language
 from priceflow.llm.license_templates import NAMES, NOTICES
 from priceflow.llm.minhash import Similarity
 from priceflow.llm.near_dedup import mark_near_copies
@@ -34,6 +36,15 @@ def _report(rows: DataFrame, *kept: str, **derived: Column) -> DataFrame:
     return rows.select("doc_id", *kept, *named(derived))
 
 
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def _long(number: int) -> Column:
+    """An exact total, or null if it does not fit in 64 bits."""
+    return F.lit(number if abs(number) < 2**63 else None).cast("long")
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names. The `base` columns count only the bare family names."""
     found = _fields(licenses.scan_licenses(read_table(spark, folder), NAMES + NOTICES, output="found"))
@@ -95,8 +106,7 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score, from a model that never sees the labels of the `held_out` fifth."""
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
-    docs = read_table(spark, folder)
+    docs, held_out = read_table(spark, folder), _held_out()
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
     found = _fields(classifier.score_quality(docs, classifier.fit_quality_model(docs, labels), 0.3, output="found"))
     return _report(found, held_out=held_out, score=F.col("score"), predicted=F.col("kept").cast("int"))
@@ -125,3 +135,55 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures of repetition, and whether the quality rules keep it."""
     return _fields(apply_quality_rules(read_table(spark, folder), output="found")).drop("ngram_coverage")
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, from a model that sees neither the texts nor the labels of the `held_out` fifth."""
+    docs, held_out = read_table(spark, folder), _held_out()
+    found = _fields(identify_language(docs, fit_language_model(docs.where(~held_out)), output="found"))
+    return _report(found, held_out=held_out, lang_pred=F.col("lang"), score=F.col("score"))
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding's whitened coordinate on each of the eight leading components, in steps of 1/1024.
+
+    `deviation` is its squared distance from the mean times the squared number of vectors `n`, which makes it an
+    exact integer; null if that passes 64 bits.
+    """
+    rows = read_table(spark, folder, "embeddings")
+    rounded = vectors.quantize("embedding", 1024, 100_000)
+    model = whitening.fit_whitening(rows, 8, rounded)
+
+    def offset(entry: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(entry, _long(model.rows)), total)
+
+    offsets = F.zip_with(rounded, F.array(*[_long(int(total)) for total in model.sums]), offset)
+    deviation = F.aggregate(offsets, _long(0), lambda total, step: F.try_add(total, F.try_multiply(step, step)))
+    marked = whitening.whiten(rows, model, rounded, output="found")
+    whitened = save_step(marked.select("vec_id", deviation.alias("deviation"), "found"), "whitened")
+    return whitened.select("*", F.posexplode("found").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        _long(model.rows).alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(whitened, len(model.components), "found")).alias("identity_error"),
+    )
+
+
+def centroid_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding's cluster, of 40 after five rounds in steps of 1/256, with a digest of its centroid."""
+    rows = read_table(spark, folder, "embeddings")
+    rounded = vectors.quantize("embedding", 256)
+    model = clustering.fit_clusters(rows, dimensions=64, clusters=40, rounds=5, seed=2, vector=rounded)
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in model.centroids]
+    marked = clustering.assign_clusters(rows, model, rounded, output="found")
+    cluster = F.col("found.cluster")
+    return marked.select("vec_id", unless_null("found").alias("found")).select(
+        "vec_id",
+        "found.*",
+        F.array(*map(_long, model.inertias)).cast("array<long>")[cluster].alias("cluster_inertia"),
+        _long(sum(model.inertias)).alias("inertia"),
+        F.lit(digests).cast("array<string>")[cluster].alias("centroid_sha256"),
+    )

@@ -4,6 +4,8 @@ import pytest
 from tests.building import arrow_table
 from tests.llm.texts import DOCUMENTS, numbered
 
+EMBEDDINGS = "vec_id long, embedding array<double>"
+
 
 @pytest.fixture(scope="session")
 def documents(frame):
@@ -20,3 +22,18 @@ def folder_of(tmp_path):
         return str(tmp_path)
 
     return write
+
+
+@pytest.fixture(scope="session")
+def embeddings(frame):
+    """Make an embeddings table from vectors, which get rising ids, or from `(vec_id, embedding)` rows."""
+    return lambda rows: frame(EMBEDDINGS, numbered(rows)).repartition(3)
+
+
+@pytest.fixture
+def embeddings_folder(tmp_path):
+    def write(rows):
+        pq.write_table(arrow_table(EMBEDDINGS, numbered(rows)), tmp_path / "embeddings.parquet")
+        return str(tmp_path)
+
+    return write

@@ -10,6 +10,7 @@ import corpus_pipeline
 from priceflow.llm import byte_pairs, classifier, mixing, queries
 from priceflow.llm.boosted_trees import fit_forest
 from priceflow.llm.exact_dedup import mark_exact_copies
+from priceflow.llm.language_id import fit_language_model, identify_language
 from priceflow.llm.licenses import scan_licenses
 from priceflow.llm.near_dedup import mark_near_copies
 from priceflow.llm.quality_rules import apply_quality_rules
@@ -31,6 +32,7 @@ OPERATORS = {
     "mixing": lambda docs, output: mixing.plan_mix(docs, mixing.cyclic_weights(docs, [1]), output=output),
     "byte_pairs": lambda docs, output: byte_pairs.encode(docs, queries.default_vocabulary(), True, output),
     "rules": apply_quality_rules,
+    "languages": lambda docs, output: identify_language(docs, fit_language_model(docs, "source"), output),
 }
 CLASHING = "key row_key found found_key Found_Found found_size verdict quality mix tokens kept count size a.b".split()
 ROWS = [(None, None, None), (1, "", "a"), (2, prose(1, 80), "a"), (2, prose(1, 80), "a"), (3, prose(1, 79), None)]
