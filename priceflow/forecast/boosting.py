@@ -1,66 +1,165 @@
 """One boosted-tree model for all series, trained afresh at each origin on what was known by then.
 
-MLlib fits every model, whatever the panel's size, so that a backtest's errors describe the same learner
-that makes the forecast. A fit is a long chain of short Spark jobs, so origins are fitted side by side.
+The panel is shuffled once and binned where it lands. In every pass each task adds up the residuals of its rows
+by tree node and bin, for all origins and feature sets at once; Spark sums those histograms, and the driver only
+picks the splits. The number of jobs is thus that of the trees, however many models there are. Histograms hold
+whole numbers, so a model depends neither on the partitioning nor on the models beside it.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.forecast.panel import CATEGORIES, SERIES, SERIES_MONTH
-from priceflow.forecast.trees import TreeSettings
-from priceflow.runtime import materialize, run_together
+from priceflow.forecast.encoding import Encoding, learn_encodings
+from priceflow.forecast.panel import CATEGORIES, SERIES_MONTH
+from priceflow.forecast.trees import GrowingForest, TreeSettings, add_leaves, first_leaves, node_histograms
+from priceflow.iteration import Checkpoints, add_up, blocks_of
+from priceflow.runtime import materialize
 
-# MLlib refuses missing values. Below every real one, a tree can set them apart with one split.
-_MISSING = -1e30
-_ROWS_PER_PARTITION = 250_000
+# A task holds one block of one model at a time. Its sums of residuals must stay below 2**53.
+_BLOCK_ROWS = 2**15
+_RESIDUAL_BITS = 32
+# Passes apply the trees that were finished since the residuals were last saved.
+_TREES_PER_SAVE = 13
+
+Variants = Mapping[str, Sequence[str]]
+# A model's number, and the bins and residuals of some of its rows.
+_Block = tuple[int, np.ndarray, np.ndarray]
+# A model's bin starts, its unsaved trees' reach and leaf values, its unit of residuals, and its number of rows.
+_Progress = tuple[np.ndarray, np.ndarray, np.ndarray, float, int]
+_Histograms = dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def walk_forward(
     panel: DataFrame, origins: Sequence[date], features: Sequence[str], settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
-    """`predicted_pct` for every panel row at an origin, from a model of the earlier rows' targets.
+    """`predicted_pct` for every panel row at an origin, from a model of the earlier rows' targets."""
+    return walk_forward_variants(panel, origins, {"predicted_pct": features}, settings)
+
+
+def walk_forward_variants(
+    panel: DataFrame, origins: Sequence[date], variants: Variants, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
+    """Predictions for every panel row at an origin, in a column for each named set of numeric features.
 
-    Region, item and subgroup are always used, as categories, besides the numeric `features`. Bins and
-    category encodings are learned anew at each origin too, so nothing later can reach a prediction.
+    Region, item and subgroup are always used, as categories. Bins and categories are learned anew at each origin
+    too, so nothing later can reach a prediction. Each split learns where missing values go. An origin without any
+    earlier target predicts no change.
     """
-    rows = panel.select(*CATEGORIES, "ref_month", "target", *[F.col(name).cast("double") for name in features])
+    numbers = list(dict.fromkeys(name for features in variants.values() for name in features))
+    labels = [f"{name}_label" for name in CATEGORIES]
+    rows = panel.select(
+        *SERIES_MONTH,
+        *[F.col(name).cast("double") for name in ("target", *numbers)],
+        *[F.col(name).cast("string").alias(label) for name, label in zip(CATEGORIES, labels)],
+    )
+    unchanged = rows.select(*SERIES_MONTH, *[F.lit(0.0).alias(name) for name in variants])
     if not origins:
-        return rows.select(*SERIES_MONTH, F.col("target").alias("predicted_pct")).limit(0)
-    stored = materialize(rows, "training-rows")
-    fits = [partial(_predict_at, stored, origin, features, settings) for origin in origins]
-    return reduce(DataFrame.unionByName, run_together(panel.sparkSession, dict(enumerate(fits))).values())
-
-
-def _predict_at(rows: DataFrame, origin: date, features: Sequence[str], settings: TreeSettings) -> DataFrame:
-    labels = {f"{name}_label": F.coalesce(F.col(name).cast("string"), F.lit("")) for name in CATEGORIES}
-    filled = rows.fillna(_MISSING, list(features)).withColumns(labels)
-    training = filled.where((F.col("ref_month") < origin) & F.col("target").isNotNull())
-    asked = filled.where(F.col("ref_month") == origin)
-    if not (size := training.count()):
-        return asked.select(*SERIES_MONTH, F.lit(0.0).alias("predicted_pct"))
-
-    indexed = [f"{name}_index" for name in CATEGORIES]
-    indexer = StringIndexer(inputCols=list(labels), outputCols=indexed, stringOrderType="alphabetAsc").fit(training)
-    assembler = VectorAssembler(inputCols=[*features, *indexed], outputCol="features")
-    # MLlib samples each partition to choose its bins, so the layout must follow from the rows alone.
-    laid_out = training.repartition(size // _ROWS_PER_PARTITION + 1, *SERIES).sortWithinPartitions(*SERIES_MONTH)
-    model = GBTRegressor(
-        labelCol="target",
-        predictionCol="predicted_pct",
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        maxBins=max(settings.bins, *map(len, indexer.labelsArray)),
-        minInstancesPerNode=settings.min_leaf_rows,
-        seed=settings.seed,
-    ).fit(assembler.transform(indexer.transform(laid_out)))
-    # MLlib refuses more categories than training rows, so the one for unseen labels is added only to predict.
-    encoded = indexer.setHandleInvalid("keep").transform(asked)
-    return model.transform(assembler.transform(encoded)).select(*SERIES_MONTH, "predicted_pct")
+        return unchanged.limit(0)
+
+    rows = materialize(rows.where(F.col("ref_month") <= max(origins)), "training-rows")
+    training = rows.where((F.abs("target") < math.inf) & (F.col("ref_month") < max(origins)))
+    learned = learn_encodings(training, sorted(set(origins)), numbers, labels, settings)
+    encodings = {(name, at): learned[at].using(variants[name]) for name in variants for at in sorted(learned)}
+    forests = _fit(training, [(at, encoding) for (_, at), encoding in encodings.items()], settings) if learned else []
+    # Its size follows from the settings: models times trees times bins.
+    models = panel.sparkSession.sparkContext.broadcast(
+        {key: (encodings[key], forest.reach, forest.values) for key, forest in zip(encodings, forests)}
+    )
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_predict(batch, list(variants), models.value) for batch in batches)
+
+    return rows.where(F.col("ref_month").isin(*origins)).mapInArrow(predict, unchanged.schema)
+
+
+def _fit(training: DataFrame, models: Sequence[tuple[date, Encoding]], settings: TreeSettings) -> list[GrowingForest]:
+    encodings = [encoding for _, encoding in models]
+    starts, units = [encoding.starts for encoding in encodings], [_unit(encoding) for encoding in encodings]
+    forests = [GrowingForest(encoding.starts, len(encoding.borders), settings) for encoding in encodings]
+
+    def progress(saved: int, finished: int, started: int) -> list[_Progress]:
+        return [
+            (bins, forest.reach[:, saved:started].copy(), forest.values[saved:finished], unit, encoding.rows)
+            for bins, forest, unit, encoding in zip(starts, forests, units, encodings)
+        ]
+
+    with Checkpoints(training.sparkSession) as checkpoints:
+        blocks, saved = checkpoints.save(_binned_blocks(training, models)), 0
+        for levels in settings.passes():
+            finished = min(levels)
+            if finished - saved == _TREES_PER_SAVE:
+                blocks = checkpoints.save(blocks.map(partial(_advance, progress(saved, finished, finished))))
+                saved = finished
+            measure = partial(_measure, progress(saved, finished, max(levels) + 1), [*levels.values()], settings.depth)
+            for model, (sums, counts) in add_up(blocks.mapPartitions(measure), _merge).items():
+                forests[model].split(levels, sums, counts, units[model])
+    return forests
+
+
+def _unit(encoding: Encoding) -> float:
+    """A power of two so small that rounding residuals to it is harmless, and so large that all add up in 64 bits."""
+    return 2.0 ** (math.frexp(encoding.target_spread)[1] - min(_RESIDUAL_BITS, 62 - encoding.rows.bit_length()))
+
+
+def _binned_blocks(training: DataFrame, models: Sequence[tuple[date, Encoding]]) -> RDD:
+    """Every model's rows, dealt evenly over at least two shards.
+
+    A shard's histograms are as large for few rows as for many. Cores that the rows cannot keep busy therefore
+    take over some of the models, as further lanes of each shard.
+    """
+    tasks = max(training.sparkSession.sparkContext.defaultParallelism, training.rdd.getNumPartitions())
+    shards = max(2, min(tasks, math.ceil(max(encoding.rows for _, encoding in models) / _BLOCK_ROWS)))
+    lanes = max(1, min(len(models), tasks // shards))
+
+    def bin_rows(rows: pa.RecordBatch) -> Iterator[_Block]:
+        for model in range(rows["lane"][0].as_py(), len(models), lanes):
+            origin, encoding = models[model]
+            if len(known := rows.filter(pc.less(rows["ref_month"], origin))):
+                yield model, encoding.bins(known), known["target"].to_numpy() - encoding.mean_target
+
+    task = F.pmod(F.hash(*SERIES_MONTH), F.lit(shards)) * lanes + F.col("lane")
+    dealt = training.withColumn("lane", F.explode(F.lit(list(range(lanes))))).repartitionById(shards * lanes, task)
+    return blocks_of(dealt, bin_rows, _BLOCK_ROWS)
+
+
+def _advance(progress: Sequence[_Progress], block: _Block) -> _Block:
+    model, bins, residuals = block
+    starts, reach, values, _, _ = progress[model]
+    return model, bins, add_leaves(residuals, first_leaves(bins, starts, reach), -values)
+
+
+def _measure(
+    progress: Sequence[_Progress], levels: Sequence[int], depth: int, blocks: Iterable[_Block]
+) -> Iterator[_Histograms]:
+    found: _Histograms = {}
+    for model, stored_bins, residuals in blocks:
+        starts, reach, values, unit, rows = progress[model]
+        bins = stored_bins.astype(np.intp)
+        leaves = first_leaves(bins, starts, reach)
+        nodes = [leaf >> (depth - level) for leaf, level in zip(leaves[len(values) :], levels)]
+        rounded = np.rint(add_leaves(residuals, leaves, -values) / unit)
+        sums, counts = node_histograms(bins, starts, rounded, nodes, levels)
+        found = _merge(found, {model: (sums.astype(np.int64), counts.astype(np.min_scalar_type(rows)))})
+    yield found
+
+
+def _merge(some: _Histograms, more: _Histograms) -> _Histograms:
+    return some | more | {model: tuple(map(np.add, some[model], more[model])) for model in some.keys() & more.keys()}
+
+
+def _predict(batch: pa.RecordBatch, variants: Sequence[str], models: Mapping[tuple, tuple]) -> pa.RecordBatch:
+    predictions = {name: np.zeros(len(batch)) for name in variants}
+    for (name, origin), (encoding, reach, values) in models.items():
+        if len(asked := pc.indices_nonzero(pc.equal(batch["ref_month"], origin)).to_numpy()):
+            leaves = first_leaves(encoding.bins(batch.take(asked)), encoding.starts, reach)
+            predictions[name][asked] = add_leaves(np.full(len(asked), encoding.mean_target), leaves, values)
+    return pa.record_batch({**{name: batch[name] for name in SERIES_MONTH}, **predictions})

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceflow.forecast.baselines import NAIVE, one_row_per_model
@@ -44,6 +44,12 @@ def forecast_metrics(backtest: DataFrame, models: Sequence[str], scopes: Sequenc
     )
 
 
+def mark_best(metrics: DataFrame) -> DataFrame:
+    """Add `is_best`, which is true for the model with each scope's lowest mean absolute error; ties go by name."""
+    ranking = Window.partitionBy("scope", "scope_key").orderBy("mae", "model_name")
+    return metrics.withColumn("is_best", F.row_number().over(ranking) == 1)
+
+
 def overall_scores(backtest: DataFrame, models: Sequence[str]) -> DataFrame:
     return forecast_metrics(backtest, models, ["all"]).drop("scope", "scope_key")
 

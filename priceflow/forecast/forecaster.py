@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.forecast import baselines, evaluation, panel
-from priceflow.forecast.boosting import walk_forward
+from priceflow.forecast.boosting import Variants, walk_forward_variants
 from priceflow.forecast.trees import TreeSettings
 from priceflow.loads.store import Store
 from priceflow.plans.warehouse import Warehouse
@@ -20,6 +20,7 @@ BOOSTED = "boosted"
 BACKTEST_ORIGINS = 36
 ERROR_ORIGINS = 12
 FEATURES = (*panel.HISTORY_FEATURES, *panel.MARKET_FEATURES)
+PRODUCTION_MODEL = {BOOSTED: FEATURES}
 
 
 class Forecaster(Warehouse):
@@ -65,10 +66,10 @@ class Forecaster(Warehouse):
         return baselines.baseline_backtest(self.kept("panel"), self.origins())
 
     def boosted_backtest(
-        self, rows: DataFrame, origins: Sequence[date], features: Sequence[str] = FEATURES, name: str = BOOSTED
+        self, rows: DataFrame, origins: Sequence[date], variants: Variants = PRODUCTION_MODEL
     ) -> DataFrame:
-        """A wide backtest of a panel with one boosted model, in the column `name`."""
-        return self._scored(rows, origins, self._predict(rows, origins, features), name)
+        """A wide backtest of a panel, with a column for each named set of features."""
+        return self._scored(rows, origins, self._predict(rows, origins, variants))
 
     @table
     def next_month_forecast(self) -> DataFrame:
@@ -78,20 +79,29 @@ class Forecaster(Warehouse):
         """
         rows = self.model_panel
         origins, base = self.origins(ERROR_ORIGINS), panel.last_months(self.panel, "y", 1)
-        predictions = self._predict(rows, [*origins, *base], FEATURES)
+        return self._forecast(self._predict(rows, [*origins, *base], PRODUCTION_MODEL), BOOSTED, origins, base)
+
+    @table
+    def naive_forecast(self) -> DataFrame:
+        """A stand-in for `next_month_forecast` that takes no fitting: every series repeats its last change."""
+        repeated = self.kept("panel").select(*panel.SERIES_MONTH, F.col("y").alias(baselines.NAIVE))
+        origins, base = self.origins(ERROR_ORIGINS), panel.last_months(self.panel, "y", 1)
+        return self._forecast(repeated, baselines.NAIVE, origins, base)
+
+    def _forecast(self, predictions: DataFrame, model: str, origins: Sequence[date], base: Sequence[date]) -> DataFrame:
         current = self.panel.where(F.col("ref_month").isin(*base) & F.col("y").isNotNull())
-        errors = evaluation.typical_error(self._scored(self.panel, origins, predictions, BOOSTED), [BOOSTED], current)
+        errors = evaluation.typical_error(self._scored(self.panel, origins, predictions), [model], current)
         return (
             current.join(predictions, list(panel.SERIES_MONTH))
             .join(errors, "item_code")
-            .withColumnRenamed("ref_month", "base_month")
+            .withColumnsRenamed({"ref_month": "base_month", model: "predicted_pct"})
             .select(*panel.SERIES, "base_month", "target_month", "predicted_pct", "typical_error_pct")
         )
 
-    def _predict(self, rows: DataFrame, origins: Sequence[date], features: Sequence[str]) -> DataFrame:
-        return materialize(walk_forward(rows, origins, features, self.trees), "predictions")
+    def _predict(self, rows: DataFrame, origins: Sequence[date], variants: Variants) -> DataFrame:
+        return materialize(walk_forward_variants(rows, origins, variants, self.trees), "predictions")
 
     @staticmethod
-    def _scored(rows: DataFrame, origins: Sequence[date], predictions: DataFrame, name: str) -> DataFrame:
+    def _scored(rows: DataFrame, origins: Sequence[date], predictions: DataFrame) -> DataFrame:
         scored = baselines.backtest_rows(rows.join(predictions, list(panel.SERIES_MONTH)), origins)
-        return scored.select(*baselines.BACKTEST_ROW, F.col("predicted_pct").alias(name), "actual_pct")
+        return scored.select(*baselines.BACKTEST_ROW, *predictions.drop(*panel.SERIES_MONTH).columns, "actual_pct")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from priceflow.forecast import baselines, evaluation, jobs, panel, pricing
 from priceflow.forecast.baselines import BASELINES
-from priceflow.forecast.forecaster import ERROR_ORIGINS, Forecaster
+from priceflow.forecast.forecaster import ERROR_ORIGINS, FEATURES, Forecaster
 from priceflow.loads.wholesale import merge_price_lists
 from priceflow.runtime import materialize, spread
 from priceflow.settings import DEMO, Settings
@@ -47,7 +47,7 @@ def boosted_backtest(
 ) -> DataFrame:
     """Publish what the boosted model would have predicted in each of the last 36 months."""
     forecaster = open_forecaster(spark, data_dir, settings)
-    backtest = forecaster.boosted_backtest(forecaster.model_panel, forecaster.origins(), name="predicted_pct")
+    backtest = forecaster.boosted_backtest(forecaster.model_panel, forecaster.origins(), {"predicted_pct": FEATURES})
     return publish_table(backtest, "boosted_backtest", output_dir)
 
 
@@ -91,6 +91,14 @@ def evaluate_model_choice(
     return jobs.compare_model_choice(forecaster, output_path(spark, output_dir, "choice_study"))
 
 
+def evaluate_production_model(
+    spark: SparkSession, data_dir: str, settings: Settings = DEMO, output_dir: str | None = None
+) -> DataFrame:
+    """Find out in which groups, items and regions the boosted model beats the baselines."""
+    forecaster = open_forecaster(spark, data_dir, settings)
+    return jobs.score_production_model(forecaster, output_path(spark, output_dir, "production_study"))
+
+
 def next_month_forecast(
     spark: SparkSession, data_dir: str, settings: Settings = DEMO, output_dir: str | None = None
 ) -> DataFrame:

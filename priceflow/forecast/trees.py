@@ -1,15 +1,162 @@
-"""The settings of the gradient-boosted regression trees."""
+"""Regression trees over binned features: the sums that tasks take, and the splits chosen from their total.
 
+The bins of all features are numbered in one row. A tree is stored as the set of leaves that a row in each bin
+can still `reach`, as a bit mask. The masks of a row's bins have exactly its leaf in common, so many trees are
+applied with one lookup per feature (Lucchese et al., 2015).
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+
+MAX_DEPTH = 6
+# Growing trees share one sweep over the rows while their nodes have at most 2**6 combinations.
+_SHARED_LEVELS = 6
+
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Squared-error boosting. Nothing is sampled, so only MLlib's choice of bins uses the seed."""
+    """Squared-error boosting. Nothing is sampled or drawn, so every seed would give the same model.
+
+    A number has at most `bins` ranges and a label `categories` values of its own; rarer labels count as missing.
+    With `overlap`, a tree's root is chosen while the trees before it still grow, so that a pass over the rows
+    finishes a tree instead of a level. Its last splits and its leaf values always see all earlier trees.
+    """
 
     trees: int = 300
     depth: int = 4
     learning_rate: float = 0.05
-    seed: int = 42
     bins: int = 64
+    categories: int = 1024
     min_leaf_rows: int = 20
+    leaf_penalty: float = 1.0
+    overlap: bool = True
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.depth <= MAX_DEPTH or self.leaf_penalty <= 0:
+            raise ValueError(f"depth must be from 1 to {MAX_DEPTH}, and leaf_penalty positive")
+
+    def passes(self) -> Iterator[dict[int, int]]:
+        """For each pass over the rows, the trees that grow in it and the level at which each splits."""
+        stride = 1 if self.overlap else self.depth
+        for step in range((self.trees - 1) * stride + self.depth if self.trees else 0):
+            started = range(max(0, (step - self.depth) // stride + 1), min(self.trees, step // stride + 1))
+            yield {tree: step - tree * stride for tree in started}
+
+
+def first_leaves(bins: np.ndarray, starts: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """For each tree and row, the leftmost leaf that the row can reach: in a finished tree, the only one."""
+    reachable = reach.take(bins[0], axis=0)
+    for start, column in zip(starts[1:], bins[1:]):
+        reachable &= reach[start:].take(column, axis=0)
+    return np.bitwise_count(~reachable & (reachable - 1)).T
+
+
+def add_leaves(totals: np.ndarray, leaves: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Add one tree after another, so that a row's rounding never depends on the rows beside it."""
+    for leaf, leaf_values in zip(leaves, values):
+        totals = totals + leaf_values.take(leaf)
+    return totals
+
+
+def node_histograms(
+    bins: np.ndarray, starts: np.ndarray, residuals: np.ndarray, nodes: Sequence[np.ndarray], levels: Sequence[int]
+) -> np.ndarray:
+    """The sum of residuals and the number of rows, per node of the growing trees and per bin.
+
+    Residuals are whole numbers small enough for floating point to add exactly.
+    """
+    shared = int(np.searchsorted(np.cumsum(levels), _SHARED_LEVELS, "right"))
+    cells = np.arange(2 ** sum(levels[:shared]))
+    cell, shift, members = np.zeros(len(residuals), np.intp), 0, []
+    for node, level in zip(nodes[:shared], levels):
+        cell += node << shift
+        members.append((cells >> shift) % 2**level == np.arange(2**level)[:, None])
+        shift += level
+
+    joint = np.empty((2, starts[-1] * len(cells)))
+    for start, end, column in zip(starts * len(cells), starts[1:] * len(cells), bins):
+        slot = column * len(cells)
+        slot += cell
+        joint[0, start:end] = np.bincount(slot, residuals, end - start)
+        joint[1, start:end] = np.bincount(slot, None, end - start)
+    found = np.concatenate(members, dtype=float) @ joint.reshape(2, -1, len(cells)).mT
+    if shared == len(levels):
+        return found
+    return np.concatenate([found, node_histograms(bins, starts, residuals, nodes[shared:], levels[shared:])], axis=1)
+
+
+class GrowingForest:
+    """One model's trees. Each feature's bins begin at its entry of `starts`, with the one for missing values."""
+
+    def __init__(self, starts: np.ndarray, numbers: int, settings: TreeSettings):
+        leaves = 2**settings.depth
+        self.reach = np.full((starts[-1], settings.trees), 2**leaves - 1, np.min_scalar_type(2**leaves - 1))
+        self.values = np.zeros((settings.trees, leaves))
+        self._settings = settings
+
+        # A split sends a prefix of some scan left. A number is scanned with its missing values first, then last.
+        spans = [np.arange(start, end) for start, end in zip(starts, starts[1:])]
+        scans = spans + [np.roll(span, -1) for span in spans[:numbers]]
+        self._order = np.concatenate(scans)
+        self._scan = np.repeat(np.arange(len(scans)), [len(scan) for scan in scans])
+        self._labels = [slice(start, end) for start, end in zip(starts[numbers:], starts[numbers + 1 :])]
+        self._is_unordered = np.isin(self._order, starts) | (self._order >= starts[numbers])
+
+    def split(self, levels: Mapping[int, int], sums: np.ndarray, counts: np.ndarray, unit: float) -> None:
+        """Split every node of the growing trees, given its histogram; `unit` is what a residual of 1 stands for."""
+        settings = self._settings
+        order = self._scan_order(sums, counts)
+        flat = order + np.arange(len(order))[:, None] * sums.shape[1]
+        rows_in_bin = counts.take(flat)
+        (left_sum, right_sum), (left_rows, right_rows) = self._sides(sums.take(flat)), self._sides(rows_in_bin)
+        merit = self._merit(left_sum, left_rows) + self._merit(right_sum, right_rows)
+        merit *= np.minimum(left_rows, right_rows) >= max(settings.min_leaf_rows, 1)
+
+        # A node that no split improves sends a whole scan, and so all of its rows, left.
+        improves = merit.max(axis=1) > self._merit(left_sum[:, -1], left_rows[:, -1])
+        cut = np.where(improves, merit.argmax(axis=1), len(self._scan) - 1)
+        chosen = np.arange(len(cut)), cut
+        side_sums, side_rows = (
+            np.column_stack([left[chosen], right[chosen]])
+            for left, right in ((left_sum, right_sum), (left_rows, right_rows))
+        )
+        steps = settings.learning_rate * unit * side_sums / (side_rows + settings.leaf_penalty)
+
+        node, place = np.nonzero(self._scan == self._scan[cut, None])
+        # Labels and missing values that the node has never seen follow most of its rows.
+        is_unseen = self._is_unordered[place] & (rows_in_bin[node, place] == 0)
+        goes_left = np.where(is_unseen, side_rows[node, 0] >= side_rows[node, 1], place <= cut[node])
+        trees, sides = self._leaves_below(levels)
+        np.bitwise_and.at(self.reach, (order[node, place], trees[node]), ~sides[node, goes_left.astype(int)])
+        oldest, level = next(iter(levels.items()))
+        if level == settings.depth - 1:
+            self.values[oldest] = steps[trees == oldest].ravel()
+
+    def _scan_order(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Each node's scans. Labels are lined up by mean residual, so that alike ones stay together (Fisher, 1958)."""
+        order = np.tile(self._order, (len(sums), 1))
+        for span in self._labels:
+            means = sums[:, span] / np.maximum(counts[:, span], 1)
+            order[:, span] = span.start + np.argsort(means, axis=1, kind="stable")
+        return order
+
+    def _sides(self, scanned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The totals left and right of every cut. Each scan adds up to the whole node."""
+        running = scanned.cumsum(axis=1, dtype=np.int64)
+        whole = running[:, np.searchsorted(self._scan, 1) - 1, None]
+        left = running - self._scan * whole
+        return left.astype(float), (whole - left).astype(float)
+
+    def _merit(self, total: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return total**2 / (rows + self._settings.leaf_penalty)
+
+    def _leaves_below(self, levels: Mapping[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        """For each node that splits: its tree, and the masks of the leaves on its left and on its right."""
+        trees, sides = [], []
+        for tree, level in levels.items():
+            width = 2 ** (self._settings.depth - level - 1)
+            trees += [tree] * 2**level
+            sides += [(2**width - 1) << child * width for child in range(2 ** (level + 1))]
+        return np.array(trees), np.array(sides, self.reach.dtype).reshape(-1, 2)

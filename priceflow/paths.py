@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 
@@ -55,3 +56,10 @@ class ScratchFolder(SharedPath):
     def discard(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+
+def discard_checkpoint(spark: SparkSession, state: RDD) -> None:
+    """Remove the folder that checkpointing an RDD of this application has made, if it came to that."""
+    if location := state.getCheckpointFile():
+        folder = SharedPath(spark, location)
+        folder._files.delete(folder._path, True)

@@ -81,7 +81,7 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach, kept until the application ends."""
-    folder = ScratchFolder(spark, _scratch_root(spark), label)
+    folder = ScratchFolder(spark, scratch_root(spark), label)
     if (made := _made_in_step.get(None)) is not None:
         made.append(folder)
     return folder.location
@@ -99,7 +99,8 @@ def short_lived_scratch() -> Iterator[None]:
         _made_in_step.reset(token)
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def scratch_root(spark: SparkSession) -> str:
+    """The folder that the cluster shares for checkpoints; a local session without one gets a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not root:
@@ -107,7 +108,7 @@ def _scratch_root(spark: SparkSession) -> str:
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="priceflow-")
     if not context.getCheckpointDir():
-        # MLlib cuts the lineage of its iterations only if the context knows the folder too.
+        # An RDD can only be checkpointed if the context knows the folder too.
         context.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -1,12 +1,11 @@
 import math
 from collections import defaultdict
 from decimal import Decimal
+from operator import itemgetter
 from random import Random
 from statistics import mean
 
 import pytest
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from priceflow.definitions import expand, sql_definition
@@ -123,7 +122,6 @@ def test_boosting_learns_from_the_past_only(frame):
 
 
 def test_a_fit_across_the_cluster_does_not_depend_on_the_partitioning(frame):
-    """There are enough rows for MLlib to choose its bins from a sample."""
     random = Random(4)
     cells = [(step, number, random.gauss(0, 1)) for step in range(301) for number in range(100)]
     panel = frame(PANEL, [panel_row(f"11{number}", step, y, 2 * y + number % 3) for step, number, y in cells])
@@ -139,20 +137,6 @@ def test_the_first_origin_has_a_prediction_without_any_training_row(frame):
     assert column_of(found, "predicted_pct") == [0.0]
 
 
-def test_a_small_panel_is_fitted_by_mllib_at_every_origin(frame):
-    panel = frame(PANEL, [panel_row("11", step, float(step % 4), float(step % 4) ** 2) for step in range(100)])
-    origins = [shift_month(START, step) for step in (50, 99)]
-    found = walk_forward(panel, origins, ["y"], TreeSettings(trees=3)).orderBy("ref_month")
-
-    rows = VectorAssembler(inputCols=["y"], outputCol="features").transform(panel)
-    learner = GBTRegressor(labelCol="target", maxIter=3, maxDepth=4, stepSize=0.05, minInstancesPerNode=20)
-    expected = []
-    for origin in origins:
-        model = learner.fit(rows.where(F.col("ref_month") < origin))
-        expected += column_of(model.transform(rows.where(F.col("ref_month") == origin)).drop("features"), "prediction")
-    assert column_of(found, "predicted_pct") == pytest.approx(expected)
-
-
 @pytest.mark.parametrize("items", [1, 3])
 def test_one_training_row_per_item_is_enough(frame, items):
     rows = [panel_row(f"11{number}", step, 1.0, 2.0) for step in (0, 1) for number in range(items + step)]
@@ -268,3 +252,40 @@ def test_learned_models_gain_on_held_out_months(spark, tiny_dir, tmp_path, study
     assert len(scores) == models and len({row["row_count"] for row in scores.values()}) == 1
     assert all(scores[name]["gain"] > 0 and scores[name]["rmse"] >= scores[name]["mae"] for name in learned)
     assert not read_published(spark, tmp_path / published[0], published[1]).isEmpty()
+    if study is queries.evaluate_model_choice:
+        by_scope = records(read_published(spark, tmp_path / "choice_study", "scope_scores"))
+        assert_same_rows(
+            [row for row in by_scope if row["model_name"] != "boosted"], baseline_scores(tiny_dir, "'group', 'region'")
+        )
+
+
+def baseline_scores(folder, scopes):
+    """The level models predict wherever the trend models do here, so leaving them out changes no other score."""
+    wanted = f"from forecast_metrics where scope in ({scopes}) and model_name not like '%_level'"
+    return query_arrow(open_duckdb(folder), expand(wanted))
+
+
+def test_every_scope_has_one_best_model_and_adds_up_to_the_whole(spark, tiny_dir, tmp_path):
+    scores = records(queries.evaluate_production_model(spark, tiny_dir, output_dir=str(tmp_path)))
+    by_key = defaultdict(list)
+    for row in scores:
+        by_key[row["scope"], row["scope_key"]].append(row)
+    for rivals in by_key.values():
+        assert [row.pop("is_best") for row in sorted(rivals, key=itemgetter("mae", "model_name"))] == [1, 0, 0, 0, 0]
+    simple = [row for row in scores if row["model_name"] != "boosted"]
+    assert_same_rows(simple, baseline_scores(tiny_dir, "'all', 'group', 'item', 'region'"))
+
+    boosted = [row for row in scores if row["model_name"] == "boosted"]
+    (whole,) = [row for row in boosted if row["scope"] == "all"]
+    assert whole["gain"] > 0
+    for scope in ("group", "item", "region"):
+        missed = sum(row["mae"] * row["row_count"] for row in boosted if row["scope"] == scope)
+        assert missed == pytest.approx(whole["mae"] * whole["row_count"])
+    assert read_published(spark, tmp_path / "production_study", "predictions").count() >= 5 * whole["row_count"]
+
+
+def test_a_tie_for_the_best_model_goes_by_name_and_a_perfect_naive_leaves_no_gain(frame):
+    rows = [scored("11", 0, 1.0, 1.0, 1.0), scored("11", 2, 1.0, 1.0, None), scored("21", 0, 1.0, 5.0, 2.0)]
+    scores = evaluation.mark_best(evaluation.forecast_metrics(frame(BACKTEST, rows), ["trend", "naive"], ["item"]))
+    shown = scores.orderBy("scope_key", "model_name").select("row_count", "gain", "is_best")
+    assert [tuple(row) for row in shown.collect()] == [(1, None, True), (1, None, False), (1, 0, False), (1, 0.75, True)]
