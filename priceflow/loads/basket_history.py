@@ -19,14 +19,15 @@ def sync_basket_history(store: Store) -> DataFrame:
     therefore never merged twice, where it would look like a return to an earlier name.
     """
     files = store.basket_history
-    responses, history = store.inputs.responses("basket"), None
-    if loads := files.loads():
-        responses = responses.join(files.read("merged"), "response_id", "left_anti")
-        history = files.read("history", loads[-1:])
+    responses, history, done = store.inputs.responses("basket"), None, None
+    if (stored := files.latest()).in_use:
+        history, done = files.read("history", stored), files.read("merged", stored)
+        responses = responses.join(done, "response_id", "left_anti")
 
     decoded = materialize(decode_feed(store.inputs, "basket", responses), "baskets")
     snapshots = latest_version(accepted_rows(decoded), ["response_id", *CATEGORY], ["position"])
     merged = scd2_merge_snapshots(history, snapshots, CATEGORY, ["category_name", "parent_code"], ARRIVAL)
-    draft = files.stage({"history": merged, "merged": decoded.select("response_id", "reason")})
+    judged = decoded.select("response_id", "reason")
+    draft = files.stage({"history": merged, "merged": judged if done is None else done.union(judged)})
     files.commit(draft)
     return draft.tables["history"]

@@ -1,14 +1,15 @@
 """The tables that loads write, and how each is keyed."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from priceflow.operators.versions import first_version
-from priceflow.sinks.append import AppendTable
-from priceflow.sinks.keyed import KeyedTable
+from priceflow.sinks.append import MAX_FOLDERS, AppendTable
+from priceflow.sinks.keyed import KeyedTable, by_hash, by_month
 from priceflow.sinks.table_set import TableSet
-from priceflow.sources.change_log import CHANGE_KEY
+from priceflow.sources.change_log import CHANGE_KEY, RECORD
 from priceflow.sources.feeds import COMMODITY_QUOTES, PRICE_INDEX, SERIES_FEEDS, VersionedFeed
 from priceflow.sources.inputs import Inputs
 from priceflow.sources.responses import ARRIVAL, DELIVERY
@@ -18,12 +19,28 @@ BODY_KEY = ("feed", "body_hash")
 CATEGORY_KEY = ("source_id", "category_id", "category_code", "category_name", "parent_code")
 STATION_DAY_KEY = ("station_id", "obs_date", *DAILY_MEASURES)
 
+# Into how many partitions a new table is hashed whose keys have no order; by default, one per core.
+BUCKETS = "spark.priceflow.buckets"
+
+
+def observation_table(
+    spark: SparkSession, folder: str, opening: DataFrame | None = None, max_folders: int = MAX_FOLDERS
+) -> AppendTable:
+    """The price-index observations in a store's folder: each source in files of its own, sorted by month."""
+    path = f"{folder}/{PRICE_INDEX.table}"
+    return AppendTable(spark, path, PRICE_INDEX.key, ["source_id", "ref_month"], ["source_id"], opening, max_folders)
+
 
 def change_log_table(spark: SparkSession, folder: str) -> AppendTable:
     """The shops' captured changes in a store's folder."""
     return AppendTable(spark, f"{folder}/shop_changes", CHANGE_KEY, prune_by=["lsn"])
 
 
+def erased_records_table(spark: SparkSession, folder: str) -> AppendTable:
+    """The ids of the records that were erased from that log and must stay out of it."""
+    return AppendTable(spark, f"{folder}/erased_records", RECORD)
+
+
 class Store:
     """A folder of landed tables.
 
@@ -40,6 +57,10 @@ class Store:
         self.folder = str(folder)
         self._keep_returns = keep_returns
 
+    def fed_with(self, responses: DataFrame) -> "Store":
+        """The same store, for loads that are to read these responses instead of the input folder's."""
+        return Store(replace(self.inputs, given={"source_responses": responses}), self.folder, self._keep_returns)
+
     def table(self, name: str) -> DataFrame:
         """A landed table by name; lookups that no load writes come from the input folder."""
         if name in SERIES_FEEDS:
@@ -64,8 +85,11 @@ class Store:
 
     @property
     def index_observations(self) -> AppendTable:
-        by_month = ["source_id", "ref_month"]
-        return self._continue("index_observations", PRICE_INDEX.key, prune_by=by_month, partition_by=by_month)
+        return observation_table(self.spark, self.folder, self._opening("index_observations"))
+
+    @property
+    def inflation_monthly(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/inflation_monthly", by_month("ref_month"))
 
     @property
     def basket_categories(self) -> AppendTable:
@@ -79,11 +103,11 @@ class Store:
 
     @property
     def commodity_quotes(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{COMMODITY_QUOTES}", ["symbol"])
+        return self._hashed(COMMODITY_QUOTES, "symbol")
 
     @property
     def stations(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/stations", ["station_id"])
+        return self._hashed("stations", "station_id")
 
     @property
     def station_versions(self) -> AppendTable:
@@ -91,8 +115,8 @@ class Store:
 
     @property
     def daily_readings(self) -> KeyedTable:
-        """Bucketed by day, because a delivery brings a few recent days of many stations."""
-        return KeyedTable(self.spark, f"{self.folder}/daily_readings", ["obs_date"])
+        """Partitioned by month, because a delivery brings a few recent days of many stations."""
+        return KeyedTable(self.spark, f"{self.folder}/daily_readings", by_month("obs_date"))
 
     @property
     def bodies(self) -> AppendTable:
@@ -139,4 +163,11 @@ class Store:
         return AppendTable(self.spark, f"{self.folder}/{name}", key, **layout)
 
     def _continue(self, name: str, key: Sequence[str], **layout) -> AppendTable:
-        return self._append(name, key, opening=self.inputs.table(name) if self.inputs.has(name) else None, **layout)
+        return self._append(name, key, opening=self._opening(name), **layout)
+
+    def _opening(self, name: str) -> DataFrame | None:
+        return self.inputs.table(name) if self.inputs.has(name) else None
+
+    def _hashed(self, name: str, key: str) -> KeyedTable:
+        parts = int(self.spark.conf.get(BUCKETS, None) or self.spark.sparkContext.defaultParallelism)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", by_hash(key, parts))

@@ -1,12 +1,20 @@
-"""Keeping the stored monthly inflation table current by recomputing only the series that changed."""
+"""Keeping the stored monthly inflation table current at the cost of the months that changed.
+
+The table is partitioned by month. Observations are read only for the months in which something arrived. A changed
+month also moves the compounded rate of the eleven after it, and those are recomputed from the table's own rows.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from priceflow.functions.dates import months_through
 from priceflow.loads.feeds import load_basket_metadata, load_price_index
 from priceflow.loads.store import Store
-from priceflow.plans.inflation import SERIES, current_codes, inflation_monthly, resolve_codes
+from priceflow.plans import inflation
+from priceflow.plans.inflation import SERIES, SERIES_MONTH, current_codes, resolve_codes
 from priceflow.runtime import materialize, run_together
-from priceflow.sinks.keyed import KeyedTable
+
+_REACH_MONTHS = 11
 
 
 def refresh_inflation(store: Store) -> DataFrame:
@@ -22,30 +30,45 @@ def update_monthly_table(store: Store) -> DataFrame:
     The table remembers which loads it reflects. What was appended before a stop is therefore merged
     by the next run, although that run appends nothing itself.
     """
-    table = KeyedTable(store.spark, f"{store.folder}/inflation_monthly", SERIES)
+    table = store.inflation_monthly
     sources = {"observations": store.index_observations, "categories": store.basket_categories}
-    loads = {name: source.loads() for name, source in sources.items()}
+    loads = {name: source.last_load() for name, source in sources.items()}
     merged = table.progress()
     if merged == loads:
         return table.read()
 
     observations, categories = (source.read(loads[name]) for name, source in sources.items())
     coded = resolve_codes(observations, categories)
-    touched = coded.select(*SERIES)
-    if merged is not None:
-        touched = _recoded_series(observations, store.basket_categories.read(merged["categories"]), categories)
-        if unmerged := [load for load in loads["observations"] if load not in merged["observations"]]:
-            revised = resolve_codes(store.index_observations.appended(unmerged), categories)
-            touched = touched.unionByName(revised.select(*SERIES))
-        touched = materialize(touched.dropna().distinct(), "touched-series")
-        coded = coded.join(touched, list(SERIES), "left_semi")
-    table.replace_groups(inflation_monthly(coded), touched, progress=loads)
+    if merged is None:
+        table.replace_groups(inflation.inflation_monthly(coded), coded.select(*SERIES_MONTH), progress=loads)
+        return table.read()
+
+    touched = _recoded_months(observations, store.basket_categories.read(merged["categories"]), categories)
+    if loads["observations"] > merged["observations"]:
+        arrived = store.index_observations.appended(merged["observations"], loads["observations"])
+        touched = touched.unionByName(resolve_codes(arrived, categories).select(*SERIES_MONTH))
+    touched = materialize(touched.dropna().distinct(), "touched-months")
+    months = [month for (month,) in touched.select("ref_month").distinct().collect()]
+    revised = coded.where(F.col("ref_month").isin(months)).join(touched, list(SERIES_MONTH), "left_semi")
+
+    around = table.read_near(_widened(touched.select("ref_month").distinct(), before=_REACH_MONTHS))
+    unchanged = around.join(touched, list(SERIES), "left_semi").join(touched, list(SERIES_MONTH), "left_anti")
+    spliced = inflation.splice_sources(revised).unionByName(inflation.as_spliced(unchanged))
+    affected = materialize(_widened(touched), "affected-months")
+    rows = inflation.with_yearly_rate(spliced).join(affected, list(SERIES_MONTH), "left_semi")
+    table.replace_groups(rows, affected, progress=loads)
     return table.read()
 
 
-def _recoded_series(observations: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The series that lose or gain observations because a category id now has another code."""
+def _widened(months: DataFrame, before: int = 0) -> DataFrame:
+    """The rows once for each month whose compounded rate they enter, and for some months before."""
+    reached = months_through(F.add_months("ref_month", -before), F.add_months("ref_month", _REACH_MONTHS))
+    return months.withColumn("ref_month", F.explode(reached)).distinct()
+
+
+def _recoded_months(observations: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The months of series that lose or gain observations because a category id now has another code."""
     recoded = materialize(current_codes(after).subtract(current_codes(before)), "recoded")
-    moved = observations.join(recoded, ["source_id", "category_id"], "left_semi")
-    places = moved.select("source_id", "category_id", "region_id").distinct()
-    return resolve_codes(places, before).unionByName(resolve_codes(places, after)).select(*SERIES)
+    places = observations.select("source_id", "category_id", "region_id", "ref_month")
+    moved = places.limit(0) if recoded.isEmpty() else places.join(recoded, ["source_id", "category_id"], "left_semi")
+    return resolve_codes(moved, before).unionByName(resolve_codes(moved, after)).select(*SERIES_MONTH)

@@ -1,6 +1,6 @@
 """From stored price-index values to monthly inflation, the basket dimension and the central fact."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,6 +38,17 @@ FACT_COLUMNS = (
     *("lag_1_pct", "lag_2_pct", "lag_3_pct"),
 )
 
+# The order of the fact's files, and of the months' rows within them.
+FACT_ORDER = ("category_code", "region_id", "index_name")
+
+YEARLY_RATE = (
+    "coalesce(published_12m_pct, computed_12m_pct) as rate_12m_pct",
+    """case when published_12m_pct is not null then 'published'
+            when computed_12m_pct is not null then 'computed' end as rate_origin""",
+)
+_SPLICED = (*SERIES_MONTH, "source_id", "change_pct", "ytd_pct", "weight_pct", "index_level")
+_COVERED = (*CATEGORY, "source_id")
+
 FIRST_CALENDAR_MONTH = date(1979, 1, 1)
 UNLISTED_HEADLINE = {"category_name": "General index", "category_level": "headline", "version_no": 1}
 
@@ -79,83 +90,101 @@ def splice_sources(coded: DataFrame, measures: Sequence[str] | None = None) -> D
     Changes come from a basket source if there is one, and from the long headline series otherwise.
     Naming `measures` reads only their variables, and so gives only the months that have one of them.
     """
-    wanted = {name: MEASURE_VARIABLES[name] for name in measures or MEASURE_VARIABLES}
-    variables = {variable for ids in (wanted if measures else SOURCE_VARIABLES).values() for variable in ids}
-    source, variable = F.col("source_id"), F.col("variable_id")
-
-    known = coded.where(source.isin(*SOURCE_VARIABLES) & variable.isin(*sorted(variables)))
     values = (
-        colocate(known.where("category_code is not null"), SERIES)
+        colocate(spliceable(coded, measures), SERIES)
         .groupBy("region_id", "category_id", "ref_month", "variable_id", "source_id", *CATEGORY)
         .agg(F.max_by(F.col("obs_value").cast("double"), F.struct(*ARRIVAL)).alias("value"))
         .where("value is not null")
     )
+    return values.groupBy(*SERIES_MONTH).agg(*named(spliced_figures(measures or MEASURE_VARIABLES)))
+
+
+def spliceable(coded: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
+    """The observations of known sources, categories and variables or, given measures, of their variables."""
+    listed = [MEASURE_VARIABLES[name] for name in measures] if measures else SOURCE_VARIABLES.values()
+    variables = sorted({variable for ids in listed for variable in ids})
+    known = coded.where(F.col("source_id").isin(*SOURCE_VARIABLES) & F.col("variable_id").isin(*variables))
+    return known.where("category_code is not null")
+
+
+def spliced_figures(measures: Iterable[str]) -> dict[str, Column]:
+    """Aggregates over the `value` of a series' cells in one month: their `source_id`, and each measure."""
+    source = F.col("source_id")
     from_basket = source != LONG_SERIES_SOURCE
 
     def measure(name: str) -> Column:
-        value = F.when(variable.isin(*wanted[name]), F.col("value"))
+        value = F.when(F.col("variable_id").isin(*MEASURE_VARIABLES[name]), F.col("value"))
         if name in ("weight_pct", "index_level"):
             return F.max(value)
         return F.coalesce(F.max(F.when(from_basket, value)), F.max(value))
 
     origin = F.coalesce(F.min(F.when(from_basket, source)), F.lit(LONG_SERIES_SOURCE))
-    figures = {"source_id": origin, **{name: measure(name) for name in wanted}}
-    return values.groupBy(*SERIES_MONTH).agg(*named(figures))
+    return {"source_id": origin, **{name: measure(name) for name in measures}}
 
 
 def inflation_monthly(coded: DataFrame) -> DataFrame:
     """The spliced series with a 12-month rate: the published one, else twelve changes compounded."""
-    computed = MonthlySeries(*SERIES).rolling_compound("change_pct")
-    return (
-        splice_sources(coded)
-        .withColumn("computed_12m_pct", computed)
-        .selectExpr(
-            *SERIES_MONTH,
-            *("source_id", "change_pct", "ytd_pct", "weight_pct", "index_level", "computed_12m_pct"),
-            "coalesce(published_12m_pct, computed_12m_pct) as rate_12m_pct",
-            """case when published_12m_pct is not null then 'published'
-                    when computed_12m_pct is not null then 'computed' end as rate_origin""",
-        )
-    )
+    return with_yearly_rate(splice_sources(coded))
 
 
-def basket_dimension(monthly: DataFrame, categories: DataFrame, time_zone: str) -> DataFrame:
+def with_yearly_rate(spliced: DataFrame) -> DataFrame:
+    computed = spliced.withColumn("computed_12m_pct", MonthlySeries(*SERIES).rolling_compound("change_pct"))
+    return computed.selectExpr(*_SPLICED, "computed_12m_pct", *YEARLY_RATE)
+
+
+def as_spliced(monthly: DataFrame) -> DataFrame:
+    """Monthly rows as they were before `with_yearly_rate`, which is all that they hold of their own month."""
+    return monthly.selectExpr(*_SPLICED, "if(rate_origin = 'published', rate_12m_pct, null) as published_12m_pct")
+
+
+def source_coverage(monthly: DataFrame) -> DataFrame:
+    """The first and last month in which each source supplies each category, in any region."""
+    covered = monthly.groupBy(*_COVERED)
+    return covered.agg(F.min("ref_month").alias("first_month"), F.max("ref_month").alias("last_month"))
+
+
+def basket_versions(coverage: DataFrame, categories: DataFrame, time_zone: str) -> DataFrame:
     """Each category's versions per source, valid in the months for which that source has data.
 
-    A rename takes effect in the local month in which it was first seen. A version that reaches the
-    index's last month is open, and each carries its first and last national weight.
+    A rename takes effect in the local month in which it was first seen. `index_end` is the index's last month.
     """
-    covered = [*CATEGORY, "source_id"]
-    coverage = (
-        monthly.groupBy(*covered)
-        .agg(F.min("ref_month").alias("first_month"), F.max("ref_month").alias("last_month"))
-        .withColumn("index_end", F.max("last_month").over(Window.partitionBy("index_name")))
-    )
     numbered = number_versions(
         categories, ["source_id", "category_code"], ["ingested_at", "category_name", "category_id", "parent_code"]
     )
-    listed = coverage.join(numbered, ["source_id", "category_code"], "left").fillna(UNLISTED_HEADLINE)
-    versions = scd2_from_coverage(listed.withColumn("seen_month", local_month("ingested_at", time_zone)), covered)
+    listed = (
+        coverage.withColumn("index_end", F.max("last_month").over(Window.partitionBy("index_name")))
+        .join(numbered, ["source_id", "category_code"], "left")
+        .fillna(UNLISTED_HEADLINE)
+    )
+    versions = scd2_from_coverage(listed.withColumn("seen_month", local_month("ingested_at", time_zone)), _COVERED)
+    return versions.withColumns(
+        {"version_id": F.concat_ws("-", *_COVERED, "version_no"), "category_name": trimmed("category_name")}
+    )
+
 
+def basket_dimension(monthly: DataFrame, categories: DataFrame, time_zone: str) -> DataFrame:
+    """The basket's versions with their first and last national weight. One that reaches the index's end is open."""
+    versions = basket_versions(source_coverage(monthly), categories, time_zone)
     weights = (
         monthly.where(F.col("region_id") == NATIONAL)
         .groupBy(*CATEGORY)
         .agg(F.map_from_entries(F.collect_list(F.struct("ref_month", "weight_pct"))).alias("weights"))
     )
-    return versions.join(weights, list(CATEGORY), "left").select(
-        F.concat_ws("-", *covered, "version_no").alias("version_id"),
-        *covered,
-        "version_no",
-        trimmed("category_name").alias("category_name"),
-        "parent_code",
-        "category_level",
-        "valid_from",
-        F.expr("if(valid_to > index_end, null, valid_to) as valid_to"),
-        F.expr("try_element_at(weights, valid_from) as first_weight_pct"),
-        F.expr("try_element_at(weights, add_months(valid_to, -1)) as last_weight_pct"),
+    return versions.join(weights, list(CATEGORY), "left").selectExpr(
+        *("version_id", *_COVERED, "version_no", "category_name", "parent_code", "category_level", "valid_from"),
+        "if(valid_to > index_end, null, valid_to) as valid_to",
+        "try_element_at(weights, valid_from) as first_weight_pct",
+        "try_element_at(weights, add_months(valid_to, -1)) as last_weight_pct",
     )
 
 
+def named_month(coded: DataFrame, versions: DataFrame, month: date | None) -> DataFrame:
+    """One month's inflation with its names and levels. Only the year that ends with it is read."""
+    last = F.lit(month).cast("date")
+    year = inflation_monthly(coded.where(F.col("ref_month").between(F.add_months(last, -11), last)))
+    return with_basket_version(year.where(F.col("ref_month") == last), versions)
+
+
 def with_basket_version(monthly: DataFrame, basket: DataFrame) -> DataFrame:
     """Add the id, level and name that each row's category had in its month."""
     versions = basket.select(*CATEGORY, "valid_from", "valid_to", "version_id", "category_level", "category_name")
@@ -163,14 +192,19 @@ def with_basket_version(monthly: DataFrame, basket: DataFrame) -> DataFrame:
 
 
 def inflation_fact(monthly: DataFrame, basket: DataFrame) -> DataFrame:
-    """Monthly inflation with full-window statistics, lags and the basket version of the time."""
-    series = MonthlySeries(*SERIES)
+    """Monthly inflation with full-window statistics, lags and the basket version of the time.
+
+    The windows' one shuffle is by ranges of `FACT_ORDER`. The written files are thus sorted at no extra cost, and
+    Parquet statistics lead a reader of one series, or one category, past nearly all of them.
+    """
+    series = MonthlySeries(*FACT_ORDER)
     history = {
         **{f"mean_{months}m_pct": series.rolling_mean("change_pct", months) for months in (3, 6, 12)},
         "stddev_12m_pct": series.rolling_stddev("change_pct", 12),
         **{f"lag_{months}_pct": series.calendar_lag("change_pct", months) for months in (1, 2, 3)},
     }
-    return with_basket_version(monthly.withColumns(history), basket).select(*FACT_COLUMNS)
+    ranged = with_basket_version(monthly, basket).repartitionByRange(*FACT_ORDER)
+    return ranged.withColumns(history).select(*FACT_COLUMNS).sortWithinPartitions(*FACT_ORDER)
 
 
 def national_headline(monthly: DataFrame) -> DataFrame:

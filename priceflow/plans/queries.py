@@ -32,7 +32,7 @@ def inflation_monthly(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def refresh_inflation_increment(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
-    """Store monthly inflation, load the fetched responses, and recompute only the series they touch."""
+    """Store monthly inflation, load the fetched responses, and recompute only the months they touch."""
     store = new_store(spark, data_dir, settings)
     update_monthly_table(store)
     return refresh_inflation(store)

@@ -72,18 +72,19 @@ def product_events(log: DataFrame) -> DataFrame:
     return changes.select(*CHANGE_KEY, "event_type", *named(fields))
 
 
+def first_appearances(events: DataFrame) -> DataFrame:
+    """A record that was both in the snapshot and inserted counts once, as does a change delivered twice."""
+    occurrence = F.when(F.col("op").isin("U", "D"), F.col("lsn"))
+    identity = ["record_id", "event_type", "occurrence"]
+    return first_version(events.withColumn("occurrence", occurrence), identity, ["lsn", "op"]).drop("occurrence")
+
+
 def product_instants(events: DataFrame) -> DataFrame:
-    """What the events set per product and instant; null where the instant sets nothing.
+    """What the first appearances of the events set per product and instant; null where the instant sets nothing.
 
-    A record that was both in the snapshot and inserted counts once, as does a change delivered twice.
     Of several events at one instant, the later in the log wins.
     """
-    occurrence = F.when(F.col("op").isin("U", "D"), F.col("lsn"))
-    distinct = first_version(
-        events.drop("table_name").withColumn("occurrence", occurrence),
-        ["record_id", "event_type", "occurrence"],
-        ["lsn", "op"],
-    )
+    distinct = first_appearances(events.drop("table_name"))
     turn = F.struct("lsn", "event_type", "record_id")
     return (
         distinct.dropna(subset=["product_id", "effective_at"])

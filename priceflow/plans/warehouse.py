@@ -1,10 +1,12 @@
 """How the facts and dimensions are built from one another."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from priceflow.codes import HEADLINE
+from priceflow.codes import BROAD, HEADLINE
 from priceflow.loads.store import Store
 from priceflow.plans import climate, economy, inflation, markets, repricing, shops
 from priceflow.runtime import materialize, spread
@@ -81,6 +83,33 @@ class Warehouse(Tables):
         """Monthly inflation with each category's version, level and name of the time."""
         return inflation.with_basket_version(self.kept("inflation_monthly"), self.kept("basket_dimension"))
 
+    @table
+    def latest_sectors(self) -> DataFrame:
+        """The broad headline and sectors in the national headline's last month, as in `named_inflation`."""
+        listed = self.source("basket_categories").where("category_level in ('headline', 'group')")
+        codes = listed.select("category_code").union(self.spark.sql(f"select '{HEADLINE}'"))
+        coded = self._broad_observations().join(codes, "category_code", "left_semi")
+        national = inflation.splice_sources(inflation.national_headline(self.coded_observations))
+        coverage, (month,) = self.together(lambda: self._coverage(coded), national.agg(F.max("ref_month")).first)
+        return self._named_month(coded, coverage, month)
+
+    @table
+    def latest_broad_month(self) -> DataFrame:
+        """All categories of the broad index in its last month, as in `named_inflation`."""
+        coverage = self._coverage(self._broad_observations())
+        return self._named_month(self._broad_observations(), coverage, coverage.agg(F.max("last_month")).first()[0])
+
+    def _broad_observations(self) -> DataFrame:
+        return self.coded_observations.where(F.col("index_name") == BROAD)
+
+    @staticmethod
+    def _coverage(coded: DataFrame) -> DataFrame:
+        return materialize(inflation.source_coverage(inflation.splice_sources(coded)), "coverage")
+
+    def _named_month(self, coded: DataFrame, coverage: DataFrame, month: date | None) -> DataFrame:
+        versions = inflation.basket_versions(coverage, self.source("basket_categories"), self.settings.time_zone)
+        return inflation.named_month(coded, versions, month)
+
     @table
     def inflation_fact(self) -> DataFrame:
         return inflation.inflation_fact(self.kept("inflation_monthly"), self.kept("basket_dimension"))

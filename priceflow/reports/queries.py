@@ -21,7 +21,7 @@ def repricing_report(
 
 def sector_inflation(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Rank each region's sectors by their latest 12-month inflation."""
-    return inflation.sector_inflation(open_warehouse(spark, data_dir, settings).named_inflation)
+    return inflation.rank_sectors(open_warehouse(spark, data_dir, settings).latest_sectors)
 
 
 def seasonality_profile(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
@@ -58,7 +58,7 @@ def recent_history(spark: SparkSession, data_dir: str, settings: Settings = DEMO
 
 def item_summary(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Give every item's latest monthly and 12-month inflation in each region."""
-    return inflation.item_summary(open_warehouse(spark, data_dir, settings).named_inflation)
+    return inflation.summarize_items(open_warehouse(spark, data_dir, settings).latest_broad_month)
 
 
 def real_wage_history(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:

@@ -1,6 +1,11 @@
 """Append-only tables in which loading the same rows again adds nothing."""
 
+import math
 from collections.abc import Sequence
+from contextlib import suppress
+from dataclasses import replace
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +14,21 @@ from priceflow.functions.columns import all_of
 from priceflow.operators.matching import null_safe_join
 from priceflow.operators.sequences import keep_changes
 from priceflow.runtime import materialize
-from priceflow.sinks.table_set import MissingTable, TableSet
+from priceflow.sinks.table_set import ROW_COUNT, Commit, ConcurrentWrite, MissingTable, TableSet
+
+MAX_FOLDERS = 16
+ROWS_PER_FILE = 2_000_000
 
 _ROWS = "rows"
+# A folder that holds several loads keeps the number of each row's load in this column.
+_LOAD_NO = "_load_no"
+
+
+class _Folder(NamedTuple):
+    load: str
+    first: int
+    last: int
+    rows: int
 
 
 class AppendTable:
@@ -19,7 +36,10 @@ class AppendTable:
 
     `opening` is an existing table that this one continues without copying it. `prune_by` names
     columns, never null and equal for equal keys, whose range in a batch limits how much of the table
-    is read to find repeats. Two writers at a time must not bring the same keys.
+    is read to find repeats; files are sorted by them. Two writers at a time must not bring the same keys.
+
+    Loads are numbered from 1. Small ones are folded together as they pile up, so that a read never takes
+    more than about `max_folders` folders, and every row keeps the number of the load that brought it.
     """
 
     def __init__(
@@ -30,30 +50,40 @@ class AppendTable:
         prune_by: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         opening: DataFrame | None = None,
+        max_folders: int = MAX_FOLDERS,
     ):
         self._files = TableSet(spark, path)
         self._key = key
         self._prune_by = prune_by
         self._partition_by = partition_by
+        self._sort_by = [name for name in prune_by if name not in partition_by]
         self._opening = opening
+        self._max_folders = max_folders
 
-    def loads(self) -> list[str]:
-        return self._files.loads()
+    def last_load(self) -> int:
+        """The number of the newest load, or 0."""
+        return max((folder.last for folder in _folders(self._files.latest())), default=0)
 
     def exists(self) -> bool:
-        return self._opening is not None or bool(self.loads())
-
-    def appended(self, loads: Sequence[str] | None = None) -> DataFrame:
-        """The rows added by the given loads, by default by all."""
-        return self._files.read(_ROWS, loads)
-
-    def read(self, loads: Sequence[str] | None = None) -> DataFrame:
-        """The opening rows and those added by the given loads, by default by all."""
-        if not self.exists():
-            raise MissingTable(self._files.path)
-        if not self.loads():
+        return self._opening is not None or self.last_load() > 0
+
+    def appended(self, after: int = 0, through: float = math.inf) -> DataFrame:
+        """The rows added by a range of loads, by default by all."""
+        commit = self._files.latest()
+        folders = [folder for folder in _folders(commit) if folder.last > after and folder.first <= through]
+        rows = self._scan(commit, folders)
+        if any(folder.first <= after or folder.last > through for folder in folders):
+            number = F.col(_LOAD_NO)
+            rows = rows.where(number.isNull() | number.between(after + 1, min(through, folders[-1].last)))
+        return rows.drop(_LOAD_NO, "load")
+
+    def read(self, through: float = math.inf) -> DataFrame:
+        """The opening rows and those added up to a load, by default by all."""
+        if not self.last_load():
+            if self._opening is None:
+                raise MissingTable(self._files.path)
             return self._opening
-        added = self.appended(loads)
+        added = self.appended(through=through)
         return added if self._opening is None else self._opening.unionByName(added, allowMissingColumns=True)
 
     def append_new_versions(self, batch: DataFrame, **stored_as: Column) -> DataFrame:
@@ -61,11 +91,12 @@ class AppendTable:
 
         `stored_as` gives the form in which a stored key column is compared, if not as it stands.
         """
-        fresh = batch
-        if self.exists():
-            known = self._near(batch).withColumns(stored_as).select(*self._key)
-            fresh = null_safe_join(batch, known, self._key, "left_anti")
-        return self.append(fresh)
+        if not self.exists():
+            return self.append(batch)
+        if self._prune_by:
+            batch = materialize(batch, "batch")
+        known = self._near(batch).withColumns(stored_as).select(*self._key)
+        return self.append(null_safe_join(batch, known, self._key, "left_anti"))
 
     def append_changes(self, batch: DataFrame, values: Sequence[str], order: Sequence[str]) -> DataFrame:
         """Add and return the rows whose `values`, a part of the key, differ from the version before.
@@ -89,13 +120,96 @@ class AppendTable:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add and return rows that are known to be new. Without any, only the first load is recorded."""
-        draft = self._files.stage({_ROWS: rows}, self._partition_by)
-        if not self.loads() or not draft.tables[_ROWS].isEmpty():
-            self._files.commit(draft)
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        laid_out = rows.hint("rebalance", *self._partition_by, *self._sort_by) if self._partition_by else rows
+        draft = self._files.stage({_ROWS: laid_out}, self._partition_by, self._sort_by)
+        count = draft.counts[_ROWS][ROW_COUNT]
+
+        def add_load(commit: Commit) -> tuple[list[str], dict]:
+            folders = _folders(commit)
+            number = folders[-1].last + 1 if folders else 1
+            return _recorded([*folders, _Folder(draft.load, number, number, count)])
+
+        if count or not self.last_load():
+            self._files.commit(draft, add_load)
+            # If another writer folds the same loads first, there is nothing left to do.
+            with suppress(ConcurrentWrite):
+                self._fold_newest()
         return draft.tables[_ROWS]
 
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Rewrite all loads as one folder, each partition in as few sorted files as its size allows."""
+        commit = self._files.latest()
+        if not (folders := _folders(commit)) or commit.notes.get("rows_per_file") == rows_per_file:
+            return
+        rows, order = self._numbered(commit, folders), list(dict.fromkeys([*self._sort_by, *self._key]))
+        partitions = [
+            rows.where(all_of([F.lit(True), *map(Column.eqNullSafe, map(F.col, self._partition_by), values)]))
+            .repartitionByRange(math.ceil(count / rows_per_file), *order)
+            for *values, count in rows.groupBy(*self._partition_by).count().where("count > 0").collect()
+        ]
+        self._replace(folders, reduce(DataFrame.union, partitions, rows.limit(0)), rows_per_file=rows_per_file)
+
+    def remove(self, unwanted: DataFrame) -> None:
+        """Take out the rows that agree with an unwanted one in its columns, rewriting only folders that have any."""
+        commit = self._files.latest()
+        hits = null_safe_join(self._scan(commit, _folders(commit)), unwanted, unwanted.columns, "left_semi")
+        loads = {load for (load,) in hits.select("load").distinct().collect()}
+        if folders := [folder for folder in _folders(commit) if folder.load in loads]:
+            kept = null_safe_join(self._numbered(commit, folders), unwanted, unwanted.columns, "left_anti")
+            self._replace(folders, self._clustered(kept))
+
+    def unused_folders(self) -> list[str]:
+        """The folders that folding, compacting or removing have replaced, and those of failed loads."""
+        return self._files.unused_folders()
+
+    def _fold_newest(self) -> None:
+        """Fold back to the first folder that dwarfs those after it, so that a row is rewritten only a few times."""
+        commit = self._files.latest()
+        older = _folders(commit)
+        if len(older) > self._max_folders:
+            newest = [older.pop(), older.pop()]
+            while older and older[-1].rows <= 2 * sum(folder.rows for folder in newest):
+                newest.append(older.pop())
+            self._replace(newest, self._clustered(self._numbered(commit, newest)))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        order = [*self._partition_by, *self._sort_by]
+        return rows.repartitionByRange(*order, F.xxhash64(*self._key)) if order else rows.hint("rebalance")
+
+    def _replace(self, folders: Sequence[_Folder], rows: DataFrame, **notes: object) -> None:
+        draft = self._files.stage({_ROWS: rows}, self._partition_by, self._sort_by)
+        first, last = min(folder.first for folder in folders), max(folder.last for folder in folders)
+
+        def swap(commit: Commit) -> tuple[list[str], dict]:
+            current = _folders(commit)
+            if not set(folders) <= set(current):
+                raise ConcurrentWrite(self._files.path)
+            others = [folder for folder in current if folder not in folders]
+            merged = _Folder(draft.load, first, last, draft.counts[_ROWS][ROW_COUNT])
+            return _recorded([*others, merged], **({} if others else notes))
+
+        self._files.commit(replace(draft, tables={_ROWS: rows.drop(_LOAD_NO)}), swap)
+
+    def _scan(self, commit: Commit, folders: Sequence[_Folder]) -> DataFrame:
+        schema = self._files.schema(_ROWS, commit).add(_LOAD_NO, "long").add("load", "string")
+        return self._files.scan(_ROWS, schema, [self._files.folder(_ROWS, folder.load) for folder in folders])
+
+    def _numbered(self, commit: Commit, folders: Sequence[_Folder]) -> DataFrame:
+        numbers = F.create_map(*[F.lit(part) for folder in folders for part in (folder.load, folder.last)])
+        rows = self._scan(commit, folders)
+        return rows.withColumn(_LOAD_NO, F.coalesce(_LOAD_NO, numbers[F.col("load")])).drop("load")
+
     def _near(self, batch: DataFrame) -> DataFrame:
         if not self._prune_by:
             return self.read()
         ranges = batch.select(*[F.array(F.min(name), F.max(name)) for name in self._prune_by]).first()
         return self.read().where(all_of(F.col(name).between(*ends) for name, ends in zip(self._prune_by, ranges)))
+
+
+def _folders(commit: Commit) -> list[_Folder]:
+    return [_Folder(*folder) for folder in commit.notes.get("folders", [])]
+
+
+def _recorded(folders: Sequence[_Folder], **notes: object) -> tuple[list[str], dict]:
+    return [folder.load for folder in folders], {"folders": sorted(folders, key=lambda folder: folder.last), **notes}

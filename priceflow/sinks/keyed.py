@@ -1,4 +1,8 @@
-"""Tables that are updated by key, rewriting only the buckets that a batch touches."""
+"""Tables that are updated by key, reading and rewriting only the partitions that a batch touches.
+
+A partitioning is a SQL expression over key columns. It should keep together what arrives together, and have a
+bounded number of values, since the table's record names the folder that holds each.
+"""
 
 from collections.abc import Callable, Collection, Sequence
 
@@ -7,83 +11,123 @@ from pyspark.sql import functions as F
 
 from priceflow.operators.matching import null_safe_join
 from priceflow.operators.versions import latest_version
-from priceflow.sinks.table_set import TableSet
-
-BUCKETS = "spark.priceflow.buckets"
+from priceflow.sinks.table_set import Commit, ConcurrentWrite, TableSet
 
 _ROWS = "rows"
-_BUCKET = "bucket"
+_PART = "part"
+
+
+def by_month(day: str) -> str:
+    """For series, of which a delivery brings a few recent months."""
+    return f"trunc({day}, 'month')"
+
+
+def by_id_range(serial: str, width: int, parts: int = 4096) -> str:
+    """For serial ids, where new rows fall into the last ranges. After `parts` ranges the numbering starts over."""
+    return f"pmod({serial} div {width}, {parts})"
+
+
+def by_hash(key: str, parts: int) -> str:
+    """For keys without any order."""
+    return f"pmod(xxhash64({key}), {parts})"
 
 
 class KeyedTable:
-    """A table hashed into buckets by some of its key columns, for one writer at a time.
+    """A partitioned table for one writer at a time. The first write fixes the partitioning.
 
-    The number of buckets is fixed by the first write. It defaults to the session's
-    `spark.priceflow.buckets`, or else to the number of cores. Each write may carry a `progress` mark that
-    is stored together with the rows, so that a job can tell after a stop which inputs are in the table.
+    Each write may carry a `progress` mark that is stored together with the rows, so that a job can tell after
+    a stop which inputs are in the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, bucket_by: Sequence[str], buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, partitioning: str):
         self._files = TableSet(spark, path)
-        self._bucket_by = bucket_by
-        self._buckets = buckets or int(spark.conf.get(BUCKETS, None) or spark.sparkContext.defaultParallelism)
+        self._partitioning = partitioning
 
     def exists(self) -> bool:
-        return bool(self._files.loads())
+        return bool(self._files.latest().notes)
 
     def progress(self) -> object:
         """The mark given with the last write, if any."""
-        return self._notes().get("progress")
+        return self._files.latest().notes.get("progress")
 
     def read(self) -> DataFrame:
-        return self._scan(self._notes().get("holders", {}))
+        commit = self._files.latest()
+        return self._scan(commit, commit.notes.get("holders", {}))
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The partitions that the keys fall into. No other file is opened, or even listed."""
+        commit = self._files.latest()
+        return self._scan(commit, self._touched(commit, keys))
+
+    def read_groups(self, groups: DataFrame) -> DataFrame:
+        """The rows that agree with one of the groups in its columns."""
+        return null_safe_join(self.read_near(groups), groups, groups.columns, "left_semi")
 
     def upsert(self, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
         """Keep for each key whichever row, stored or new, comes last in `order`."""
         self.merge(batch, lambda rows: latest_version(rows, key, order))
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: object = None) -> None:
-        """Rewrite the batch's buckets as `combine` of their stored rows and the batch together."""
+        """Rewrite the batch's partitions as `combine` of their stored rows and the batch together."""
         self._rewrite(batch, batch, lambda stored: combine(stored.unionByName(batch)), progress)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame, progress: object = None) -> None:
         """Put `rows` in place of all stored rows of the given groups; other groups stay as they are.
 
-        `groups` has the columns that the table is bucketed by. One without new rows disappears.
+        `groups` has the columns that tell groups apart, and each lies in one partition. One without new rows goes.
         """
 
         def replace(stored: DataFrame) -> DataFrame:
-            return null_safe_join(stored, groups, self._bucket_by, "left_anti").unionByName(rows)
+            return null_safe_join(stored, groups, groups.columns, "left_anti").unionByName(rows)
 
         self._rewrite(groups, rows, replace, progress)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of failed loads, and of the partitions that have been rewritten since."""
+        commit = self._files.latest()
+        return self._files.unused_folders() + [
+            self._folder(part, load)
+            for load in commit.in_use
+            for part in self._files.partitions(_ROWS, load)
+            if commit.notes["holders"].get(part) != load
+        ]
+
     def _rewrite(
         self, keys: DataFrame, like: DataFrame, update: Callable[[DataFrame], DataFrame], progress: object
     ) -> None:
-        notes = self._notes()
-        count = notes.get("buckets", self._buckets)
-        bucket = F.pmod(F.xxhash64(*self._bucket_by), F.lit(count)).cast("string")
-        holders = notes.get("holders", {})
+        start = self._files.latest()
         touched: Collection[str] = ()
         stored = like.limit(0)
-        if notes:
-            touched = {number for (number,) in keys.select(bucket).distinct().collect()}
+        if start.notes:
+            touched = self._touched(start, keys)
             if not touched and progress is None:
                 return
-            stored = self._scan({number: load for number, load in holders.items() if number in touched})
+            stored = self._scan(start, touched)
 
-        draft = self._files.stage({_ROWS: update(stored).withColumn(_BUCKET, bucket)}, [_BUCKET])
-        if self._notes() != notes:
-            raise RuntimeError(f"{self._files.path} was changed by another writer")
-        holders = {number: load for number, load in holders.items() if number not in touched}
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        rows = update(stored).withColumn(_PART, F.expr(self._part(start))).hint("rebalance", _PART)
+        draft = self._files.stage({_ROWS: rows}, [_PART])
+        holders = {part: load for part, load in start.notes.get("holders", {}).items() if part not in touched}
         holders.update(dict.fromkeys(self._files.partitions(_ROWS, draft.load), draft.load))
-        in_use = sorted(set(holders.values()))
-        self._files.commit(draft, {"buckets": count, "holders": holders, "progress": progress, "in_use": in_use})
 
-    def _scan(self, holders: dict[str, str]) -> DataFrame:
-        """The rows of some buckets, each from the load that holds its current content."""
-        folders = [f"{self._files.folder(_ROWS, load)}/{_BUCKET}={number}" for number, load in holders.items()]
-        return self._files.scan(_ROWS, self._files.schema(_ROWS), folders).drop(_BUCKET)
+        def follow(commit: Commit) -> tuple[list[str], dict]:
+            if commit != start:
+                raise ConcurrentWrite(self._files.path)
+            return sorted(set(holders.values())), {_PART: self._part(start), "holders": holders, "progress": progress}
+
+        self._files.commit(draft, follow)
+
+    def _part(self, commit: Commit) -> str:
+        return commit.notes.get(_PART, f"coalesce(string({self._partitioning}), 'none')")
+
+    def _touched(self, commit: Commit, keys: DataFrame) -> set[str]:
+        return {part for (part,) in keys.selectExpr(self._part(commit)).distinct().collect()}
+
+    def _scan(self, commit: Commit, parts: Collection[str]) -> DataFrame:
+        """The rows of some partitions, each from the load that holds its current content."""
+        schema = self._files.schema(_ROWS, commit)
+        folders = [self._folder(part, load) for part, load in commit.notes["holders"].items() if part in parts]
+        return self._files.scan(_ROWS, schema, folders).drop(_PART)
 
-    def _notes(self) -> dict:
-        return self._files.latest().get("notes", {})
+    def _folder(self, part: str, load: str) -> str:
+        return f"{self._files.folder(_ROWS, load)}/{_PART}={part}"

@@ -1,7 +1,7 @@
 """Publishing a fixed set of tables all at once, or not at all."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from priceflow.operators.matching import union_sources
 from priceflow.runtime import run_together, scratch_dir
-from priceflow.sinks.table_set import Draft, TableSet
+from priceflow.sinks.table_set import NO_CONDITIONS, ROW_COUNT, Conditions, Draft, MissingTable, TableSet
 
 
 class PublishRefused(RuntimeError):
@@ -18,10 +18,31 @@ class PublishRefused(RuntimeError):
 
 @dataclass(frozen=True)
 class Expect:
-    """What a table must meet to be published: no key twice and, if asked, at least one row."""
+    """What a table must meet to be published: no key twice, at least one row if asked, and no breach of a rule.
+
+    `rules` gives each by the SQL condition that breaks it. Rows and breaches are counted while the table is written,
+    so only the key takes a second look at it.
+    """
 
     key: Sequence[str] = ()
     rows: bool = False
+    rules: Mapping[str, str] = field(default_factory=dict)
+
+
+class Release:
+    """The set that was newest at a path when this was made, so that its tables agree while another is published."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._files = TableSet(spark, path)
+        self._commit = self._files.latest()
+        if not self._commit.in_use:
+            raise MissingTable(f"nothing is published at {self._files.path}")
+
+    def table(self, name: str) -> DataFrame:
+        return self._files.read(name, self._commit)
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in self._commit.schemas}
 
 
 class Publication:
@@ -35,33 +56,43 @@ class Publication:
         """Write, check and release a new set, and return its published copies."""
         return self.release(self.stage(tables))
 
-    def stage(self, tables: Mapping[str, DataFrame]) -> Draft:
-        """Write a new set unseen, if it is exactly the listed tables with their published columns."""
+    def stage(self, tables: Mapping[str, DataFrame], counting: Conditions = NO_CONDITIONS) -> Draft:
+        """Write a new set unseen, if it is exactly the listed tables with their published columns.
+
+        `counting` names further conditions whose rows are counted on the way, for the caller to judge.
+        """
         if unmatched := sorted(tables.keys() ^ self._expected.keys()):
             raise PublishRefused(f"missing or unlisted tables: {', '.join(unmatched)}")
-        for name in tables.keys() & self._files.latest().get("schemas", {}).keys():
-            published, new = self._files.schema(name).simpleString(), tables[name].schema.simpleString()
+        previous = self._files.latest()
+        for name in tables.keys() & previous.schemas.keys():
+            published, new = self._files.schema(name, previous).simpleString(), tables[name].schema.simpleString()
             if published != new:
                 raise PublishRefused(f"the columns of {name} changed from {published} to {new}")
-        return self._files.stage(tables)
-
-    def release(self, draft: Draft) -> Mapping[str, DataFrame]:
-        """Check the written copies and switch readers to them."""
-        checks = {name: partial(self._check, name, rows) for name, rows in draft.tables.items()}
-        run_together(self._files.spark, checks)
-        self._files.commit(draft, {"in_use": [draft.load]})
+        conditions = {
+            name: {**counting.get(name, {}), **{rule: F.expr(breach) for rule, breach in expect.rules.items()}}
+            for name, expect in self._expected.items()
+        }
+        return self._files.stage(tables, counting=conditions)
+
+    def release(self, draft: Draft, failed_tests: Collection[str] = ()) -> Mapping[str, DataFrame]:
+        """Switch readers to the written copies, unless they miss what is expected or failed tests of the caller's."""
+        if failed_tests:
+            raise PublishRefused(f"blocked by {', '.join(failed_tests)}")
+        run_together(self._files.spark, {name: partial(self._check, name, draft) for name in draft.tables})
+        self._files.commit(draft)
         return draft.tables
 
     def read(self) -> dict[str, DataFrame]:
         """All tables of the newest set."""
-        newest = self._files.loads()[-1:]
-        return {name: self._files.read(name, newest) for name in self._expected}
+        return Release(self._files.spark, self._files.path).tables()
 
-    def _check(self, name: str, rows: DataFrame) -> None:
-        expect = self._expected[name]
-        if expect.rows and rows.isEmpty():
+    def _check(self, name: str, draft: Draft) -> None:
+        expect, counts = self._expected[name], draft.counts[name]
+        if expect.rows and not counts[ROW_COUNT]:
             raise PublishRefused(f"{name} is empty")
-        if expect.key and not rows.groupBy(*expect.key).count().where("count > 1").isEmpty():
+        if broken := [f"{rule} in {counts[rule]} rows" for rule in expect.rules if counts[rule]]:
+            raise PublishRefused(f"{name} breaks {', '.join(broken)}")
+        if expect.key and not draft.tables[name].groupBy(*expect.key).count().where("count > 1").isEmpty():
             raise PublishRefused(f"{name} repeats a key of {', '.join(expect.key)}")
 
 
@@ -78,8 +109,7 @@ def publish_table(rows: DataFrame, name: str, folder: str | None, key: Sequence[
 
 def read_published(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One table of the newest set published at a path."""
-    files = TableSet(spark, path)
-    return files.read(name, files.loads()[-1:])
+    return Release(spark, path).table(name)
 
 
 def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:

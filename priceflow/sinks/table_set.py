@@ -1,39 +1,69 @@
 """The one way in which anything is stored: write a new folder, then record it.
 
     <path>/<table>/load=<id>/   Parquet files, never changed again
-    <path>/_loads/<n>.<id>      a small JSON record, written last
+    <path>/_commits/<n>         a small JSON record, written last, that names the folders in use
 
-Readers only follow records, so a job that stops half way leaves nothing that they can see. Nothing
+Readers only follow the newest record, so a job that stops half way leaves nothing that they can see. Nothing
 is overwritten or deleted, so a reader is never cut off; `unused_folders` says what may be cleared.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
+from types import MappingProxyType
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from priceflow.functions.columns import named
 from priceflow.paths import SharedPath
 from priceflow.runtime import run_together
 
+ROW_COUNT = "row_count"
+
+# Per table, some named conditions on its rows.
+Conditions = Mapping[str, Mapping[str, Column]]
+NO_CONDITIONS: Conditions = MappingProxyType({})
+
+_committing = Lock()
+
 
 class MissingTable(LookupError):
     """A table was asked for that has not been written."""
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer replaced the rows from which a draft was made."""
+
+
 @dataclass(frozen=True)
 class Draft:
-    """Tables that are written and can be checked, but that readers do not see yet."""
+    """Tables that are written and can be checked, but that readers do not see yet.
+
+    `counts` has each table's `ROW_COUNT` and how many rows met each condition, as seen while it was written.
+    """
 
     load: str
     tables: Mapping[str, DataFrame]
+    counts: Mapping[str, Mapping[str, int]]
+
+
+@dataclass(frozen=True)
+class Commit:
+    """What a record says: the loads that readers need, the tables' schemas, and its writer's notes."""
+
+    in_use: list[str]
+    schemas: dict[str, dict]
+    notes: dict
 
 
 class TableSet:
-    """A folder of tables that are loaded together."""
+    """A folder of tables that are loaded together, by one application at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -46,68 +76,80 @@ class TableSet:
         """The values of the first partition column for which a load wrote rows."""
         return [name.partition("=")[2] for name in SharedPath(self.spark, self.folder(table, load)).names()]
 
-    def loads(self) -> list[str]:
-        """The ids of the recorded loads, oldest first."""
-        return [name.partition(".")[2] for name in self._records()]
-
-    def latest(self) -> dict:
-        """The newest record, with its load's id, schemas and notes; empty before the first."""
-        records = self._records()
-        if not records:
-            return {}
-        return json.loads(SharedPath(self.spark, f"{self.path}/_loads/{records[-1]}").read_text())
-
-    def stage(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> Draft:
-        """Write tables into new folders."""
-        load = f"x{uuid4().hex}"
+    def latest(self) -> Commit:
+        """The newest record; an empty one before the first."""
+        return self._read(self._count())
+
+    def stage(
+        self,
+        tables: Mapping[str, DataFrame],
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        counting: Conditions = NO_CONDITIONS,
+        beside: Draft | None = None,
+    ) -> Draft:
+        """Write tables into new folders, or as further tables of a draft, counting their rows on the way."""
+        draft = beside or Draft(f"x{uuid4().hex}", {}, {})
+        counts = {name: Observation() for name in tables}
 
         def write(name: str, rows: DataFrame) -> DataFrame:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-            laid_out.write.partitionBy(*partition_by).parquet(self.folder(name, load))
-            return self.scan(name, rows.schema, [self.folder(name, load)])
+            tallies = {label: F.count_if(condition) for label, condition in counting.get(name, {}).items()}
+            # Counting in the writing tasks themselves means that a task which is run again counts once.
+            counted = rows.observe(counts[name], *named({ROW_COUNT: F.count(F.lit(1)), **tallies}))
+            ordered = counted.sortWithinPartitions(*partition_by, *sort_by) if sort_by else counted
+            ordered.write.partitionBy(*partition_by).parquet(self.folder(name, draft.load))
+            return self.scan(name, rows.schema, [self.folder(name, draft.load)])
 
-        jobs = {name: partial(write, name, rows) for name, rows in tables.items()}
-        return Draft(load, run_together(self.spark, jobs))
+        written = run_together(self.spark, {name: partial(write, name, rows) for name, rows in tables.items()})
+        return Draft(draft.load, {**draft.tables, **written}, {**draft.counts, **{n: counts[n].get for n in tables}})
 
-    def commit(self, draft: Draft, notes: Mapping[str, object] | None = None) -> None:
-        """Show all of a draft's tables to readers, together with any notes.
+    def commit(self, draft: Draft, follow: Callable[[Commit], tuple[list[str], dict]] | None = None) -> None:
+        """Show all of a draft's tables to readers, by default in place of all earlier ones.
 
-        A note `in_use` names the only loads that readers still need; without it they need all.
+        `follow` is given the newest record, and gives the loads in use and the notes of the one after it.
         """
         schemas = {name: rows.schema.jsonValue() for name, rows in draft.tables.items()}
-        record = json.dumps({"load": draft.load, "schemas": schemas, "notes": notes or {}})
-        name = f"{len(self._records()):010d}.{draft.load}"
-        SharedPath(self.spark, f"{self.path}/_loads/{name}").create_text(record)
+        with _committing:
+            count = self._count()
+            in_use, notes = follow(self._read(count)) if follow else ([draft.load], {})
+            self._record(count + 1).create_text(json.dumps({"in_use": in_use, "schemas": schemas, "notes": notes}))
 
     def unused_folders(self) -> list[str]:
         """The folders of failed or superseded loads. Ask while nothing is being written."""
         newest = self.latest()
-        in_use = {f"load={load}" for load in newest.get("notes", {}).get("in_use", self.loads())}
+        in_use = {f"load={load}" for load in newest.in_use}
         return [
             f"{self.path}/{table}/{name}"
-            for table in newest.get("schemas", {})
+            for table in newest.schemas
             for name in SharedPath(self.spark, f"{self.path}/{table}").names()
             if name not in in_use
         ]
 
-    def schema(self, table: str) -> StructType:
-        schemas = self.latest().get("schemas", {})
-        if table not in schemas:
+    def schema(self, table: str, commit: Commit) -> StructType:
+        if table not in commit.schemas:
             raise MissingTable(f"{self.path}/{table}")
-        return StructType.fromJson(schemas[table])
+        return StructType.fromJson(commit.schemas[table])
 
-    def read(self, table: str, loads: Sequence[str] | None = None) -> DataFrame:
-        """A table's rows from the given loads, by default from all."""
-        chosen = self.loads() if loads is None else loads
-        return self.scan(table, self.schema(table), [self.folder(table, load) for load in chosen])
+    def read(self, table: str, commit: Commit) -> DataFrame:
+        """A table's rows as of a record."""
+        return self.scan(table, self.schema(table, commit), [self.folder(table, load) for load in commit.in_use])
 
     def scan(self, table: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of a table's folders."""
+        """The rows in some of a table's folders. The schema may ask for `load`, the id of a row's folder."""
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table}")
         return reader.parquet(*folders).select(*schema.names)
 
-    def _records(self) -> list[str]:
-        return SharedPath(self.spark, f"{self.path}/_loads").names()
+    def _record(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/_commits/{number:010d}")
+
+    def _read(self, number: int) -> Commit:
+        return Commit(**json.loads(self._record(number).read_text())) if number else Commit([], {}, {})
+
+    def _count(self) -> int:
+        """Records are numbered from 1 without gaps, so the last is found by bisection and none are listed."""
+        beyond = 1
+        while self._record(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda at: not self._record(at).exists()) - 1

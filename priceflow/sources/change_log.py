@@ -15,6 +15,7 @@ SHOP_TABLES = ("shop", "product", "price_change", "cost_change", "monthly_sale")
 # Snapshot row, insert, update, delete and truncate.
 OPERATIONS = ("r", "I", "U", "D", "T")
 
+RECORD = ("table_name", "record_id")
 CHANGE_KEY = ("lsn", "table_name", "op", "record_id")
 LOG_COLUMNS = (*CHANGE_KEY, "commit_lsn", "txn_id", "before_image", "after_image", "committed_at")
 

@@ -1,6 +1,7 @@
 """The input tables and their declared schemas."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +51,15 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder with a Parquet file or directory `<name>.parquet` per table, and a run's settings."""
+    """A folder with a Parquet file or directory `<name>.parquet` per table, and a run's settings.
+
+    Tables that are `given` as DataFrames are not read from the folder.
+    """
 
     spark: SparkSession
     folder: str
     settings: Settings
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         prepare_session(self.spark)
@@ -63,9 +68,11 @@ class Inputs:
         return f"{self.folder}/{name}.parquet"
 
     def has(self, name: str) -> bool:
-        return SharedPath(self.spark, self.path(name)).exists()
+        return name in self.given or SharedPath(self.spark, self.path(name)).exists()
 
     def table(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def responses(self, feed: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from priceflow.plans.inflation import CELL, describe_cells
-from priceflow.sinks.keyed import KeyedTable
+from priceflow.sinks.keyed import KeyedTable, by_month
 from priceflow.sources.responses import ARRIVAL
 from priceflow.streaming.batches import each_batch
 
@@ -15,12 +15,12 @@ _VERSION = (*ARRIVAL, "obs_value", "raw_value")
 class CurrentObservationsStream:
     """A table of each cell's newest version and number of versions, whatever order they come in.
 
-    It is bucketed by source and month, since a batch brings a few months of all series.
+    It is partitioned by month, since a batch brings a few months of all series.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._path = f"{folder}/current_observations"
-        self._cells = KeyedTable(spark, self._path, ["source_id", "ref_month"])
+        self._cells = KeyedTable(spark, self._path, by_month("ref_month"))
 
     def read(self, categories: DataFrame) -> DataFrame:
         """The table, with the codes that the categories have now."""

@@ -1,34 +1,43 @@
 """Keeping the versioned product dimension current from the change stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from priceflow.plans.shops import product_events, product_instants, product_price_history
-from priceflow.runtime import materialize
-from priceflow.sinks.append import AppendTable
-from priceflow.sinks.keyed import KeyedTable
-from priceflow.sources.change_log import CHANGE_KEY
+from priceflow.operators.versions import first_version
+from priceflow.plans.shops import first_appearances, product_events, product_instants, product_price_history
+from priceflow.runtime import materialize, run_together
+from priceflow.sinks.keyed import KeyedTable, by_id_range
+from priceflow.sources.change_log import RECORD
 from priceflow.streaming.batches import each_batch
 from priceflow.streaming.capture import ChangeCapture
 
-_RECORD = ["table_name", "record_id"]
+PRODUCTS_PER_PARTITION = 500
+# Price and cost records far outnumber products, and an entry of the index is a few bytes.
+_RECORDS_PER_PRODUCT = 100
 
 
 class PriceHistoryStream:
     """A captured log, and the dimension that a rebuild from all of it would give.
 
-    A late event splits an old version and renumbers the later ones, so a product that a batch touches
-    is rebuilt from all of its events. Those are stored typed beside the log, which is parsed only once.
+    A late event splits an old version and renumbers the later ones, so a product that a batch touches is rebuilt
+    from all of its events. Those are stored typed beside the log and, like the dimension, partitioned by product.
+    A batch therefore opens only the partitions of its own products.
+
+    Only a record's first appearance counts, and one that arrives late may name another product than the one it
+    displaces. An index from price and cost records to products finds that other product without a search.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, secret: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, secret: str, products_per_partition: int = PRODUCTS_PER_PARTITION
+    ):
         self._capture = ChangeCapture(spark, folder, secret)
-        self._events = AppendTable(spark, f"{folder}/product_events", CHANGE_KEY, prune_by=["lsn"])
-        self._dimension = KeyedTable(spark, f"{folder}/product_price_history", ["product_id"])
+        self._tables = ProductTables(spark, folder, products_per_partition)
         self._progress_dir = f"{folder}/progress/price_history"
 
     def read(self) -> DataFrame:
-        return self._dimension.read()
+        return self._tables.dimension.read()
 
     def apply(self, changes: DataFrame) -> None:
         """Store a batch, and bring the dimension up to date with all that the log has gained.
@@ -36,24 +45,49 @@ class PriceHistoryStream:
         Besides the batch, that may be the opening snapshot or a batch stored just before a stop.
         """
         self._capture.append(changes)
-        loads = self._capture.log.loads()
-        unmerged = self._capture.log.appended(loads[self._dimension.progress() or 0 :])
-        self._events.append_new_versions(product_events(unmerged))
-        self._dimension.replace_groups(*_rebuild_touched(self._events.read(), unmerged), progress=len(loads))
+        merged, last = self._tables.owners.progress() or 0, self._capture.log.last_load()
+        if last > merged:
+            self._tables.merge(product_events(self._capture.log.appended(merged, last)), progress=last)
 
     def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of changes, from where the last run in this folder stopped."""
         return each_batch(changes, lambda batch, _: self.apply(batch), self._progress_dir, every)
 
 
-def _rebuild_touched(events: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The versions of the products that some changes touch, and those products.
+class ProductTables:
+    """What the stream derives from the log: the events that count, the dimension, and the index of `owners`."""
 
-    Only a record's first appearance counts, and its appearances need not name the same product. So
-    both the products and their events are found by way of records.
-    """
-    touched = events.join(changes, _RECORD, "left_semi").select("product_id").dropna().distinct()
-    products = materialize(touched, "touched-products")
-    records = events.join(products, "product_id", "left_semi").select(*_RECORD)
-    instants = product_instants(events.join(records, _RECORD, "left_semi")).join(products, "product_id", "left_semi")
-    return product_price_history(materialize(instants, "product_instants")), products
+    def __init__(self, spark: SparkSession, folder: str, products_per_partition: int = PRODUCTS_PER_PARTITION):
+        by_product = by_id_range("product_id", products_per_partition)
+        by_record = by_id_range("record_id", products_per_partition * _RECORDS_PER_PRODUCT)
+        self._spark = spark
+        self.events = KeyedTable(spark, f"{folder}/product_events", by_product)
+        self.dimension = KeyedTable(spark, f"{folder}/product_price_history", by_product)
+        self.owners = KeyedTable(spark, f"{folder}/record_owners", by_record)
+
+    def merge(self, events: DataFrame, progress: int) -> None:
+        """Add events. The index goes last and carries the progress, so after a stop the same products are rebuilt."""
+        events = materialize(events, "new-events")
+        amounts = events.where("table_name != 'product'").select(*RECORD, "lsn", "op", "product_id")
+        products = events.select("product_id")
+        if self.owners.exists():
+            products = products.union(self.owners.read_groups(amounts.select(*RECORD)).select("product_id"))
+        products = materialize(products.distinct(), "touched-products")
+        if self.events.exists():
+            events = events.unionByName(self.events.read_groups(products))
+
+        def rebuild() -> None:
+            instants = materialize(product_instants(events), "product_instants")
+            self.dimension.replace_groups(product_price_history(instants), products)
+
+        store_events = partial(self.events.replace_groups, first_appearances(events), products)
+        run_together(self._spark, {"events": store_events, "dimension": rebuild})
+        self.owners.merge(amounts, partial(first_version, keys=RECORD, order=["lsn", "op"]), progress)
+
+    def forget(self, products: DataFrame) -> list[str]:
+        """Take products out of the events and the dimension, and list the folders that are not read any more."""
+        stored = [table for table in (self.events, self.dimension) if table.exists()]
+        for table in stored:
+            found = table.read_groups(products)
+            table.replace_groups(found.limit(0), materialize(found.select("product_id").distinct(), "forgotten"))
+        return [folder for table in stored for folder in table.unused_folders()]

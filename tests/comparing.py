@@ -1,8 +1,8 @@
 """Comparing results whatever their row order, and with room for floating-point noise."""
 
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from priceflow.definitions import sql_definition
 from priceflow.sources.inputs import SCHEMAS
 
 Rows = DataFrame | pa.Table | Iterable[dict]
@@ -26,6 +27,13 @@ def open_duckdb(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def add_loaded_rows(connection: duckdb.DuckDBPyConnection, **loads: str) -> None:
+    """Enlarge input tables by the rows that the named definitions of their loads give."""
+    for name, load in loads.items():
+        connection.execute(f"create table all_{name} as from {name} union all by name from ({sql_definition(load)})")
+        connection.execute(f"create or replace view {name} as from all_{name}")
+
+
 def query_arrow(connection: duckdb.DuckDBPyConnection, statement: str) -> pa.Table:
     return connection.sql(statement).to_arrow_table()
 
@@ -48,6 +56,23 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def files_of(rows: DataFrame) -> set[Path]:
+    return {Path(file.removeprefix("file://")) for file in rows.inputFiles()}
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Damage files on purpose for a while, so that a job which opens any of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    try:
+        for file, content in contents.items():
+            file.write_bytes(bytes(len(content)))
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def assert_same_rows(actual: Rows, expected: Rows) -> None:
     found, wanted = (sorted(records(rows), key=_order) for rows in (actual, expected))
     for got, want in zip(found, wanted):

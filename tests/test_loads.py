@@ -8,19 +8,30 @@ from pathlib import Path
 import pytest
 
 from priceflow.definitions import defined_names, sql_definition
+from priceflow.functions.dates import shift_month
 from priceflow.loads import feeds, runner
 from priceflow.loads.backfill import backfill_price_index
 from priceflow.loads.basket_history import sync_basket_history
 from priceflow.loads.queries import rejected_responses
 from priceflow.loads.store import Store
 from priceflow.plans.increment import refresh_inflation, update_monthly_table
+from priceflow.plans.queries import refresh_inflation_increment
 from priceflow.plans.warehouse import Warehouse
 from priceflow.settings import DEMO
 from priceflow.sources.feeds import DECODERS
 from priceflow.sources.inputs import Inputs
 from tests import brute_force
 from tests.building import at, category, month, observation, price_cells, price_response, read_table, response
-from tests.comparing import assert_same_rows, column_of, open_duckdb, query_arrow, records
+from tests.comparing import (
+    add_loaded_rows,
+    assert_same_rows,
+    column_of,
+    files_of,
+    open_duckdb,
+    query_arrow,
+    records,
+    unreadable,
+)
 
 
 def test_a_revision_adds_a_row_and_a_rerun_adds_nothing(store, deliver, caplog):
@@ -161,16 +172,32 @@ def test_a_failed_source_stops_no_other_and_is_resumed(spark, tiny_dir, tmp_path
     )
 
 
-def test_the_refreshed_monthly_table_equals_a_rebuild(shuffling_spark, data_dir, tmp_path):
-    store = Store(Inputs(shuffling_spark, data_dir, DEMO), str(tmp_path))
-    refreshed = refresh_inflation(store)
+def test_the_refreshed_monthly_table_equals_a_rebuild(shuffling_spark, data_dir):
+    refreshed = refresh_inflation_increment(shuffling_spark, data_dir)
     tables = open_duckdb(data_dir)
-    for name, load in {
-        "index_observations": "ingest_price_index", "basket_categories": "ingest_basket_metadata"
-    }.items():
-        tables.execute(f"create table all_{name} as from {name} union all by name from ({sql_definition(load)})")
-        tables.execute(f"create or replace view {name} as from all_{name}")
-    assert_same_rows(refreshed, query_arrow(tables, sql_definition("inflation_monthly")))
+    before = query_arrow(tables, sql_definition("inflation_monthly"))
+    add_loaded_rows(tables, index_observations="ingest_price_index", basket_categories="ingest_basket_metadata")
+    after = query_arrow(tables, sql_definition("inflation_monthly"))
+    assert after.num_rows > before.num_rows
+    assert_same_rows(refreshed, after)
+
+
+def test_a_revision_reads_the_year_around_it_and_rewrites_the_year_after_it(store, deliver):
+    months = [shift_month(month("2020-01"), step) for step in range(48)]
+    deliver(
+        index_observations=[observation(day, Decimal(1), category_id=key) for day in months for key in (10, 11)],
+        basket_categories=[category(10, "1", "Food"), category(11, "2", "Housing")],
+        source_responses=[price_response(price_cells("202201", "3"), "202201")],
+    )
+    by_month = {file.parent.name.removeprefix("part="): file for file in files_of(update_monthly_table(store))}
+    with unreadable(file for day, file in by_month.items() if not "2021-02" < day < "2023-01"):
+        refreshed = refresh_inflation(store)
+    rewritten = sorted(day for day, file in by_month.items() if file not in files_of(refreshed))
+    assert rewritten == [str(day) for day in months[24:36]]
+    assert_same_rows(refreshed, Warehouse(store.inputs, store).inflation_monthly)
+    food = column_of(refreshed.where("category_code = '1'").orderBy("ref_month"), "rate_12m_pct")
+    steady, raised = 100 * (1.01**12 - 1), 100 * (1.03 * 1.01**11 - 1)
+    assert food[23:37] == pytest.approx([steady, 3, *[raised] * 11, steady])
 
 
 def test_a_refresh_picks_up_what_a_stopped_one_had_appended(store, deliver):

@@ -1,16 +1,18 @@
 from datetime import date
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from priceflow import runtime
-from priceflow.sinks.append import AppendTable
-from priceflow.sinks.keyed import KeyedTable
+from priceflow.sinks.append import MAX_FOLDERS, AppendTable
+from priceflow.sinks.keyed import KeyedTable, by_hash, by_month
 from priceflow.sinks.publish import Expect, Publication, PublishRefused, read_published
-from priceflow.sinks.table_set import MissingTable, TableSet
-from tests.comparing import assert_same_rows, column_of
+from priceflow.sinks.table_set import ConcurrentWrite, MissingTable, TableSet
+from tests.comparing import assert_same_rows, column_of, files_of, unreadable
 
 SCHEMA = "key int, value string, seen int"
 
@@ -54,7 +56,7 @@ def test_a_batch_without_news_adds_no_load(spark, frame, tmp_path):
     table = AppendTable(spark, tmp_path, ["key"])
     for _ in range(2):
         table.append_new_versions(frame(SCHEMA, [(1, "a", 1)]))
-    assert len(table.loads()) == 1
+    assert table.last_load() == 1
 
 
 def test_a_failed_append_leaves_nothing(spark, frame, tmp_path):
@@ -67,8 +69,83 @@ def test_a_failed_append_leaves_nothing(spark, frame, tmp_path):
     assert_same_rows(table.read(), batch)
 
 
+def test_many_small_appends_leave_few_folders_and_every_load_can_still_be_told_apart(spark, tmp_path):
+    table = AppendTable(spark, tmp_path, ["id"], prune_by=["id"])
+    large = files_of(table.append(spark.range(-5000, 2)))
+    for number in range(2, 202):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert len({file.parent for file in files_of(table.read())}) <= MAX_FOLDERS
+    assert large <= files_of(table.read())
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet") if file not in large)
+    assert written < 5 * 200
+
+    assert table.append_new_versions(spark.range(202)).isEmpty() and table.last_load() == 201
+    assert sorted(column_of(table.appended(after=20, through=199), "id")) == list(range(21, 200))
+    assert sorted(column_of(table.read(), "id")) == list(range(-5000, 202))
+
+
+def test_writers_side_by_side_lose_nothing_while_loads_are_folded(spark, tmp_path):
+    table = AppendTable(spark, tmp_path, ["id"], max_folders=2)
+    runtime.run_together(spark, {n: partial(table.append, spark.range(n, n + 1, 1, 1)) for n in range(12)})
+    assert sorted(column_of(table.read(), "id")) == list(range(12)) and table.last_load() == 12
+
+
+def test_compacting_keeps_every_row_in_few_sorted_files_even_after_a_stop(spark, tmp_path, monkeypatch):
+    table = AppendTable(spark, tmp_path, ["source", "id"], prune_by=["id"], partition_by=["source"])
+    rows = spark.range(300).selectExpr("if(id % 6 = 0, null, 1) as source", "id")
+    for part in range(5):
+        table.append(rows.where(f"id % 5 = {part}"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(TableSet, "commit", lambda *_: 1 / 0)
+        table.compact(rows_per_file=100)
+    assert_same_rows(table.read(), rows)
+
+    table.compact(rows_per_file=100)
+    files = files_of(table.read())
+    ranges = sorted(pq.ParquetFile(file).read()["id"].to_pylist() for file in files if file.parent.name == "source=1")
+    assert (len(files), len(ranges)) == (4, 3) and sum(ranges, []) == [n for n in range(300) if n % 6]
+    table.compact(rows_per_file=100)
+    assert files_of(table.read()) == files and len(table.unused_folders()) == 6
+    assert_same_rows(table.appended(after=4), rows.where("id % 5 = 4"))
+    assert table.append_new_versions(rows.union(spark.sql("select 1, 300L"))).count() == 1
+
+
+def test_an_upsert_reads_and_rewrites_only_the_months_that_it_brings(spark, frame, tmp_path):
+    schema = "day date, value string, seen int"
+    table = KeyedTable(spark, tmp_path, by_month("day"))
+    old = [(date(2026, month, day), "old", 1) for month in range(1, 13) for day in (1, 28)] + [(None, "old", 1)]
+    table.upsert(frame(schema, old), ["day"], ["seen"])
+    others = {file for file in files_of(table.read()) if file.parent.name != "part=2026-12-01"}
+    new = [(date(2026, 12, 28), "new", 2), (date(2027, 1, 1), "new", 2)]
+    with unreadable(others):
+        KeyedTable(spark, tmp_path, by_hash("day", 3)).upsert(frame(schema, new), ["day"], ["seen"])
+    assert len(others) == 12 and len(files_of(table.read()) - others) == 2
+    assert_same_rows(table.read(), frame(schema, old[:-2] + old[-1:] + new))
+    assert [Path(folder).name for folder in table.unused_folders()] == ["part=2026-12-01"]
+
+
+def test_a_rewrite_is_refused_if_another_writer_came_between(spark, frame, tmp_path):
+    table, batch = KeyedTable(spark, tmp_path, by_hash("key", 2)), frame(SCHEMA, [(1, "a", 1)])
+    with pytest.raises(ConcurrentWrite):
+        table.merge(batch, lambda rows: table.upsert(frame(SCHEMA, [(1, "b", 2)]), ["key"], ["seen"]) or rows)
+    assert column_of(table.read(), "value") == ["b"]
+
+
+def test_rules_are_counted_while_a_table_is_written(spark, frame, tmp_path):
+    publication = Publication(spark, tmp_path, {"rows": Expect(rows=True, rules={"negative": "seen < 0"})})
+    rows = frame(SCHEMA, [(1, None, -1), (2, None, -2), (3, "c", None)]).repartition(3)
+    draft = publication.stage({"rows": rows}, {"rows": {"gaps": F.col("value").isNull()}})
+    assert draft.counts == {"rows": {"row_count": 3, "gaps": 2, "negative": 2}}
+    with unreadable(files_of(draft.tables["rows"])), pytest.raises(PublishRefused, match="negative in 2 rows"):
+        publication.release(draft)
+    with pytest.raises(PublishRefused, match="is empty"):
+        publication.publish({"rows": rows.where("key > 9").distinct()})
+    with pytest.raises(PublishRefused, match="blocked by audit"):
+        publication.release(publication.stage({"rows": rows.where("key = 3")}), ["audit"])
+
+
 def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, frame, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"], buckets=8)
+    table = KeyedTable(spark, tmp_path, by_hash("key", 8))
     table.upsert(frame(SCHEMA, [(key, "old", 5) for key in range(40)]), ["key"], ["seen"])
     before = set(table.read().inputFiles())
     table.upsert(frame(SCHEMA, [(7, None, 6), (7, "late", 4)]), ["key"], ["seen"])
@@ -77,7 +154,7 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, frame, tmp_path):
 
 
 def test_replaced_groups_lose_the_rows_that_are_not_given_again(spark, frame, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"], buckets=2)
+    table = KeyedTable(spark, tmp_path, by_hash("key", 2))
     first = frame(SCHEMA, [(1, "a", 1), (1, "b", 1), (2, "c", 1), (3, "d", 1)])
     table.replace_groups(first, first.select("key"))
     table.replace_groups(frame(SCHEMA, [(1, "z", 2)]), frame("key int", [(1,), (2,)]), progress=9)
