@@ -1,38 +1,31 @@
-"""Applying price-list rows to each product's history, one after another.
+"""Finding the price-list rows that add a price to their product's history.
 
-Where a product's rows come in date order and agree with each other, a row adds a price if it differs
-from the row before. Windows settle that, over range slices if the product is a busy one.
+Rows take turns by `file_no` and `line_no`; stored prices are file 0. Where a product's rows come in date order and
+agree with each other, a row adds a price if it differs from the row before, and windows settle that.
 
-For an irregular product, whether a row adds a price depends on which rows before it did, so it is
-replayed. Spark shuffles and sorts the rows by product; a task streams through them and holds only one
-product's prices, at most one per day, and that product's rows of one file.
+For an irregular product, whether a row adds a price depends on which rows before it did, so it is replayed. A row
+can only be affected by rows of its own or an earlier date, which lets the replay run by date instead of by turn.
+All that it then carries along is a few added prices, at most one per day. A busy product is therefore cut into
+ranges of dates, each of which is replayed in a task of its own after the prices that the earlier ranges added.
 """
 
-from bisect import bisect_right
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from bisect import bisect_left
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from priceflow.operators.sequences import Ordering, along_each_key
-from priceflow.operators.skew import HOT_KEY_ROWS
+from priceflow.operators.skew import HOT_KEY_ROWS, hot_keys
+from priceflow.runtime import materialize
 
 PRODUCT = ("supplier_name", "product_name")
+ROW = (*PRODUCT, "valid_from", "price_cents", "pack", "item_code", "file_no", "line_no")
+STORED = 0
 
-NEW_PRODUCT = "new_product"
-NEW_PRICE = "new_price"
-CHANGED_PRODUCT = "changed_product"
-CONFLICTING_PRICE = "conflicting_price"
-
-_ROW = (*PRODUCT, "valid_from", "price_cents", "pack", "item_code", "file_id")
-# Stored prices have only the last of these, and so come first, by date.
-_ORDER = ("received_at", "file_id", "line_no", "valid_from")
-_ROWS_PER_BATCH = 10_000
-_terms = itemgetter("pack", "item_code")
+# Stored prices all have line 0, and so come by date.
+_ORDER = ("file_no", "line_no", "valid_from")
 
 
 def irregular_products(rows: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -47,58 +40,77 @@ def irregular_products(rows: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> Dat
 
 
 def price_changes(rows: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """What `replay_prices` gives for products that are not irregular, from the rows that are not left out."""
-    changes = _with_row_before(rows, hot_key_rows).where(~F.col("price_cents").eqNullSafe(F.col("before.price_cents")))
-    effect = F.when(F.col("before").isNull(), NEW_PRODUCT).otherwise(NEW_PRICE)
-    return changes.where("file_id is not null").select(*_ROW, effect.alias("effect"))
+    """The stored and added prices of products that are not irregular, from the rows that are not left out."""
+    differs = ~F.col("price_cents").eqNullSafe(F.col("before.price_cents"))
+    return _with_row_before(rows, hot_key_rows).where(differs | _is_stored()).select(*ROW)
 
 
-def _with_row_before(rows: DataFrame, hot_key_rows: int) -> DataFrame:
-    def look_back(part: DataFrame, ordering: Ordering) -> DataFrame:
-        return ordering.scan(part, previous={"before": F.struct("valid_from", "price_cents", "pack", "item_code")})
+def in_date_ranges(rows: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Give stored rows the number of their `range`, and their product's `last_range`. Only busy ones have several.
+
+    Ranges are equally large, so even the rows of a single date can span some of them.
+    """
+    whole = rows.withColumns({"range": F.lit(0), "last_range": F.lit(0)})
+    if (hot := hot_keys(rows, PRODUCT, hot_key_rows)) is None:
+        return whole
+    hot, count = materialize(hot, "busy-products"), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busy = rows.join(hot, list(PRODUCT), "left_semi").repartitionByRange(count, *PRODUCT, "valid_from", "file_no")
+    # The borders come from a sample, so they are fixed by writing the ranges once.
+    ranged = materialize(busy.withColumn("range", F.spark_partition_id()), "date-ranges")
+    ends = ranged.groupBy(*PRODUCT).agg(F.max("range").alias("last_range"))
+    return whole.join(hot, list(PRODUCT), "left_anti").unionByName(ranged.join(ends, list(PRODUCT)))
+
 
-    return along_each_key(rows.select(*_ROW, "received_at", "line_no"), PRODUCT, _ORDER, look_back, hot_key_rows)
+def handed_on(adds: DataFrame) -> DataFrame:
+    """The added prices that later ranges of their product have to know."""
+    return adds.where("range < last_range and not is_left_out")
 
 
-def replay_prices(rows: DataFrame) -> DataFrame:
-    """The rows that add a price or conflict with their product's history, with that `effect`.
+def replay_prices(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The rows that are stored or add a price, or that would if their file were not marked `is_left_out`.
 
-    Rows without a `file_id` are the stored history. Those of a file marked `is_left_out` are checked
-    for conflicts but add nothing.
+    `earlier` is a guess at what this replay will have `handed_on`. The result is right once the two agree; the first
+    range never depends on the guess, so each replay gets at least one more range right.
     """
+    later_ranges = F.explode(F.sequence(F.col("range") + 1, F.col("last_range")))
+    context = earlier.withColumns({"range": later_ranges, "is_context": F.lit(True)})
+    lane = [*PRODUCT, "range"]
     ordered = (
-        rows.repartition(*PRODUCT)
-        .sortWithinPartitions(*PRODUCT, *_ORDER)
-        .select(*_ROW, "is_left_out")
-        .withColumn("effect", F.lit(None).cast("string"))
+        rows.withColumn("is_context", F.lit(False))
+        .unionByName(context)
+        .repartition(*lane)
+        .withColumns({"turn": F.expr("file_no * 4294967296 + line_no"), "is_fixed": _is_stored() | F.col("is_context")})
+        .withColumn("is_first", F.row_number().over(Window.partitionBy(*lane).orderBy("valid_from", "turn")) == 1)
     )
-    schema = to_arrow_schema(ordered.schema)
-
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*PRODUCT))
-        effects = (effect for _, product_rows in products for effect in _replay_product(product_rows))
-        while chunk := list(islice(effects, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, schema)
-
-    return ordered.mapInArrow(replay, ordered.schema).drop("is_left_out")
-
-
-def _replay_product(rows: Iterable[dict]) -> Iterator[dict]:
-    terms, days, prices = None, [], {}
-    for file_id, grouped in groupby(rows, itemgetter("file_id")):
-        listed = list(grouped)
-        if file_id is None:
-            terms, prices = _terms(listed[0]), {row["valid_from"]: row["price_cents"] for row in listed}
-            days = sorted(prices)
-        elif any(_terms(row) != (terms or _terms(listed[0])) for row in listed):
-            yield listed[0] | {"effect": CHANGED_PRODUCT}
-        elif any(prices.get(row["valid_from"], row["price_cents"]) != row["price_cents"] for row in listed):
-            yield listed[0] | {"effect": CONFLICTING_PRICE}
-        elif not listed[0]["is_left_out"]:
-            terms = _terms(listed[0])
-            for row in listed:
-                place = bisect_right(days, row["valid_from"])
-                if place == 0 or prices[days[place - 1]] != row["price_cents"]:
-                    yield row | {"effect": NEW_PRICE if days else NEW_PRODUCT}
-                    days.insert(place, row["valid_from"])
-                    prices[row["valid_from"]] = row["price_cents"]
+    return ordered.mapInArrow(_sweep, ordered.schema).where("not is_context").select(*rows.columns)
+
+
+def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk through the dates, knowing from which `turns` on the current date had which `prices` in force."""
+    turns: list[int] = []
+    prices: list[int] = []
+
+    def adds(is_first: bool, turn: int, price: int, is_fixed: bool, is_left_out: bool) -> bool:
+        if is_first:
+            del turns[:], prices[:]
+        known = bisect_left(turns, turn)
+        differs = is_fixed or not known or prices[known - 1] != price
+        if differs and not is_left_out:
+            # From here on this price hides all of earlier dates, even those that were entered after it.
+            turns[known:], prices[known:] = [turn], [price]
+        return differs
+
+    for batch in batches:
+        columns = batch.select(["is_first", "turn", "price_cents", "is_fixed", "is_left_out"]).to_pydict().values()
+        yield batch.filter(pa.array(map(adds, *columns), pa.bool_()))
+
+
+def _is_stored() -> Column:
+    return F.col("file_no") == STORED
+
+
+def _with_row_before(rows: DataFrame, hot_key_rows: int) -> DataFrame:
+    def look_back(part: DataFrame, ordering: Ordering) -> DataFrame:
+        return ordering.scan(part, previous={"before": F.struct("valid_from", "price_cents", "pack", "item_code")})
+
+    return along_each_key(rows.select(*ROW), PRODUCT, _ORDER, look_back, hot_key_rows)

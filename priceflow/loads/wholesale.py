@@ -1,10 +1,10 @@
 """Importing wholesalers' price lists into an insert-only history, each file whole or not at all.
 
-Files apply in the order received, and whether one fails depends on which earlier ones did. Rather
-than walk through a supplier's files in one task, the irregular products are replayed in parallel under
-a guess of the failed files, and the conflicts found become the next guess. Each pass settles at least
-one more file per supplier and in practice nearly all; only unsettled suppliers are replayed again.
-The other products cannot fail a file, and are settled once, when the failed files are known.
+Files apply in the order received. Which rows add a price depends on which files failed, and which files fail depends
+on the prices that were added. The two are therefore found in turns: the irregular products are replayed in parallel
+without the files thought to fail, and the graph of conflicts then says which files do. Suppliers for whom nothing
+changed are settled, and a second turn nearly always settles the rest. The other products cannot fail a file, and
+are dealt with once, at the end.
 """
 
 from collections.abc import Mapping
@@ -14,70 +14,89 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from priceflow.loads.price_conflicts import CHANGED_PRODUCT, contested_claims, failing_files
 from priceflow.loads.price_replay import (
-    NEW_PRICE,
-    NEW_PRODUCT,
     PRODUCT,
+    ROW,
+    STORED,
+    handed_on,
+    in_date_ranges,
     irregular_products,
     price_changes,
     replay_prices,
 )
 from priceflow.loads.store import Store
-from priceflow.operators.matching import null_safe_join
+from priceflow.operators.ranking import number_rows
+from priceflow.operators.skew import HOT_KEY_ROWS
 from priceflow.operators.versions import first_version, latest_version
 from priceflow.runtime import materialize, spread
+from priceflow.sinks.append import MAX_FOLDERS
 from priceflow.sources.price_lists import accepted_prices, read_price_lists, rejected_files
 
 TABLES = ("suppliers", "products", "prices", "imports")
 
-_UPLOAD = ("file_id", "supplier_name", "region_id", "is_demo", "received_at")
+_SUPPLIER = ("supplier_name", "region_id", "is_demo")
 
 Tables = Mapping[str, DataFrame]
 
 
-def import_price_lists(store: Store, files: DataFrame | None = None) -> Tables:
+def import_price_lists(store: Store, files: DataFrame | None = None, hot_key_rows: int = HOT_KEY_ROWS) -> Tables:
     """Apply the files that the store has not seen, by default the input folder's; return its tables.
 
     All four tables grow in one step, so a restart finds each file either applied and logged, or neither.
+    Once they have too many folders, an import writes the earlier rows along with its own.
     """
     ledger = store.wholesale
     if files is None:
         files = spread(store.inputs.table("price_list_files"))
-    stored = {name: ledger.read(name) for name in TABLES} if ledger.loads() else None
+    before = ledger.latest()
+    stored = {name: ledger.read(name, before) for name in before.schemas}
     if stored:
         files = files.join(stored["imports"], "file_id", "left_anti")
-    ledger.commit(ledger.stage(merge_price_lists(files, store.table("basket_categories"), stored)))
-    return {name: ledger.read(name) for name in TABLES}
-
-
-def merge_price_lists(files: DataFrame, categories: DataFrame, stored: Tables | None = None) -> Tables:
+    added, kept = merge_price_lists(files, store.table("basket_categories"), stored, hot_key_rows), before.in_use
+    if len(kept) >= MAX_FOLDERS:
+        added, kept = {name: stored[name].unionByName(added[name]).hint("rebalance") for name in TABLES}, []
+    draft = ledger.stage(added)
+    ledger.commit(draft, lambda _: ([*kept, draft.load], {}))
+    after = ledger.latest()
+    return {name: ledger.read(name, after) for name in TABLES}
+
+
+def merge_price_lists(
+    files: DataFrame, categories: DataFrame, stored: Tables | None = None, hot_key_rows: int = HOT_KEY_ROWS
+) -> Tables:
     """The rows that files add to the stored suppliers, products, prices and import log.
 
     A price is added unless the one in force on its date equals it. A file fails for a bad line, an
     unknown item, a supplier or product described otherwise than before, or a second price for a date.
     """
     lines = materialize(read_price_lists(files), "price-lines")
-    uploads = materialize(_screen(files, lines, categories), "uploads")
-    candidates = uploads.where("reason is null").select(*_UPLOAD)
-    effects = _settle(accepted_prices(lines), candidates, stored)
-
-    conflicts = _conflicts(effects)
-    added = effects.where(F.col("effect").isin(NEW_PRODUCT, NEW_PRICE))
-    suppliers = _suppliers(candidates, conflicts, stored)
-    counts = added.groupBy("file_id").agg(
-        F.count_if(F.col("effect") == NEW_PRODUCT).alias("new_products"), F.count("*").alias("new_prices")
-    )
-    failures = _with_failure(candidates, conflicts, suppliers).select("file_id", "failure")
+    screened = materialize(_screen(files, lines, categories), "uploads")
+    uploads = number_rows(screened, ["received_at", "file_id"], "file_no")
+    candidates = uploads.where("reason is null")
+    rows = accepted_prices(lines).join(candidates.select("file_id", "supplier_name", "file_no"), "file_id").select(*ROW)
+    described = candidates.select(*_SUPPLIER, "file_id", "file_no")
+    if stored:
+        rows = rows.unionByName(_stored_rows(stored, rows))
+        described = described.unionByName(stored["suppliers"].withColumn("file_no", F.lit(STORED)))
+    prices, failures = _settle(materialize(rows, "price-rows"), described, hot_key_rows)
+
+    is_new = F.col("file_no") != STORED
+    suppliers = first_version(described.join(failures, "file_no", "left_anti"), ["supplier_name"], ["file_no"])
+    products = first_version(prices, PRODUCT, ["file_no", "line_no"]).where(is_new)
     imports = (
-        uploads.join(failures, "file_id", "left")
-        .join(counts, "file_id", "left")
+        uploads.join(failures.selectExpr("file_no", "reason as conflict"), "file_no", "left")
+        .join(products.groupBy("file_no").agg(F.count("*").alias("new_products")), "file_no", "left")
+        .join(prices.groupBy("file_no").agg(F.count("*").alias("new_prices")), "file_no", "left")
         .fillna(0, ["new_products", "new_prices"])
-        .withColumn("reason", F.coalesce("reason", "failure"))
+        .withColumn("reason", F.coalesce("reason", "conflict"))
     )
     return {
-        "suppliers": suppliers.where("received_at is not null").drop("received_at"),
-        "products": added.where(F.col("effect") == NEW_PRODUCT).select(*PRODUCT, "pack", "item_code"),
-        "prices": added.select(*PRODUCT, "valid_from", "price_cents", "file_id"),
+        "suppliers": suppliers.where(is_new).select("file_id", *_SUPPLIER),
+        "products": products.select(*PRODUCT, "pack", "item_code"),
+        "prices": prices.join(uploads.select("file_no", "file_id"), "file_no").select(
+            *PRODUCT, "valid_from", "price_cents", "file_id"
+        ),
         "imports": imports.select(
             "file_id", "supplier_name", "received_at", "new_products", "new_prices", "reason", "line_no"
         ),
@@ -102,73 +121,63 @@ def prices_in_force(tables: Tables, day: date) -> DataFrame:
 
 def _screen(files: DataFrame, lines: DataFrame, categories: DataFrame) -> DataFrame:
     """Each upload, with the line and reason of any fault that it has regardless of other files."""
-    codes = categories.select(F.col("category_code").alias("item_code"))
+    prices, codes = accepted_prices(lines), categories.select(F.col("category_code").alias("item_code"))
     unknown = (
-        accepted_prices(lines)
-        .join(codes, "item_code", "left_anti")
+        prices.join(codes, "item_code", "left_anti")
         .groupBy("file_id")
         .agg(F.min("line_no").alias("line_no"), F.lit("unknown_item").alias("reason"))
     )
-    return files.select(*_UPLOAD).join(rejected_files(lines).unionByName(unknown), "file_id", "left")
-
-
-def _settle(prices: DataFrame, uploads: DataFrame, stored: Tables | None) -> DataFrame:
-    """The lines that add a price or make their file fail, with that `effect`."""
-    listed = _after_history(prices.join(uploads, "file_id"), stored)
-    irregular = materialize(irregular_products(listed), "irregular-products")
-    replayed = _replay(prices, uploads, irregular, stored)
-    conflicts = _conflicts(replayed)
-    applied = _with_failure(uploads, conflicts, _suppliers(uploads, conflicts, stored)).where("failure is null")
-    rows = prices.join(materialize(applied, "applied-files"), "file_id")
-    regular = _after_history(null_safe_join(rows, irregular, PRODUCT, "left_anti"), stored)
-    return replayed.unionByName(materialize(price_changes(regular), "price-changes"))
+    terms = F.struct("pack", "item_code")
+    by_product = prices.groupBy("file_id", "product_name").agg((F.min(terms) != F.max(terms)).alias("differ"))
+    inconsistent = by_product.where("differ").select("file_id", F.lit(CHANGED_PRODUCT).alias("conflict")).distinct()
+    return (
+        files.select("file_id", *_SUPPLIER, "received_at")
+        .join(rejected_files(lines).unionByName(unknown), "file_id", "left")
+        .join(inconsistent, "file_id", "left")
+        .withColumn("reason", F.coalesce("reason", "conflict"))
+        .drop("conflict")
+    )
 
 
-def _replay(prices: DataFrame, uploads: DataFrame, products: DataFrame, stored: Tables | None) -> DataFrame:
-    """Replay until the files found in conflict are the files that were left out for it."""
-    settled, pending = [], uploads
-    guess = uploads.select("supplier_name", "file_id", F.lit(None).cast("string").alias("conflict")).limit(0)
+def _stored_rows(stored: Tables, rows: DataFrame) -> DataFrame:
+    """The stored prices of the products that some rows name."""
+    products = stored["products"].join(rows, list(PRODUCT), "left_semi")
+    turn = {"file_no": F.lit(STORED), "line_no": F.lit(0)}
+    return products.join(stored["prices"], list(PRODUCT)).withColumns(turn).select(*ROW)
+
+
+def _settle(rows: DataFrame, described: DataFrame, hot_key_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that are stored or add a price, and the files that fail for a conflict."""
+    products = materialize(irregular_products(rows, hot_key_rows), "irregular-products")
+    irregular = rows.join(products, list(PRODUCT), "left_semi")
+    claims = materialize(contested_claims(irregular, described), "contested-claims")
+    replayed, failures = _replay_until_settled(in_date_ranges(irregular, hot_key_rows), claims)
+    regular = rows.join(products, list(PRODUCT), "left_anti").join(failures, "file_no", "left_anti")
+    prices = replayed.where("not is_left_out").select(*ROW).union(price_changes(regular, hot_key_rows))
+    return materialize(prices, "added-prices"), failures
+
+
+def _replay_until_settled(rows: DataFrame, claims: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replay until the failed files and the prices handed from range to range are those that were assumed."""
+    left_out = claims.select("supplier_name", "file_no").limit(0)
+    assumed = rows.withColumn("is_left_out", F.lit(False)).limit(0)
+    settled = []
     while True:
-        failing = _with_failure(pending, guess, _suppliers(pending, guess, stored))
-        rows = prices.join(failing.withColumn("is_left_out", F.col("failure").isNotNull()), "file_id")
-        rows = null_safe_join(rows, products, PRODUCT, "left_semi")
-        effects = materialize(replay_prices(_after_history(rows, stored)), "price-effects")
-        found = _conflicts(effects)
-        disagreed = guess.unionByName(found).groupBy("supplier_name", "file_id").count().where("count = 1")
-        unsettled = materialize(disagreed.select("supplier_name").distinct(), "unsettled-suppliers")
+        marks = left_out.select("file_no", F.lit(True).alias("is_left_out"))
+        marked = rows.join(marks, "file_no", "left").fillna({"is_left_out": False})
+        adds = materialize(replay_prices(marked, assumed), "replayed-prices")
+        failures = materialize(failing_files(claims, adds, left_out), "failed-files")
+        unsettled = _differing(left_out, failures, "file_no").union(_differing(assumed, handed_on(adds), *ROW[1:]))
+        unsettled = materialize(unsettled.distinct(), "unsettled-suppliers")
+        settled.append([found.join(unsettled, "supplier_name", "left_anti") for found in (adds, failures)])
         if unsettled.isEmpty():
-            return reduce(DataFrame.unionByName, settled, effects)
-        settled.append(effects.join(unsettled, "supplier_name", "left_anti"))
-        pending = uploads.join(unsettled, "supplier_name", "left_semi")
-        guess = found.join(unsettled, "supplier_name", "left_semi")
+            return tuple(reduce(DataFrame.unionByName, parts) for parts in zip(*settled))
+        rows, claims, left_out, assumed = (
+            table.join(unsettled, "supplier_name", "left_semi") for table in (rows, claims, failures, handed_on(adds))
+        )
 
 
-def _conflicts(effects: DataFrame) -> DataFrame:
-    failed = effects.where(~F.col("effect").isin(NEW_PRODUCT, NEW_PRICE))
-    return failed.groupBy("supplier_name", "file_id").agg(F.min("effect").alias("conflict"))
-
-
-def _suppliers(uploads: DataFrame, conflicts: DataFrame, stored: Tables | None) -> DataFrame:
-    """Each supplier as its first successful file describes it; stored ones have no `received_at`."""
-    sound = uploads.join(conflicts, "file_id", "left_anti")
-    if stored:
-        sound = sound.unionByName(stored["suppliers"], allowMissingColumns=True)
-    return first_version(sound, ["supplier_name"], ["received_at", "file_id"])
-
-
-def _with_failure(uploads: DataFrame, conflicts: DataFrame, suppliers: DataFrame) -> DataFrame:
-    described = F.struct("region_id", "is_demo")
-    changed = F.when(described != F.col("known_as"), "changed_supplier")
-    return (
-        uploads.join(conflicts.select("file_id", "conflict"), "file_id", "left")
-        .join(suppliers.select("supplier_name", described.alias("known_as")), "supplier_name", "left")
-        .select("file_id", "supplier_name", "received_at", F.coalesce("conflict", changed).alias("failure"))
-    )
-
-
-def _after_history(rows: DataFrame, stored: Tables | None) -> DataFrame:
-    """The rows, preceded by the stored prices of the products that they name."""
-    if not stored:
-        return rows
-    products = stored["products"].join(rows, list(PRODUCT), "left_semi")
-    return rows.unionByName(products.join(stored["prices"].drop("file_id"), list(PRODUCT)), allowMissingColumns=True)
+def _differing(one: DataFrame, other: DataFrame, *columns: str) -> DataFrame:
+    """The suppliers of the rows that only one of two tables has."""
+    both = one.select("supplier_name", *columns).union(other.select("supplier_name", *columns))
+    return both.groupBy(*both.columns).count().where("count = 1").select("supplier_name")

@@ -114,9 +114,9 @@ def test_random_files_imported_in_two_runs_match_one_at_a_time(store, deliver):
 def test_only_irregular_products_are_replayed(store, deliver, monkeypatch):
     replayed = set()
 
-    def watched(rows):
+    def watched(rows, earlier):
         replayed.update(column_of(rows.select("product_name"), "product_name"))
-        return price_replay.replay_prices(rows)
+        return price_replay.replay_prices(rows, earlier)
 
     monkeypatch.setattr(wholesale, "replay_prices", watched)
     files = [
@@ -135,10 +135,10 @@ def test_only_irregular_products_are_replayed(store, deliver, monkeypatch):
 def test_a_busy_product_is_settled_in_slices_as_a_replay_would(frame):
     random = Random(5)
     schema = """supplier_name string, product_name string, valid_from date, price_cents bigint, pack string,
-        item_code string, received_at timestamp, file_id bigint, line_no int, is_left_out boolean"""
+        item_code string, file_no int, line_no int, is_left_out boolean"""
 
     def listed(product, step, day):
-        source = (None,) * 4 if step < 20 else (at("2026-01-01"), step // 3, step % 3, False)
+        source = (0, 0, False) if step < 20 else (step // 3, step % 3, False)
         return ("Depot", product, date(2026, 1, 1) + timedelta(days=day), random.randint(1, 2), "kg", "1", *source)
 
     rice = [listed("Rice", step, step) for step in range(300)]
@@ -149,7 +149,54 @@ def test_a_busy_product_is_settled_in_slices_as_a_replay_would(frame):
     regular = materialize(frame(schema, rice + oil), "regular")
     found = price_replay.price_changes(regular, hot_key_rows=10)
     assert "_slice" in found._jdf.queryExecution().analyzed().toString()
-    assert_same_rows(found, records(price_replay.replay_prices(regular)))
+    whole = price_replay.in_date_ranges(regular)
+    assert_same_rows(found, price_replay.replay_prices(whole, whole.limit(0)).select(*price_replay.ROW))
+
+
+@pytest.fixture
+def replays(monkeypatch):
+    """The rows of every replay that an import makes."""
+    seen = []
+
+    def watched(rows, earlier):
+        seen.append(rows)
+        return price_replay.replay_prices(rows, earlier)
+
+    monkeypatch.setattr(wholesale, "replay_prices", watched)
+    return seen
+
+
+def test_a_chain_of_forty_conflicts_takes_two_replays(store, deliver, replays):
+    """Each file contradicts the one before it, by price or by pack in turn, so every second one fails."""
+    files = [
+        upload(number, line(number, 2) if number % 3 else line(number, 1, pack="tin"), line(number + 1, 1))
+        for number in range(40)
+    ]
+    deliver(basket_categories=[category(1, "1", "Food")], price_list_files=files)
+    tables = wholesale.import_price_lists(store)
+    assert_same_rows(wholesale.price_history(tables), brute_force.wholesale_history(files, {"1"}))
+    assert sorted(column_of(tables["imports"].where("reason is null"), "file_id")) == list(range(0, 40, 2))
+    assert len(replays) == 2
+
+
+def test_a_busy_back_dated_product_is_replayed_in_several_ranges(store, deliver, replays, monkeypatch):
+    random = Random(2)
+
+    def listed(number):
+        days = random.sample(range(max(0, 10 * number - 150), 10 * number + 10), 8)
+        prices = [day // 40 % 2 + 1 if random.random() < 0.95 else 3 for day in days]
+        return [f"Rice;kg;{price};1;{date(2025, 1, 1) + timedelta(days=day)}" for day, price in zip(days, prices)]
+
+    files = [upload(number, *listed(number)) for number in range(50)]
+    deliver(basket_categories=[category(1, "1", "Food")])
+    monkeypatch.setattr(wholesale, "MAX_FOLDERS", 1)
+    for part in (files[:5], files[5:]):
+        deliver(price_list_files=part)
+        tables = wholesale.import_price_lists(store, hot_key_rows=100)
+    assert_same_rows(wholesale.price_history(tables), brute_force.wholesale_history(files, {"1"}))
+    assert "conflicting_price" in column_of(tables["imports"], "reason")
+    sizes = Counter(column_of(replays[-1], "range"))
+    assert max(sizes.values()) < sizes.total() / 4
 
 
 @pytest.fixture(scope="module")
