@@ -1,5 +1,6 @@
 """Filling the store: importing old files, and planning what to fetch again."""
 
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
@@ -9,15 +10,24 @@ from pyspark.sql import functions as F
 from priceflow.codes import BASKET_VINTAGES
 from priceflow.functions.dates import month_count, shift_month
 from priceflow.functions.parsing import read_date
-from priceflow.loads.feeds import land
+from priceflow.loads.feeds import land, load_commodity_quotes, load_quarterly_accounts, load_series, load_stations
 from priceflow.loads.store import Store
 from priceflow.operators.grids import missing_ranges, split_by_validity
-from priceflow.runtime import materialize
-from priceflow.sources.feeds import PRICE_INDEX, VersionedFeed, decode_feed
-from priceflow.sources.files import read_payloads
-from priceflow.sources.responses import DELIVERY, accepted_rows, rejections
+from priceflow.operators.matching import null_safe_join, union_sources
+from priceflow.runtime import materialize, run_together
+from priceflow.sources.feeds import COUNTRY, FX, OCEAN, POLICY_RATE, PRICE_INDEX, WAGE
+from priceflow.sources.files import read_payloads, read_price_index_files
+from priceflow.sources.responses import ARRIVAL, DELIVERY, accepted_rows, rejections
 from priceflow.sources.statistics import decode_price_observations
 
+# The loads that return their whole table with each row's lineage.
+FILE_FEEDS: dict[str, Callable[[Store], DataFrame]] = {
+    "accounts": load_quarterly_accounts,
+    "commodity": load_commodity_quotes,
+    "station_list": load_stations,
+    **{feed.name: partial(load_series, feed=feed) for feed in (FX, POLICY_RATE, COUNTRY, WAGE, OCEAN)},
+}
+
 # The newest month and this many before it are read again on every run, to catch revisions.
 REVISION_MONTHS = 3
 
@@ -29,7 +39,7 @@ def backfill_price_index(store: Store, folder: str) -> DataFrame:
     Rejected files are archived and quarantined like rejected responses.
     """
     source = F.col("subject").try_cast("int")
-    files = materialize(read_payloads(store.spark, folder, PRICE_INDEX.name).where(source.isNotNull()), "unpacked")
+    files = materialize(read_price_index_files(store.spark, folder), "unpacked")
     decode = partial(decode_price_observations, check_request=False)
     decoded = land(store, files, decode, lambda found: store.add_versions(PRICE_INDEX, accepted_rows(found)))
 
@@ -50,15 +60,38 @@ def backfill_price_index(store: Store, folder: str) -> DataFrame:
     return listed.join(stored, by_month, "left").fillna(0, ["stored_rows", "marker_rows"])
 
 
-def backfill_series(store: Store, feed: VersionedFeed, folder: str) -> DataFrame:
-    """Import a folder of one feed's compressed responses as if they had been fetched, and return its table.
+def backfill_feeds(store: Store, folder: str, feeds: Collection[str] = ()) -> DataFrame:
+    """Import a folder of compressed responses as if they had been fetched, and sum it up per feed and series.
 
-    Files that were imported before are skipped, and rejected ones are archived and quarantined.
+    By default all feeds in `FILE_FEEDS` are imported, side by side and each by its own load: bodies are archived,
+    rejected and unreadable files are quarantined, and what was imported before adds nothing. A series' stored rows
+    are found by their lineage. All station lists fill one table, and so count as the series `all`.
     """
-    files = materialize(read_payloads(store.spark, folder, feed.name, "*.gz", monthly=False), "unpacked")
-    decode = partial(decode_feed, store.inputs, feed.name)
-    land(store, files, decode, lambda found: store.add_versions(feed, accepted_rows(found)))
-    return store.series(feed).read()
+    chosen = list(feeds or FILE_FEEDS)
+    if unknown := sorted(set(chosen) - FILE_FEEDS.keys()):
+        raise ValueError(f"no file import for {', '.join(unknown)}")
+    files = materialize(read_payloads(store.spark, folder, chosen).sortWithinPartitions("feed"), "unpacked")
+    present = {feed for (feed,) in files.select("feed").distinct().collect()}
+    fed = store.fed_with(files)
+    tables = run_together(store.spark, {feed: partial(FILE_FEEDS[feed], fed) for feed in present})
+
+    delivery = ["feed", *ARRIVAL]
+    series = F.when(F.col("feed") == "station_list", "all").otherwise(F.col("subject")).alias("series_key")
+    listed = files.withColumnRenamed("fetched_at", "ingested_at").select(*DELIVERY, series)
+    accepted = store.loaded_responses.read() if tables else listed
+    lineage = union_sources({feed: rows.select(*ARRIVAL) for feed, rows in tables.items()}, "feed") if tables else listed
+    stored = lineage.groupBy(*delivery).agg(F.count("*").alias("stored_rows"))
+    judged = null_safe_join(listed, accepted.select(*DELIVERY, F.lit(1).alias("loaded")).distinct(), DELIVERY, "left")
+    return (
+        judged.join(stored, delivery, "left")
+        .groupBy("feed", "series_key")
+        .agg(
+            F.count("*").alias("files"),
+            F.count_if(F.col("loaded").isNull()).alias("rejected_files"),
+            F.coalesce(F.sum("stored_rows"), F.lit(0)).alias("stored_rows"),
+            F.max(F.when(F.col("stored_rows") > 0, F.col("ingested_at"))).alias("last_ingested_at"),
+        )
+    )
 
 
 def plan_refetch(observations: DataFrame, as_of: date) -> DataFrame:

@@ -2,56 +2,87 @@
 
 import gzip
 import zlib
+from collections.abc import Collection
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from priceflow.functions.columns import named
 from priceflow.functions.parsing import read_date
 
-_PAYLOAD_NAME = r"/([+-]?\d+)-(\d{6})-(-?\d+)\.(?:json|html)\.gz$"
-_ANY_PAYLOAD_NAME = r"/([^/-]+)-([^/]*)-(\d+)\.(?:json|html|txt)\.gz$"
+_PRICE_INDEX_NAME = r"/([+-]?\d+)-(\d{6})-(-?\d+)\.json\.gz$"
+_REQUEST_PATH = r"/([^/]+)/id=(-?\d+)((?:,(?:subject|period|count|keys)=[^,=/]*)+)\.(?:json|html|txt)\.gz$"
+_BODY_FORMATS = {"wage": "html", "ocean": "txt"}
 
 
-def read_payloads(
-    spark: SparkSession,
-    folder: str,
-    feed: str,
-    pattern: str = "*.json.gz",
-    encoding: str = "utf-8",
-    monthly: bool = True,
-) -> DataFrame:
-    """Responses from gzip files named `<subject>-<yyyyMM>-<response id>.json.gz` or `.html.gz`.
+def payload_path() -> Column:
+    """Where a response lies in a folder of old files: `<feed>/id=7,subject=A-B,period=2020,count=23.json.gz`.
 
-    A file counts as fetched when it was last modified. Other names are ignored, and a file that
-    cannot be unpacked has a null body. Unless `monthly`, the subject may be any text without a hyphen,
-    the period may have any form or be empty, and `.txt.gz` is read too.
+    The path holds the whole request. Values are URL-encoded, so they may be any text, and null ones are left out.
+    """
+    request = {
+        "id": F.col("response_id"),
+        "subject": F.col("subject"),
+        "period": F.col("asked_period"),
+        "count": F.col("expected_count"),
+        "keys": F.to_json("asked_keys"),
+    }
+    fields = [F.concat(F.lit(f"{name}="), F.url_encode(value.cast("string"))) for name, value in request.items()]
+    ending = F.coalesce(*[F.when(F.col("feed") == feed, kind) for feed, kind in _BODY_FORMATS.items()], F.lit("json"))
+    return F.format_string("%s/%s.%s.gz", "feed", F.concat_ws(",", *fields), ending)
+
+
+def read_payloads(spark: SparkSession, folder: str, feeds: Collection[str], encoding: str = "utf-8") -> DataFrame:
+    """Some feeds' responses from the gzip files at their `payload_path` anywhere below a folder.
+
+    A file counts as fetched when it was last modified. Other names are ignored, and a file that cannot be
+    unpacked or decoded has a null body. Spark passes over a file without a single byte.
     """
+    feed, response, request = (F.regexp_extract("path", _REQUEST_PATH, group) for group in (1, 2, 3))
+
+    def field(name: str) -> Column:
+        return F.when(request.contains(f",{name}="), F.try_url_decode(F.regexp_extract(request, f",{name}=([^,]*)", 1)))
+
+    return _as_responses(
+        _whole_files(spark, folder, "id=*.gz").where(feed.isin(*feeds)),
+        encoding,
+        response_id=response.try_cast("bigint"),
+        feed=feed,
+        subject=field("subject"),
+        asked_period=field("period"),
+        asked_keys=F.from_json(field("keys"), "array<string>"),
+        expected_count=field("count").try_cast("int"),
+    )
+
 
+def read_price_index_files(spark: SparkSession, folder: str, encoding: str = "utf-8") -> DataFrame:
+    """As `read_payloads`, for price-index files that are only named `<source>-<yyyyMM>-<response id>.json.gz`."""
+    subject, period, response = (F.regexp_extract("path", _PRICE_INDEX_NAME, group) for group in (1, 2, 3))
+    named_well = subject.try_cast("int").isNotNull() & read_date(period, "yyyyMM").isNotNull()
+    return _as_responses(
+        _whole_files(spark, folder, "*.json.gz").where(named_well),
+        encoding,
+        response_id=response.try_cast("bigint"),
+        feed=F.lit("price_index"),
+        subject=subject,
+        asked_period=period,
+    )
+
+
+def _as_responses(files: DataFrame, encoding: str, **request: Column) -> DataFrame:
     # Spark's own gzip reader can only fail the job on a damaged file, or drop the file unseen.
     @F.pandas_udf(StringType())
     def unpacked(contents: pd.Series) -> pd.Series:
         return contents.map(lambda content: _gunzip(content, encoding))
 
-    name = _PAYLOAD_NAME if monthly else _ANY_PAYLOAD_NAME
-    subject, period, response = (F.regexp_extract("path", name, group) for group in (1, 2, 3))
-    named_well = response.try_cast("bigint").isNotNull()
-    if monthly:
-        named_well &= read_date(period, "yyyyMM").isNotNull()
-    return (
-        _whole_files(spark, folder, pattern)
-        .where(named_well)
-        .select(
-            response.try_cast("bigint").alias("response_id"),
-            F.lit(feed).alias("feed"),
-            subject.alias("subject"),
-            F.nullif(period, F.lit("")).alias("asked_period"),
-            F.col("path").alias("request_url"),
-            F.col("modificationTime").alias("fetched_at"),
-            F.lit(None).cast("int").alias("http_status"),
-            unpacked("content").alias("body"),
-        )
+    return files.where(request["response_id"].isNotNull() & request["subject"].isNotNull()).select(
+        *named(request),
+        F.col("path").alias("request_url"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.lit(None).cast("int").alias("http_status"),
+        unpacked("content").alias("body"),
     )
 
 

@@ -1,24 +1,66 @@
+"""Importing old files. The bodies, damaged ones included, are made up."""
+
 import gzip
 import os
 
 import pytest
 
-from priceflow.loads.backfill import backfill_series
-from priceflow.settings import DEMO
-from priceflow.sources.feeds import FX, WAGE, source_table
-from priceflow.sources.inputs import Inputs
-from tests.comparing import assert_same_rows, records
-
-
-@pytest.mark.parametrize(("feed", "ending"), [(WAGE, "html"), (FX, "json")], ids=["wage", "fx"])
-def test_files_give_the_rows_that_their_responses_would(spark, tiny_dir, store, tmp_path, feed, ending):
-    fetched, folder = Inputs(spark, tiny_dir, DEMO), tmp_path / "files"
-    folder.mkdir()
-    for response in fetched.responses(feed.name).where("body is not null").collect():
-        path = folder / f"{response.subject}-{response.asked_period or ''}-{response.response_id}.{ending}.gz"
-        path.write_bytes(gzip.compress(response.body.encode()))
-        os.utime(path, (response.fetched_at.timestamp(),) * 2)
-
-    expected = records(source_table(fetched, feed.table).select(*feed.key))
-    assert expected
-    assert_same_rows(backfill_series(store, feed, str(folder)).select(*feed.key), expected)
+from priceflow.loads.backfill import backfill_feeds
+from priceflow.sources.files import payload_path, read_payloads
+from priceflow.sources.inputs import SCHEMAS
+from tests.building import response
+from tests.comparing import assert_same_rows, column_of, records
+
+REQUEST = ["response_id", "feed", "subject", "asked_period", "asked_keys", "expected_count", "fetched_at", "body"]
+
+
+@pytest.fixture
+def save(frame, tmp_path):
+    """Write responses as files into `tmp_path / "old"` and return their paths."""
+
+    def write(responses):
+        names = column_of(frame(SCHEMAS["source_responses"], responses).select(payload_path().alias("name")), "name")
+        paths = [tmp_path / "old" / name for name in names]
+        for path, fetched in zip(paths, responses):
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(gzip.compress(fetched["body"].encode()))
+            os.utime(path, (0, fetched["fetched_at"].timestamp()))
+        return paths
+
+    return write
+
+
+def test_a_path_gives_back_the_whole_request_whatever_its_characters(spark, frame, save, tmp_path):
+    responses = [
+        response("fx", "A-B/c,d=e %2F+*:.json.gz", "[]", asked_period="", expected_count=-3),
+        response("wage", "_São", "<p>é</p>", asked_period="2020-01", asked_keys=["a,b", None, ""]),
+        response("ocean", "", "") | {"response_id": -5},
+    ]
+    save([*responses, response("basket", "7060", "{}")])
+    (tmp_path / "old" / "fx" / "id=notes.json.gz").write_bytes(b"other")
+    found = read_payloads(spark, tmp_path / "old", ["fx", "wage", "ocean"])
+    assert_same_rows(found.select(*REQUEST), frame(SCHEMAS["source_responses"], responses).select(*REQUEST))
+
+
+def test_files_are_judged_like_responses_and_a_second_import_adds_nothing(store, deliver, save, tmp_path):
+    def series(*days):
+        data = [{"date": f"2026-01-0{day}", "value": "1"} for day in days]
+        return response("commodity", "WTI-OIL", {"name": "Oil", "interval": "daily", "unit": "usd", "data": data})
+
+    station = [{"estacao_id": "A", "nome": "Hill", "estado": "ZA"}]
+    lists = [response("station_list", name, station, expected_count=count) for name, count in (("n", 1), ("s", 9))]
+    quotes = [series(1, 2, 3), series(4, 5), series(6)]
+    *_, damaged = save(lists + quotes)
+    damaged.write_bytes(damaged.read_bytes()[:-9])
+    deliver(commodity_catalog=[{"symbol": "WTI-OIL", "frequency": "daily", "min_rows": 1}])
+
+    assert column_of(backfill_feeds(store, tmp_path / "old", ["station_list"]), "series_key") == ["all"]
+    assert backfill_feeds(store, tmp_path / "old", ["fx"]).isEmpty()
+    for _ in range(2):
+        assert [tuple(row.values()) for row in records(backfill_feeds(store, tmp_path / "old").orderBy("feed"))] == [
+            ("commodity", "WTI-OIL", 3, 1, 2, quotes[1]["fetched_at"]),
+            ("station_list", "all", 2, 1, 1, lists[0]["fetched_at"]),
+        ]
+        assert (store.bodies.read().count(), store.quarantine.read().count()) == (3, 2)
+    with pytest.raises(ValueError, match="basket"):
+        backfill_feeds(store, tmp_path / "old", ["basket"])
