@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from priceflow.functions.text import trimmed
 from priceflow.loads.store import BODY_KEY, CATEGORY_KEY, STATION_DAY_KEY, Store
 from priceflow.operators.matching import null_safe_join
+from priceflow.operators.ranking import number_rows
 from priceflow.operators.sequences import keep_changes
 from priceflow.operators.versions import first_version
 from priceflow.runtime import materialize, run_together
@@ -173,6 +174,11 @@ def load_commodity_quotes(store: Store) -> DataFrame:
 
 
 def load_station_catalog(store: Store) -> DataFrame:
+    """Load station lists and describe each station as it was last listed."""
+    return load_stations(store).select(*STATION_TEXTS, *STATION_NUMBERS, F.col("ingested_at").alias("updated_at"))
+
+
+def load_stations(store: Store) -> DataFrame:
     """Record each change of a station, bring the current stations up to date and return those."""
     history, current = store.station_versions, store.stations
     described = [*STATION_TEXTS, *STATION_NUMBERS]
@@ -184,7 +190,7 @@ def load_station_catalog(store: Store) -> DataFrame:
         current.upsert(listed, ["station_id"], ARRIVAL)
 
     _land_feed(store, "station_list", write)
-    return current.read().select(*described, F.col("ingested_at").alias("updated_at"))
+    return current.read()
 
 
 def load_daily_readings(store: Store) -> DataFrame:
@@ -207,13 +213,22 @@ def load_provisional_weather(store: Store) -> DataFrame:
 
 
 def append_station_days(store: Store, days: DataFrame, is_official: bool) -> None:
-    """Add the days that differ from every stored day of the same kind."""
+    """Add the days that differ from every stored day of the same kind.
+
+    Their ids lie above all stored ones and rise with the time of delivery. Official days take the even ones and
+    provisional days the odd, so that the two loads can run side by side.
+    """
+    table = store.station_days
+    highest = (table.exists() and table.read().agg(F.max("reading_id")).first()[0]) or 0
     lineage = [
         name if name in days.columns else F.lit(None).cast(kind).alias(name)
         for name, kind in STATION_DAY_LINEAGE.items()
     ]
-    rows = days.select(
-        F.xxhash64(F.to_json(F.struct(*STATION_DAY_KEY)), "ingested_at", *lineage).alias("reading_id"),
+    sources = [name for name in ("archive_id", "member_name", "response_id") if name in days.columns]
+    in_turn = ["ingested_at", *sources, *STATION_DAY_KEY]
+    numbered = number_rows(materialize(days, "station-days"), in_turn)
+    rows = numbered.select(
+        (F.col("position").cast("bigint") * 2 + highest // 2 * 2 + (0 if is_official else 1)).alias("reading_id"),
         "station_id",
         "obs_date",
         *[F.col(name).cast("double") for name in DAILY_MEASURES],
@@ -221,4 +236,4 @@ def append_station_days(store: Store, days: DataFrame, is_official: bool) -> Non
         "ingested_at",
         *lineage,
     )
-    store.station_days.append_new_versions(rows, hours_recorded=F.when(F.col("is_official"), F.col("hours_recorded")))
+    table.append_new_versions(rows, hours_recorded=F.when(F.col("is_official"), F.col("hours_recorded")))
