@@ -20,7 +20,7 @@ from priceflow.functions.columns import named
 from priceflow.functions.dates import local_month, months_through, utc_date
 from priceflow.functions.text import trimmed
 from priceflow.operators.history import scd2_from_coverage
-from priceflow.operators.joins import interval_join
+from priceflow.operators.joins import fallback_join, interval_join
 from priceflow.operators.skew import colocate
 from priceflow.operators.versions import latest_version, number_versions
 from priceflow.operators.windows import MonthlySeries
@@ -41,6 +41,7 @@ FACT_COLUMNS = (
 # The order of the fact's files, and of the months' rows within them.
 FACT_ORDER = ("category_code", "region_id", "index_name")
 
+IS_NATIONAL_HEADLINE = f"index_name = '{BROAD}' and category_code = '{HEADLINE}' and region_id = {NATIONAL}"
 YEARLY_RATE = (
     "coalesce(published_12m_pct, computed_12m_pct) as rate_12m_pct",
     """case when published_12m_pct is not null then 'published'
@@ -207,9 +208,17 @@ def inflation_fact(monthly: DataFrame, basket: DataFrame) -> DataFrame:
     return ranged.withColumns(history).select(*FACT_COLUMNS).sortWithinPartitions(*FACT_ORDER)
 
 
+def local_or_national(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the figures of each row's region or else the national ones, and say which as `inflation_origin`."""
+    used = F.col("inflation_origin")
+    origin = F.when(used == F.col("region_id"), "local").when(used.isNotNull(), "national")
+    matched = fallback_join(rows, figures, keys, "region_id", NATIONAL, "inflation_origin")
+    return matched.withColumn("inflation_origin", origin)
+
+
 def national_headline(monthly: DataFrame) -> DataFrame:
     """The broad index's headline for the whole country: at most one row per month."""
-    return monthly.where(f"index_name = '{BROAD}' and category_code = '{HEADLINE}' and region_id = {NATIONAL}")
+    return monthly.where(IS_NATIONAL_HEADLINE)
 
 
 def month_calendar(observations: DataFrame) -> DataFrame:

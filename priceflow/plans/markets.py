@@ -2,9 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from priceflow.codes import HOME_MARKET
 from priceflow.functions.columns import is_true
 from priceflow.functions.dates import utc_date
 from priceflow.functions.rates import real_rate
@@ -12,6 +13,7 @@ from priceflow.operators.grids import complete_grid
 from priceflow.operators.resample import compound_by_month, exact_mean, resample_monthly
 from priceflow.operators.versions import latest_version
 from priceflow.operators.windows import MonthlySeries
+from priceflow.runtime import materialize
 from priceflow.sources.responses import ARRIVAL
 
 SHOCK_DEVIATIONS = 2
@@ -51,6 +53,31 @@ def fx_daily_closes(bulletins: DataFrame) -> DataFrame:
     return closes.drop("ingested_at").withColumn("spread", (F.col("ask") - F.col("bid")).cast("decimal(10,4)"))
 
 
+def local_prices(quotes: DataFrame, bulletins: DataFrame, market: str = HOME_MARKET) -> DataFrame:
+    """Every commodity in local money on each of a market's days, at its latest price by then, however old.
+
+    Each price is spread over the days until the next, and the days before a symbol's first get none. Days then meet
+    their exchange rate by an equi-join, which drops only those on which the market was closed.
+    """
+    of_market = fx_daily_closes(bulletins.where(F.col("market") == market))
+    closes = materialize(of_market.selectExpr("quote_date as fx_date", "ask as close_ask"), "closes")
+    first, last = (F.lit(day).cast("date") for day in closes.agg(F.min("fx_date"), F.max("fx_date")).first())
+
+    priced = quotes.dropna(subset="price").selectExpr("symbol", "quote_date as price_date", "price", "quote_unit")
+    unpriced = quotes.groupBy("symbol").agg(F.max("quote_unit").alias("quote_unit"))
+    start = F.greatest("price_date", first)
+    next_date = F.lead("price_date").over(Window.partitionBy("symbol").orderBy("price_date"))
+    return (
+        priced.unionByName(unpriced, allowMissingColumns=True)
+        .withColumn("last_day", F.least(F.date_sub(next_date, 1), last))
+        .withColumn("fx_date", F.explode(F.when(start <= F.col("last_day"), F.sequence(start, "last_day"))))
+        # One market has one close per day.
+        .join(F.broadcast(closes), "fx_date")
+        .select("symbol", "fx_date", "close_ask", "price_date", "price", "quote_unit")
+        .withColumn("local_price", F.col("price").cast("double") * F.col("close_ask").cast("double"))
+    )
+
+
 def fx_monthly(bulletins: DataFrame) -> DataFrame:
     """Each market's monthly selling rate from its daily closes, with trend and volatility."""
     months = resample_monthly(

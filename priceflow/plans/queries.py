@@ -6,14 +6,15 @@ the published copy is returned.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from priceflow.codes import HOME_MARKET
 from priceflow.loads.queries import new_store
-from priceflow.plans import climate, markets, shops
+from priceflow.plans import climate, markets, revisions, shops
 from priceflow.plans.increment import refresh_inflation, update_monthly_table
 from priceflow.plans.inflation import SERIES_MONTH
 from priceflow.plans.warehouse import Warehouse
 from priceflow.settings import DEMO, Settings
 from priceflow.sinks.publish import publish_table
-from priceflow.sources.feeds import FX
+from priceflow.sources.feeds import COMMODITY_QUOTES, FX
 from priceflow.sources.inputs import Inputs
 
 
@@ -38,6 +39,14 @@ def refresh_inflation_increment(spark: SparkSession, data_dir: str, settings: Se
     return refresh_inflation(store)
 
 
+def inflation_revision_history(
+    spark: SparkSession, data_dir: str, settings: Settings = DEMO, output_dir: str | None = None
+) -> DataFrame:
+    """Publish every version of each month's inflation with the time in which it was the known one."""
+    history = revisions.revision_history(open_warehouse(spark, data_dir, settings).coded_observations)
+    return publish_table(history, revisions.TABLE, output_dir, key=revisions.VERSION)
+
+
 def month_calendar(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Give the month dimension that all facts share."""
     return open_warehouse(spark, data_dir, settings).month_calendar
@@ -101,6 +110,14 @@ def commodity_fact(
     return publish_table(open_warehouse(spark, data_dir, settings).commodity_fact, "commodity_fact", output_dir)
 
 
+def commodity_local_prices(
+    spark: SparkSession, data_dir: str, settings: Settings = DEMO, market: str = HOME_MARKET
+) -> DataFrame:
+    """Price every commodity in local money on each exchange-rate day, at its last quote by then."""
+    tables = open_warehouse(spark, data_dir, settings)
+    return markets.local_prices(tables.source(COMMODITY_QUOTES), tables.source(FX.table), market)
+
+
 def fx_daily_closes(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Give each market's closing bid, ask and spread per day."""
     return markets.fx_daily_closes(open_warehouse(spark, data_dir, settings).source(FX.table))

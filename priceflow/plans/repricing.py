@@ -14,6 +14,11 @@ FACT_COLUMNS = (
     *("inflation_month", "inflation_12m_pct", "inflation_total_pct", "price_change_12m_pct"),
     *("cost_change_12m_pct", "gap_pct", "min_repricing_pct"),
 )
+MART_COLUMNS = (
+    *("product_id", "ref_month", "version_id", "shop_id", "tax_hash", "region_id", "item_code", "price_cents"),
+    *("cost_cents", "quantity", "revenue_cents", "margin_pct", "price_change_pct"),
+    *FACT_COLUMNS[FACT_COLUMNS.index("inflation_pct") :],
+)
 
 
 def repricing(product_months: DataFrame, monthly_changes: DataFrame) -> DataFrame:
@@ -64,13 +69,7 @@ def repricing(product_months: DataFrame, monthly_changes: DataFrame) -> DataFram
     )
 
 
-def shop_repricing(repriced: DataFrame, history: DataFrame, sales: DataFrame, time_zone: str) -> DataFrame:
+def repricing_mart(repriced: DataFrame, history: DataFrame, sales: DataFrame, time_zone: str) -> DataFrame:
     """Repriced months with their shop, region, item, cost, price version and sales, null if none were reported."""
-    return (
-        with_price_version(repriced, history, time_zone, "version_id")
-        .join(sales, list(PRODUCT_MONTH), "left")
-        .select(
-            *FACT_COLUMNS,
-            *("shop_id", "region_id", "item_code", "cost_cents", "version_id", "quantity", "revenue_cents"),
-        )
-    )
+    versioned = with_price_version(repriced, history, time_zone, "version_id")
+    return versioned.join(sales, list(PRODUCT_MONTH), "left").select(*MART_COLUMNS)

@@ -10,6 +10,7 @@ from priceflow.codes import BROAD, HEADLINE
 from priceflow.loads.store import Store
 from priceflow.plans import climate, economy, inflation, markets, repricing, shops
 from priceflow.runtime import materialize, spread
+from priceflow.sources.change_log import pseudonymize_changes
 from priceflow.sources.feeds import ACCOUNTS, COMMODITY_QUOTES, COUNTRY, FX, OCEAN, POLICY_RATE, WAGE, source_table
 from priceflow.sources.inputs import Inputs
 from priceflow.tables import Tables, table
@@ -118,6 +119,13 @@ class Warehouse(Tables):
     def change_log(self) -> DataFrame:
         return spread(self.source("shop_changes"))
 
+    @table
+    def captured_changes(self) -> DataFrame:
+        """The change log as the store holds it, or as it would."""
+        if self._store and self._store.has_captured_changes():
+            return self.change_log
+        return pseudonymize_changes(self.change_log, self.settings.secret)
+
     @table
     def product_instants(self) -> DataFrame:
         return shops.product_instants(shops.product_events(self.change_log))
@@ -147,8 +155,7 @@ class Warehouse(Tables):
     @table
     def repricing(self) -> DataFrame:
         """The repricing fact together with each month's shop and item."""
-        months, changes = self.together(lambda: self._month_ends("shop_regions"), lambda: self.monthly_changes)
-        return repricing.repricing(months, changes)
+        return self._repriced("shop_regions")
 
     @table
     def repricing_fact(self) -> DataFrame:
@@ -156,8 +163,30 @@ class Warehouse(Tables):
 
     @table
     def shop_repricing(self) -> DataFrame:
-        months, sales = self.repricing, shops.monthly_sales(self.change_log)
-        return repricing.shop_repricing(months, self.product_price_history, sales, self.settings.time_zone)
+        return self._with_sales(self.repricing).drop("tax_hash", "price_change_pct")
+
+    @table
+    def shop_repricing_mart(self) -> DataFrame:
+        """As `shop_repricing`, with the hash by which a shop finds its own rows. A raw log needs the secret for it."""
+        return self._with_sales(self._repriced("hashed_shops"))
+
+    @table
+    def product_sales(self) -> DataFrame:
+        """The month-end states for which sales were reported."""
+        return self._month_ends("shop_regions").join(shops.monthly_sales(self.change_log), list(shops.PRODUCT_MONTH))
+
+    @table
+    def repriced_sales(self) -> DataFrame:
+        """All repriced months, with their sales where any were reported."""
+        return self.repricing.join(shops.monthly_sales(self.change_log), list(shops.PRODUCT_MONTH), "left")
+
+    def _repriced(self, shop_table: str) -> DataFrame:
+        months, changes = self.together(lambda: self._month_ends(shop_table), lambda: self.monthly_changes)
+        return repricing.repricing(months, changes)
+
+    def _with_sales(self, repriced: DataFrame) -> DataFrame:
+        sales = shops.monthly_sales(self.change_log)
+        return repricing.repricing_mart(repriced, self.product_price_history, sales, self.settings.time_zone)
 
     def _month_ends(self, shop_table: str) -> DataFrame:
         # Spark splits a shop with very many products only if the other side of the join is a plain scan.

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.codes import BROAD, FOOD
+from priceflow.codes import BROAD, FOOD, MAIN_OCEAN_ZONE
 from priceflow.operators.resample import side_by_side
 from priceflow.operators.versions import latest_version
 
@@ -53,6 +53,10 @@ def inflation_vs_climate(
     )
 
 
+def food_vs_climate(monthly: DataFrame, region_climate: DataFrame) -> DataFrame:
+    return inflation_vs_climate(monthly, region_climate).withColumnRenamed("change_pct", "food_change_pct")
+
+
 def compare_series(
     region_climate: DataFrame,
     hub_climate: DataFrame,
@@ -82,6 +86,12 @@ def compare_series(
     )
 
 
+def compare_first_series(region_climate: DataFrame, hub_climate: DataFrame, ocean: DataFrame) -> DataFrame:
+    """`compare_series` for the first four regions, the first five hubs and the main ocean zone."""
+    chosen = lowest_ids(region_climate, "region_id", 4), lowest_ids(hub_climate, "station_id", 5)
+    return compare_series(region_climate, hub_climate, ocean, *chosen, MAIN_OCEAN_ZONE)
+
+
 def lowest_ids(fact: DataFrame, key: str, count: int) -> list:
     """The lowest values of a key, padded with None where the table has too few."""
     found = [value for (value,) in fact.select(key).distinct().orderBy(key).take(count)]

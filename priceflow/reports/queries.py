@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceflow.codes import MAIN_OCEAN_ZONE
 from priceflow.plans.queries import open_warehouse
 from priceflow.plans.warehouse import Warehouse
-from priceflow.reports import catalog, climate, inflation, shops
+from priceflow.reports import catalog, climate, inflation, influences, sales, shops
 from priceflow.settings import DEMO, Settings
 
 
@@ -81,17 +80,44 @@ def hub_last_closed_month(spark: SparkSession, data_dir: str, settings: Settings
 def food_inflation_vs_climate(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Set each region's food inflation beside its heat and drought of the same month."""
     tables = open_warehouse(spark, data_dir, settings)
-    report = climate.inflation_vs_climate(tables.inflation_monthly, tables.climate_region_fact)
-    return report.withColumnRenamed("change_pct", "food_change_pct")
+    return climate.food_vs_climate(tables.inflation_monthly, tables.climate_region_fact)
 
 
 def compare_climate_series(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Chart the first four regions' temperatures and five hubs' drought against the main ocean zone."""
     tables = open_warehouse(spark, data_dir, settings)
     tables.kept("station_climate")
-    regions, hubs, ocean = tables.get("climate_region_fact", "climate_hub_fact", "ocean_phase_fact")
-    chosen = climate.lowest_ids(regions, "region_id", 4), climate.lowest_ids(hubs, "station_id", 5)
-    return climate.compare_series(regions, hubs, ocean, *chosen, MAIN_OCEAN_ZONE)
+    return climate.compare_first_series(*tables.get("climate_region_fact", "climate_hub_fact", "ocean_phase_fact"))
+
+
+def fx_pass_through(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """Measure how strongly, and after how many months, the exchange rate shows in every series' inflation."""
+    tables = open_warehouse(spark, data_dir, settings)
+    return influences.fx_pass_through(tables.monthly_changes, tables.fx_monthly)
+
+
+def inflation_vs_growth(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """Say for every region and quarter whether its inflation came with a growing or a shrinking economy."""
+    return influences.inflation_vs_growth(*open_warehouse(spark, data_dir, settings).get("gdp_fact", "headline"))
+
+
+def drought_price_impact(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """Show how much more each farm item's price rises during and after droughts where it is grown."""
+    tables = open_warehouse(spark, data_dir, settings)
+    changes, hubs = tables.get("monthly_changes", "climate_hub_fact")
+    return influences.drought_price_impact(changes, hubs, tables.source("weather_stations"))
+
+
+def sector_sales_vs_interest(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """Show per region and sector whether sales shrank in real terms over three months, and how interest moved."""
+    tables = open_warehouse(spark, data_dir, settings)
+    return sales.sector_sales_vs_interest(*tables.get("product_sales", "monthly_changes", "policy_rate_monthly"))
+
+
+def shop_basket_inflation(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """Give every shop the inflation of what it sells and the rise that it needs, against interest."""
+    tables = open_warehouse(spark, data_dir, settings)
+    return sales.shop_basket_inflation(*tables.get("repriced_sales", "policy_rate_monthly"))
 
 
 def _catalog(tables: Warehouse) -> DataFrame:

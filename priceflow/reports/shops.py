@@ -19,17 +19,28 @@ def repricing_report(
     """Each product's own last month, largest rise first. A deleted product shows as it was then."""
     if not with_deleted:
         repricing = repricing.join(history.where("is_current"), "product_id", "left_semi")
-    last_months = latest_version(
-        repricing.select("product_id", "shop_id", "item_code", *_FIGURES), ["product_id"], ["ref_month"]
-    )
+    return _ranked(with_price_version(_last_months(repricing), history, time_zone, "product_name"), basket)
+
+
+def report_of_mart(mart: DataFrame, history: DataFrame, basket: DataFrame) -> DataFrame:
+    """The same report from the shopkeepers' mart, whose rows name their price version."""
+    names = history.select("version_id", "product_name")
+    return _ranked(_last_months(mart, "version_id").join(names, "version_id", "left"), basket)
+
+
+def _last_months(repricing: DataFrame, *others: str) -> DataFrame:
+    months = repricing.select("product_id", "shop_id", "item_code", *_FIGURES, *others)
+    return latest_version(months, ["product_id"], ["ref_month"])
+
+
+def _ranked(last_months: DataFrame, basket: DataFrame) -> DataFrame:
     item_names = (
         basket.where(F.col("index_name") == BROAD)
         .groupBy(F.col("category_code").alias("item_code"))
         .agg(F.max_by("category_name", F.struct("valid_from", "version_id")).alias("item_name"))
     )
     return (
-        with_price_version(last_months, history, time_zone, "product_name")
-        .join(item_names, "item_code", "left")
+        last_months.join(item_names, "item_code", "left")
         .select("product_id", "shop_id", "product_name", "item_code", "item_name", *_FIGURES)
         .orderBy(F.desc("min_repricing_pct"), F.asc_nulls_last("product_name"), "product_id")
     )
