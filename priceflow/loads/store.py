@@ -59,7 +59,8 @@ class Store:
 
     def fed_with(self, responses: DataFrame) -> "Store":
         """The same store, for loads that are to read these responses instead of the input folder's."""
-        return Store(replace(self.inputs, given={"source_responses": responses}), self.folder, self._keep_returns)
+        inputs = replace(self.inputs, given={**self.inputs.given, "source_responses": responses})
+        return Store(inputs, self.folder, self._keep_returns)
 
     def table(self, name: str) -> DataFrame:
         """A landed table by name; lookups that no load writes come from the input folder."""
@@ -67,10 +68,13 @@ class Store:
             return self.series(SERIES_FEEDS[name]).read()
         if name in ("index_observations", "basket_categories", "station_days", COMMODITY_QUOTES):
             return getattr(self, name).read()
-        if name == "shop_changes" and (captured := change_log_table(self.spark, self.folder)).exists():
-            return captured.read()
+        if name == "shop_changes" and self.has_captured_changes():
+            return change_log_table(self.spark, self.folder).read()
         return self.inputs.table(name)
 
+    def has_captured_changes(self) -> bool:
+        return change_log_table(self.spark, self.folder).exists()
+
     def series(self, feed: VersionedFeed) -> AppendTable:
         if feed is PRICE_INDEX:
             return self.index_observations

@@ -4,12 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from priceflow.operators.matching import union_sources
 from priceflow.plans.climate import STATION_MONTH
 from priceflow.plans.inflation import SERIES_MONTH
 from priceflow.plans.shops import PRODUCT_MONTH
 from priceflow.plans.warehouse import Warehouse
-from priceflow.quality import audits
+from priceflow.quality import audits, checks, gate
 from priceflow.sinks.publish import Expect, Publication
+from priceflow.sinks.table_set import NO_CONDITIONS, Conditions, Draft, TableSet
 
 MARTS = {
     "survey_regions": Expect(["region_id"]),
@@ -24,24 +26,73 @@ MARTS = {
     "climate_hub_fact": Expect(STATION_MONTH),
     "ocean_phase_fact": Expect(["ocean_zone", "ref_month"]),
 }
+SHOP_MART = {"shop_repricing_mart": Expect(PRODUCT_MONTH)}
 
 
-def refresh_warehouse(tables: Warehouse, folder: str) -> Mapping[str, DataFrame]:
+def refresh_warehouse(tables: Warehouse, folder: str, with_shop_mart: bool = False) -> Mapping[str, DataFrame]:
     """Publish all marts under `<folder>/marts` and return the published copies.
 
     Findings go to `<folder>/findings` first, so they are there to read when a release is refused. They
     describe the publishers' data and stop nothing; a repeated key or a changed column does.
     """
-    tables.keep("inflation_monthly", "product_instants", "shop_regions", "station_climate")
-    marts = Publication(tables.spark, f"{folder}/marts", MARTS)
-    draft = marts.stage(dict(zip(MARTS, tables.get(*MARTS))))
-
+    marts, draft = _stage(tables, folder, with_shop_mart)
     findings = _findings(draft.tables, tables.inflation_monthly)
     Publication(tables.spark, f"{folder}/findings", dict.fromkeys(findings, Expect())).publish(findings)
-    audits.require_public("inflation_fact", draft.tables["inflation_fact"].columns)
     return marts.release(draft)
 
 
+def audit_warehouse(tables: Warehouse, folder: str, with_shop_mart: bool = False) -> Mapping[str, DataFrame]:
+    """As `refresh_warehouse`, but the written marts must pass every test of `quality.gate` to be released.
+
+    All tests run whatever the others find. Their offending rows and a `summary` are published together under
+    `<folder>/audit` before `PublishRefused` names those that block, in which case readers keep the previous marts.
+    Findings, and the marts' own column contracts, are counted while they are written and not by further queries.
+    """
+    marts, draft = _stage(tables, folder, with_shop_mart, {name: audits.contract_breaches(name) for name in MARTS})
+    tables.adopt(draft.tables)
+    audit = TableSet(tables.spark, f"{folder}/audit")
+    found = audit.stage(gate.offending_rows(tables, draft.counts), counting=gate.warnings())
+    verdicts = gate.verdicts(found.counts)
+    audit.commit(audit.stage({"summary": tables.spark.createDataFrame(verdicts, gate.VERDICT)}, beside=found))
+    return marts.release(draft, [verdict.test_name for verdict in verdicts if verdict.blocks_publication])
+
+
+def publish_shop_mart(tables: Warehouse, path: str) -> DataFrame:
+    """Publish the shopkeepers' monthly table together with the price versions, provided it names no other."""
+    expected = SHOP_MART | {"product_price_history": MARTS["product_price_history"]}
+    tables.together(lambda: tables.kept("product_price_history"), lambda: tables.monthly_changes)
+    publication = Publication(tables.spark, path, expected)
+    draft = publication.stage(dict(zip(expected, tables.get(*expected))))
+    mart, history = (draft.tables[name] for name in expected)
+    is_sound = checks.orphan_rows(mart, history, ["version_id"]).isEmpty()
+    publication.release(draft, [] if is_sound else ["shop_repricing_mart.version_id"])
+    return mart
+
+
+def describe_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """Each mart's rows, the latest month that it has data for, and how many of its weather days are modelled."""
+
+    def describe(rows: DataFrame) -> DataFrame:
+        month = next((name for name in ("inflation_month", "ref_month") if name in rows.columns), "date(null)")
+        modelled = "provisional_days" if "provisional_days" in rows.columns else "int(null)"
+        return rows.selectExpr(
+            "count(*) as row_count", f"max({month}) as last_month", f"sum({modelled}) as provisional_days"
+        )
+
+    return union_sources({name: describe(rows) for name, rows in marts.items()}, "table_name")
+
+
+def _stage(
+    tables: Warehouse, folder: str, with_shop_mart: bool, counting: Conditions = NO_CONDITIONS
+) -> tuple[Publication, Draft]:
+    expected = MARTS | SHOP_MART if with_shop_mart else MARTS
+    tables.keep("inflation_monthly", "product_instants", "shop_regions", "station_climate")
+    planned = dict(zip(expected, tables.get(*expected)))
+    audits.require_public("inflation_fact", planned["inflation_fact"].columns)
+    marts = Publication(tables.spark, f"{folder}/marts", expected)
+    return marts, marts.stage(planned, counting)
+
+
 def _findings(marts: Mapping[str, DataFrame], monthly: DataFrame) -> dict[str, DataFrame]:
     fact = marts["inflation_fact"]
     return {

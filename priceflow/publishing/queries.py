@@ -1,14 +1,17 @@
 """Ready-made publishing jobs on an input folder. They publish in `output_dir`, or else in scratch space."""
 
+from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from priceflow.forecast.queries import open_forecaster
+from priceflow.loads.store import Store
 from priceflow.plans.queries import open_warehouse
-from priceflow.publishing import dashboards, marts, site
+from priceflow.publishing import cycle, dashboards, marts, site
 from priceflow.settings import DEMO, Settings
-from priceflow.sinks.publish import output_path, row_counts
+from priceflow.sinks.publish import BlockedByTests, output_path, read_published, row_counts
+from priceflow.sources.inputs import Inputs
 
 
 def refresh_warehouse(
@@ -19,6 +22,32 @@ def refresh_warehouse(
     return row_counts(marts.refresh_warehouse(tables, output_path(spark, output_dir, "warehouse")))
 
 
+def audit_warehouse(
+    spark: SparkSession, data_dir: str, settings: Settings = DEMO, output_dir: str | None = None
+) -> DataFrame:
+    """Build the marts, release them only if all tests allow it, and give every test's verdict either way."""
+    folder = output_path(spark, output_dir, "warehouse")
+    with suppress(BlockedByTests):
+        marts.audit_warehouse(open_warehouse(spark, data_dir, settings), folder)
+    return read_published(spark, f"{folder}/audit", "summary")
+
+
+def run_daily_cycle(
+    spark: SparkSession, data_dir: str, settings: Settings = DEMO, output_dir: str | None = None
+) -> DataFrame:
+    """Load all sources and shop changes into a store, release the marts built from it, and describe them."""
+    store = Store(Inputs(spark, data_dir, settings), output_path(spark, output_dir, "store"))
+    return marts.describe_marts(cycle.run_daily_cycle(store, output_path(spark, output_dir, "warehouse")))
+
+
+def shop_repricing_mart(
+    spark: SparkSession, data_dir: str, settings: Settings = DEMO, output_dir: str | None = None
+) -> DataFrame:
+    """Publish each product's months with its repricing figures, shop, item, cost, sales and price version."""
+    tables = open_warehouse(spark, data_dir, settings)
+    return marts.publish_shop_mart(tables, output_path(spark, output_dir, "shop_repricing_mart"))
+
+
 def publish_dashboards(
     spark: SparkSession, data_dir: str, settings: Settings = DEMO, output_dir: str | None = None
 ) -> DataFrame:

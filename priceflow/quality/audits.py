@@ -1,18 +1,26 @@
 """What must hold for the warehouse's own tables."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+from functools import partial
+from types import MappingProxyType
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceflow.codes import BROAD, CATEGORY_LEVELS, FIRST_BASKET_MONTH, HEADLINE, LONG_SERIES_SOURCE, LOW_INCOME
-from priceflow.functions.columns import is_true, record
+from priceflow.functions.columns import record
+from priceflow.functions.dates import month_count
 from priceflow.functions.distributions import SCORE_LIMIT
 from priceflow.operators.matching import union_sources
 from priceflow.plans.economy import GDP_PUBLICATION_LAG
-from priceflow.plans.inflation import CELL, FACT_COLUMNS, SERIES, SERIES_MONTH, national_headline
+from priceflow.plans.inflation import CELL, FACT_COLUMNS, IS_NATIONAL_HEADLINE, SERIES, SERIES_MONTH, national_headline
 from priceflow.plans.shops import PRODUCT_MONTH, STATE
 from priceflow.plans.warehouse import Warehouse
 from priceflow.quality import checks
+from priceflow.runtime import run_together
+from priceflow.sinks.table_set import ROW_COUNT
 from priceflow.sources.change_log import CHANGE_KEY, OPERATIONS, SHOP_TABLES, pseudonymize_changes
+from priceflow.sources.inputs import SCHEMAS
 from priceflow.sources.ocean import MAX_ANOMALY
 
 WEIGHT_TOLERANCE = 0.5
@@ -49,6 +57,24 @@ CLIMATE_RULES = {
     "spi_range": f"abs(spi) > {SCORE_LIMIT}",
 }
 OCEAN_RULES = {"anomaly_range": f"abs(anomaly) > {MAX_ANOMALY}"}
+FORECAST_RULES = {
+    "target_month": "target_month != add_months(base_month, 1)",
+    "finite_prediction": "(abs(predicted_pct) < double('inf')) is not true",
+    "negative_error": "typical_error_pct < 0",
+}
+
+# Per table: the columns that must be filled, and the values that others may take.
+COLUMN_CONTRACTS = {
+    "current_observations": (["category_code"], {}),
+    "inflation_fact": (
+        ["version_id", "change_pct"],
+        {"index_name": (BROAD, LOW_INCOME), "rate_origin": ("published", "computed")},
+    ),
+    "shop_changes": (["record_id"], {"op": OPERATIONS, "table_name": SHOP_TABLES}),
+    "product_price_history": (STATE, {}),
+    "basket_categories": ([], {"category_level": CATEGORY_LEVELS}),
+}
+Counts = Mapping[str, Mapping[str, int]]
 
 PRIVATE_COLUMNS = "shop|product|tax"
 SENSITIVE_PATTERNS = {"banned_field": '"tax_id"|trade_name', "tax_number": r"(?<!\w)\d{14}(?!\w)"}
@@ -66,30 +92,38 @@ def repeated_keys(tables: Warehouse) -> DataFrame:
         "station_days": ("station_id", "obs_date"),
         "shop_changes": CHANGE_KEY,
     }
-    facts = {"inflation_fact": SERIES_MONTH, "repricing_fact": PRODUCT_MONTH}
     tables.keep("inflation_monthly", "product_instants", "shop_regions")
     found = {name: checks.check_unique(tables.source(name), key) for name, key in stored.items()}
-    found |= {name: checks.check_unique(fact, facts[name]) for name, fact in zip(facts, tables.get(*facts))}
+    return union_sources(found, "dataset").union(repeated_fact_keys(tables))
+
+
+def repeated_fact_keys(tables: Warehouse) -> DataFrame:
+    keys = {"inflation_fact": SERIES_MONTH, "repricing_fact": PRODUCT_MONTH}
+    found = {name: checks.check_unique(fact, keys[name]) for name, fact in zip(keys, tables.get(*keys))}
     return union_sources(found, "dataset")
 
 
-def column_violations(tables: Warehouse) -> DataFrame:
-    """The number of nulls and unknown values in each column that the marts rely on."""
-    fact, history = tables.get("inflation_fact", "product_price_history")
-    fact_values = {"index_name": (BROAD, LOW_INCOME), "rate_origin": ("published", "computed")}
-    log_values = {"op": OPERATIONS, "table_name": SHOP_TABLES}
-    tallies = {
-        "current_observations": checks.check_columns(tables.current_observations, ["category_code"]),
-        "inflation_fact": checks.check_columns(fact, ["version_id", "change_pct"], fact_values),
-        "shop_changes": checks.check_columns(tables.source("shop_changes"), ["record_id"], log_values),
-        "product_price_history": checks.check_columns(history, STATE),
-        "basket_categories": checks.check_columns(
-            tables.source("basket_categories"), accepted={"category_level": CATEGORY_LEVELS}
-        ),
-    }
+def column_violations(tables: Warehouse, counted: Counts = MappingProxyType({})) -> DataFrame:
+    """The number of nulls and unknown values in each column that the marts rely on.
+
+    Tables whose `contract_breaches` were `counted` while they were written are not read again.
+    """
+
+    def tally(name: str) -> DataFrame:
+        if name in counted:
+            violations = {label: counted[name][label] for label in contract_breaches(name)}
+            return checks.counted_columns(tables.spark, counted[name][ROW_COUNT], violations)
+        rows = tables.source(name) if name in SCHEMAS else getattr(tables, name)
+        return checks.check_columns(rows, *COLUMN_CONTRACTS[name])
+
+    tallies = run_together(tables.spark, {name: partial(tally, name) for name in COLUMN_CONTRACTS})
     return union_sources(tallies, "dataset")
 
 
+def contract_breaches(name: str) -> dict[str, Column]:
+    return checks.column_breaches(*COLUMN_CONTRACTS.get(name, ()))
+
+
 def orphan_ids(tables: Warehouse) -> DataFrame:
     """Ids that their lookup lacks, and stations that serve both a region and a hub."""
     observations, stations = tables.source("index_observations"), tables.source("weather_stations")
@@ -153,6 +187,25 @@ def long_series_holes(monthly: DataFrame) -> DataFrame:
     return checks.check_continuity(known, ["index_name"], ["region_id"]).drop("problem")
 
 
+def spliced_holes(monthly: DataFrame) -> DataFrame:
+    """The stretches of months that no source fills inside a series, with the sources on either side of each."""
+    following = F.lead(F.struct("ref_month", "source_id")).over(Window.partitionBy(*SERIES).orderBy("ref_month"))
+    first, last = F.add_months("ref_month", 1), F.add_months("following.ref_month", -1)
+    return (
+        monthly.withColumn("following", following)
+        .where(first <= last)
+        .select(
+            *SERIES,
+            first.alias("first_missing"),
+            last.alias("last_missing"),
+            month_count(first, last).alias("month_count"),
+            F.col("source_id").alias("source_before"),
+            F.col("following.source_id").alias("source_after"),
+            F.expr(IS_NATIONAL_HEADLINE).alias("is_national_headline"),
+        )
+    )
+
+
 def incomplete_panels(observations: DataFrame) -> DataFrame:
     """Stored months in which a region has some variable for only some of its categories."""
     return checks.check_complete_panel(
@@ -199,12 +252,7 @@ def gdp_leakage(gdp: DataFrame) -> DataFrame:
 
 def invalid_forecasts(forecasts: DataFrame) -> DataFrame:
     """Forecasts that are not a finite figure for the next month with an error of at least zero."""
-    breaches = {
-        "target_month": F.col("target_month") != F.add_months("base_month", 1),
-        "finite_prediction": ~is_true(F.abs("predicted_pct") < float("inf")),
-        "negative_error": F.col("typical_error_pct") < 0,
-    }
-    return checks.check_rules(forecasts, breaches)
+    return checks.check_rules(forecasts, {name: F.expr(breach) for name, breach in FORECAST_RULES.items()})
 
 
 def require_public(name: str, columns: list[str] | tuple[str, ...]) -> None:
@@ -215,10 +263,13 @@ def require_public(name: str, columns: list[str] | tuple[str, ...]) -> None:
 def sensitive_changes(log: DataFrame, secret: str) -> DataFrame:
     """The changes that show a tax id or a shop's name, as delivered and as stored; never the text."""
     require_public("inflation_fact", FACT_COLUMNS)
+    stages = {"raw": log, "stored": pseudonymize_changes(log, secret)}
+    return union_sources({stage: exposed_changes(changes) for stage, changes in stages.items()}, "stage")
+
 
+def exposed_changes(log: DataFrame) -> DataFrame:
     def shows(pattern: str) -> Column:
         return F.col("before_image").rlike(pattern) | F.col("after_image").rlike(pattern)
 
     breaches = {rule: shows(pattern) for rule, pattern in SENSITIVE_PATTERNS.items()}
-    stages = union_sources({"raw": log, "stored": pseudonymize_changes(log, secret)}, "stage")
-    return checks.check_rules(stages, breaches).select("stage", *CHANGE_KEY, "rule").distinct()
+    return checks.check_rules(log, breaches).select(*CHANGE_KEY, "rule").distinct()

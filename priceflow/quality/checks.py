@@ -3,8 +3,9 @@
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceflow.functions.columns import all_matches, first_match, record
@@ -29,13 +30,35 @@ def check_columns(
     rows: DataFrame, not_null: Sequence[str] = (), accepted: Mapping[str, Sequence[object]] | None = None
 ) -> DataFrame:
     """One row per rule, broken or not, with its number of violations. All are counted in one pass."""
-    breaches = [(name, "not_null", F.col(name).isNull()) for name in not_null]
-    breaches += [(name, "accepted_values", ~F.col(name).isin(*values)) for name, values in (accepted or {}).items()]
-    tallies = [
-        record(column_name=F.lit(name), rule=F.lit(rule), row_count=F.count("*"), violations=F.count_if(breach))
-        for name, rule, breach in breaches
-    ]
-    return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    breaches = column_breaches(not_null, accepted)
+    return _tallies(rows, F.count("*"), {label: F.count_if(breach) for label, breach in breaches.items()})
+
+
+def column_breaches(
+    not_null: Sequence[str] = (), accepted: Mapping[str, Sequence[object]] | None = None
+) -> dict[str, Column]:
+    """The conditions behind `check_columns`, each under `<rule> <column>`, to be counted during a write instead."""
+    unknown = {f"accepted_values {name}": ~F.col(name).isin(*values) for name, values in (accepted or {}).items()}
+    return {f"not_null {name}": F.col(name).isNull() for name in not_null} | unknown
+
+
+def counted_columns(spark: SparkSession, row_count: int, violations: Mapping[str, int]) -> DataFrame:
+    """What `check_columns` gives, from counts of `column_breaches` that were taken earlier."""
+    counts = {label: F.lit(count).cast("bigint") for label, count in violations.items()}
+    return _tallies(spark.range(1), F.lit(row_count).cast("bigint"), counts)
+
+
+def _tallies(rows: DataFrame, row_count: Column, violations: Mapping[str, Column]) -> DataFrame:
+    def tally(label: str, count: Column) -> Column:
+        rule, name = label.split(" ", 1)
+        return record(column_name=F.lit(name), rule=F.lit(rule), row_count=row_count, violations=count)
+
+    return rows.agg(F.array(*starmap(tally, violations.items())).alias("tallies")).select(F.inline("tallies"))
+
+
+def orphan_rows(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose non-null key has no parent."""
+    return children.dropna(subset=list(keys)).join(parents, list(keys), "left_anti")
 
 
 def check_references(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -46,6 +46,11 @@ def check_long_series(spark: SparkSession, data_dir: str, settings: Settings = D
     return audits.long_series_holes(open_warehouse(spark, data_dir, settings).national_headline)
 
 
+def check_spliced_series(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """List the holes that remain in any series once all its sources are joined up."""
+    return audits.spliced_holes(open_warehouse(spark, data_dir, settings).inflation_monthly)
+
+
 def check_complete_panels(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """List the regions and months whose stored price-index cells are incomplete."""
     return audits.incomplete_panels(open_warehouse(spark, data_dir, settings).source("index_observations"))

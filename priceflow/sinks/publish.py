@@ -16,6 +16,10 @@ class PublishRefused(RuntimeError):
     """The new tables failed a check, so readers keep the previous ones."""
 
 
+class BlockedByTests(PublishRefused):
+    """The new tables were written and tested, and the findings forbid their release."""
+
+
 @dataclass(frozen=True)
 class Expect:
     """What a table must meet to be published: no key twice, at least one row if asked, and no breach of a rule.
@@ -77,7 +81,7 @@ class Publication:
     def release(self, draft: Draft, failed_tests: Collection[str] = ()) -> Mapping[str, DataFrame]:
         """Switch readers to the written copies, unless they miss what is expected or failed tests of the caller's."""
         if failed_tests:
-            raise PublishRefused(f"blocked by {', '.join(failed_tests)}")
+            raise BlockedByTests(f"blocked by {', '.join(failed_tests)}")
         run_together(self._files.spark, {name: partial(self._check, name, draft) for name in draft.tables})
         self._files.commit(draft)
         return draft.tables

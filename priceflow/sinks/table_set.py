@@ -68,6 +68,7 @@ class TableSet:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._seen = 0
 
     def folder(self, table: str, load: str) -> str:
         return f"{self.path}/{table}/load={load}"
@@ -149,7 +150,9 @@ class TableSet:
 
     def _count(self) -> int:
         """Records are numbered from 1 without gaps, so the last is found by bisection and none are listed."""
-        beyond = 1
-        while self._record(beyond).exists():
-            beyond *= 2
-        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda at: not self._record(at).exists()) - 1
+        known, step = self._seen, 1
+        while self._record(known + step).exists():
+            known, step = known + step, 2 * step
+        known += bisect_left(range(known + 1, known + step), True, key=lambda at: not self._record(at).exists())
+        self._seen = known
+        return known

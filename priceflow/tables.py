@@ -1,7 +1,7 @@
 """Tables that are defined in terms of one another and computed at most once per run."""
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 from threading import Lock, RLock
 
@@ -28,6 +28,13 @@ class Tables:
                 self._kept.add(name)
             return self._frames[name]
 
+    def adopt(self, copies: Mapping[str, DataFrame]) -> None:
+        """From now on, read tables from copies of them that were written elsewhere."""
+        for name, copy in copies.items():
+            with self._lock(name):
+                self._frames[name] = copy
+                self._kept.add(name)
+
     def is_kept(self, name: str) -> bool:
         with self._lock(name):
             return name in self._kept

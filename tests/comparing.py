@@ -56,6 +56,13 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a plan without adaptive execution, and count the rows that Parquet statistics could not rule out."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+
+
 def files_of(rows: DataFrame) -> set[Path]:
     return {Path(file.removeprefix("file://")) for file in rows.inputFiles()}
 
