@@ -1,5 +1,6 @@
 """NumPy views of Arrow text columns: bytes, words and rolling hashes, with no Python object per word."""
 
+import os
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -184,20 +185,32 @@ def load_bytes(data: np.ndarray, at: np.ndarray, count: np.ndarray | int) -> np.
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))[at] & masks[count]
 
 
-def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range, taken eight bytes at a time."""
-    size = end - start
-    hashes = mix(load_bytes(data, start, np.minimum(size, 8)) + size.astype(np.uint64) * np.uint64(_BASE))
+def new_key() -> int:
+    """A key for `hash_ranges` that the authors of the texts cannot have known. Draw it once per job, on the driver."""
+    return int.from_bytes(os.urandom(8))
+
+
+def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray, key: int = 0) -> np.ndarray:
+    """A 64-bit hash of each byte range, taken eight bytes at a time. Whoever knows the key can make ranges collide."""
+    size, salt = end - start, np.uint64(key)
+    hashes = mix(load_bytes(data, start, np.minimum(size, 8)) + size.astype(np.uint64) * np.uint64(_BASE ^ key | 1))
     long = np.flatnonzero(size > 8)
     if len(long):
         further = (size[long] - 1) // 8
         step, item = ranges(np.ones_like(further), further), np.repeat(long, further)
         at = start[item] + 8 * step
-        parts = mix(load_bytes(data, at, np.minimum(end[item] - at, 8)) + mix(step))
+        parts = mix(load_bytes(data, at, np.minimum(end[item] - at, 8)) + mix(mix(step) ^ salt))
         hashes[long] = mix(hashes[long] + np.add.reduceat(parts, bounds_of(further)[:-1]))
     return hashes
 
 
+def number_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Numbers for rising, disjoint byte ranges that are equal exactly where the bytes are."""
+    # The ranges and the gaps between them alternate in this view of the bytes.
+    parts = Texts(data, np.append(np.column_stack([start, end]), len(data))).to_arrow()
+    return parts.take(2 * np.arange(len(start))).dictionary_encode().indices.to_numpy()
+
+
 def digest_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     """A 128-bit digest of each range of an array, wide enough to stand for it across a whole corpus."""
     view = memoryview(data)

@@ -120,7 +120,8 @@ class Repetition:
         first_word = np.searchsorted(self.words.start, start)
         filled = np.searchsorted(self.words.start, end) > first_word
         first_word = first_word[filled]
-        _, seen_before = _recurring(self.owner[first_word], arrays.hash_ranges(data, start[filled], end[filled]))
+        first = _first_places(self.owner[first_word] << 32 | arrays.number_ranges(data, start[filled], end[filled]))
+        seen_before = first < np.arange(len(first))
         line_chars = arrays.totals(self.chars, np.append(first_word, len(self.chars)))
         line_bounds = np.searchsorted(first_word, self.words.bounds)
         repeated_chars = arrays.totals(line_chars * seen_before, line_bounds)
@@ -128,15 +129,17 @@ class Repetition:
 
     def ngrams(self, lengths: list[int]) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
         """For rising lengths, per text: the words in recurring n-grams, and the characters in their repeats."""
-        rolling = arrays.RollingHash(arrays.hash_ranges(self.texts.data, self.words.start, self.words.end))
+        # Within a text, and only there, equal words have equal numbers.
+        words = self.owner << 32 | arrays.number_ranges(self.texts.data, self.words.start, self.words.end)
+        rolling = arrays.RollingHash(arrays.mix(words))
         chars_before, words_before = arrays.bounds_of(self.chars), np.arange(len(self.chars) + 1)
         at = words_before[:-1]
         for length in lengths:
             at = at[at + length <= self.words.bounds[self.owner[at] + 1]]
-            recurs, seen_before = _recurring(self.owner[at], rolling.between(at, at + length))
-            in_repeats = self._covered(at[seen_before], length, chars_before)
+            first = _first_windows(words, at, length, rolling.between(at, at + length))
+            in_repeats = self._covered(at[at[first] < at], length, chars_before)
             # A longer n-gram can only recur where its beginning does.
-            at = at[recurs]
+            at = at[np.bincount(first)[first] > 1]
             yield length, (self._covered(at, length, words_before), in_repeats)
 
     def _covered(self, at: np.ndarray, length: int, running: np.ndarray) -> np.ndarray:
@@ -146,15 +149,23 @@ class Repetition:
         return arrays.totals(running[end] - running[at], np.searchsorted(at, self.words.bounds))
 
 
-def _recurring(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which hashes occur twice or more in their text, and which have occurred there before."""
-    keys = hashes ^ arrays.mix(owner)
+def _first_windows(words: np.ndarray, at: np.ndarray, length: int, hashes: np.ndarray) -> np.ndarray:
+    """For each window, the first with the same words. Hashes find it, and are believed only if the words agree."""
+    first = _first_places(hashes)
+    repeats = np.flatnonzero(at[first] < at)
+    later, earlier = at[repeats], at[first[repeats]]
+    if all(np.array_equal(words[step:][later], words[step:][earlier]) for step in range(length)):
+        return first
+    _, firsts, kinds = np.unique(words[at[:, None] + np.arange(length)], True, True, axis=0)
+    return firsts[kinds]
+
+
+def _first_places(keys: np.ndarray) -> np.ndarray:
+    """For each key, the place at which it first occurs."""
     order = np.argsort(keys)
     runs = arrays.run_bounds(keys[order])
     sizes = np.diff(runs)
-    recurs = np.zeros(len(keys), bool)
-    members = order[np.repeat(sizes > 1, sizes)]
-    recurs[members] = True
-    seen_before = recurs.copy()
-    seen_before[np.minimum.reduceat(members, arrays.bounds_of(sizes[sizes > 1])[:-1])] = False
-    return recurs, seen_before
+    members, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    first = np.arange(len(keys))
+    first[members] = np.repeat(np.minimum.reduceat(members, arrays.bounds_of(sizes)[:-1]), sizes)
+    return first

@@ -1,11 +1,14 @@
 import random
 from collections import Counter
 
-from priceflow.llm import queries
+import numpy as np
+import pyarrow as pa
+
+from priceflow.llm import arrays, queries
 from priceflow.llm.corpus import read_table
-from priceflow.llm.quality_rules import Rules, apply_quality_rules
+from priceflow.llm.quality_rules import Repetition, Rules, apply_quality_rules
 from tests.comparing import assert_same_rows, column_of, records
-from tests.llm.texts import ODD_TEXTS, prose, windows_of, words_of
+from tests.llm.texts import COLLIDING, ODD_TEXTS, prose, windows_of, words_of
 
 
 def base_measures(doc_id, text):
@@ -44,6 +47,19 @@ def test_base_measures_match_a_direct_count(spark, folder_of):
     assert_same_rows(queries.quality_rules(spark, folder_of(rows)).select(*expected[0]), expected)
 
 
+def test_colliding_words_make_no_repeated_line_or_window(spark, folder_of):
+    rows = [(1, "\n".join(COLLIDING)), (2, " ".join(f"{prose(1, 7)} {word}" for word in COLLIDING))]
+    expected = [base_measures(*row) for row in rows]
+    assert_same_rows(queries.quality_rules(spark, folder_of(rows)).select(*expected[0]), expected)
+
+
+def test_windows_whose_hashes_all_collide_are_told_apart_by_their_words(monkeypatch):
+    texts = [*map(stuttering, range(30))]
+    monkeypatch.setattr(arrays, "mix", lambda values: np.zeros(len(values), np.uint64))
+    ((_, (repeated, _)),) = Repetition(arrays.as_texts(pa.array(texts))).ngrams([8])
+    assert repeated.tolist() == [base_measures(0, text)["n_repeat_words"] for text in texts]
+
+
 def test_coverage_counts_the_characters_of_later_occurrences(documents):
     texts = [*ODD_TEXTS, *map(stuttering, range(100))]
     judged = apply_quality_rules(documents(texts), Rules(max_ngram_coverage={9: 1, 2: 1, 4: 1})).orderBy("doc_id")

@@ -16,6 +16,8 @@ ODD_TEXTS = [
     "\u212aelvin İstanbul ÉCOLE école e\u0301 😀😀 漢字",
     "\n\nline\r\nline\nline\r\n\nline",
 ]
+# Two words that were built to collide under a word hash without a key.
+COLLIDING = ("abcdefghijklmnop", "vsmmpwajt:1,708)")
 
 
 def numbered(rows) -> list[tuple]:
