@@ -45,6 +45,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13, output: st
 
     What a document repeats only of itself stays. Rows with equal ids, repeated rows among them, take
     nothing from each other. A row with a null id is neither earlier nor later than any, and takes no part.
+    A very long text is walked whole in one task, so memory grows with the longest text. Words are hashed under
+    a new random key in every run, so no text can be written to hide a junction; the result does not depend on it.
     """
     if window_words < 2:
         raise ValueError("window_words must be at least 2")
@@ -57,8 +59,10 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13, output: st
 def _junctions(walks: DataFrame, k: int) -> DataFrame:
     """Per document, the `places` of the nodes at which the graph branches."""
     shards = (walks.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_SHARD + 1
-    unsteady = varying_places(walks.select("key.*", "text"), partial(_anchors, k), shards)
-    return varying_places(walks.join(unsteady, "key").select("key.*", "text", "places"), partial(_visits, k), shards)
+    hash_key = arrays.new_key()
+    anchors, visits = (partial(find, k, hash_key) for find in (_anchors, _visits))
+    unsteady = varying_places(walks.select("key.*", "text"), anchors, shards)
+    return varying_places(walks.join(unsteady, "key").select("key.*", "text", "places"), visits, shards)
 
 
 def _compact(walks: DataFrame, junctions: DataFrame, k: int) -> DataFrame:
@@ -94,10 +98,10 @@ def _verify(blocks: DataFrame) -> DataFrame:
 class _Walks:
     """A block of texts as walks. Positions count words through the whole block."""
 
-    def __init__(self, column: pa.Array, k: int):
+    def __init__(self, column: pa.Array, k: int, hash_key: int):
         texts = arrays.as_texts(column)
         start, end, self.bounds = arrays.split_words(texts)
-        self.rolling = arrays.RollingHash(arrays.hash_ranges(texts.data, start, end))
+        self.rolling = arrays.RollingHash(arrays.hash_ranges(texts.data, start, end, hash_key))
         n_words = np.diff(self.bounds)
         self.node_bounds = arrays.bounds_of(np.where(n_words >= k, n_words - k + 2, 0))
         self.nodes = arrays.ranges(self.bounds[:-1], np.diff(self.node_bounds))
@@ -106,9 +110,9 @@ class _Walks:
         self.anchor_of_node = arrays.minimizers(self.anchor_hashes, self.choices)[self.nodes]
 
 
-def _anchors(k: int, block: pa.RecordBatch) -> Occurrences:
+def _anchors(k: int, hash_key: int, block: pa.RecordBatch) -> Occurrences:
     """Every anchor, in the context of all words that the edges of its nodes can reach."""
-    walks = _Walks(block["text"], k)
+    walks = _Walks(block["text"], k, hash_key)
     heads = np.flatnonzero(arrays.run_heads(walks.anchor_of_node))
     at, text = walks.anchor_of_node[heads], arrays.owners(np.searchsorted(heads, walks.node_bounds))
     start, end = np.maximum(at - walks.choices, walks.bounds[text]), np.minimum(at + k, walks.bounds[text + 1])
@@ -116,9 +120,9 @@ def _anchors(k: int, block: pa.RecordBatch) -> Occurrences:
     return Occurrences(text, at - walks.bounds[text], walks.anchor_hashes[at], surroundings)
 
 
-def _visits(k: int, block: pa.RecordBatch) -> Occurrences:
+def _visits(k: int, hash_key: int, block: pa.RecordBatch) -> Occurrences:
     """The nodes whose anchor is at one of the `places`, in the context of the edges that lead in and out."""
-    walks = _Walks(block["text"], k)
+    walks = _Walks(block["text"], k, hash_key)
     chosen = _marked(block["places"], walks.bounds)[walks.anchor_of_node]
     at, text = walks.nodes[chosen], arrays.owners(walks.node_bounds)[chosen]
     edges = walks.rolling.windows(k)

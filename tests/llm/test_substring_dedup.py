@@ -6,7 +6,7 @@ import pytest
 from priceflow.llm import definitions, queries, substring_dedup
 from priceflow.llm.substring_dedup import remove_repeated_passages
 from tests.comparing import assert_same_rows, column_of, query_arrow
-from tests.llm.texts import ODD_TEXTS, numbered, prose, some_words, windows_of, words_of
+from tests.llm.texts import COLLIDING, ODD_TEXTS, numbered, prose, some_words, windows_of, words_of
 
 
 def by_listing_windows(rows, width):
@@ -66,3 +66,9 @@ def test_near_copies_over_several_blocks_and_partitions(documents):
     rows = [*numbered(texts), *[(40, texts[7])] * 50]
     found = remove_repeated_passages(documents(rows).repartition(3)).select("doc_id", "passages.*").drop("passages")
     assert_same_rows(found, by_listing_windows(rows, 13))
+
+
+def test_colliding_words_do_not_hide_a_junction(documents):
+    rows = numbered(f"{prose(1, 30)} {word} {prose(2, 30)}" for word in COLLIDING)
+    found = remove_repeated_passages(documents(rows)).select("doc_id", "passages.*").drop("passages")
+    assert_same_rows(found, by_listing_windows(rows, 13))
