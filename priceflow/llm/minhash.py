@@ -1,8 +1,10 @@
 """Word shingles, their MinHash samples, and the odd sketches of those (Mitzenmacher, Pagh and Pham, 2014)."""
 
+import hashlib
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from statistics import NormalDist
 
 import numpy as np
@@ -22,13 +24,15 @@ class Similarity:
 
     Words are separated by ASCII white space, and A to Z count as lower case. A text with fewer words than
     a shingle has them all as its one shingle. `miss_rate` bounds the chance that the bands, and again that
-    the sketches, pass over a pair exactly at the threshold; it falls quickly above.
+    the sketches, pass over a pair exactly at the threshold; it falls quickly above. `hash_key` fixes the key
+    of the word hashes, which a search otherwise draws anew so that no text can be written to collide.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
     band_rows: int = 5
     miss_rate: float = 1e-6
+    hash_key: int = 0
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
@@ -62,14 +66,14 @@ class Similarity:
 
 
 def signature(text: Column, similarity: Similarity) -> Column:
-    """A text's `n_shingles`, a `digest` of their set, the keys of its `bands` and its odd `sketch`."""
+    """A text's `n_shingles`, a `digest` of its lower-cased bytes, the keys of its `bands` and its odd `sketch`."""
     returns = "n_shingles long, digest binary, bands array<long>, sketch array<long>"
     return arrays.text_udf(partial(_sign, similarity), returns)(text)
 
 
 def shingle_hashes(text: Column, similarity: Similarity) -> Column:
     def as_lists(column: pa.Array) -> pa.Array:
-        hashes, bounds = _shingle_sets(similarity.shingle_words, column)
+        hashes, bounds = _shingle_sets(similarity, _lowered(column))
         return arrays.lists(bounds, hashes.view(np.int64))
 
     return arrays.text_udf(as_lists, "array<long>")(text)
@@ -97,15 +101,18 @@ def is_alike(left: Column, right: Column, similarity: Similarity) -> Column:
     return arrays.text_udf(compare, "boolean")(left.cast("binary"), right.cast("binary"))
 
 
-def _shingle_sets(width: int, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _lowered(column: pa.Array) -> arrays.Texts:
+    data, bounds = arrays.as_texts(column)
+    return arrays.Texts(data | (data - np.uint8(ord("A")) < 26) * np.uint8(32), bounds)
+
+
+def _shingle_sets(similarity: Similarity, texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of all texts, and where each text's begin."""
-    data, text_bounds = arrays.as_texts(column)
-    lowered = data | (data - np.uint8(ord("A")) < 26) * np.uint8(32)
-    start, end, word_bounds = arrays.split_words(arrays.Texts(lowered, text_bounds))
+    width, (start, end, word_bounds) = similarity.shingle_words, arrays.split_words(texts)
     n_words = np.diff(word_bounds)
     count = np.maximum(n_words - width + 1, n_words > 0)
     first = arrays.ranges(word_bounds[:-1], count)
-    rolling = arrays.RollingHash(arrays.hash_ranges(lowered, start, end))
+    rolling = arrays.RollingHash(arrays.hash_ranges(texts.data, start, end, similarity.hash_key))
     hashes = arrays.mix(rolling.between(first, first + np.repeat(np.minimum(n_words, width), count)))
     bounds = arrays.bounds_of(count)
     for one_text in np.split(hashes, bounds[1:-1]):
@@ -115,14 +122,15 @@ def _shingle_sets(width: int, column: pa.Array) -> tuple[np.ndarray, np.ndarray]
 
 
 def _sign(similarity: Similarity, column: pa.Array) -> pa.Array:
-    hashes, bounds = _shingle_sets(similarity.shingle_words, column)
+    texts = _lowered(column)
+    hashes, bounds = _shingle_sets(similarity, texts)
     # Short texts have more samples than shingles, so the rows per step are limited as well as the bytes.
     steps = [bounds[rows.start : rows.stop + 1] for rows in arrays.blocks(np.arange(len(bounds)), 512)]
     folded = [_fold(similarity, _sample(hashes[step[0] : step[-1]], step - step[0])) for step in steps]
     bands, sketches = map(np.concatenate, zip(*folded))
     return arrays.record(
         n_shingles=np.diff(bounds),
-        digest=arrays.digest_ranges(hashes, bounds[:-1], bounds[1:]),
+        digest=pa.array([hashlib.sha256(texts.data[start:end]).digest()[:16] for start, end in pairwise(texts.bounds)]),
         bands=arrays.matrix_rows(bands.view(np.int64)),
         sketch=arrays.matrix_rows(sketches.view(np.int64)),
     )

@@ -1,6 +1,6 @@
 """Near-duplicate detection by MinHash bands, with odd sketches to verify the candidates.
 
-Texts with equal shingle sets become one node, and nodes with an equal band share a bucket. A bucket is
+Texts that are equal in lower case become one node, and nodes with an equal band share a bucket. A bucket is
 settled once every two members are either connected or have been compared. It is never expanded into
 all its pairs:
 
@@ -12,13 +12,13 @@ all its pairs:
 A comparison looks at the two odd sketches first, and at the full sets only if those are close.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceflow.functions.columns import record
-from priceflow.llm import minhash
+from priceflow.llm import arrays, minhash
 from priceflow.llm.cells import link_in_cells
 from priceflow.llm.components import connected_components
 from priceflow.llm.corpus import attach, doc_id, join_lookup, row_key, save_step, whole_text
@@ -41,11 +41,13 @@ def mark_near_copies(
 
     A text without words is linked with nothing. A null id loses to any other; a group of nothing but null
     ids has a null `component_id`. Every row with the group's id is marked `kept`, repeated rows included.
+    A very long text is compared whole, so memory grows with the shingles of the two longest that are compared.
     """
+    similarity = replace(similarity, hash_key=similarity.hash_key or arrays.new_key())
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     signatures = texts.select("key", minhash.signature(F.col("text"), similarity).alias("signature"))
     signed = save_step(signatures.select("key", "signature.*"), "signatures")
-    nodes = save_step(_distinct_sets(signed), "shingle-sets")
+    nodes = save_step(_distinct_texts(signed), "distinct-texts")
 
     bands = nodes.select(F.explode("bands").alias("bucket"), "node", "n_shingles", F.lit(True).alias("leading"))
     banded = _shared_buckets(bands)
@@ -102,8 +104,8 @@ class _Judge:
         return self.candidates.select("node", *columns).toDF("other", *(f"other_{name}" for name in columns))
 
 
-def _distinct_sets(signed: DataFrame) -> DataFrame:
-    """One numbered node per distinct shingle set, with its smallest id and the key of one of its rows."""
+def _distinct_texts(signed: DataFrame) -> DataFrame:
+    """One numbered node per distinct lower-cased text, with its smallest id and the key of one of its rows."""
     alike_in_all = [F.first(name).alias(name) for name in ("key", "n_shingles", "bands", "sketch")]
     sets = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("key.id").alias("first_id"), *alike_in_all)
     return sets.withColumn("node", F.monotonically_increasing_id())

@@ -9,7 +9,7 @@ from priceflow.llm.components import connected_components
 from priceflow.llm.minhash import Similarity
 from tests.building import read_table
 from tests.comparing import assert_same_rows, records
-from tests.llm.texts import ODD_TEXTS, numbered, prose, some_words, windows_of
+from tests.llm.texts import COLLIDING, ODD_TEXTS, numbered, prose, some_words, windows_of
 
 
 def all_pairs_result(rows, width):
@@ -48,6 +48,11 @@ def test_groups_match_a_comparison_of_all_pairs(spark, folder_of, tiny_dir):
     assert_same_rows(queries.near_dedup(spark, folder_of(rows)), all_pairs_result(rows, 2))
 
 
+def test_colliding_words_neither_link_texts_nor_shrink_a_set(spark, folder_of):
+    rows = numbered([*COLLIDING, " x ".join(COLLIDING) + " x"])
+    assert_same_rows(queries.near_dedup(spark, folder_of(rows)), all_pairs_result(rows, 2))
+
+
 @pytest.mark.parametrize("as_if_large", [False, True])
 def test_crowded_buckets_lose_no_link(documents, monkeypatch, as_if_large):
     if as_if_large:
