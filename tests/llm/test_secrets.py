@@ -89,6 +89,20 @@ def test_keys_are_found_within_runs_that_fit_no_encoding(documents):
     assert found == [[f"v1/{plain}/get", plain], [slashed], [f"files/{dashed[:15]}", dashed], []]
 
 
+@pytest.mark.parametrize("encoding", ["base62", "base64", "base64url"])
+def test_keys_are_found_behind_a_readable_prefix_and_names_still_are_not(documents, encoding):
+    prefixes = ["my_service_production_key_", "storage/buckets/customer/exports/"]
+    names = [prefix + name for prefix in ("", *prefixes) for name in NAMES]
+    texts = [*names, *(prefix + key for prefix in prefixes for key in keys(encoding, 24, 200))]
+    found = column_of(scan_secrets(documents(texts)).orderBy("doc_id").select("secrets.*"), "spans")
+    assert not any(span["kind"] == "random" for spans in found[: len(names)] for span in spans)
+    covered = [
+        any(span["start"] <= len(text) - 20 and span["end"] == len(text) for span in spans)
+        for text, spans in zip(texts, found)
+    ]
+    assert np.mean(covered[len(names) :]) >= 0.9
+
+
 @pytest.mark.parametrize("encoding", ["hex", "base64"])
 def test_random_keys_fail_each_test_at_about_its_level(frame, encoding):
     tokens = frame("token string", [(key,) for key in keys(encoding, 40, 1500)])
