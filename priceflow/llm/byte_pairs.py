@@ -4,6 +4,7 @@ import base64
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,15 +90,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool = False,
     Each match of the vocabulary's pattern is a word. A word that is a token stays whole; in any other, the
     leftmost pair of least rank merges until none is left. With `decode_again` the struct also holds the
     bytes that the ids decode to, as `decoded`. A null or empty text has no ids. Only the text is read,
-    so null ids and repeated rows change nothing.
+    so null ids and repeated rows change nothing. A very long text is encoded whole, so memory grows with the longest.
     """
-    merges = vocabulary.merges()
+    merges, splitter = vocabulary.merges(), _splitter(vocabulary.pattern)
 
     def encode_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with _connect() as database:
             codec = _Codec(database, vocabulary, merges)
             for texts in batches:
-                for ids in codec.encode(texts):
+                for ids in codec.encode(texts, splitter):
                     yield arrays.record(ids=ids, **({"decoded": codec.decode(ids)} if decode_again else {}))
 
     returns = "ids array<int>, decoded binary" if decode_again else "ids array<int>"
@@ -117,6 +119,23 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: Column | str = "ids", o
     return rows.withColumn(output, F.arrow_udf(decode_partition, "binary")(as_column(ids)))
 
 
+@cache
+def _splitter(pattern: str) -> regex.Pattern:
+    """The pattern with the letters and numbers that tiktoken knows, which may follow an older Unicode than `regex`."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    for kind in (r"\p{L}", r"\p{N}"):
+        ours = "".join(regex.findall(kind, every))
+        # An encoder drops whatever its pattern does not match.
+        probe = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+        newer = np.array(sorted(map(ord, set(ours) - set(probe.decode(probe.encode_ordinary(ours))))))
+        if len(newer):
+            runs = np.split(newer, np.flatnonzero(np.diff(newer) > 1) + 1)
+            listed = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+            pattern = pattern.replace(kind, f"[{kind}--[[{listed[0]}-{listed[-1]}]&&[{listed}]]]")
+    return regex.compile(pattern, regex.VERSION1)
+
+
 def _connect() -> "duckdb.DuckDBPyConnection":
     """A database in memory that keeps to its task's core and never touches a disk."""
     return duckdb.connect(config={"threads": 1, "temp_directory": ""})
@@ -125,7 +144,7 @@ def _connect() -> "duckdb.DuckDBPyConnection":
 class _Codec:
     def __init__(self, database: "duckdb.DuckDBPyConnection", vocabulary: Vocabulary, merges: pa.Table):
         self._database, self._ranks = database, vocabulary.ranks
-        self._pattern = regex.compile(vocabulary.pattern)
+        self._has_usual_pattern = vocabulary.pattern == SPLIT_PATTERN
         self._spellings = pa.array(list(self._ranks), pa.binary())
         self._tokens = np.array(list(self._ranks.values()), np.int32)
         self._byte_tokens = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
@@ -134,13 +153,13 @@ class _Codec:
         spelled = database.from_arrow(pa.table({"token": self._tokens, "bytes": self._spellings}))
         spelled.select("token, hex(bytes) as digits").create("vocabulary")
 
-    def encode(self, column: pa.Array) -> Iterator[pa.ListArray]:
+    def encode(self, column: pa.Array, splitter: "regex.Pattern") -> Iterator[pa.ListArray]:
         """The ids of the texts, a block at a time. Every distinct word of the column is encoded once."""
         texts = [arrays.as_texts(column[rows]) for rows in arrays.blocks(arrays.as_texts(column).bounds, _QUERY_ROWS)]
         cuts = [self._safe_cuts(block) for block in texts]
         pieces = pa.chunked_array([arrays.Texts(block.data, at).to_arrow() for block, at in zip(texts, cuts)])
         pieces = pieces.dictionary_encode().combine_chunks()
-        piece_ids = self._encode_pieces(pieces.dictionary)
+        piece_ids = self._encode_pieces(pieces.dictionary, splitter)
         first = 0
         for block, at in zip(texts, cuts):
             in_order = piece_ids.take(pieces.indices.slice(first, len(at) - 1))
@@ -164,16 +183,16 @@ class _Codec:
         """
         data = texts.data
         cut = np.zeros(len(data) + 1, bool)
-        if self._pattern.pattern == SPLIT_PATTERN:
+        if self._has_usual_pattern:
             visible = (data[1:-1] - np.uint8(0x21) < 0x5E) | (data[:-2] - np.uint8(0xC3) < 0x1D)
             cut[2:-1] = visible & ((data[2:] == 32) | (data[2:] == 10))
         cut[texts.bounds] = True
         return np.flatnonzero(cut).astype(np.int32)
 
-    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+    def _encode_pieces(self, pieces: pa.Array, splitter: "regex.Pattern") -> pa.ListArray:
         matches = [pa.array([], pa.list_(pa.string()))]
         for rows in arrays.blocks(arrays.as_texts(pieces).bounds):
-            found = [self._pattern.findall(piece.decode(errors="replace")) for piece in pieces[rows].to_pylist()]
+            found = [splitter.findall(piece.decode(errors="replace")) for piece in pieces[rows].to_pylist()]
             matches.append(pa.array(found, pa.list_(pa.string())))
         matches = pa.concat_arrays(matches)
         words = matches.flatten().cast(pa.binary()).dictionary_encode()

@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import pytest
@@ -42,6 +43,15 @@ def test_ids_equal_the_tokenizer_library_and_decode_to_the_text(spark, folder_of
     assert_same_rows(queries.bpe_round_trip(spark, folder_of(rows)), expected)
 
 
+def test_every_code_point_is_a_letter_number_or_space_exactly_where_the_tokenizer_library_says_so(documents):
+    """The digit merges only with a number, and the apostrophe keeps its s unless a symbol has taken it."""
+    vocabulary = byte_pairs.Vocabulary(BYTES | {b"'s": 256} | {b"1" + byte: 257 + rank for byte, rank in BYTES.items()})
+    points = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"1{point}'s\n" for point in some) for some in itertools.batched(points, 5000)]
+    found = byte_pairs.encode(documents(texts).repartition(8), vocabulary).select("doc_id", "tokens.*").toArrow()
+    assert column_of(found.sort_by("doc_id"), "ids") == library_encoder(vocabulary).encode_ordinary_batch(texts)
+
+
 def test_another_pattern_and_ranks_in_no_learned_order(documents):
     chance = random.Random(2)
     tokens = sorted({"".join(chance.choices("ab ", k=chance.randrange(2, 6))).encode() for _ in range(80)})
