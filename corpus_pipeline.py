@@ -1,7 +1,9 @@
 """From raw documents to training tokens: quality rules, exact and near deduplication, mixing and BPE.
 
 A stage takes `(spark, docs, sf_dir)`. All but the last return rows of `docs` with its columns unchanged,
-whatever further columns it has, and no rows give no rows.
+whatever further columns it has, and no rows give no rows. No stage cuts a text short: a task's memory grows with the
+longest text that it reads. Repeated rows pass or fail the quality rules together, leave either deduplication as
+one row, and are otherwise separate documents.
 """
 
 from functools import partial

@@ -38,7 +38,10 @@ class Forest:
 
 
 def fit_forest(features: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()) -> Forest:
-    """Minimise log loss by Newton steps. Labels are from 0 to 1; without any, every row scores one half."""
+    """Minimise log loss by Newton steps. Labels are from 0 to 1; without any, every row scores one half.
+
+    Of splits with equal gain, that on the first feature wins, and then the one with the lowest threshold.
+    """
     edges = _bin_edges(features, boosting.bins)
     binned = np.array([np.searchsorted(limits, values) for limits, values in zip(edges, features.T)])
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))

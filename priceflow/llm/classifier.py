@@ -71,6 +71,7 @@ def score_quality(docs: DataFrame, model: Forest, threshold: float = 0.5, output
 
     The struct holds `score`, the chance of label 1, and whether it reaches the threshold as `kept`.
     Nothing but the text enters a score. A null text is scored as an empty one, whose statistics are all 0.
+    Memory grows with the longest text only.
     """
 
     def score(column: pa.Array) -> pa.Array:

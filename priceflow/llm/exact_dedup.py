@@ -45,6 +45,7 @@ def mark_exact_copies(
 
     Null and empty texts form one group. A null id loses to any other; `keep_id` is null if the group has
     no other. Rows that repeat the staying row's id and text are all counted and all marked `kept`.
+    A very long text is only hashed, and takes no more room in the merge than a short one.
     """
     if keep not in ("smallest", "largest") or fan_in < 2:
         raise ValueError("keep must be 'smallest' or 'largest', and fan_in at least 2")

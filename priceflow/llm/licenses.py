@@ -49,6 +49,7 @@ def scan_licenses(
 
     The corpus is read twice, to count the templates' words and to match, and only the counts are shuffled.
     A null text has no words and no matches. Ids play no part, and every repeated row is scanned.
+    A very long text is split into words whole, so time and memory grow with its length.
     """
     spelled = [_spell(template) for template in templates]
     if not spelled or not all(spelled):

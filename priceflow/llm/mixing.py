@@ -40,7 +40,8 @@ def plan_mix(
 
     Null is a source like any other. A source without words or without a positive weight gives nothing.
     A null text has size 0, and repeated rows are sampled as separate documents. The result depends on
-    the rows and the seed only, not on their order or partitioning.
+    the rows and the seed only, not on their order or partitioning: documents of one size line up by a hash of
+    seed, id and text. A very long text only has its words counted, but bounds how near its source comes to its target.
     """
     size, draw, block, line, end = (free_name(docs, f"{output}_{name}") for name in "size draw block line end".split())
     # A block holds documents of one source and size. Lanes keep blocks small and their number moderate.

@@ -41,7 +41,7 @@ def remove_repeated_bytes(
     `max_anchor_segments` distinct segments is spread over several shards, with the same result.
 
     Null, empty and short texts lose nothing. Ids play no part and may be null or equal. A repeated row is
-    a second occurrence of its text.
+    a second occurrence of its text. A very long text is read whole, so memory grows with the longest.
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2")

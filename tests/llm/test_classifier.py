@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from priceflow.llm import queries
-from priceflow.llm.boosted_trees import fit_forest
+from priceflow.llm.boosted_trees import Boosting, fit_forest
 from priceflow.llm.classifier import STATISTICS, document_statistics, fit_quality_model, score_quality
 from tests.building import read_table
 from tests.comparing import assert_same_rows, column_of, records
@@ -29,6 +29,33 @@ def test_trees_learn_an_interaction_and_flat_traversal_equals_a_walk():
         assert np.isclose(chance, 1 / (1 + np.exp(-margin)))
 
 
+def test_histograms_find_the_splits_that_trying_every_threshold_finds():
+    """The last feature repeats the first, so all of its splits tie with earlier ones."""
+    random = np.random.default_rng(2)
+    features = random.integers(0, 6, (400, 3))[:, [0, 1, 2, 0]].astype(float)
+    labels = (features[:, 0] * features[:, 1] + random.normal(0, 4, 400) > 8) * random.uniform(0.9, 1, 400)
+    margin = np.full(400, np.log((labels.sum() + 1) / (401 - labels.sum())))
+
+    def grow(rows, residual, weight, depth):
+        def merit(sides):
+            return sum(residual[side].sum() ** 2 / (weight[side].sum() + 1) for side in sides)
+
+        splits = [(rows[values <= top], rows[values > top]) for values in features[rows].T for top in range(6)]
+        allowed = [sides for sides in splits if depth and min(weight[side].sum() for side in sides) >= 1]
+        best = max([(rows,), *allowed], key=merit)
+        if len(best) == 1:
+            margin[rows] += 0.2 * residual[rows].sum() / (weight[rows].sum() + 1)
+        else:
+            for side in best:
+                grow(side, residual, weight, depth - 1)
+
+    for _ in range(5):
+        chance = 1 / (1 + np.exp(-margin))
+        grow(np.arange(400), labels - chance, chance * (1 - chance), depth=3)
+    forest = fit_forest(features, labels, Boosting(trees=5, depth=3))
+    assert np.allclose(forest.probability(features), 1 / (1 + np.exp(-margin))) and 3 not in forest.feature
+
+
 def test_statistics_of_a_hand_counted_text():
     statistics = document_statistics(pa.array(["", "Né ok!\nNé ok!", "w" * 500_000]))
     found = dict(zip(STATISTICS, statistics[1], strict=True))
@@ -67,3 +94,10 @@ def test_without_labels_every_text_scores_one_half(documents, frame):
     docs = documents(ODD_TEXTS)
     model = fit_quality_model(docs, frame("doc_id long, label int", []))
     assert set(column_of(score_quality(docs, model).select("quality.*"), "score")) == {0.5}
+
+
+def test_the_query_scores_a_very_long_text_by_all_of_it(spark, folder_of):
+    texts = [prose(seed, 30) + " ###" * 20 * (seed % 2) for seed in range(100)]
+    folder = folder_of([*texts, prose(0, 200_000), prose(0, 200_000) + " ###" * 130_000])
+    pq.write_table(pa.table({"doc_id": range(102), "quality": [1, 0] * 51}), f"{folder}/labels.parquet")
+    assert column_of(queries.quality_classifier(spark, folder).orderBy("doc_id"), "predicted")[100:] == [1, 0]

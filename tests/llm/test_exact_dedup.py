@@ -15,10 +15,10 @@ ROWS = [
 ]
 
 
-def smallest_ids():
+def by_comparing_all_texts(choose=min):
     for doc_id, text in ROWS:
         ids = [other for other, same in ROWS if (same or "") == (text or "")]
-        keep_id = min((other for other in ids if other is not None), default=None)
+        keep_id = choose((other for other in ids if other is not None), default=None)
         yield {"doc_id": doc_id, "keep_id": keep_id, "group_size": len(ids), "kept": doc_id == keep_id}
 
 
@@ -33,9 +33,13 @@ def test_the_query_matches_its_definition(spark, folder_of, data_dir):
 def test_any_tree_gives_the_same_groups(documents, partitions, fan_in, rounds):
     marked = mark_exact_copies(documents(ROWS).repartition(partitions), fan_in=fan_in)
     assert plan_of(marked).count(") FlatMapGroupsInArrow") == rounds
-    assert_same_rows(marked.select("doc_id", "copies.*").drop("digest"), smallest_ids())
+    assert_same_rows(marked.select("doc_id", "copies.*").drop("digest"), by_comparing_all_texts())
 
 
 def test_texts_with_colliding_digests_stay_apart(documents):
     marked = mark_exact_copies(documents(ROWS), fan_in=2, digest=lambda text: F.lit(bytes(32)))
-    assert_same_rows(marked.select("doc_id", "copies.*").drop("digest"), smallest_ids())
+    assert_same_rows(marked.select("doc_id", "copies.*").drop("digest"), by_comparing_all_texts())
+
+
+def test_the_query_keeps_the_largest_id_of_all_equal_texts(spark, folder_of):
+    assert_same_rows(queries.exact_dedup(spark, folder_of(ROWS)).drop("text_sha256"), by_comparing_all_texts(max))

@@ -1,3 +1,4 @@
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
@@ -55,3 +56,17 @@ def test_the_mix_depends_on_the_seed_but_not_on_the_layout(documents, frame):
     assert_same_rows(mixing.mix_sources(documents(rows[::-1]).repartition(5), weights, share=0.5), expected)
     reseeded = mixing.mix_sources(documents(rows), weights, share=0.5, seed=1)
     assert sorted(column_of(reseeded, "doc_id")) != sorted(column_of(expected, "doc_id"))
+
+
+def test_copies_equal_one_walk_along_each_sources_line(documents, frame):
+    docs = documents(corpus({"a": 900, "b": 200, None: 30}))
+    planned = mixing.plan_mix(docs, frame(WEIGHTS, [("a", 4.0), ("b", 3.0), (None, 2.0)]), seed=7)
+    offset = "pmod(xxhash64(7, struct(source)), 67108864) / 67108864 as offset"
+    rows = records(planned.selectExpr("source", "text", "mix.*", "xxhash64(7, doc_id, text) as draw", offset))
+    lanes = math.isqrt(len(rows)) // 16 + 1
+    for source in ("a", "b", None):
+        line = [row for row in rows if row["source"] == source]
+        line.sort(key=lambda row: (len(words_of(row["text"])), row["draw"] % lanes, row["draw"]))
+        rate = line[0]["target"] / sum(len(words_of(row["text"])) for row in line)
+        crossed = [math.floor(line[0]["offset"] + place * rate) for place in range(len(line) + 1)]
+        assert column_of(line, "copies") == [after - before for before, after in itertools.pairwise(crossed)]

@@ -18,3 +18,11 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, folder_of):
     assert [taken.pop(number) for number in range(40, 60)] == [2] * 20
     assert list(taken.values()) == [1] * 20 and set(taken) < set(range(40))
     assert all(row["decodes_to_text"] and row["decoded"].decode() == clean[row["doc_id"]][1] for row in found)
+
+
+def test_very_long_texts_are_judged_by_all_their_words_in_every_stage(spark, folder_of):
+    start, other = prose(1, 100_000), prose(2, 100_000)
+    texts = [f"{start} {other}", f"{start} {other} end", f"{start} {other} end", f"{start} {start}"]
+    rows = [(number, text, "a") for number, text in enumerate([*texts, f"{start} {prose(3, 100_000)}"])]
+    tokens = records(corpus_pipeline.run(spark, folder_of(rows)).drop("ids").orderBy("doc_id"))
+    assert [(row["doc_id"], row["decodes_to_text"]) for row in tokens] == [(0, True), (4, True)]
