@@ -13,13 +13,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.iteration import add_up, blocks_of
 from priceflow.llm import arrays
 from priceflow.llm.corpus import join_lookup, save_step, whole_text
 from priceflow.llm.ngrams import CharacterNgrams, SparseRows
+from priceflow.operators.ranking import number_rows
 from priceflow.runtime import scratch_dir
 
 UNDETERMINED = "und"
@@ -134,10 +135,11 @@ def _sample(draws: DataFrame, sizes: dict[str, int], training: Training) -> Data
     """Each language's smallest draws, with its number as `language`, dealt out in turn into each `batch`."""
     language = F.array_position(F.lit(sorted(sizes)), F.col("label")).cast("int") - 1
     size = F.lit([float(sizes[name]) for name in sorted(sizes)])[F.col("language")]
-    # Thinning out first keeps the rows of a language, which one task ranks, near the size of its sample.
+    # Thinning out first leaves little more than the sample to be sorted.
     is_likely = (F.col("draw") / 2.0**64 + 0.5) * size < 1.2 * training.max_texts_per_language + 100
-    rank = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    ranked = draws.withColumn("language", language).where(is_likely).withColumn("rank", rank)
+    lined_up = number_rows(draws.withColumn("language", language).where(is_likely), ["language", "draw"])
+    starts = lined_up.groupBy("language").agg(F.min("position").alias("start"))
+    ranked = join_lookup(lined_up, starts, "language").withColumn("rank", F.col("position") - F.col("start") + 1)
     batch = F.expr(f"if(rank % {training.calibrate_every} = 0, {_CALIBRATION}, rank % {training.batches}) as batch")
     drawn = ranked.where(F.col("rank") <= training.max_texts_per_language)
     return save_step(drawn.select("draw", "language", batch), "sample")
