@@ -1,13 +1,13 @@
 """Comparing texts with whole cells of others inside a task, so that their pairs never become rows.
 
-A cell is a bounded set of hosts. Any number of visitors stream past it, and each is held against all
+A cell is a bounded set of hosts. Its visitors stream past it, and a block of them is held against all
 its hosts at once by the population counts of their odd sketches' XOR. Texts are fetched only for those
 who come close to somebody, and full sets are compared only while two components are still apart.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -20,6 +20,7 @@ from priceflow.llm.minhash import SKETCH_BITS, Similarity
 
 _SEATS = "cell long, node long, root long, is_host boolean"
 _ROWS_PER_BATCH = 10_000
+_VISITORS_PER_BLOCK = 32
 
 
 class _Seat(NamedTuple):
@@ -79,15 +80,20 @@ def _read_seats(batches: Iterator[pa.RecordBatch]) -> Iterator[_Seat]:
 
 def _meet(hosts: list[_Seat], visitors: Iterator[_Seat], similarity: Similarity) -> _Meetings:
     """Each visitor that is close to hosts of other components, and the numbers of those, the closest first."""
-    table = _Seat(*zip(*hosts))
-    roots, sizes, sketches = np.array(table.root), np.array(table.n_shingles), np.array(table.sketch)
-    max_distance = similarity.max_sketch_distance
-    for visitor in visitors:
-        distance = np.bitwise_count(sketches ^ visitor.sketch).sum(axis=1, dtype=np.int16)
-        close = np.flatnonzero((distance <= max_distance) & (roots != visitor.root))
-        smaller, larger = (pick(sizes[close], visitor.n_shingles) for pick in (np.minimum, np.maximum))
-        if len(close := close[100 * smaller >= similarity.min_percent * larger]):
-            yield visitor, close[np.argsort(distance[close], kind="stable")]
+    (roots, sizes, sketches), max_distance = _columns(hosts), similarity.max_sketch_distance
+    for block in batched(visitors, _VISITORS_PER_BLOCK):
+        own_roots, own_sizes, own_sketches = (values[:, None] for values in _columns(block))
+        distance = np.bitwise_count(sketches ^ own_sketches).sum(axis=2, dtype=np.int16)
+        may_reach = 100 * np.minimum(sizes, own_sizes) >= similarity.min_percent * np.maximum(sizes, own_sizes)
+        is_close = (distance <= max_distance) & (roots != own_roots) & may_reach
+        for visitor in np.flatnonzero(is_close.any(axis=1)):
+            close = np.flatnonzero(is_close[visitor])
+            yield block[visitor], close[np.argsort(distance[visitor, close], kind="stable")]
+
+
+def _columns(seats: Sequence[_Seat]) -> list[np.ndarray]:
+    table = _Seat(*zip(*seats))
+    return [np.array(values) for values in (table.root, table.n_shingles, table.sketch)]
 
 
 def _close_seats(hosts: list[_Seat], meetings: _Meetings) -> Iterator[tuple]:

@@ -25,9 +25,10 @@ from priceflow.llm.corpus import attach, doc_id, join_lookup, row_key, save_step
 from priceflow.llm.minhash import Similarity
 from priceflow.operators.skew import join_summary
 
-# A task holds one cell's full sets. Even the shortest text takes up room, so a cell has at most some 2,000.
+# A task holds one cell's full sets. Even the shortest text takes up room, so a cell has at most some 500.
 _SHINGLES_PER_CELL = 200_000
-_LEAST_SHINGLES_PER_HOST = 100
+_LEAST_SHINGLES_PER_HOST = 400
+_VISITORS_PER_CELL = 500
 _MEMBERS_PER_LANE = 1_000_000
 
 
@@ -178,7 +179,16 @@ def _seats(members: DataFrame, lanes: int) -> DataFrame:
     reached = F.array_distinct(F.flatten(F.collect_list(wanted)))
     tours = join_summary(members.where("due"), cells, ["bucket"]).groupBy("node", "root", "lane")
     visits = tours.agg(reached.alias("cells")).select(F.explode("cells").alias("cell"), "node", "root")
-    return homes.withColumn("is_host", F.lit(True)).union(visits.withColumn("is_host", F.lit(False)))
+    return _split_crowds(homes, save_step(visits, "visits"))
+
+
+def _split_crowds(homes: DataFrame, visits: DataFrame) -> DataFrame:
+    """Copy a cell's hosts as often as its number of visitors calls for, and deal those over the copies."""
+    crowds = visits.groupBy("cell").agg(F.ceil(F.count("*") / _VISITORS_PER_CELL).alias("copies"))
+    hosts = join_summary(homes, crowds, ["cell"]).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    visitors = join_summary(visits, crowds, ["cell"]).withColumn("copy", F.pmod(F.xxhash64("node"), "copies") + 1)
+    seats = hosts.withColumn("is_host", F.lit(True)).union(visitors.withColumn("is_host", F.lit(False)))
+    return seats.select(F.xxhash64("cell", "copy").alias("cell"), "node", "root", "is_host")
 
 
 def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:

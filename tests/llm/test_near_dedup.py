@@ -59,6 +59,7 @@ def test_crowded_buckets_lose_no_link(documents, monkeypatch, as_if_large):
         monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", -1)
         monkeypatch.setattr(near_dedup, "_SHINGLES_PER_CELL", 700)
         monkeypatch.setattr(near_dedup, "_MEMBERS_PER_LANE", 300)
+        monkeypatch.setattr(near_dedup, "_VISITORS_PER_CELL", 4)
     page = some_words("page", 150)
     texts = [edited(page, 2 + seed % 6, seed) for seed in range(90)]
     texts += [f"{text} and a tail" for text in texts[::7]]
