@@ -76,8 +76,16 @@ def save_step(frame: DataFrame, label: str) -> DataFrame:
 
 
 def kept_rows(docs: DataFrame, mark: Callable[..., DataFrame]) -> DataFrame:
-    """The rows that a deduplicating operator marks as `kept`; of rows with equal id and text, one."""
+    """The rows that a deduplicating operator marks as `kept`; of rows with equal id and text, one.
+
+    All is decided on keys. Texts are shuffled only if the keys that lose a row are too many to broadcast.
+    """
     key = free_name(docs, "row_key")
     keyed = docs.withColumn(key, row_key())
     marked = mark(keyed.select("doc_id", "text", key), output="verdict")
-    return keyed.dropDuplicates([key]).join(marked.where("verdict.kept").select(key), key, "left_semi").drop(key)
+    judged = marked.groupBy(key).agg(F.max("verdict.kept").alias("kept"), F.count("*").alias("rows"))
+    losing = save_step(judged.where("not kept or rows > 1"), "losing-keys")
+    kept, repeated = join_lookup(keyed, losing.select(key), key, "left_anti"), losing.where("kept").select(key)
+    if not repeated.isEmpty():
+        kept = kept.union(join_lookup(keyed, repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
