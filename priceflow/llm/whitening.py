@@ -78,7 +78,9 @@ def fit_whitening(rows: DataFrame, components: int, vector: ColumnOrName = "embe
     return Whitening(count, sums, directions * signs, values**2 / count, norm**2 / count)
 
 
-def whiten(rows: DataFrame, model: Whitening, vector: ColumnOrName = "embedding", output: str = "whitened") -> DataFrame:
+def whiten(
+    rows: DataFrame, model: Whitening, vector: ColumnOrName = "embedding", output: str = "whitened"
+) -> DataFrame:
     """Add each centred vector's coordinates along the components, in standard deviations; null if it is unusable."""
     dimensions = len(model.sums)
 
