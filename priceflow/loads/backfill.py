@@ -27,6 +27,8 @@ FILE_FEEDS: dict[str, Callable[[Store], DataFrame]] = {
     "station_list": load_stations,
     **{feed.name: partial(load_series, feed=feed) for feed in (FX, POLICY_RATE, COUNTRY, WAGE, OCEAN)},
 }
+_IMPORTED = """feed string, series_key string, files bigint, rejected_files bigint, stored_rows bigint,
+    last_ingested_at timestamp"""
 
 # The newest month and this many before it are read again on every run, to catch revisions.
 REVISION_MONTHS = 3
@@ -72,14 +74,16 @@ def backfill_feeds(store: Store, folder: str, feeds: Collection[str] = ()) -> Da
         raise ValueError(f"no file import for {', '.join(unknown)}")
     files = materialize(read_payloads(store.spark, folder, chosen).sortWithinPartitions("feed"), "unpacked")
     present = {feed for (feed,) in files.select("feed").distinct().collect()}
+    if not present:
+        return store.spark.createDataFrame([], _IMPORTED)
     fed = store.fed_with(files)
     tables = run_together(store.spark, {feed: partial(FILE_FEEDS[feed], fed) for feed in present})
 
     delivery = ["feed", *ARRIVAL]
     series = F.when(F.col("feed") == "station_list", "all").otherwise(F.col("subject")).alias("series_key")
     listed = files.withColumnRenamed("fetched_at", "ingested_at").select(*DELIVERY, series)
-    accepted = store.loaded_responses.read() if tables else listed
-    lineage = union_sources({feed: rows.select(*ARRIVAL) for feed, rows in tables.items()}, "feed") if tables else listed
+    accepted = store.loaded_responses.read()
+    lineage = union_sources({feed: rows.select(*ARRIVAL) for feed, rows in tables.items()}, "feed")
     stored = lineage.groupBy(*delivery).agg(F.count("*").alias("stored_rows"))
     judged = null_safe_join(listed, accepted.select(*DELIVERY, F.lit(1).alias("loaded")).distinct(), DELIVERY, "left")
     return (

@@ -133,7 +133,8 @@ def test_only_absent_months_between_two_rows_are_holes(frame):
 def test_a_commodity_keeps_its_last_price_and_never_takes_a_later_one(frame):
     quoted = [("OIL", 3, Decimal(-2)), ("OIL", 6, None), ("OIL", 7, Decimal(0)), ("OIL", 20, Decimal(9))]
     quotes = frame(QUOTES, [(symbol, date(2025, 1, day), price, "usd") for symbol, day, price in quoted])
-    closes = [bulletin("2025-01-02", 5), bulletin("2025-01-06", 9, 10), bulletin("2025-01-06", 4), bulletin("2025-01-07", 5)]
+    closes = [bulletin("2025-01-02", 5), bulletin("2025-01-06", 4), bulletin("2025-01-07", 5)]
+    closes.append(bulletin("2025-01-06", 9, hour=10))
     assert shown(markets.local_prices(quotes, frame(BULLETINS, closes)), "fx_date", "price_date", "local_price") == [
         (date(2025, 1, 2), None, None),
         (date(2025, 1, 6), date(2025, 1, 3), -8.0),

@@ -86,7 +86,8 @@ def test_blocking_findings_are_kept_and_leave_the_previous_marts(spark, sound_in
         ]
     )
     monkeypatch.setenv(cli.SECRET_VARIABLE, "test-secret")
-    assert cli.main(["audit", "--input", sound_inputs.folder, "--output", str(tmp_path), "--as-of", "2026-11-15"], spark)
+    folders = ["--input", sound_inputs.folder, "--output", str(tmp_path)]
+    assert cli.main(["audit", *folders, "--as-of", "2026-11-15"], spark) == 1
     blocking = {
         "check_column_contracts": 1,
         "check_references": 1,

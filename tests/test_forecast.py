@@ -288,4 +288,4 @@ def test_a_tie_for_the_best_model_goes_by_name_and_a_perfect_naive_leaves_no_gai
     rows = [scored("11", 0, 1.0, 1.0, 1.0), scored("11", 2, 1.0, 1.0, None), scored("21", 0, 1.0, 5.0, 2.0)]
     scores = evaluation.mark_best(evaluation.forecast_metrics(frame(BACKTEST, rows), ["trend", "naive"], ["item"]))
     shown = scores.orderBy("scope_key", "model_name").select("row_count", "gain", "is_best")
-    assert [tuple(row) for row in shown.collect()] == [(1, None, True), (1, None, False), (1, 0, False), (1, 0.75, True)]
+    assert [*map(tuple, shown.collect())] == [(1, None, True), (1, None, False), (1, 0, False), (1, 0.75, True)]
