@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from priceflow.forecast.encoding import Encoding, learn_encodings
 from priceflow.forecast.panel import CATEGORIES, SERIES_MONTH
 from priceflow.forecast.trees import GrowingForest, TreeSettings, add_leaves, first_leaves, node_histograms
-from priceflow.iteration import Checkpoints, add_up, blocks_of
+from priceflow.iteration import Checkpoints, add_up, blocks_of, broadcast_model
 from priceflow.runtime import materialize
 
 # A task holds one block of one model at a time. Its sums of residuals must stay below 2**53.
@@ -70,10 +70,9 @@ def walk_forward_variants(
     learned = learn_encodings(training, sorted(set(origins)), numbers, labels, settings)
     encodings = {(name, at): learned[at].using(variants[name]) for name in variants for at in sorted(learned)}
     forests = _fit(training, [(at, encoding) for (_, at), encoding in encodings.items()], settings) if learned else []
+    fitted = {key: (encodings[key], forest.reach, forest.values) for key, forest in zip(encodings, forests)}
     # Its size follows from the settings: models times trees times bins.
-    models = panel.sparkSession.sparkContext.broadcast(
-        {key: (encodings[key], forest.reach, forest.values) for key, forest in zip(encodings, forests)}
-    )
+    models = broadcast_model(panel.sparkSession, fitted)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_predict(batch, list(variants), models.value) for batch in batches)

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import Self, TypeVar
 
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from priceflow.paths import discard_checkpoint
@@ -70,3 +70,16 @@ class Checkpoints:
 def add_up(partials: RDD, add: Callable[[Partial, Partial], Partial]) -> Partial:
     """Combine the tasks' partial results, in as many levels as their number calls for."""
     return partials.treeReduce(add, max(1, math.ceil(math.log(max(partials.getNumPartitions(), 1), _FAN_IN))))
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size together with its classes, so that executors need no copy of this package."""
+    return spark.sparkContext.broadcast(_PickledByValue(model))
+
+
+class _PickledByValue:
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)

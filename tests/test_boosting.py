@@ -1,5 +1,7 @@
 """The distributed learner against boosting done row by row, and what it costs on a cluster."""
 
+import subprocess
+import sys
 from collections import defaultdict
 from functools import cache
 from pathlib import Path
@@ -13,6 +15,7 @@ from priceflow.forecast.boosting import walk_forward, walk_forward_variants
 from priceflow.forecast.encoding import learn_encodings
 from priceflow.forecast.trees import TreeSettings
 from priceflow.functions.dates import shift_month
+from priceflow.iteration import broadcast_model
 from tests.building import month
 from tests.comparing import records
 
@@ -137,6 +140,12 @@ def test_a_fit_survives_the_loss_of_its_cache_and_leaves_no_checkpoints(spark, f
     assert not list(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
 
 
+def test_a_broadcast_model_loads_where_this_package_is_not_installed(spark, tmp_path):
+    shipped = broadcast_model(spark, TreeSettings(trees=7))._path
+    load = "import pickle, sys; sys.modules['priceflow'] = None; print(pickle.load(open(sys.argv[1], 'rb')).trees)"
+    assert subprocess.check_output([sys.executable, "-c", load, shipped], cwd=tmp_path).strip() == b"7"
+
+
 def test_bins_share_the_earlier_rows_evenly_and_rare_labels_get_none(frame):
     rows = [(step % 7 // 3, "a", "1", shift_month(START, step), step + 1, None, 1.0) for step in range(20)]
     origins = [shift_month(START, step) for step in (0, 8, 16)]
