@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.iteration import add_up, blocks_of
+from priceflow.iteration import add_up, blocks_of, broadcast_model
 from priceflow.llm import arrays
 from priceflow.llm.corpus import join_lookup, save_step, whole_text
 from priceflow.llm.ngrams import CharacterNgrams, SparseRows
@@ -102,7 +102,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, output: str = "lang
     language. At a tie the first language by code point wins. Only the text is read, so null ids and repeated rows
     change nothing. Memory grows with the longest text only, by about 70 bytes a character.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs.sparkSession, model)
 
     def predict(texts: pa.Array) -> pa.Array:
         rows, logits = shared.value.logits(texts)
@@ -215,7 +215,7 @@ def _losses(model: LanguageModel, block: pa.RecordBatch) -> np.ndarray:
 
 def _summed(texts: DataFrame, model: LanguageModel, measure: Callable, add: Callable) -> object:
     """What `measure` makes of the model and each block of texts, added up."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(texts.sparkSession, model)
     try:
         return add_up(blocks_of(texts, partial(_measure_blocks, measure, shared), arrays.BLOCK_BYTES), add)
     finally:
