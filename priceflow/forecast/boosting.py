@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.forecast.encoding import Encoding, learn_encodings
+from priceflow.forecast.packing import PackedHistogram, Runs, pack_histogram, pack_runs, total_histogram, unpack_runs
 from priceflow.forecast.panel import CATEGORIES, SERIES_MONTH
 from priceflow.forecast.trees import GrowingForest, TreeSettings, add_leaves, first_leaves, node_histograms
 from priceflow.iteration import Checkpoints, add_up, blocks_of, broadcast_model
@@ -29,13 +30,15 @@ _BLOCK_ROWS = 2**15
 _RESIDUAL_BITS = 32
 # Passes apply the trees that were finished since the residuals were last saved.
 _TREES_PER_SAVE = 13
+# So many parts of a model's histogram travel side by side before they are added up and packed again.
+_MAX_PARTS = 4
 
 Variants = Mapping[str, Sequence[str]]
 # A model's number, and the bins and residuals of some of its rows.
 _Block = tuple[int, np.ndarray, np.ndarray]
-# A model's bin starts, its unsaved trees' reach and leaf values, its unit of residuals, and its number of rows.
-_Progress = tuple[np.ndarray, np.ndarray, np.ndarray, float, int]
-_Histograms = dict[int, tuple[np.ndarray, np.ndarray]]
+# A model's bin starts, its unsaved trees' reach and leaf values, and its unit of residuals.
+_Progress = tuple[np.ndarray, Runs, np.ndarray, float]
+_Histograms = dict[int, list[PackedHistogram]]
 
 
 def walk_forward(
@@ -87,8 +90,8 @@ def _fit(training: DataFrame, models: Sequence[tuple[date, Encoding]], settings:
 
     def progress(saved: int, finished: int, started: int) -> list[_Progress]:
         return [
-            (bins, forest.reach[:, saved:started].copy(), forest.values[saved:finished], unit, encoding.rows)
-            for bins, forest, unit, encoding in zip(starts, forests, units, encodings)
+            (bins, pack_runs(forest.reach[:, saved:started]), forest.values[saved:finished], unit)
+            for bins, forest, unit in zip(starts, forests, units)
         ]
 
     with Checkpoints(training.sparkSession) as checkpoints:
@@ -99,8 +102,8 @@ def _fit(training: DataFrame, models: Sequence[tuple[date, Encoding]], settings:
                 blocks = checkpoints.save(blocks.map(partial(_advance, progress(saved, finished, finished))))
                 saved = finished
             measure = partial(_measure, progress(saved, finished, max(levels) + 1), [*levels.values()], settings.depth)
-            for model, (sums, counts) in add_up(blocks.mapPartitions(measure), _merge).items():
-                forests[model].split(levels, sums, counts, units[model])
+            for model, parts in add_up(blocks.mapPartitions(measure), _merge).items():
+                forests[model].split(levels, total_histogram(parts), units[model])
     return forests
 
 
@@ -132,27 +135,31 @@ def _binned_blocks(training: DataFrame, models: Sequence[tuple[date, Encoding]])
 
 def _advance(progress: Sequence[_Progress], block: _Block) -> _Block:
     model, bins, residuals = block
-    starts, reach, values, _, _ = progress[model]
-    return model, bins, add_leaves(residuals, first_leaves(bins, starts, reach), -values)
+    starts, reach, values, _ = progress[model]
+    return model, bins, add_leaves(residuals, first_leaves(bins, starts, unpack_runs(reach)), -values)
 
 
 def _measure(
     progress: Sequence[_Progress], levels: Sequence[int], depth: int, blocks: Iterable[_Block]
 ) -> Iterator[_Histograms]:
-    found: _Histograms = {}
+    found: dict[int, np.ndarray] = {}
     for model, stored_bins, residuals in blocks:
-        starts, reach, values, unit, rows = progress[model]
+        starts, reach, values, unit = progress[model]
         bins = stored_bins.astype(np.intp)
-        leaves = first_leaves(bins, starts, reach)
+        leaves = first_leaves(bins, starts, unpack_runs(reach))
         nodes = [leaf >> (depth - level) for leaf, level in zip(leaves[len(values) :], levels)]
         rounded = np.rint(add_leaves(residuals, leaves, -values) / unit)
-        sums, counts = node_histograms(bins, starts, rounded, nodes, levels)
-        found = _merge(found, {model: (sums.astype(np.int64), counts.astype(np.min_scalar_type(rows)))})
-    yield found
+        histogram = node_histograms(bins, starts, rounded, nodes, levels).astype(np.int64)
+        found[model] = found[model] + histogram if model in found else histogram
+    yield {model: [pack_histogram(*histogram)] for model, histogram in found.items()}
 
 
 def _merge(some: _Histograms, more: _Histograms) -> _Histograms:
-    return some | more | {model: tuple(map(np.add, some[model], more[model])) for model in some.keys() & more.keys()}
+    merged = some | more
+    for model in some.keys() & more.keys():
+        parts = some[model] + more[model]
+        merged[model] = parts if len(parts) <= _MAX_PARTS else [pack_histogram(*total_histogram(parts))]
+    return merged
 
 
 def _predict(batch: pa.RecordBatch, variants: Sequence[str], models: Mapping[tuple, tuple]) -> pa.RecordBatch:

@@ -95,62 +95,72 @@ class GrowingForest:
         self.reach = np.full((starts[-1], settings.trees), 2**leaves - 1, np.min_scalar_type(2**leaves - 1))
         self.values = np.zeros((settings.trees, leaves))
         self._settings = settings
-
-        # A split sends a prefix of some scan left. A number is scanned with its missing values first, then last.
-        spans = [np.arange(start, end) for start, end in zip(starts, starts[1:])]
-        scans = spans + [np.roll(span, -1) for span in spans[:numbers]]
-        self._order = np.concatenate(scans)
-        self._scan = np.repeat(np.arange(len(scans)), [len(scan) for scan in scans])
-        self._labels = [slice(start, end) for start, end in zip(starts[numbers:], starts[numbers + 1 :])]
-        self._is_unordered = np.isin(self._order, starts) | (self._order >= starts[numbers])
-
-    def split(self, levels: Mapping[int, int], sums: np.ndarray, counts: np.ndarray, unit: float) -> None:
-        """Split every node of the growing trees, given its histogram; `unit` is what a residual of 1 stands for."""
-        settings = self._settings
-        order = self._scan_order(sums, counts)
-        flat = order + np.arange(len(order))[:, None] * sums.shape[1]
-        rows_in_bin = counts.take(flat)
-        (left_sum, right_sum), (left_rows, right_rows) = self._sides(sums.take(flat)), self._sides(rows_in_bin)
-        merit = self._merit(left_sum, left_rows) + self._merit(right_sum, right_rows)
-        merit *= np.minimum(left_rows, right_rows) >= max(settings.min_leaf_rows, 1)
-
-        # A node that no split improves sends a whole scan, and so all of its rows, left.
-        improves = merit.max(axis=1) > self._merit(left_sum[:, -1], left_rows[:, -1])
-        cut = np.where(improves, merit.argmax(axis=1), len(self._scan) - 1)
-        chosen = np.arange(len(cut)), cut
-        side_sums, side_rows = (
-            np.column_stack([left[chosen], right[chosen]])
-            for left, right in ((left_sum, right_sum), (left_rows, right_rows))
-        )
+        self._starts, self._numbers = starts, numbers
+        self._feature = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+
+    def split(self, levels: Mapping[int, int], histogram: np.ndarray, unit: float) -> None:
+        """Split every node of the growing trees, given the sums and counts that `node_histograms` takes.
+
+        `unit` is what a residual of 1 stands for. A split sends a prefix of some feature's bins left: for a number
+        either with its missing values or, if that is strictly better, without them.
+        """
+        settings, starts, first_label = self._settings, self._starts, self._starts[self._numbers]
+        order = self._label_order(histogram)
+        lined_up = np.concatenate([histogram[..., :first_label], np.take_along_axis(histogram, order[None], 2)], axis=2)
+        is_empty = lined_up[1] == 0
+        whole = lined_up[..., : starts[1]].sum(axis=2, keepdims=True)
+        # Every feature adds up to the whole node, so taking that off makes the running totals start afresh.
+        lined_up[..., starts[1:-1]] -= whole
+        prefixes = lined_up.cumsum(axis=2, out=lined_up)
+        cut, without_missing = self._best_cuts(prefixes, whole)
+
+        nodes, feature = np.arange(len(cut)), self._feature[cut]
+        left = prefixes[:, nodes, cut] - without_missing * prefixes[:, nodes, starts[feature]]
+        side_sums, side_rows = np.stack([left, whole[..., 0] - left], axis=2)
         steps = settings.learning_rate * unit * side_sums / (side_rows + settings.leaf_penalty)
 
-        node, place = np.nonzero(self._scan == self._scan[cut, None])
+        node, place = np.divmod(np.flatnonzero(self._feature == feature[:, None]), len(self._feature))
+        is_label, is_first = place >= first_label, place == starts[feature[node]]
+        in_prefix = (place <= cut[node]) & ~(is_first & without_missing[node])
         # Labels and missing values that the node has never seen follow most of its rows.
-        is_unseen = self._is_unordered[place] & (rows_in_bin[node, place] == 0)
-        goes_left = np.where(is_unseen, side_rows[node, 0] >= side_rows[node, 1], place <= cut[node])
+        is_unseen = (is_label | is_first) & is_empty[node, place]
+        goes_left = np.where(is_unseen, side_rows[node, 0] >= side_rows[node, 1], in_prefix)
+        place[is_label] = order[node[is_label], place[is_label] - first_label]
         trees, sides = self._leaves_below(levels)
-        np.bitwise_and.at(self.reach, (order[node, place], trees[node]), ~sides[node, goes_left.astype(int)])
+        np.bitwise_and.at(self.reach, (place, trees[node]), ~sides[node, goes_left.astype(int)])
         oldest, level = next(iter(levels.items()))
         if level == settings.depth - 1:
             self.values[oldest] = steps[trees == oldest].ravel()
 
-    def _scan_order(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Each node's scans. Labels are lined up by mean residual, so that alike ones stay together (Fisher, 1958)."""
-        order = np.tile(self._order, (len(sums), 1))
-        for span in self._labels:
-            means = sums[:, span] / np.maximum(counts[:, span], 1)
-            order[:, span] = span.start + np.argsort(means, axis=1, kind="stable")
-        return order
-
-    def _sides(self, scanned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The totals left and right of every cut. Each scan adds up to the whole node."""
-        running = scanned.cumsum(axis=1, dtype=np.int64)
-        whole = running[:, np.searchsorted(self._scan, 1) - 1, None]
-        left = running - self._scan * whole
-        return left.astype(float), (whole - left).astype(float)
-
-    def _merit(self, total: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return total**2 / (rows + self._settings.leaf_penalty)
+    def _label_order(self, histogram: np.ndarray) -> np.ndarray:
+        """Each node's bins of labels, lined up by mean residual so that alike ones stay together (Fisher, 1958)."""
+        first = self._starts[self._numbers]
+        sums, counts = histogram[..., first:]
+        return first + np.lexsort([sums / np.maximum(counts, 1), np.broadcast_to(self._feature[first:], sums.shape)])
+
+    def _best_cuts(self, prefixes: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's last bin on the left, and whether missing values go right. If nothing helps, all rows go left."""
+        starts, bins = self._starts[: self._numbers + 1], len(self._feature)
+        missing = np.repeat(prefixes[..., starts[:-1]], np.diff(starts), axis=2)
+        known = np.subtract(prefixes[..., : starts[-1]], missing, out=missing)
+        merit = np.concatenate([self._merit_of_cuts(left, whole) for left in (prefixes, known)], axis=1)
+        improves = merit.max(axis=1) > self._merit(whole.astype(float))[:, 0]
+        without_missing, cut = np.divmod(np.where(improves, merit.argmax(axis=1), bins - 1), bins)
+        return cut, without_missing == 1
+
+    def _merit_of_cuts(self, prefixes: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        left = prefixes.astype(float)
+        right = whole.astype(float) - left
+        is_allowed = np.minimum(left[1], right[1]) >= max(self._settings.min_leaf_rows, 1)
+        return (self._merit(left) + self._merit(right)) * is_allowed
+
+    def _merit(self, side: np.ndarray) -> np.ndarray:
+        """A side's squared sum over its penalised rows, worked out in place since this is the driver's main work."""
+        total, rows = side
+        total *= total
+        rows += self._settings.leaf_penalty
+        total /= rows
+        return total
 
     def _leaves_below(self, levels: Mapping[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """For each node that splits: its tree, and the masks of the leaves on its left and on its right."""

@@ -1,18 +1,21 @@
 """The distributed learner against boosting done row by row, and what it costs on a cluster."""
 
+import pickle
 import subprocess
 import sys
 from collections import defaultdict
-from functools import cache
+from functools import cache, reduce
 from pathlib import Path
 from random import Random
 from statistics import fmean as mean
 
+import numpy as np
 import pytest
 
 from priceflow.forecast import boosting
 from priceflow.forecast.boosting import walk_forward, walk_forward_variants
 from priceflow.forecast.encoding import learn_encodings
+from priceflow.forecast.packing import pack_histogram, pack_runs, total_histogram, unpack_runs
 from priceflow.forecast.trees import TreeSettings
 from priceflow.functions.dates import shift_month
 from priceflow.iteration import broadcast_model
@@ -112,7 +115,8 @@ def test_all_origins_share_each_pass_and_no_task_holds_a_whole_model(frame, monk
     passes, add_up = [], boosting.add_up
 
     def watched(partials, add):
-        passes.append(partials.map(lambda found: {model: found[model][1][-1].sum() for model in found}).collect())
+        tasks = partials.collect()
+        passes.append([{model: total_histogram(task[model])[1, -1].sum() for model in task} for task in tasks])
         return add_up(partials, add)
 
     monkeypatch.setattr(boosting, "add_up", watched)
@@ -155,3 +159,29 @@ def test_bins_share_the_earlier_rows_evenly_and_rare_labels_get_none(frame):
         (16, {"y": [4, 8, 12], "z": []}),
     ]
     assert found[origins[2]].labels == {"region_id": [0, 1]}
+
+
+def random_histogram(seed, most_rows, largest_residual):
+    """Half of the cells are empty, and one is far larger than all others."""
+    random = np.random.default_rng(seed)
+    counts = random.integers(0, most_rows + 1, (15, 400)) * random.integers(0, 2, (15, 400))
+    sums = counts * random.integers(-largest_residual, largest_residual + 1, counts.shape)
+    sums[3, 7], counts[3, 7] = -(2**55) - 1, 2**40
+    return np.array([sums, counts])
+
+
+@pytest.mark.parametrize(("most_rows", "largest_residual"), [(0, 0), (9, 0), (9, 2**27), (300, 2**24), (2**20, 2**32)])
+def test_packed_histograms_add_up_exactly_and_stay_few(most_rows, largest_residual):
+    histograms = [random_histogram(seed, most_rows, largest_residual) for seed in range(23)]
+    parts = reduce(boosting._merge, [{0: [pack_histogram(*histogram)]} for histogram in histograms])[0]
+    assert len(parts) <= boosting._MAX_PARTS and (total_histogram(parts) == sum(histograms)).all()
+
+
+def test_a_sparse_histogram_packs_into_a_quarter_despite_an_outlier():
+    histogram = random_histogram(1, 9, 2**27)
+    assert len(pickle.dumps(pack_histogram(*histogram))) < histogram.nbytes / 4
+
+
+@pytest.mark.parametrize("matrix", [[[], []], [[7]], [[1, 2], [1, 2], [1, 3], [1, 2], [1, 2]]])
+def test_runs_of_equal_rows_come_back_as_they_were(matrix):
+    assert unpack_runs(pack_runs(np.array(matrix, np.uint16))).tolist() == matrix
