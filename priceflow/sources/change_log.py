@@ -45,21 +45,25 @@ def with_images(log: DataFrame) -> DataFrame:
 
 
 def pseudonymize_changes(log: DataFrame, secret: str) -> DataFrame:
-    """The log as it may be stored: canonical images, in which a shop is known only by a keyed hash."""
-    is_shop = F.col("table_name") == "shop"
+    """The log as it may be stored: canonical images, in which a shop is known only by a keyed hash.
 
-    def cleaned(side: str) -> Column:
+    Only the shop table's few changes wait for Python to hash them. All others stay in the JVM.
+    """
+    is_shop, sides = F.col("table_name").eqNullSafe("shop"), ("before", "after")
+
+    def anonymous(side: str) -> Column:
         public = F.map_filter(side, lambda name, _: name.isin(*PUBLIC_SHOP_FIELDS))
         hashed = F.map_filter(F.create_map(F.lit("tax_hash"), f"{side}_hash"), lambda _, value: value.isNotNull())
-        return canonical_json(F.when(is_shop, F.map_concat(public, hashed)).otherwise(F.col(side)))
-
-    sides = ("before", "after")
-    return (
-        with_images(log)
-        .withColumns({f"{side}_hash": pseudonym(F.when(is_shop, F.col(side)["tax_id"]), secret) for side in sides})
-        .withColumns({f"{side}_image": cleaned(side) for side in sides})
-        .select(*LOG_COLUMNS)
+        return F.map_concat(public, hashed)
+
+    changes = with_images(log)
+    shops = (
+        changes.where(is_shop)
+        .withColumns({f"{side}_hash": pseudonym(F.col(side)["tax_id"], secret) for side in sides})
+        .withColumns({side: anonymous(side) for side in sides})
     )
+    cleaned = changes.where(~is_shop).union(shops.select(*changes.columns))
+    return cleaned.withColumns({f"{side}_image": canonical_json(F.col(side)) for side in sides}).select(*LOG_COLUMNS)
 
 
 def snapshot_to_changes(tables: Mapping[str, DataFrame], lsn: int, taken_at: datetime) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from priceflow.plans.warehouse import Warehouse
 from priceflow.settings import DEMO
+from priceflow.sources.change_log import pseudonymize_changes
 from priceflow.sources.feeds import DECODERS, decode_feed
 from priceflow.sources.inputs import Inputs
 from priceflow.sources.responses import accepted_rows
@@ -43,3 +44,10 @@ def test_station_days_are_shuffled_once_on_their_way_to_the_drought_index(tables
 
 def test_repricing_needs_no_python_and_no_pairing_of_rows(tables):
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan_of(tables.repricing_fact))
+
+
+def test_only_the_changes_of_shops_pass_through_python(tables):
+    cleaned = pseudonymize_changes(tables.source("shop_changes"), DEMO.secret)
+    others, shops, _ = re.split(r"(?<=ReadSchema)", cleaned._jdf.queryExecution().sparkPlan().toString())
+    assert "Python" not in others and "Exchange" not in others + shops
+    assert shops.index("ArrowEvalPython") < shops.index("<=> shop")
