@@ -13,6 +13,7 @@ from priceflow.loads.store import Store
 from priceflow.plans.warehouse import Warehouse
 from priceflow.publishing.cycle import run_daily_cycle
 from priceflow.publishing.marts import MARTS, audit_warehouse, describe_marts, publish_shop_mart
+from priceflow.publishing.reports import REPORTS, PublishedMarts
 from priceflow.quality import gate
 from priceflow.settings import DEMO
 from priceflow.sinks.publish import BlockedByTests, Release, read_published
@@ -37,7 +38,7 @@ def test_a_day_with_a_failed_source_is_published_and_its_rerun_adds_nothing(spar
     # All is loaded now, so the marts must do without the fetched bodies and the raw changes.
     for name in ("source_responses", "shop_changes"):
         (tmp_path / "input" / f"{name}.parquet").write_bytes(b"damaged on purpose")
-    marts = run_daily_cycle(store, tmp_path, run_id="today")
+    marts = run_daily_cycle(store, tmp_path, run_id="today", with_shop_mart=True)
     assert [files_of(store.table(name)) for name in ("wages", "shop_changes", "index_observations")] == stored
 
     tables = open_duckdb(tiny_dir)
@@ -51,6 +52,8 @@ def test_a_day_with_a_failed_source_is_published_and_its_rerun_adds_nothing(spar
     add_loaded_rows(tables, index_observations="ingest_price_index", basket_categories="ingest_basket_metadata")
     for name in MARTS.keys() - {"survey_regions"}:
         assert_same_rows(marts[name], query_arrow(tables, sql_definition(name)))
+    report = REPORTS["repricing_report"](PublishedMarts(spark, tmp_path / "marts"))
+    assert_same_rows(report, query_arrow(tables, sql_definition("repricing_report")))
 
     described = {row.pop("table_name"): row for row in records(describe_marts(marts))}
     assert described["inflation_fact"]["last_month"] == described["repricing_fact"]["last_month"] == month("2026-10")
