@@ -28,6 +28,8 @@ MAX_ENTRY = 1e100
 # As shares of the matrix's norm: what is left of a product that cancels out, and the least spread that is no noise.
 _ROUNDING = 1e-13
 _LEAST_SPREAD = 1e-10
+# So many vectors of V multiply a block at once. With one shape in all passes, U is rebuilt with the same rounding.
+_PANEL = 8
 
 
 @dataclass(frozen=True)
@@ -65,9 +67,8 @@ def fit_whitening(rows: DataFrame, components: int, vector: ColumnOrName = "embe
     dimensions, count = commonest
     usable = unless_null(vectors.if_usable(vector, dimensions, MAX_ENTRY).cast("array<double>"))
     fitted = vectors.for_many_passes(rows.select(usable))
-    blocks = blocks_of(fitted, lambda part: [vectors.as_matrix(part[0], dimensions)], vectors.block_rows(dimensions))
-    with cached(blocks):
-        sums = add_up(blocks.map(lambda block: block.sum(axis=0)), np.add)
+    with cached(blocks_of(fitted, partial(_pack, dimensions), vectors.block_rows(dimensions))) as blocks:
+        sums = add_up(blocks.map(lambda block: block.sum(axis=0, dtype=float)), np.add)
         mean = sums / count
         centred = blocks.map(lambda block: block - mean)
         norm = math.sqrt(add_up(centred.map(lambda block: np.vdot(block, block)), np.add))
@@ -102,6 +103,14 @@ def identity_error(rows: DataFrame, components: int, whitened: ColumnOrName = "w
     return max(rows.agg(*errors).first()) if errors else 0.0
 
 
+def _pack(dimensions: int, part: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """A block in single precision if that loses nothing, which halves what is cached and what each pass reads."""
+    matrix = np.asfortranarray(vectors.as_matrix(part[0], dimensions))
+    with np.errstate(over="ignore"):
+        single = matrix.astype(np.float32)
+    yield single if np.array_equal(single, matrix) else matrix
+
+
 def _leading_singular_pairs(centred: RDD, dimensions: int, wanted: int, norm: float) -> tuple[np.ndarray, np.ndarray]:
     """The largest singular values of a distributed matrix with that Frobenius norm, and their right vectors in rows."""
     if not wanted:
@@ -154,10 +163,11 @@ def _products(
 ) -> Iterator[np.ndarray]:
     """Each block's share of `Xᵀ u`, of the earlier vectors' overlaps with u, and of its squared length."""
     scales = [1 / length if length else 0.0 for length in lengths]
+    panels = np.pad(right, [(0, -len(right) % _PANEL), (0, 0)]).reshape(-1, _PANEL, right.shape[1])
     for block in blocks:
-        left = np.empty((len(right), len(block)))
-        for step, (direction, overlap, scale) in enumerate(zip(right, overlaps, [*scales, 1.0])):
-            left[step] = (block @ direction - overlap @ left[:step]) * scale
+        left = (panels @ block.T).reshape(-1, len(block))[: len(right)]
+        for step, (overlap, scale) in enumerate(zip(overlaps, [*scales, 1.0])):
+            left[step] = (left[step] - overlap @ left[:step]) * scale
         yield np.concatenate([left[-1] @ block, left @ left[-1]])
 
 

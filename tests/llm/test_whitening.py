@@ -65,6 +65,14 @@ def test_tied_missing_and_tiny_variances_are_all_found(embeddings, deviations):
     assert np.cov(model.project(matrix).T, bias=True) == pytest.approx(np.eye(len(wanted)), abs=1e-8)
 
 
+def test_blocks_held_in_single_precision_are_fitted_in_double(embeddings):
+    matrix = with_spectrum(200, np.geomspace(4, 1, 11)) + 100_000
+    matrix[:150] = matrix[:150].astype(np.float32)
+    model = whitening.fit_whitening(embeddings(matrix[:150].tolist()).union(embeddings(matrix[150:].tolist())), 11)
+    assert model.sums == pytest.approx(matrix.sum(axis=0), rel=1e-14)
+    assert model.variances == pytest.approx(np.linalg.eigvalsh(np.cov(matrix.T, bias=True))[::-1], rel=1e-12)
+
+
 def test_a_falling_spectrum_takes_far_fewer_passes_than_dimensions(embeddings, monkeypatch):
     passes, add_up = [], whitening.add_up
     monkeypatch.setattr(whitening, "add_up", lambda *step: passes.append(1) or add_up(*step))
