@@ -3,6 +3,7 @@
 A fit makes dozens or hundreds of passes over the same arrays, with nothing to plan, so these work on RDDs.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
@@ -18,6 +19,8 @@ from priceflow.runtime import scratch_root
 
 # Neither the driver nor a task adds up more partial results than this.
 _FAN_IN = 16
+# A worker that has imported the array libraries tracks more objects than this.
+_IMPORTED_OBJECTS = 30_000
 
 Partial = TypeVar("Partial")
 
@@ -69,7 +72,20 @@ class Checkpoints:
 
 def add_up(partials: RDD, add: Callable[[Partial, Partial], Partial]) -> Partial:
     """Combine the tasks' partial results, in as many levels as their number calls for."""
-    return partials.treeReduce(add, max(1, math.ceil(math.log(max(partials.getNumPartitions(), 1), _FAN_IN))))
+    levels = max(1, math.ceil(math.log(max(partials.getNumPartitions(), 1), _FAN_IN)))
+    return partials.mapPartitions(_sparing_imports).treeReduce(add, levels)
+
+
+def _sparing_imports(results: Iterable[Partial]) -> Iterator[Partial]:
+    """Pass a task's results on; then, once per worker, hide what it has imported from the garbage collector.
+
+    A reused worker collects in full after every task. With NumPy, pandas and Arrow loaded, that sweep takes about
+    25 ms, which is more than the arithmetic of a short pass. Whatever later tasks make is collected as usual.
+    """
+    yield from results
+    if len(gc.get_objects()) > _IMPORTED_OBJECTS > gc.get_freeze_count():
+        gc.collect()
+        gc.freeze()
 
 
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
