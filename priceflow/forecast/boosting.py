@@ -1,9 +1,10 @@
 """One boosted-tree model for all series, trained afresh at each origin on what was known by then.
 
 The panel is shuffled once and binned where it lands. In every pass each task adds up the residuals of its rows
-by tree node and bin, for all origins and feature sets at once; Spark sums those histograms, and the driver only
-picks the splits. The number of jobs is thus that of the trees, however many models there are. Histograms hold
-whole numbers, so a model depends neither on the partitioning nor on the models beside it.
+by tree node and bin, for many origins and feature sets at once; Spark sums those histograms, and the driver only
+picks the splits. A large study runs as two such teams of models, so that the executors measure one while the driver
+splits the other: at most two jobs a tree, however many models there are. Histograms hold whole numbers, so a model
+depends neither on the partitioning nor on the models beside it.
 """
 
 import math
@@ -21,12 +22,20 @@ from pyspark.sql import functions as F
 from priceflow.forecast.encoding import Encoding, learn_encodings
 from priceflow.forecast.packing import PackedHistogram, Runs, pack_histogram, pack_runs, total_histogram, unpack_runs
 from priceflow.forecast.panel import CATEGORIES, SERIES_MONTH
-from priceflow.forecast.trees import GrowingForest, TreeSettings, add_leaves, first_leaves, node_histograms
+from priceflow.forecast.trees import (
+    MAX_BLOCK_ROWS,
+    GrowingForest,
+    TreeSettings,
+    add_leaves,
+    first_leaves,
+    node_histograms,
+)
 from priceflow.iteration import Checkpoints, add_up, blocks_of, broadcast_model
-from priceflow.runtime import materialize
+from priceflow.runtime import materialize, run_together
 
-# A task holds one block of one model at a time. Its sums of residuals must stay below 2**53.
-_BLOCK_ROWS = 2**15
+# So many rows are worth a shard's histograms, and so many models a job of their own.
+_SHARD_ROWS = 2**15
+_TEAM_MODELS = 16
 _RESIDUAL_BITS = 32
 # Passes apply the trees that were finished since the residuals were last saved.
 _TREES_PER_SAVE = 13
@@ -34,6 +43,8 @@ _TREES_PER_SAVE = 13
 _MAX_PARTS = 4
 
 Variants = Mapping[str, Sequence[str]]
+# A model's set of features, by name, and its origin.
+_Model = tuple[str, date]
 # A model's number, and the bins and residuals of some of its rows.
 _Block = tuple[int, np.ndarray, np.ndarray]
 # A model's bin starts, its unsaved trees' reach and leaf values, and its unit of residuals.
@@ -72,8 +83,8 @@ def walk_forward_variants(
     training = rows.where((F.abs("target") < math.inf) & (F.col("ref_month") < max(origins)))
     learned = learn_encodings(training, sorted(set(origins)), numbers, labels, settings)
     encodings = {(name, at): learned[at].using(variants[name]) for name in variants for at in sorted(learned)}
-    forests = _fit(training, [(at, encoding) for (_, at), encoding in encodings.items()], settings) if learned else []
-    fitted = {key: (encodings[key], forest.reach, forest.values) for key, forest in zip(encodings, forests)}
+    forests = _fit_in_teams(training, encodings, settings)
+    fitted = {key: (encodings[key], forest.reach, forest.values) for key, forest in forests.items()}
     # Its size follows from the settings: models times trees times bins.
     models = broadcast_model(panel.sparkSession, fitted)
 
@@ -83,6 +94,19 @@ def walk_forward_variants(
     return rows.where(F.col("ref_month").isin(*origins)).mapInArrow(predict, unchanged.schema)
 
 
+def _fit_in_teams(
+    training: DataFrame, encodings: Mapping[_Model, Encoding], settings: TreeSettings
+) -> dict[_Model, GrowingForest]:
+    count = 2 if len(encodings) >= 2 * _TEAM_MODELS else min(len(encodings), 1)
+    teams = [tuple(encodings)[first::count] for first in range(count)]
+
+    def fit(team: Sequence[_Model]) -> list[GrowingForest]:
+        return _fit(training, [(origin, encodings[name, origin]) for name, origin in team], settings)
+
+    found = run_together(training.sparkSession, {team: partial(fit, team) for team in teams})
+    return {model: forest for team, forests in found.items() for model, forest in zip(team, forests)}
+
+
 def _fit(training: DataFrame, models: Sequence[tuple[date, Encoding]], settings: TreeSettings) -> list[GrowingForest]:
     encodings = [encoding for _, encoding in models]
     starts, units = [encoding.starts for encoding in encodings], [_unit(encoding) for encoding in encodings]
@@ -119,7 +143,7 @@ def _binned_blocks(training: DataFrame, models: Sequence[tuple[date, Encoding]])
     take over some of the models, as further lanes of each shard.
     """
     tasks = max(training.sparkSession.sparkContext.defaultParallelism, training.rdd.getNumPartitions())
-    shards = max(2, min(tasks, math.ceil(max(encoding.rows for _, encoding in models) / _BLOCK_ROWS)))
+    shards = max(2, min(tasks, math.ceil(max(encoding.rows for _, encoding in models) / _SHARD_ROWS)))
     lanes = max(1, min(len(models), tasks // shards))
 
     def bin_rows(rows: pa.RecordBatch) -> Iterator[_Block]:
@@ -130,7 +154,7 @@ def _binned_blocks(training: DataFrame, models: Sequence[tuple[date, Encoding]])
 
     task = F.pmod(F.hash(*SERIES_MONTH), F.lit(shards)) * lanes + F.col("lane")
     dealt = training.withColumn("lane", F.explode(F.lit(list(range(lanes))))).repartitionById(shards * lanes, task)
-    return blocks_of(dealt, bin_rows, _BLOCK_ROWS)
+    return blocks_of(dealt, bin_rows, MAX_BLOCK_ROWS)
 
 
 def _advance(progress: Sequence[_Progress], block: _Block) -> _Block:
@@ -148,8 +172,8 @@ def _measure(
         bins = stored_bins.astype(np.intp)
         leaves = first_leaves(bins, starts, unpack_runs(reach))
         nodes = [leaf >> (depth - level) for leaf, level in zip(leaves[len(values) :], levels)]
-        rounded = np.rint(add_leaves(residuals, leaves, -values) / unit)
-        histogram = node_histograms(bins, starts, rounded, nodes, levels).astype(np.int64)
+        rounded = np.rint(add_leaves(residuals, leaves, -values) / unit).astype(np.int64)
+        histogram = node_histograms(bins, starts, rounded, nodes, levels)
         found[model] = found[model] + histogram if model in found else histogram
     yield {model: [pack_histogram(*histogram)] for model, histogram in found.items()}
 

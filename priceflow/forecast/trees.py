@@ -13,6 +13,9 @@ import numpy as np
 MAX_DEPTH = 6
 # Growing trees share one sweep over the rows while their nodes have at most 2**6 combinations.
 _SHARED_LEVELS = 6
+# One 64-bit tally holds a number of rows in these low bits, and the sum of their residuals above them.
+_COUNT_BITS = 15
+MAX_BLOCK_ROWS = 2 ** (_COUNT_BITS - 1)
 
 
 @dataclass(frozen=True)
@@ -47,10 +50,14 @@ class TreeSettings:
 
 def first_leaves(bins: np.ndarray, starts: np.ndarray, reach: np.ndarray) -> np.ndarray:
     """For each tree and row, the leftmost leaf that the row can reach: in a finished tree, the only one."""
-    reachable = reach.take(bins[0], axis=0)
+    trees = reach.shape[1]
+    # Rows whose length is a power of two are gathered several times as fast.
+    masks = np.zeros((len(reach), 1 << (trees - 1).bit_length()), reach.dtype)
+    masks[:, :trees] = reach
+    reachable = masks.take(bins[0], axis=0)
     for start, column in zip(starts[1:], bins[1:]):
-        reachable &= reach[start:].take(column, axis=0)
-    return np.bitwise_count(~reachable & (reachable - 1)).T
+        reachable &= masks[start:].take(column, axis=0)
+    return np.bitwise_count(~reachable & (reachable - 1)).T[:trees]
 
 
 def add_leaves(totals: np.ndarray, leaves: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -65,23 +72,24 @@ def node_histograms(
 ) -> np.ndarray:
     """The sum of residuals and the number of rows, per node of the growing trees and per bin.
 
-    Residuals are whole numbers small enough for floating point to add exactly.
+    It takes at most `MAX_BLOCK_ROWS` rows, whose residuals are integers below 2**34 in size.
     """
     shared = int(np.searchsorted(np.cumsum(levels), _SHARED_LEVELS, "right"))
-    cells = np.arange(2 ** sum(levels[:shared]))
-    cell, shift, members = np.zeros(len(residuals), np.intp), 0, []
+    cell = np.zeros(len(residuals), np.intp)
     for node, level in zip(nodes[:shared], levels):
-        cell += node << shift
-        members.append((cells >> shift) % 2**level == np.arange(2**level)[:, None])
-        shift += level
-
-    joint = np.empty((2, starts[-1] * len(cells)))
-    for start, end, column in zip(starts * len(cells), starts[1:] * len(cells), bins):
-        slot = column * len(cells)
-        slot += cell
-        joint[0, start:end] = np.bincount(slot, residuals, end - start)
-        joint[1, start:end] = np.bincount(slot, None, end - start)
-    found = np.concatenate(members, dtype=float) @ joint.reshape(2, -1, len(cells)).mT
+        cell = (cell << level) + node
+    cell *= starts[-1]
+
+    joint, tallies = np.zeros(starts[-1] << sum(levels[:shared]), np.int64), (residuals << _COUNT_BITS) + 1
+    for start, column in zip(starts, bins):
+        np.add.at(joint[start:], cell + column, tallies)
+    by_tree = []
+    for level in levels[:shared]:
+        joint = joint.reshape(2**level, -1, starts[-1])
+        by_tree.append(joint.sum(axis=1))
+        joint = joint.sum(axis=0)
+    by_node = np.concatenate(by_tree)
+    found = np.stack([by_node >> _COUNT_BITS, by_node & (2**_COUNT_BITS - 1)])
     if shared == len(levels):
         return found
     return np.concatenate([found, node_histograms(bins, starts, residuals, nodes[shared:], levels[shared:])], axis=1)

@@ -16,7 +16,7 @@ from priceflow.forecast import boosting
 from priceflow.forecast.boosting import walk_forward, walk_forward_variants
 from priceflow.forecast.encoding import learn_encodings
 from priceflow.forecast.packing import pack_histogram, pack_runs, total_histogram, unpack_runs
-from priceflow.forecast.trees import TreeSettings
+from priceflow.forecast.trees import MAX_BLOCK_ROWS, TreeSettings, node_histograms
 from priceflow.functions.dates import shift_month
 from priceflow.iteration import broadcast_model
 from tests.building import month
@@ -111,6 +111,34 @@ def test_a_model_is_the_same_to_the_last_bit_alone_and_among_others(frame):
     assert in_order(together, "one")[12:] != in_order(together, "both")[12:]
 
 
+def test_a_large_study_takes_two_jobs_a_pass_and_gives_the_models_of_one_team(frame, monkeypatch):
+    panel, origins = frame(PANEL, noisy_rows(30)), [shift_month(START, step) for step in range(1, 30)]
+
+    def study():
+        found = walk_forward_variants(panel, origins, {"y": ["y"], "z": ["z"], "both": ["z", "y"]}, TreeSettings(2))
+        return sorted(found.collect())
+
+    jobs, add_up = [], boosting.add_up
+    monkeypatch.setattr(boosting, "add_up", lambda *step: jobs.append(1) or add_up(*step))
+    in_teams = study()
+    assert len(jobs) == 2 * (2 + 3)
+    monkeypatch.setattr(boosting, "_TEAM_MODELS", 3 * len(origins))
+    assert study() == in_teams and len(jobs) == 3 * (2 + 3)
+
+
+@pytest.mark.parametrize("levels", [[0], [3, 2, 1, 0], [5, 4, 3, 2, 1, 0]])
+@pytest.mark.parametrize("sign", [1, -1])
+def test_a_full_block_of_the_largest_residuals_is_tallied_exactly(levels, sign):
+    random, starts = np.random.default_rng(0), np.array([0, 1, 8])
+    bins = np.array([np.zeros(MAX_BLOCK_ROWS, int), random.integers(0, 7, MAX_BLOCK_ROWS)])
+    residuals = sign * (2**34 - random.integers(1, 9, MAX_BLOCK_ROWS))
+    nodes = [random.integers(0, 2**level, MAX_BLOCK_ROWS) for level in levels]
+    in_node = np.concatenate([node == np.arange(2**level)[:, None] for node, level in zip(nodes, levels)]).astype(int)
+    in_bin = np.concatenate([column == np.arange(width)[:, None] for column, width in zip(bins, np.diff(starts))])
+    expected = [(in_node * residuals) @ in_bin.T, in_node @ in_bin.T]
+    assert (node_histograms(bins, starts, residuals, nodes, levels) == expected).all()
+
+
 def test_all_origins_share_each_pass_and_no_task_holds_a_whole_model(frame, monkeypatch):
     passes, add_up = [], boosting.add_up
 
