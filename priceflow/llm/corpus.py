@@ -1,16 +1,18 @@
 """The documents table, and handing an operator's findings back to its rows."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceflow.operators.skew import join_summary
-from priceflow.runtime import input_bytes, materialize, prepare_session, session_setting
+from priceflow.runtime import input_bytes, materialize, prepare_session, scratch_dir, session_setting
 
 MAX_BROADCAST_BYTES = 8 * 2**20
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -33,6 +35,11 @@ def row_key() -> Column:
     return F.struct(doc_id().alias("id"), F.xxhash64(whole_text()).alias("tag"))
 
 
+def salted_row_key() -> Column:
+    """Like `row_key`, but only repeats within one partition share it, so it is never hot. Store it before use."""
+    return F.struct(doc_id().alias("id"), F.xxhash64(whole_text(), F.spark_partition_id()).alias("tag"))
+
+
 def free_name(frame: DataFrame, stem: str) -> str:
     """A column name that the frame does not use."""
     taken = {name.lower() for name in frame.columns}
@@ -75,6 +82,25 @@ def save_step(frame: DataFrame, label: str) -> DataFrame:
         return materialize(frame, label)
 
 
+def save_bucketed(frame: DataFrame, key: str, buckets: int, label: str) -> DataFrame:
+    """Like `save_step`, but laid out by a column, so that no later join on that column shuffles these rows.
+
+    Spark only knows the layout of a table in its catalog. The entry is taken out again at once; the files stay.
+    """
+    spark, table = frame.sparkSession, f"priceflow_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get(_MAX_BUCKETS)))
+    # A catalog refuses some names that a frame's columns may have.
+    plain = [f"c{place}" for place in range(len(frame.columns))]
+    by = plain[frame.columns.index(key)]
+    writer = frame.toDF(*plain).repartition(buckets, by).write.bucketBy(buckets, by)
+    try:
+        with session_setting(spark, _DROP_SHUFFLE_FILES, "true"):
+            writer.saveAsTable(table, "parquet", path=scratch_dir(spark, label))
+        return spark.table(table).toDF(*frame.columns)
+    finally:
+        spark.sql(f"drop table if exists {table}")
+
+
 def kept_rows(docs: DataFrame, mark: Callable[..., DataFrame]) -> DataFrame:
     """The rows that a deduplicating operator marks as `kept`; of rows with equal id and text, one.
 

@@ -6,7 +6,8 @@ two junctions lies a nonbranching path, and whoever walks one of its edges walks
 passage therefore costs one row per path and block of documents, not one per word.
 
 Few nodes can be junctions, and only those are shuffled: each node picks an anchor among its words, and
-an anchor that has the same surroundings everywhere clears all of its nodes.
+an anchor that has the same surroundings everywhere clears all of its nodes. The texts themselves are shuffled
+once, into buckets, and every later finding travels to them.
 """
 
 from collections.abc import Iterator
@@ -21,11 +22,13 @@ from pyspark.sql import functions as F
 from priceflow.functions.columns import record
 from priceflow.llm import arrays
 from priceflow.llm.contexts import Occurrences, varying_places
-from priceflow.llm.corpus import attach, doc_id, row_key, save_step, whole_text
+from priceflow.llm.corpus import attach, doc_id, free_name, salted_row_key, save_bucketed, save_step, whole_text
 from priceflow.operators.skew import join_summary
 
 # The anchors or nodes of so much text are compared in one piece.
 TEXT_BYTES_PER_SHARD = 2**20
+# One task walks so much text.
+TEXT_BYTES_PER_BUCKET = 16 * 2**20
 
 _BLOCKS = """
     paths array<struct<digest binary, source_id long, source_start long>>,
@@ -50,15 +53,18 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13, output: st
     """
     if window_words < 2:
         raise ValueError("window_words must be at least 2")
-    walks = docs.where(doc_id().isNotNull()).select(row_key().alias("key"), whole_text().alias("text"))
-    passages = _verify(_compact(walks, _junctions(walks, window_words), window_words))
+    key, size = free_name(docs, f"{output}_row"), docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
+    buckets = max(docs.sparkSession.sparkContext.defaultParallelism, size // TEXT_BYTES_PER_BUCKET)
+    stored = save_bucketed(docs.withColumn(key, salted_row_key()), key, buckets, "texts")
+    walks = stored.where(doc_id().isNotNull()).select(F.col(key).alias("key"), whole_text().alias("text"))
+    junctions = _junctions(walks, window_words, size // TEXT_BYTES_PER_SHARD + 1)
+    passages = _verify(_compact(walks, junctions, window_words))
     cut = arrays.text_udf(_cut_out, _RESULT)
-    return attach(docs, row_key(), passages, output, lambda found: cut(whole_text(), found["passages"]))
+    return attach(stored, F.col(key), passages, output, lambda found: cut(whole_text(), found["passages"])).drop(key)
 
 
-def _junctions(walks: DataFrame, k: int) -> DataFrame:
+def _junctions(walks: DataFrame, k: int, shards: int) -> DataFrame:
     """Per document, the `places` of the nodes at which the graph branches."""
-    shards = (walks.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_SHARD + 1
     hash_key = arrays.new_key()
     anchors, visits = (partial(find, k, hash_key) for find in (_anchors, _visits))
     unsteady = varying_places(walks.select("key.*", "text"), anchors, shards)

@@ -3,10 +3,10 @@ import random
 import duckdb
 import pytest
 
-from priceflow.llm import definitions, queries, substring_dedup
+from priceflow.llm import corpus, definitions, queries, substring_dedup
 from priceflow.llm.substring_dedup import remove_repeated_passages
-from tests.comparing import assert_same_rows, column_of, query_arrow
-from tests.llm.texts import COLLIDING, ODD_TEXTS, numbered, prose, some_words, windows_of, words_of
+from tests.comparing import assert_same_rows, column_of, plan_of, query_arrow
+from tests.llm.texts import COLLIDING, ODD_TEXTS, numbered, prose, shuffles_of, some_words, windows_of, words_of
 
 
 def by_listing_windows(rows, width):
@@ -72,3 +72,19 @@ def test_colliding_words_do_not_hide_a_junction(documents):
     rows = numbered(f"{prose(1, 30)} {word} {prose(2, 30)}" for word in COLLIDING)
     found = remove_repeated_passages(documents(rows)).select("doc_id", "passages.*").drop("passages")
     assert_same_rows(found, by_listing_windows(rows, 13))
+
+
+def test_texts_are_not_shuffled_again_once_they_lie_in_buckets(shuffling_spark, tiny_dir, monkeypatch):
+    plans, materialize = [], corpus.materialize
+    monkeypatch.setattr(corpus, "materialize", lambda *step: plans.append(plan_of(step[0])) or materialize(*step))
+    plans.append(plan_of(queries.substring_dedup(shuffling_spark, tiny_dir)))
+    assert sum(plan.count("Bucketed: true") for plan in plans) == 4
+    assert sum(shuffles_of("text", plan) for plan in plans) == 0
+    assert not [table for table in shuffling_spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_a_row_repeated_in_many_partitions_spreads_over_the_buckets(documents):
+    repeats = documents([(None, "same")] * 600).repartition(60).withColumn("key", corpus.salted_row_key())
+    stored = corpus.save_bucketed(repeats, "key", 8, "texts")
+    sizes = column_of(stored.selectExpr("input_file_name() as file").groupBy("file").count(), "count")
+    assert sum(sizes) == 600 and max(sizes) < 200

@@ -43,3 +43,8 @@ def windows_of(sequence, width: int) -> list[tuple]:
 
 def sha256(content: str | bytes) -> str:
     return hashlib.sha256(content.encode() if isinstance(content, str) else content).hexdigest()
+
+
+def shuffles_of(name, plan):
+    """How many shuffles of a formatted plan carry a column."""
+    return len(re.findall(rf"\) Exchange\nInput .*[\[ ]{name}#", plan))
