@@ -57,7 +57,6 @@ def plan_mix(
     lines = _line_up(blocks, _targets(blocks, weights, share, max_copies), seed).select(
         F.struct("source", "size", "lane").alias(block), F.struct("source_size", "target", "rate", "start").alias(line)
     )
-    in_block = Window.partitionBy(block).orderBy(draw).rowsBetween(Window.unboundedPreceding, 0)
     rate = F.col(line)["rate"]
     copies = F.shiftright(end, _FRACTION_BITS) - F.shiftright(F.col(end) - rate, _FRACTION_BITS)
     plan = record(
@@ -67,7 +66,11 @@ def plan_mix(
         copies=copies.cast("int"),
         taken=copies * F.col(size),
     )
-    summed = placed.join(lines, block).withColumn(end, F.col(line)["start"] + F.sum(rate).over(in_block))
+    # A block's rows are equally long on the line, so their ranks give its prefix sums. The join reuses that shuffle
+    # only if the key has the very same type on both sides, down to which fields may be null.
+    typed = placed.withColumn(block, F.col(block).cast(lines.schema[block].dataType))
+    ranked = typed.withColumn(end, F.row_number().over(Window.partitionBy(block).orderBy(draw)))
+    summed = ranked.join(lines, block).withColumn(end, F.col(line)["start"] + rate * F.col(end))
     return summed.withColumn(output, plan).drop(size, draw, block, line, end)
 
 

@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from priceflow.llm import mixing, queries
-from tests.comparing import assert_same_rows, column_of, records
-from tests.llm.texts import ODD_TEXTS, words_of
+from priceflow.llm.corpus import read_table
+from tests.comparing import assert_same_rows, column_of, plan_of, records
+from tests.llm.texts import ODD_TEXTS, shuffles_of, words_of
 
 WEIGHTS = "source string, weight double"
 
@@ -70,3 +71,9 @@ def test_copies_equal_one_walk_along_each_sources_line(documents, frame):
         rate = line[0]["target"] / sum(len(words_of(row["text"])) for row in line)
         crossed = [math.floor(line[0]["offset"] + place * rate) for place in range(len(line) + 1)]
         assert column_of(line, "copies") == [after - before for before, after in itertools.pairwise(crossed)]
+
+
+def test_a_mix_shuffles_its_texts_once_and_a_plan_never(shuffling_spark, tiny_dir):
+    docs = read_table(shuffling_spark, tiny_dir)
+    assert shuffles_of("text", plan_of(mixing.mix_sources(docs, mixing.cyclic_weights(docs, [1, 2])))) == 1
+    assert shuffles_of("text", plan_of(queries.source_mix(shuffling_spark, tiny_dir))) == 0
