@@ -30,7 +30,7 @@ NAMES = [
 
 def base_result(doc_id, text):
     spans = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, (pattern, group, shortest)) in enumerate(KINDS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -64,6 +64,12 @@ def test_known_patterns_match_a_plain_search(spark, folder_of, tiny_dir):
     assert_same_rows(found, [base_result(*row) for row in rows])
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long_enough(spark, folder_of):
+    rows = [(1, "é api_key = 'abcdef' password=abcde"), (2, "token=" + "0a" * 12)]
+    found = queries.secret_scan(spark, folder_of(rows)).orderBy("doc_id")
+    assert column_of(found, "base_sha256") == [sha256("assign:2:19"), sha256("assign:0:30,hex:6:30")]
+
+
 def test_random_keys_are_found_and_names_are_not(documents):
     made_up = [key for encoding in randomness.ENCODINGS for length in (22, 40) for key in keys(encoding, length, 30)]
     tokens = [*NAMES, "donaudampfschifffahrtsgesellschaft", "12345678901234567890123", *made_up]
