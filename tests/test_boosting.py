@@ -11,10 +11,11 @@ from statistics import fmean as mean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from priceflow.forecast import boosting
 from priceflow.forecast.boosting import walk_forward, walk_forward_variants
-from priceflow.forecast.encoding import learn_encodings
+from priceflow.forecast.encoding import Encoding, learn_encodings
 from priceflow.forecast.packing import pack_histogram, pack_runs, total_histogram, unpack_runs
 from priceflow.forecast.trees import MAX_BLOCK_ROWS, TreeSettings, node_histograms
 from priceflow.functions.dates import shift_month
@@ -213,3 +214,11 @@ def test_a_sparse_histogram_packs_into_a_quarter_despite_an_outlier():
 @pytest.mark.parametrize("matrix", [[[], []], [[7]], [[1, 2], [1, 2], [1, 3], [1, 2], [1, 2]]])
 def test_runs_of_equal_rows_come_back_as_they_were(matrix):
     assert unpack_runs(pack_runs(np.array(matrix, np.uint16))).tolist() == matrix
+
+
+def test_a_block_holds_the_rows_of_several_batches(spark):
+    rows = spark.range(0, 60_000, 1, 1).selectExpr("id as region_id", "'a' as item_code", "1d as y", "1d as target")
+    encoding = Encoding(60_000, 0.0, 1.0, {"y": [0.5]}, {})
+    blocks = boosting._binned_blocks(rows.withColumn("ref_month", F.lit(START)), [(shift_month(START, 1), encoding)])
+    sizes = [len(residuals) for _, _, residuals in blocks.collect()]
+    assert len(sizes) == 2 and sum(sizes) == 60_000
