@@ -222,3 +222,12 @@ def test_a_block_holds_the_rows_of_several_batches(spark):
     blocks = boosting._binned_blocks(rows.withColumn("ref_month", F.lit(START)), [(shift_month(START, 1), encoding)])
     sizes = [len(residuals) for _, _, residuals in blocks.collect()]
     assert len(sizes) == 2 and sum(sizes) == 60_000
+
+
+def test_models_that_do_not_fit_together_take_turns_and_stay_the_same(spark, frame, monkeypatch):
+    panel, origins = frame(PANEL, noisy_rows(30)), [shift_month(START, step) for step in range(26, 30)]
+    expected = in_order(walk_forward(panel, origins, ["y"], TreeSettings(1)))
+    teams, fit = [], boosting._fit
+    monkeypatch.setattr(boosting, "_fit", lambda rows, team, trees: teams.append(len(team)) or fit(rows, team, trees))
+    monkeypatch.setattr(boosting, "_TEAM_ROWS_PER_CORE", 400 / spark.sparkContext.defaultParallelism)
+    assert in_order(walk_forward(panel, origins, ["y"], TreeSettings(1))) == expected and teams == [1] * 4
