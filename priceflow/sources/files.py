@@ -1,6 +1,7 @@
 """Folders of raw files, read as the same tables that fetching and uploading fill."""
 
 import gzip
+import math
 import zlib
 from collections.abc import Collection
 
@@ -11,10 +12,12 @@ from pyspark.sql.types import StringType
 
 from priceflow.functions.columns import named
 from priceflow.functions.parsing import read_date
+from priceflow.runtime import input_bytes
 
 _PRICE_INDEX_NAME = r"/([+-]?\d+)-(\d{6})-(-?\d+)\.json\.gz$"
 _REQUEST_PATH = r"/([^/]+)/id=(-?\d+)((?:,(?:subject|period|count|keys)=[^,=/]*)+)\.(?:json|html|txt)\.gz$"
 _BODY_FORMATS = {"wage": "html", "ocean": "txt"}
+_FILE_BYTES_PER_TASK = 4 * 2**20
 
 
 def payload_path() -> Column:
@@ -120,4 +123,7 @@ def read_price_list_folder(
 
 
 def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    return spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    """Spark reckons megabytes for opening a file, and so would start a task for every few of these small ones."""
+    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    tasks = math.ceil(input_bytes(files) / _FILE_BYTES_PER_TASK)
+    return files.coalesce(max(tasks, spark.sparkContext.defaultParallelism))

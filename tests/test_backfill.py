@@ -6,6 +6,7 @@ import os
 import pytest
 
 from priceflow.loads.backfill import backfill_feeds
+from priceflow.runtime import session_setting
 from priceflow.sources.files import payload_path, read_payloads
 from priceflow.sources.inputs import SCHEMAS
 from tests.building import response
@@ -64,3 +65,11 @@ def test_files_are_judged_like_responses_and_a_second_import_adds_nothing(store,
         assert (store.bodies.read().count(), store.quarantine.read().count()) == (3, 2)
     with pytest.raises(ValueError, match="basket"):
         backfill_feeds(store, tmp_path / "old", ["basket"])
+
+
+def test_many_small_files_are_read_by_one_task_a_core(spark, save, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    save([response("fx", f"market {number}", "[]") for number in range(40 * cores)])
+    with session_setting(spark, "spark.sql.files.openCostInBytes", "64m"):
+        found = read_payloads(spark, tmp_path / "old", ["fx"])
+        assert found.rdd.getNumPartitions() <= cores and found.count() == 40 * cores
