@@ -3,6 +3,7 @@
 import re
 
 from priceflow.operators.skew import ROWS_PER_TASK, colocate
+from priceflow.quality import checks
 
 
 def large_table(spark, waves=3):
@@ -25,3 +26,9 @@ def test_colocated_rows_get_more_tasks_as_they_grow(spark):
         rows, tasks = large_table(spark, waves)
         (found,) = shuffles(colocate(rows, ["key"]))
         assert 0.8 * tasks <= found <= 2 * tasks and "REPARTITION_BY_NUM" in plan_tree(colocate(rows, ["key"]))
+
+
+def test_panels_are_checked_in_one_shuffle_of_bounded_tasks(spark):
+    rows, tasks = large_table(spark)
+    (found,) = shuffles(checks.check_complete_panel(rows, ["key"], "kind", "item"))
+    assert found >= 0.8 * tasks
