@@ -6,10 +6,11 @@ bounded number of values, since the table's record names the folder that holds e
 
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceflow.operators.matching import null_safe_join
+from priceflow.operators.skew import tasks_needed
 from priceflow.operators.versions import latest_version
 from priceflow.sinks.table_set import Commit, ConcurrentWrite, TableSet
 
@@ -67,9 +68,27 @@ class KeyedTable:
         """Keep for each key whichever row, stored or new, comes last in `order`."""
         self.merge(batch, lambda rows: latest_version(rows, key, order))
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: object = None) -> None:
-        """Rewrite the batch's partitions as `combine` of their stored rows and the batch together."""
-        self._rewrite(batch, batch, lambda stored: combine(stored.unionByName(batch)), progress)
+    def merge(
+        self,
+        batch: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        progress: object = None,
+        key: Sequence[str] = (),
+    ) -> None:
+        """Rewrite the batch's partitions as `combine` of their stored rows and the batch together.
+
+        `key` is what `combine` groups by, led by the column with which the partitioning rises. Given that, one shuffle
+        by its ranges serves both the grouping and the files, unless a single key is too large for a task.
+        """
+
+        def merged(stored: DataFrame, part: Column) -> DataFrame:
+            rows = stored.unionByName(batch)
+            if not key or (tasks := tasks_needed(rows, key)) is None:
+                return _rebalanced(combine(rows), part)
+            tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+            return combine(rows.repartitionByRange(tasks, *key)).withColumn(_PART, part)
+
+        self._rewrite(batch, batch, merged, progress)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame, progress: object = None) -> None:
         """Put `rows` in place of all stored rows of the given groups; other groups stay as they are.
@@ -77,8 +96,8 @@ class KeyedTable:
         `groups` has the columns that tell groups apart, and each lies in one partition. One without new rows goes.
         """
 
-        def replace(stored: DataFrame) -> DataFrame:
-            return null_safe_join(stored, groups, groups.columns, "left_anti").unionByName(rows)
+        def replace(stored: DataFrame, part: Column) -> DataFrame:
+            return _rebalanced(null_safe_join(stored, groups, groups.columns, "left_anti").unionByName(rows), part)
 
         self._rewrite(groups, rows, replace, progress)
 
@@ -93,7 +112,7 @@ class KeyedTable:
         ]
 
     def _rewrite(
-        self, keys: DataFrame, like: DataFrame, update: Callable[[DataFrame], DataFrame], progress: object
+        self, keys: DataFrame, like: DataFrame, update: Callable[[DataFrame, Column], DataFrame], progress: object
     ) -> None:
         start = self._files.latest()
         touched: Collection[str] = ()
@@ -104,9 +123,7 @@ class KeyedTable:
                 return
             stored = self._scan(start, touched)
 
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows = update(stored).withColumn(_PART, F.expr(self._part(start))).hint("rebalance", _PART)
-        draft = self._files.stage({_ROWS: rows}, [_PART])
+        draft = self._files.stage({_ROWS: update(stored, F.expr(self._part(start)))}, [_PART])
         holders = {part: load for part, load in start.notes.get("holders", {}).items() if part not in touched}
         holders.update(dict.fromkeys(self._files.partitions(_ROWS, draft.load), draft.load))
 
@@ -131,3 +148,8 @@ class KeyedTable:
 
     def _folder(self, part: str, load: str) -> str:
         return f"{self._files.folder(_ROWS, load)}/{_PART}={part}"
+
+
+def _rebalanced(rows: DataFrame, part: Column) -> DataFrame:
+    """Give a small partition one file, and spread a large one over many tasks."""
+    return rows.withColumn(_PART, part).hint("rebalance", _PART)

@@ -10,6 +10,7 @@ from priceflow.sources.responses import ARRIVAL
 from priceflow.streaming.batches import each_batch
 
 _VERSION = (*ARRIVAL, "obs_value", "raw_value")
+_MONTH_FIRST = ("ref_month", *[name for name in CELL if name != "ref_month"])
 
 
 class CurrentObservationsStream:
@@ -31,7 +32,7 @@ class CurrentObservationsStream:
         merged = self._cells.progress()
         if merged is None or batch_id > merged:
             versions = observations.select(*CELL, *_VERSION, F.lit(1).cast("bigint").alias("version_count"))
-            self._cells.merge(versions, _combine, progress=batch_id)
+            self._cells.merge(versions, _combine, progress=batch_id, key=_MONTH_FIRST)
 
     def start(self, observations: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream. Its progress lies inside the table, since batch ids mean nothing without it."""
@@ -39,7 +40,7 @@ class CurrentObservationsStream:
 
 
 def _combine(versions: DataFrame) -> DataFrame:
-    cells = versions.groupBy(*CELL).agg(
+    cells = versions.groupBy(*_MONTH_FIRST).agg(
         F.max(F.struct(*_VERSION)).alias("newest"), F.sum("version_count").alias("version_count")
     )
     return cells.select(*CELL, "newest.*", "version_count")

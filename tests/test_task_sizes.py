@@ -4,6 +4,10 @@ import re
 
 from priceflow.operators.skew import ROWS_PER_TASK, colocate
 from priceflow.quality import checks
+from priceflow.sinks.table_set import TableSet
+from priceflow.sources.inputs import SCHEMAS
+from priceflow.streaming.observations import CurrentObservationsStream
+from tests.building import month
 
 
 def large_table(spark, waves=3):
@@ -32,3 +36,20 @@ def test_panels_are_checked_in_one_shuffle_of_bounded_tasks(spark):
     rows, tasks = large_table(spark)
     (found,) = shuffles(checks.check_complete_panel(rows, ["key"], "kind", "item"))
     assert found >= 0.8 * tasks
+
+
+def test_a_batch_of_observations_is_merged_in_one_shuffle(spark, frame, tmp_path, monkeypatch):
+    written, stage = [], TableSet.stage
+
+    def watched(files, tables, *layout):
+        written.append(shuffles(tables["rows"]))
+        return stage(files, tables, *layout)
+
+    monkeypatch.setattr(TableSet, "stage", watched)
+    stream = CurrentObservationsStream(spark, str(tmp_path))
+    for batch in range(2):
+        cell = {"source_id": 1, "ref_month": month("2020-01"), "response_id": batch, "raw_value": str(batch)}
+        stream.apply(frame(SCHEMAS["index_observations"], [cell]), batch)
+    assert [len(found) for found in written] == [1, 1]
+    current = stream.read(frame(SCHEMAS["basket_categories"], []))
+    assert [tuple(row) for row in current.select("raw_value", "version_count").collect()] == [("1", 2)]
