@@ -1,16 +1,17 @@
 """One boosted-tree model for all series, trained afresh at each origin on what was known by then.
 
-The panel is shuffled once and binned where it lands. In every pass each task adds up the residuals of its rows
-by tree node and bin, for many origins and feature sets at once; Spark sums those histograms, and the driver only
-picks the splits. A large study runs as two such teams of models, so that the executors measure one while the driver
-splits the other: at most two jobs a tree, however many models there are. Histograms hold whole numbers, so a model
-depends neither on the partitioning nor on the models beside it.
+The panel is shuffled and binned where it lands. In every pass each task adds up the residuals of its rows by tree
+node and bin, for many origins and feature sets at once. Each model's histograms then meet in one task, which picks
+its splits, and only those reach the driver. A large study runs as teams of models, two at a time, so that one is
+measured while the other is split, and so that only their residuals are stored at once. Histograms hold whole numbers,
+so a model depends neither on the partitioning nor on the models beside it.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,14 @@ from priceflow.forecast.trees import (
     MAX_BLOCK_ROWS,
     Bins,
     GrowingForest,
+    Splits,
+    SplitSearch,
     TreeSettings,
     add_leaves,
     first_leaves,
     node_histograms,
 )
-from priceflow.iteration import Checkpoints, add_up, blocks_of, broadcast_model
+from priceflow.iteration import Checkpoints, blocks_of, broadcast_model, finish_by_number
 from priceflow.runtime import materialize, run_together
 
 # So many rows are worth a shard's histograms, and so many models a job of their own.
@@ -44,6 +47,8 @@ _RESIDUAL_BITS = 32
 _TREES_PER_SAVE = 13
 # So many parts of a model's histogram travel side by side before they are added up and packed again.
 _MAX_PARTS = 4
+# So many searches for splits take as long as starting a task.
+_SEARCHES_PER_TASK = 4
 
 Variants = Mapping[str, Sequence[str]]
 # A model's set of features, by name, and its origin.
@@ -55,6 +60,15 @@ _Progress = tuple[np.ndarray, Runs, np.ndarray, float]
 _Histograms = dict[int, list[PackedHistogram]]
 
 
+class _Search(NamedTuple):
+    """Where a model's bins start, how many of its features are numbers, and its unit of residuals."""
+
+    starts: np.ndarray
+    numbers: int
+    unit: float
+    settings: TreeSettings
+
+
 def walk_forward(
     panel: DataFrame, origins: Sequence[date], features: Sequence[str], settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
@@ -118,14 +132,13 @@ def _fit_in_teams(
 
 
 def _fit(training: DataFrame, models: Sequence[tuple[date, Encoding]], settings: TreeSettings) -> list[GrowingForest]:
-    encodings = [encoding for _, encoding in models]
-    starts, units = [encoding.starts for encoding in encodings], [_unit(encoding) for encoding in encodings]
-    forests = [GrowingForest(encoding.starts, len(encoding.borders), settings) for encoding in encodings]
+    searches = [_Search(encoding.starts, len(encoding.borders), _unit(encoding), settings) for _, encoding in models]
+    forests = [GrowingForest(search.starts, settings) for search in searches]
 
     def progress(saved: int, finished: int, started: int) -> list[_Progress]:
         return [
-            (bins, pack_runs(forest.reach[:, saved:started]), forest.values[saved:finished], unit)
-            for bins, forest, unit in zip(starts, forests, units)
+            (search.starts, pack_runs(forest.reach[:, saved:started]), forest.values[saved:finished], search.unit)
+            for search, forest in zip(searches, forests)
         ]
 
     with Checkpoints(training.sparkSession) as checkpoints:
@@ -136,11 +149,23 @@ def _fit(training: DataFrame, models: Sequence[tuple[date, Encoding]], settings:
                 blocks = checkpoints.save(blocks.map(partial(_advance, progress(saved, finished, finished))))
                 saved = finished
             measure = partial(_measure, progress(saved, finished, max(levels) + 1), [*levels.values()], settings.depth)
-            for model, parts in add_up(blocks.mapPartitions(measure), _merge).items():
-                forests[model].split(levels, total_histogram(parts), units[model])
+            for model, splits in add_up(blocks.mapPartitions(measure), searches).items():
+                forests[model].split(levels, splits)
     return forests
 
 
+def add_up(partials: RDD, searches: Sequence[_Search]) -> dict[int, Splits]:
+    """Add up each model's histograms on an executor, and bring back the splits that their total calls for."""
+
+    def choose(parts: Iterable[tuple[int, list[PackedHistogram]]]) -> Iterator[tuple[int, Splits]]:
+        for model, packed in reduce(_merge, (dict([part]) for part in parts), {}).items():
+            starts, numbers, unit, settings = searches[model]
+            yield model, SplitSearch(starts, numbers, settings).best_splits(total_histogram(packed), unit)
+
+    tasks = min(partials.context.defaultParallelism, math.ceil(len(searches) / _SEARCHES_PER_TASK))
+    return finish_by_number(partials.flatMap(dict.items), choose, tasks)
+
+
 def _unit(encoding: Encoding) -> float:
     """A power of two so small that rounding residuals to it is harmless, and so large that all add up in 64 bits."""
     return 2.0 ** (math.frexp(encoding.target_spread)[1] - min(_RESIDUAL_BITS, 62 - encoding.rows.bit_length()))

@@ -20,6 +20,8 @@ _LOOKUP_ROWS = 2**13
 
 # Each feature's bin in each row.
 Bins = Sequence[np.ndarray]
+# Each node's feature, a bit for each of its bins that goes left, and the values of the two sides.
+Splits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -113,19 +115,16 @@ def node_histograms(
     return np.concatenate([found, node_histograms(bins, starts, residuals, nodes[shared:], levels[shared:])], axis=1)
 
 
-class GrowingForest:
-    """One model's trees. Each feature's bins begin at its entry of `starts`, with the one for missing values."""
+class SplitSearch:
+    """Chooses one model's splits. Of the features whose bins begin at `starts`, the first are `numbers`."""
 
     def __init__(self, starts: np.ndarray, numbers: int, settings: TreeSettings):
-        leaves = 2**settings.depth
-        self.reach = np.full((starts[-1], settings.trees), 2**leaves - 1, np.min_scalar_type(2**leaves - 1))
-        self.values = np.zeros((settings.trees, leaves))
         self._settings = settings
         self._starts, self._numbers = starts, numbers
-        self._feature = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+        self._feature = _feature_of_bins(starts)
 
-    def split(self, levels: Mapping[int, int], histogram: np.ndarray, unit: float) -> None:
-        """Split every node of the growing trees, given the sums and counts that `node_histograms` takes.
+    def best_splits(self, histogram: np.ndarray, unit: float) -> Splits:
+        """The split of every node of the growing trees, given the sums and counts that `node_histograms` takes.
 
         `unit` is what a residual of 1 stands for. A split sends a prefix of some feature's bins left: for a number
         either with its missing values or, if that is strictly better, without them.
@@ -152,11 +151,7 @@ class GrowingForest:
         is_unseen = (is_label | is_first) & is_empty[node, place]
         goes_left = np.where(is_unseen, side_rows[node, 0] >= side_rows[node, 1], in_prefix)
         place[is_label] = order[node[is_label], place[is_label] - first_label]
-        trees, sides = self._leaves_below(levels)
-        np.bitwise_and.at(self.reach, (place, trees[node]), ~sides[node, goes_left.astype(int)])
-        oldest, level = next(iter(levels.items()))
-        if level == settings.depth - 1:
-            self.values[oldest] = steps[trees == oldest].ravel()
+        return feature, np.packbits(goes_left[np.argsort(node * len(self._feature) + place)]), steps
 
     def _label_order(self, histogram: np.ndarray) -> np.ndarray:
         """Each node's bins of labels, lined up by mean residual so that alike ones stay together (Fisher, 1958)."""
@@ -181,13 +176,34 @@ class GrowingForest:
         return (self._merit(left) + self._merit(right)) * is_allowed
 
     def _merit(self, side: np.ndarray) -> np.ndarray:
-        """A side's squared sum over its penalised rows, worked out in place since this is the driver's main work."""
+        """A side's squared sum over its penalised rows, worked out in place since this is the search's main work."""
         total, rows = side
         total *= total
         rows += self._settings.leaf_penalty
         total /= rows
         return total
 
+
+class GrowingForest:
+    """One model's trees. Each feature's bins begin at its entry of `starts`, with the one for missing values."""
+
+    def __init__(self, starts: np.ndarray, settings: TreeSettings):
+        leaves = 2**settings.depth
+        self.reach = np.full((starts[-1], settings.trees), 2**leaves - 1, np.min_scalar_type(2**leaves - 1))
+        self.values = np.zeros((settings.trees, leaves))
+        self._settings = settings
+        self._feature = _feature_of_bins(starts)
+
+    def split(self, levels: Mapping[int, int], splits: Splits) -> None:
+        """Split every node of the growing trees, and give the oldest its leaf values if that finishes it."""
+        feature, left_bits, steps = splits
+        node, place = np.divmod(np.flatnonzero(self._feature == feature[:, None]), len(self._feature))
+        trees, sides = self._leaves_below(levels)
+        np.bitwise_and.at(self.reach, (place, trees[node]), ~sides[node, np.unpackbits(left_bits, count=len(node))])
+        oldest, level = next(iter(levels.items()))
+        if level == self._settings.depth - 1:
+            self.values[oldest] = steps[trees == oldest].ravel()
+
     def _leaves_below(self, levels: Mapping[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """For each node that splits: its tree, and the masks of the leaves on its left and on its right."""
         trees, sides = [], []
@@ -196,3 +212,7 @@ class GrowingForest:
             trees += [tree] * 2**level
             sides += [(2**width - 1) << child * width for child in range(2 ** (level + 1))]
         return np.array(trees), np.array(sides, self.reach.dtype).reshape(-1, 2)
+
+
+def _feature_of_bins(starts: np.ndarray) -> np.ndarray:
+    return np.repeat(np.arange(len(starts) - 1), np.diff(starts))

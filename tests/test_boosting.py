@@ -11,6 +11,7 @@ from statistics import fmean as mean
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from priceflow.forecast import boosting
@@ -224,6 +225,23 @@ def test_a_block_holds_the_rows_of_several_batches(spark):
     assert len(sizes) == 2 and sum(sizes) == 60_000
 
 
+def test_only_splits_reach_the_driver(frame, monkeypatch):
+    def forbidden(*_):
+        raise AssertionError("histograms were collected")
+
+    sizes, add_up = [], boosting.add_up
+
+    def watched(*step):
+        found = add_up(*step)
+        sizes.extend(sum(part.nbytes for part in splits) for splits in found.values())
+        return found
+
+    monkeypatch.setattr(RDD, "treeReduce", forbidden)
+    monkeypatch.setattr(boosting, "add_up", watched)
+    walk_forward(frame(PANEL, noisy_rows(20)), [shift_month(START, 19)], ["y", "z"], TreeSettings(4))
+    assert len(sizes) == 4 + 3 and max(sizes) < 500
+
+
 def test_models_that_do_not_fit_together_take_turns_and_stay_the_same(spark, frame, monkeypatch):
     panel, origins = frame(PANEL, noisy_rows(30)), [shift_month(START, step) for step in range(26, 30)]
     expected = in_order(walk_forward(panel, origins, ["y"], TreeSettings(1)))
