@@ -22,8 +22,8 @@ def key_text(keys: Sequence[str]) -> Column:
 
 def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, and how often."""
-    repeated = rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")
-    return repeated.select(key_text(keys).alias("key_text"), "row_count")
+    counted = colocate(rows.select(*keys), keys).groupBy(*keys).agg(F.count("*").alias("row_count"))
+    return counted.where("row_count > 1").select(key_text(keys).alias("key_text"), "row_count")
 
 
 def check_columns(

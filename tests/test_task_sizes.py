@@ -38,6 +38,12 @@ def test_panels_are_checked_in_one_shuffle_of_bounded_tasks(spark):
     assert found >= 0.8 * tasks
 
 
+def test_keys_are_only_counted_once_they_are_in_bounded_tasks(spark):
+    rows, tasks = large_table(spark)
+    repeated = checks.check_unique(rows, ["key", "item"])
+    assert shuffles(repeated)[0] >= 0.8 * tasks and "Aggregate" not in plan_tree(repeated).partition("Exchange")[2]
+
+
 def test_a_batch_of_observations_is_merged_in_one_shuffle(spark, frame, tmp_path, monkeypatch):
     written, stage = [], TableSet.stage
 
