@@ -4,6 +4,7 @@ import re
 
 from priceflow.operators.skew import ROWS_PER_TASK, colocate
 from priceflow.quality import checks
+from priceflow.sinks import publish
 from priceflow.sinks.table_set import TableSet
 from priceflow.sources.inputs import SCHEMAS
 from priceflow.streaming.observations import CurrentObservationsStream
@@ -44,6 +45,13 @@ def test_keys_are_only_counted_once_they_are_in_bounded_tasks(spark):
     assert shuffles(repeated)[0] >= 0.8 * tasks and "Aggregate" not in plan_tree(repeated).partition("Exchange")[2]
 
 
+def test_a_published_key_is_checked_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    checked = []
+    monkeypatch.setattr(publish, "colocate", lambda rows, keys: checked.append(keys) or colocate(rows, keys))
+    assert publish.publish_table(spark.range(5), "numbers", str(tmp_path), key=["id"]).count() == 5
+    assert checked == [["id"]]
+
+
 def test_a_batch_of_observations_is_merged_in_one_shuffle(spark, frame, tmp_path, monkeypatch):
     written, stage = [], TableSet.stage
 
