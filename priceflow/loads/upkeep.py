@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from priceflow.functions.dates import month_of, utc_date
 from priceflow.loads.store import observation_table
+from priceflow.operators.matching import null_safe_join
+from priceflow.operators.skew import colocate
 from priceflow.sinks.append import ROWS_PER_FILE
 
 
@@ -22,11 +24,21 @@ def compact_observations(spark: SparkSession, folder: str, rows_per_file: int =
 def _inventory(stored: DataFrame) -> DataFrame:
     """Control totals per source and month of loading, and the number of files that hold each source."""
     files = stored.select("source_id", F.input_file_name()).distinct().groupBy("source_id")
-    totals = stored.groupBy("source_id", month_of(utc_date("ingested_at")).alias("load_month")).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(F.struct("ref_month", "region_id", "variable_id", "category_id")).alias("cell_count"),
-        F.count_distinct("response_id").alias("response_count"),
-        F.sum("obs_value").alias("value_sum"),
-        F.max("ingested_at").alias("last_ingested_at"),
+    load, cell = ["source_id", "load_month"], ["ref_month", "region_id", "variable_id", "category_id"]
+    dated = stored.withColumn("load_month", month_of(utc_date("ingested_at")))
+    # Counted together, the two distinct counts would have every row grouped three times over.
+    cells = colocate(dated.select(*load, *cell), [*load, *cell]).distinct().groupBy(*load)
+    responses = dated.groupBy(*load, "response_id").agg(
+        F.count("*").alias("rows"), F.sum("obs_value").alias("total"), F.max("ingested_at").alias("last")
+    )
+    totals = responses.groupBy(*load).agg(
+        F.sum("rows").alias("row_count"),
+        F.count("response_id").alias("response_count"),
+        F.sum("total").alias("value_sum"),
+        F.max("last").alias("last_ingested_at"),
+    )
+    return (
+        null_safe_join(totals, cells.agg(F.count("*").alias("cell_count")), load, "inner")
+        .join(files.agg(F.count("*").alias("source_files")), "source_id")
+        .select(*load, "row_count", "cell_count", "response_count", "value_sum", "last_ingested_at", "source_files")
     )
-    return totals.join(files.agg(F.count("*").alias("source_files")), "source_id")

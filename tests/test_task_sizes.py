@@ -2,6 +2,8 @@
 
 import re
 
+from priceflow.loads.store import observation_table
+from priceflow.loads.upkeep import compact_observations
 from priceflow.operators.skew import ROWS_PER_TASK, colocate
 from priceflow.quality import checks
 from priceflow.sinks import publish
@@ -67,3 +69,12 @@ def test_a_batch_of_observations_is_merged_in_one_shuffle(spark, frame, tmp_path
     assert [len(found) for found in written] == [1, 1]
     current = stream.read(frame(SCHEMAS["basket_categories"], []))
     assert [tuple(row) for row in current.select("raw_value", "version_count").collect()] == [("1", 2)]
+
+
+def test_the_inventory_of_a_store_does_not_multiply_its_rows(spark, frame, tmp_path):
+    cell = {"source_id": 1, "ref_month": month("2020-01")}
+    rows = [cell | {"response_id": number, "raw_value": str(number)} for number in (1, 2)]
+    observation_table(spark, str(tmp_path)).append(frame(SCHEMAS["index_observations"], rows))
+    inventory = compact_observations(spark, str(tmp_path))
+    assert "Expand" not in plan_tree(inventory)
+    assert tuple(inventory.select("row_count", "cell_count", "response_count").first()) == (2, 1, 2)
