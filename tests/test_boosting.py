@@ -18,7 +18,7 @@ from priceflow.forecast import boosting
 from priceflow.forecast.boosting import walk_forward, walk_forward_variants
 from priceflow.forecast.encoding import Encoding, learn_encodings
 from priceflow.forecast.packing import pack_histogram, pack_runs, total_histogram, unpack_runs
-from priceflow.forecast.trees import MAX_BLOCK_ROWS, TreeSettings, node_histograms
+from priceflow.forecast.trees import MAX_BLOCK_ROWS, TreeSettings, first_leaves, node_histograms
 from priceflow.functions.dates import shift_month
 from priceflow.iteration import broadcast_model
 from tests.building import month
@@ -249,3 +249,29 @@ def test_models_that_do_not_fit_together_take_turns_and_stay_the_same(spark, fra
     monkeypatch.setattr(boosting, "_fit", lambda rows, team, trees: teams.append(len(team)) or fit(rows, team, trees))
     monkeypatch.setattr(boosting, "_TEAM_ROWS_PER_CORE", 400 / spark.sparkContext.defaultParallelism)
     assert in_order(walk_forward(panel, origins, ["y"], TreeSettings(1))) == expected and teams == [1] * 4
+
+
+def test_features_that_vary_together_are_swept_as_one_and_tally_the_same():
+    random, rows = np.random.default_rng(0), 40_000
+    months, items = random.integers(0, 100, rows), random.integers(0, 300, rows)
+    bins = [*random.integers(0, 40, (2, rows)), months % 12, months * 7 % 50, items, items // 20]
+    starts = np.cumsum([0, 40, 40, 12, 50, 300, 15])
+    bundles = boosting.bundle_features(bins, starts)
+    assert [len(features) for features in bundles[1]] == [1, 1, 2, 2]
+
+    # The last leaf stays within every row's reach.
+    reach = np.bitwise_or.reduce(random.integers(0, 2**16, (2, starts[-1], 3), np.uint16)) | 2**15
+    masks = np.bitwise_and.reduce([reach[start + column] for start, column in zip(starts, bins)])
+    leaves = np.bitwise_count((masks & -masks) - 1).T
+    assert (first_leaves(bins, starts, reach) == leaves).all()
+
+    residuals, values = random.normal(size=rows), random.normal(size=(1, 16))
+    progress = [(starts, pack_runs(reach), values, 2.0**-20)]
+    (found,) = boosting._measure(progress, [2, 1], 4, [(0, bundles, residuals)])
+    rounded = np.rint((residuals - values[0][leaves[0]]) * 2**20).astype(np.int64)
+    expected = np.zeros((2, 6, starts[-1]), np.int64)
+    for node in (leaves[1] >> 2, 4 + (leaves[2] >> 3)):
+        for start, column in zip(starts, bins):
+            np.add.at(expected[0], (node, start + column), rounded)
+            np.add.at(expected[1], (node, start + column), 1)
+    assert (total_histogram(found[0]) == expected).all()
