@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +30,22 @@ class Warehouse(Tables):
         self.inputs = inputs
         self.settings = inputs.settings
         self._store = store
+        self._decoded: dict[str, DataFrame] = {}
 
     def source(self, name: str) -> DataFrame:
+        if name in self._decoded:
+            return self._decoded[name]
         return self._store.table(name) if self._store else source_table(self.inputs, name)
 
+    def keep_sources(self, *names: str) -> None:
+        """Decode feeds once for all that read them from now on. A store has them decoded already."""
+
+        def decode(name: str) -> DataFrame:
+            return materialize(self.source(name), name)
+
+        if not self._store:
+            self._decoded |= zip(names, self.together(*[partial(decode, name) for name in names]))
+
     @table
     def survey_regions(self) -> DataFrame:
         return self.source("survey_regions")

@@ -48,6 +48,7 @@ def audit_warehouse(tables: Warehouse, folder: str, with_shop_mart: bool = False
     `<folder>/audit` before `PublishRefused` names those that block, in which case readers keep the previous marts.
     Findings, and the marts' own column contracts, are counted while they are written and not by further queries.
     """
+    tables.keep_sources(*gate.SHARED_FEEDS)
     marts, draft = _stage(tables, folder, with_shop_mart, {name: audits.contract_breaches(name) for name in MARTS})
     tables.adopt(draft.tables)
     audit = TableSet(tables.spark, f"{folder}/audit")

@@ -12,10 +12,14 @@ from priceflow.quality import audits, checks
 from priceflow.quality.service_levels import freshness_and_volume
 from priceflow.runtime import run_together
 from priceflow.sinks.table_set import ROW_COUNT, Conditions
+from priceflow.sources.feeds import ACCOUNTS, COMMODITY_QUOTES, FX, OCEAN, POLICY_RATE, WAGE
 
 # A late or thin source is the publisher's doing, and yesterday's marts would be no fresher.
 FRESHNESS = "check_freshness_volume"
 
+# The feeds that more than one mart or test reads.
+SHARED_FEEDS = (ACCOUNTS.table, COMMODITY_QUOTES, FX.table, OCEAN.table, POLICY_RATE.table, WAGE.table)
+
 _MONTHLY_FACTS = "inflation repricing macro wage climate_region climate_hub ocean_phase".split()
 # Each mart and column, and the dimension that must know its values.
 REFERENCES = {

@@ -10,6 +10,7 @@ from priceflow import cli
 from priceflow.definitions import sql_definition
 from priceflow.loads import runner
 from priceflow.loads.store import Store
+from priceflow.plans import warehouse
 from priceflow.plans.warehouse import Warehouse
 from priceflow.publishing.cycle import run_daily_cycle
 from priceflow.publishing.marts import MARTS, audit_warehouse, describe_marts, publish_shop_mart
@@ -17,6 +18,7 @@ from priceflow.publishing.reports import REPORTS, PublishedMarts
 from priceflow.quality import gate
 from priceflow.settings import DEMO
 from priceflow.sinks.publish import BlockedByTests, Release, read_published
+from priceflow.sources.feeds import COMMODITY_QUOTES, SERIES_FEEDS, source_table
 from priceflow.sources.inputs import SCHEMAS, Inputs
 from tests.building import category, change, month, new_product, observation
 from tests.comparing import add_loaded_rows, assert_same_rows, column_of, files_of, open_duckdb, query_arrow, records
@@ -117,3 +119,13 @@ def test_the_shop_mart_is_refused_if_it_names_an_unknown_version(sound_inputs, t
     tables.adopt({"shop_repricing_mart": mart, "product_price_history": tables.product_price_history.limit(0)})
     with pytest.raises(BlockedByTests, match="version_id"):
         publish_shop_mart(tables, tmp_path)
+
+
+def test_an_audit_decodes_no_feed_twice(inputs, deliver, tmp_path, monkeypatch):
+    deliver(**dict.fromkeys(SCHEMAS, []))
+    asked = []
+    monkeypatch.setattr(warehouse, "source_table", lambda *named: asked.append(named[1]) or source_table(*named))
+    with pytest.raises(BlockedByTests), monkeypatch.context() as patch:
+        patch.setattr(gate, "verdicts", lambda _: [gate.Verdict("made_up", 1, "ERROR", True)])
+        audit_warehouse(Warehouse(inputs), str(tmp_path))
+    assert sorted(name for name in asked if name not in SCHEMAS) == sorted([*SERIES_FEEDS, COMMODITY_QUOTES])
