@@ -80,13 +80,15 @@ def _as_responses(files: DataFrame, encoding: str, **request: Column) -> DataFra
     def unpacked(contents: pd.Series) -> pd.Series:
         return contents.map(lambda content: _gunzip(content, encoding))
 
-    return files.where(request["response_id"].isNotNull() & request["subject"].isNotNull()).select(
+    packed = files.where(request["response_id"].isNotNull() & request["subject"].isNotNull()).select(
         *named(request),
         F.col("path").alias("request_url"),
         F.col("modificationTime").alias("fetched_at"),
         F.lit(None).cast("int").alias("http_status"),
-        unpacked("content").alias("body"),
+        F.col("content").alias("body"),
     )
+    # Spark lines files up by size, so one task would get all the largest to unpack and, later, to decode.
+    return packed.repartition(_tasks_for(files), "request_url").withColumn("body", unpacked("body"))
 
 
 def _gunzip(content: bytes, encoding: str) -> str | None:
@@ -125,5 +127,8 @@ def read_price_list_folder(
 def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """Spark reckons megabytes for opening a file, and so would start a task for every few of these small ones."""
     files = spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    tasks = math.ceil(input_bytes(files) / _FILE_BYTES_PER_TASK)
-    return files.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    return files.coalesce(_tasks_for(files))
+
+
+def _tasks_for(files: DataFrame) -> int:
+    return max(math.ceil(input_bytes(files) / _FILE_BYTES_PER_TASK), files.sparkSession.sparkContext.defaultParallelism)

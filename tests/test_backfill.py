@@ -4,6 +4,7 @@ import gzip
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from priceflow.loads.backfill import backfill_feeds
 from priceflow.runtime import session_setting
@@ -73,3 +74,13 @@ def test_many_small_files_are_read_by_one_task_a_core(spark, save, tmp_path):
     with session_setting(spark, "spark.sql.files.openCostInBytes", "64m"):
         found = read_payloads(spark, tmp_path / "old", ["fx"])
         assert found.rdd.getNumPartitions() <= cores and found.count() == 40 * cores
+
+
+def test_the_largest_files_do_not_all_go_to_one_task(spark, save, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    sizes = [4000] * 30 + [1] * 30 * (cores - 1)
+    save([response("fx", "A-B", os.urandom(size).hex()) for size in sizes])
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "2m"):
+        files = read_payloads(spark, str(tmp_path / "old"), ["fx"]).withColumn("task", F.spark_partition_id())
+        large = [task for task, body in files.select("task", "body").collect() if len(body) > 2]
+    assert len(large) == 30 and len(set(large)) > cores // 2
