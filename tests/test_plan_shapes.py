@@ -51,3 +51,10 @@ def test_only_the_changes_of_shops_pass_through_python(tables):
     others, shops, _ = re.split(r"(?<=ReadSchema)", cleaned._jdf.queryExecution().sparkPlan().toString())
     assert "Python" not in others and "Exchange" not in others + shops
     assert shops.index("ArrowEvalPython") < shops.index("<=> shop")
+
+
+def test_observations_enter_their_shuffle_without_the_wide_decimal(inputs, deliver):
+    deliver(index_observations=[], basket_categories=[])
+    steps = plan_of(Warehouse(inputs).inflation_monthly).split("\n\n")
+    (shuffle,) = [step for step in steps if re.search(r"hashpartitioning\([^)]*region_id", step)]
+    assert "obs_value" not in shuffle
