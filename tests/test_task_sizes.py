@@ -5,6 +5,7 @@ import re
 from priceflow.loads.store import observation_table
 from priceflow.loads.upkeep import compact_observations
 from priceflow.operators.skew import ROWS_PER_TASK, colocate
+from priceflow.plans.inflation import inflation_fact
 from priceflow.quality import checks
 from priceflow.sinks import publish
 from priceflow.sinks.table_set import TableSet
@@ -78,3 +79,19 @@ def test_the_inventory_of_a_store_does_not_multiply_its_rows(spark, frame, tmp_p
     inventory = compact_observations(spark, str(tmp_path))
     assert "Expand" not in plan_tree(inventory)
     assert tuple(inventory.select("row_count", "cell_count", "response_count").first()) == (2, 1, 2)
+
+
+def test_the_inflation_fact_is_sorted_in_bounded_tasks_and_joined_only_then(spark, frame):
+    rows, tasks = large_table(spark)
+    figures = "change_pct ytd_pct rate_12m_pct weight_pct index_level".split()
+    monthly = rows.selectExpr(
+        *("'broad' as index_name", "string(key % 50) as category_code", "key as region_id", "1 as source_id"),
+        *("add_months(date '2020-01-01', kind * 25 + item) as ref_month", "'published' as rate_origin"),
+        *[f"double(item) as {name}" for name in figures],
+    )
+    version = ("broad", "1", month("2020-01"), None, "a", "group", "Food")
+    columns = """index_name string, category_code string, valid_from date, valid_to date, version_id string,
+        category_level string, category_name string"""
+    fact = inflation_fact(monthly, frame(columns, [version]))
+    above, _, _ = plan_tree(fact).partition("Exchange rangepartitioning")
+    assert "Join" in above and max(shuffles(fact)) >= 0.8 * tasks
