@@ -7,7 +7,7 @@ month also moves the compounded rate of the eleven after it, and those are recom
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.functions.dates import months_through
+from priceflow.functions.dates import month_number, months_through
 from priceflow.loads.feeds import load_basket_metadata, load_price_index
 from priceflow.loads.store import Store
 from priceflow.plans import inflation
@@ -52,8 +52,8 @@ def update_monthly_table(store: Store) -> DataFrame:
     revised = coded.where(F.col("ref_month").isin(months)).join(touched, list(SERIES_MONTH), "left_semi")
 
     around = table.read_near(_widened(touched.select("ref_month").distinct(), before=_REACH_MONTHS))
-    unchanged = around.join(touched, list(SERIES), "left_semi").join(touched, list(SERIES_MONTH), "left_anti")
-    spliced = inflation.splice_sources(revised).unionByName(inflation.as_spliced(unchanged))
+    unchanged = _within_reach(around, touched).join(touched, list(SERIES_MONTH), "left_anti")
+    spliced = inflation.splice_sources(materialize(revised, "revised")).unionByName(inflation.as_spliced(unchanged))
     affected = materialize(_widened(touched), "affected-months")
     rows = inflation.with_yearly_rate(spliced).join(affected, list(SERIES_MONTH), "left_semi")
     table.replace_groups(rows, affected, progress=loads)
@@ -66,9 +66,18 @@ def _widened(months: DataFrame, before: int = 0) -> DataFrame:
     return months.withColumn("ref_month", F.explode(reached)).distinct()
 
 
+def _within_reach(monthly: DataFrame, touched: DataFrame) -> DataFrame:
+    """The rows of touched series, but for those too early or too late to share a compounded rate with their changes."""
+    number = month_number("ref_month")
+    spans = touched.groupBy(*SERIES).agg(F.min(number).alias("_first"), F.max(number).alias("_last"))
+    is_near = number.between(F.col("_first") - _REACH_MONTHS, F.col("_last") + _REACH_MONTHS)
+    return monthly.join(spans, list(SERIES)).where(is_near).select(*monthly.columns)
+
+
 def _recoded_months(observations: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """The months of series that lose or gain observations because a category id now has another code."""
     recoded = materialize(current_codes(after).subtract(current_codes(before)), "recoded")
     places = observations.select("source_id", "category_id", "region_id", "ref_month")
     moved = places.limit(0) if recoded.isEmpty() else places.join(recoded, ["source_id", "category_id"], "left_semi")
+    moved = materialize(moved.distinct(), "moved")
     return resolve_codes(moved, before).unionByName(resolve_codes(moved, after)).select(*SERIES_MONTH)

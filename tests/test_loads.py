@@ -14,6 +14,7 @@ from priceflow.loads.backfill import backfill_price_index
 from priceflow.loads.basket_history import sync_basket_history
 from priceflow.loads.queries import rejected_responses
 from priceflow.loads.store import Store
+from priceflow.plans import inflation
 from priceflow.plans.increment import refresh_inflation, update_monthly_table
 from priceflow.plans.queries import refresh_inflation_increment
 from priceflow.plans.warehouse import Warehouse
@@ -213,3 +214,25 @@ def test_a_refresh_picks_up_what_a_stopped_one_had_appended(store, deliver):
     assert sorted(column_of(update_monthly_table(store), "category_code")) == ["1", "5", "9"]
     feeds.load_price_index(store)
     assert sorted(column_of(refresh_inflation(store), "category_code")) == ["2", "5"]
+
+
+def test_a_revised_series_is_compounded_again_only_near_its_revision(store, deliver, monkeypatch):
+    months = [shift_month(month("2020-01"), step) for step in range(72)]
+    recoded = {"id": 315, "categorias": [{"id": 11, "nome": "2.Housing"}]}
+    basket = {"periodicidade": {"inicio": 202001, "fim": 202610}, "classificacoes": [recoded]}
+    deliver(
+        index_observations=[observation(day, Decimal(1), category_id=key) for day in months for key in (10, 11)],
+        basket_categories=[category(10, "1", "Food")],
+        source_responses=[
+            price_response(price_cells("202201", "3"), "202201"), response("basket", "7060", basket, expected_count=1)
+        ],
+    )
+    update_monthly_table(store)
+    compounded, with_yearly_rate = [], inflation.with_yearly_rate
+    with monkeypatch.context() as patch:
+        patch.setattr(inflation, "with_yearly_rate", lambda rows: compounded.append(rows) or with_yearly_rate(rows))
+        refreshed = refresh_inflation(store)
+    # The category that only now has a code touches every month, which must not draw in all of the other's.
+    assert compounded[0].where("category_code = '2'").count() == len(months)
+    assert sorted(column_of(compounded[0].where("category_code = '1'"), "ref_month")) == months[13:36]
+    assert_same_rows(refreshed, Warehouse(store.inputs, store).inflation_monthly)
