@@ -6,10 +6,12 @@ from priceflow.loads.store import observation_table
 from priceflow.loads.upkeep import compact_observations
 from priceflow.operators.skew import ROWS_PER_TASK, colocate
 from priceflow.plans.inflation import inflation_fact
+from priceflow.plans.warehouse import Warehouse
 from priceflow.quality import checks
+from priceflow.settings import DEMO
 from priceflow.sinks import publish
 from priceflow.sinks.table_set import TableSet
-from priceflow.sources.inputs import SCHEMAS
+from priceflow.sources.inputs import SCHEMAS, Inputs
 from priceflow.streaming.observations import CurrentObservationsStream
 from tests.building import month
 
@@ -95,3 +97,16 @@ def test_the_inflation_fact_is_sorted_in_bounded_tasks_and_joined_only_then(spar
     fact = inflation_fact(monthly, frame(columns, [version]))
     above, _, _ = plan_tree(fact).partition("Exchange rangepartitioning")
     assert "Join" in above and max(shuffles(fact)) >= 0.8 * tasks
+
+
+def test_the_tables_under_the_column_contracts_are_grouped_in_bounded_tasks(spark, frame, tmp_path):
+    rows, tasks = large_table(spark)
+    observations = rows.selectExpr(
+        *("1737 as source_id", "key as region_id", "63 as variable_id", "7169L as category_id", "key as response_id"),
+        *("add_months(date '2020-01-01', kind * 25 + item) as ref_month", "timestamp_seconds(item) as ingested_at"),
+        *("decimal(item) as obs_value", "string(item) as raw_value"),
+    )
+    given = {"index_observations": observations, "basket_categories": frame(SCHEMAS["basket_categories"], [])}
+    tables = Warehouse(Inputs(spark, str(tmp_path), DEMO, given))
+    for grouped in tables.get("current_observations", "inflation_monthly"):
+        assert max(shuffles(grouped)) >= 0.8 * tasks
