@@ -5,11 +5,13 @@ import re
 import pytest
 
 from priceflow.plans.warehouse import Warehouse
+from priceflow.reports.inflation import inflation_momentum
 from priceflow.settings import DEMO
 from priceflow.sources.change_log import pseudonymize_changes
 from priceflow.sources.feeds import DECODERS, decode_feed
 from priceflow.sources.inputs import Inputs
 from priceflow.sources.responses import accepted_rows
+from tests.building import month
 from tests.comparing import plan_of
 
 
@@ -58,3 +60,21 @@ def test_observations_enter_their_shuffle_without_the_wide_decimal(inputs, deliv
     steps = plan_of(Warehouse(inputs).inflation_monthly).split("\n\n")
     (shuffle,) = [step for step in steps if re.search(r"hashpartitioning\([^)]*region_id", step)]
     assert "obs_value" not in shuffle
+
+
+def test_momentum_shuffles_only_the_last_points_of_each_series(frame):
+    columns = "index_name string, category_code string, region_id bigint, ref_month date, rate_12m_pct double"
+    rates = {1: [9.0, 1.0, 2.0, None, 3.0, 4.0, None], 2: [5.0, 6.0, 7.0], None: [8.0, 7.0, 6.0, 5.0]}
+    rows = [
+        ("broad", "1", region, month(f"2020-{number:02d}"), rate)
+        for region in rates
+        for number, rate in enumerate(rates[region], 1)
+    ]
+    momentum = inflation_momentum(frame(columns, rows))
+    _, shuffled = momentum._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "WindowGroupLimit" in shuffled
+    assert {row.region_id: row[3:] for row in momentum.collect()} == {
+        1: (month("2020-06"), 4.0, 1.0, "faster"),
+        2: (month("2020-03"), 7.0, None, None),
+        None: (month("2020-04"), 5.0, 8.0, "slower"),
+    }
